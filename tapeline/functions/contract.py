@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import HOUR, MICROS_PER_SECOND, MINUTE, to_micros
+from tapeline.functions.clock import MICROS_PER_SECOND, MINUTE, to_micros
 from tapeline.functions.decimals import AMOUNT
 
 # The wire format: its version, its only event type, its fields and the topics that carry it.
@@ -33,13 +33,13 @@ _POSITIVE_NUMBER = r"^\s*+\+?(?=[0.]*+[1-9])(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?
 _WHOLE_NUMBER = r"^[+-]?\d++\z"
 _ISO_TIME = (
     r"^\d{4}-\d\d-\d\d"
-    r"([T ]\d\d:\d\d(:\d\d(\.\d++)?)?(Z|[+-]([01]\d|2[0-3]):[0-5]\d)?)?\z"
+    r"(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z"
 )
 
 
 def without_digit_separators(text: Column) -> Column:
     """``1_200`` as ``1200``. An underscore anywhere but between digits stays, and is refused."""
-    return F.when(text.contains("_"), F.regexp_replace(text, r"(?<=\d)_(?=\d)", "")).otherwise(text)
+    return F.regexp_replace(text, r"_(?<=\d_)(?=\d)", "")
 
 
 def is_positive_number(text: Column) -> Column:
@@ -54,26 +54,31 @@ def stored_amount(text: Column) -> Column:
     return F.when(rough < 1e-9, F.lit(0).cast(AMOUNT)).when(rough < 1e11, text.try_cast(AMOUNT))
 
 
-def event_time(text: Column) -> Column:
-    """An ISO-8601 time or an epoch number as a timestamp; null outside the years 1 to 9999."""
-    micros = F.when(text.rlike(_ISO_TIME), _iso_micros(text)).when(
+def iso_zone(text: Column) -> Column:
+    """The zone of an ISO-8601 time, which may be empty; null for text that is no such time."""
+    return F.get(F.regexp_extract_all(text, F.lit(_ISO_TIME), 1), 0)
+
+
+def time_micros(text: Column, zone: Column) -> Column:
+    """Epoch microseconds of an epoch number, or of an ISO-8601 time whose ``iso_zone`` is given."""
+    return F.when(zone.isNotNull(), _iso_micros(text, zone)).when(
         text.rlike(_WHOLE_NUMBER), _epoch_micros(text.try_cast("bigint"))
     )
-    in_range = micros.between(to_micros(datetime.min), to_micros(datetime.max))
+
+
+def calendar_time(micros: Column) -> Column:
+    """Epoch microseconds as a timestamp; null outside the years 1 to 9999."""
+    in_range = (micros >= to_micros(datetime.min)) & (micros <= to_micros(datetime.max))
     return F.when(in_range, F.timestamp_micros(micros))
 
 
-def _iso_micros(text: Column) -> Column:
-    zone_sign = F.substring(text, -6, 1)
-    has_offset = (F.length(text) > 16) & zone_sign.isin("+", "-")
-    zone_length = F.when(text.endswith("Z"), 1).when(has_offset, 6).otherwise(0)
-    local = F.left(text, F.length(text) - zone_length)
-    omitted = F.substr(F.lit("0000-00-00T00:00:00"), F.length(local) + 1)
-    as_utc = F.concat(local, omitted, F.lit("Z")).try_cast("timestamp")
-    offset = F.substring(text, -5, 2).try_cast("bigint") * HOUR
-    offset += F.substring(text, -2, 2).try_cast("bigint") * MINUTE
-    east = F.when(has_offset, F.when(zone_sign == "+", offset).otherwise(-offset)).otherwise(0)
-    return F.unix_micros(as_utc) - east * MICROS_PER_SECOND
+def _iso_micros(text: Column, zone: Column) -> Column:
+    length = F.octet_length(text) - F.octet_length(zone)
+    omitted = F.substr(F.lit("0000-00-00T00:00:00"), length + 1)
+    as_utc = F.concat(F.substr(text, F.lit(1), length), omitted, F.lit("Z")).try_cast("timestamp")
+    offset = zone.cast("interval hour to minute").cast("bigint")
+    minutes_east = F.when(F.octet_length(zone) > 1, offset).otherwise(0)
+    return F.unix_micros(as_utc) - minutes_east * (MINUTE * MICROS_PER_SECOND)
 
 
 def _epoch_micros(number: Column) -> Column:

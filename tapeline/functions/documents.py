@@ -54,10 +54,13 @@ def json_type(value: Column | str) -> Column:
     return F.try_element_at(json_types, spark_type)
 
 
+def is_string(document: str, path: str) -> Column:
+    return F.schema_of_variant(member(document, path)) == "STRING"
+
+
 def string_member(document: str, path: str) -> Column:
     """The member if it is a JSON string, else null."""
-    is_string = F.schema_of_variant(member(document, path)) == "STRING"
-    return F.when(is_string, member(document, path, "string"))
+    return F.when(is_string(document, path), member(document, path, "string"))
 
 
 def number_member(document: str, path: str) -> Column:

@@ -12,54 +12,66 @@ from tapeline.functions.clock import iso_text
 from tapeline.functions.documents import (
     evaluate_once,
     is_object,
+    is_string,
     json_type,
     member,
-    string_member,
     with_document,
 )
 
 
-def apply_contract(rows: DataFrame) -> DataFrame:
-    """Read the event fields from the column ``document`` and check each against its rule.
+def apply_contract(rows: DataFrame, text: str) -> DataFrame:
+    """Read the event fields of a JSON text, parsed already as ``document``, and check each.
 
     Adds the seven typed fields and ``broken_fields``, the sorted names of those that break their
-    rule. A broken field is null, and so is a sound amount that is too large to store.
+    rule. The value of a broken field means nothing. A sound amount too large to store is null.
     """
-    spelled = rows.withColumns(_spellings())
-    typed = evaluate_once(spelled, **_typed_fields())
-    checked = evaluate_once(typed, broken_fields=_broken_fields())
+    # One pass spells out all the fields, several times faster than a lookup for each. The document
+    # is asked only for JSON types, and is what proves the text to be JSON at all.
+    strict_text = F.when(F.isnotnull("document"), F.col(text))
+    spellings = F.json_tuple(strict_text, *contract.FIELDS)
+    typed = rows.select("*", spellings.alias(*(f"_{name}" for name in contract.FIELDS)))
+    for step in _reading_steps():
+        typed = typed.withColumns(step)
+    checked = evaluate_once(evaluate_once(typed, **_typed_fields()), broken_fields=_broken_fields())
     return checked.select(*rows.columns, *contract.FIELDS, "broken_fields")
 
 
 @cache
-def _spellings() -> dict[str, Column]:
+def _reading_steps() -> list[dict[str, Column]]:
     # Numbers and strings share one path; no other JSON value is spelled like a number or a time.
-    return {
-        "_price": contract.without_digit_separators(member("document", "price", "string")),
-        "_quantity": contract.without_digit_separators(member("document", "quantity", "string")),
-        "_time": member("document", "event_timestamp", "string"),
-    }
+    time = F.col("_event_timestamp")
+    amounts = {name: contract.without_digit_separators(F.col(name)) for name in ("_price", "_quantity")}
+    return [
+        {**amounts, "_zone": contract.iso_zone(time)},
+        {"_micros": contract.time_micros(time, F.col("_zone"))},
+    ]
 
 
 @cache
 def _typed_fields() -> dict[str, Column]:
+    def text(name: str) -> Column:
+        return F.when(is_string("document", name), F.col(f"_{name}"))
+
     def constant(name: str, value: str) -> Column:
-        absent = member("document", name).isNull()
-        return F.when(absent | (string_member("document", name) == value), value)
+        spelling = F.col(f"_{name}")
+        is_sound = F.when(spelling.isNull(), member("document", name).isNull()).otherwise(
+            (spelling == value) & is_string("document", name)
+        )
+        return F.when(is_sound, value)
 
     def is_positive(name: str) -> Column:
         spelling = F.col(f"_{name}")
-        beyond_double = (spelling == "Infinity") & string_member("document", name).isNull()
+        beyond_double = (spelling == '"Infinity"') & ~is_string("document", name)
         return contract.is_positive_number(spelling) | beyond_double
 
     return {
         "schema_version": constant("schema_version", contract.SCHEMA_VERSION),
-        "event_id": string_member("document", "event_id"),
-        "symbol": string_member("document", "symbol"),
+        "event_id": text("event_id"),
+        "symbol": text("symbol"),
         "event_type": constant("event_type", contract.EVENT_TYPE),
         "price": contract.stored_amount(F.col("_price")),
         "quantity": contract.stored_amount(F.col("_quantity")),
-        "event_timestamp": contract.event_time(F.col("_time")),
+        "event_timestamp": contract.calendar_time(F.col("_micros")),
         "_price_positive": is_positive("price"),
         "_quantity_positive": is_positive("quantity"),
     }
@@ -88,7 +100,7 @@ def validate(rows: DataFrame, payload: str = "payload") -> DataFrame:
     ``contract``.
     """
     decoded = rows.withColumn("raw_payload", F.try_validate_utf8(F.col(payload).cast("string")))
-    judged = apply_contract(with_document(decoded, "raw_payload", "document"))
+    judged = apply_contract(with_document(decoded, "raw_payload", "document"), "raw_payload")
     meets_rules = F.expr("size(broken_fields) = 0")
     fault = (
         F.when(meets_rules, F.expr("IF(price IS NULL OR quantity IS NULL, 'overflow', NULL)"))
