@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,7 +41,8 @@ _ISO_TIME = (
 
 def without_digit_separators(text: Column) -> Column:
     """``1_200`` as ``1200``. An underscore anywhere but between digits stays, and is refused."""
-    return F.regexp_replace(text, r"_(?<=\d_)(?=\d)", "")
+    joined = F.regexp_replace(text, r"(?<=\d)_(?=\d)", "")
+    return F.when(text.contains("_"), joined).otherwise(text)
 
 
 def is_positive_number(text: Column) -> Column:
@@ -87,8 +90,9 @@ def _epoch_micros(number: Column) -> Column:
 
 
 def plain_amount(amount: Column) -> Column:
-    """A non-negative amount as text with eight places, never in exponent notation."""
-    return F.ltrim(F.to_char(amount, F.lit("9999999990.00000000")))
+    """An amount as text with eight places, never in exponent notation."""
+    # Outside ANSI mode a plain cast would write a hundred-millionth as 1E-8.
+    return amount.try_cast("string")
 
 
 def event_message(
@@ -103,4 +107,6 @@ def event_message(
 def failed_checks(checks: Mapping[str, Column]) -> Column:
     """The names, in the given order, of the checks that are false or null."""
     failures = [F.when(holds, None).otherwise(name) for name, holds in checks.items()]
-    return F.array_remove(F.split(F.concat_ws(",", *failures), ","), "")
+    # Unlike ``array_compact``, joining and splitting stays within whole-stage code generation.
+    listed = F.split(F.concat_ws(",", *failures), ",")
+    return F.when(reduce(and_, checks.values()), F.array()).otherwise(listed)

@@ -41,6 +41,7 @@ def member(document: str, path: str = "", as_type: str = "variant") -> Column:
 
 
 def is_object(document: str, path: str = "") -> Column:
+    """Whether the root, or the member at a path, is a JSON object."""
     return member(document, path, "struct<>").isNotNull()
 
 
@@ -54,13 +55,10 @@ def json_type(value: Column | str) -> Column:
     return F.try_element_at(json_types, spark_type)
 
 
-def is_string(document: str, path: str) -> Column:
-    return F.schema_of_variant(member(document, path)) == "STRING"
-
-
 def string_member(document: str, path: str) -> Column:
     """The member if it is a JSON string, else null."""
-    return F.when(is_string(document, path), member(document, path, "string"))
+    # Of all JSON values only a string can be read as bytes.
+    return member(document, path, "binary").cast("string")
 
 
 def number_member(document: str, path: str) -> Column:

@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapeline import files
 from tapeline.functions.clock import instant
 from tapeline.functions.contract import STREAM_TOPIC
 from tapeline.functions.documents import sorted_json
@@ -16,6 +17,7 @@ from tapeline.operators import deliveries, load_batches, load_runs
 from tapeline.sinks.lake import Lake
 from tapeline.sources import schemas
 from tapeline.sources.json_lines import read_numbered_lines
+from tapeline.sources.tables import empty_table
 from tapeline.workspace import cached
 
 
@@ -32,6 +34,16 @@ def read_batch_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_numbered_lines(spark, folder).select(run_id.alias("run_id"), "line_no", "line_text")
 
 
+def single_run(
+    spark: SparkSession, path: str, expected_size: int, prefix_timestamp: str
+) -> tuple[DataFrame, DataFrame]:
+    """One file as a run and its lines, ready for ``validate_batches``; it need not exist."""
+    run = spark.createDataFrame([(1, path, expected_size, prefix_timestamp)], schemas.LOAD_RUNS)
+    if not files.exists(spark, path):
+        return run, empty_table(spark, schemas.BATCH_LINES)
+    return run, read_numbered_lines(spark, path).selectExpr("1L AS run_id", "line_no", "line_text")
+
+
 def validate_batches(lake: Lake, runs: DataFrame, lines: DataFrame) -> DataFrame:
     """Check every run's file, publish the reports as a table and as JSON, and return them."""
     with cached(load_batches.check_lines(runs, lines)) as checked:

@@ -126,7 +126,7 @@ def _parsed_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def check_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """Every line of the sound runs with ``failed``, the names of the checks that it fails."""
-    judged = apply_contract(_parsed_lines(runs, lines), "line_text")
+    judged = apply_contract(_parsed_lines(runs, lines))
     checked = evaluate_once(judged, failed=_failed_checks())
     allowed_symbol = F.when(F.col("symbol").isin(*BASE_PRICES), F.col("symbol")).alias("symbol")
     return checked.select("run_id", "line_no", "position", "line_id", allowed_symbol, "failed")

@@ -12,24 +12,29 @@ from tapeline.functions.clock import iso_text
 from tapeline.functions.documents import (
     evaluate_once,
     is_object,
-    is_string,
     json_type,
     member,
+    string_member,
     with_document,
 )
 
+# When a field of a stored trade meets the event contract; its types take care of the rest.
+_PUBLISHING_RULES = {
+    "event_id": "event_id != ''",
+    "event_type": f"event_type = '{contract.EVENT_TYPE}'",
+    "price": "price > 0",
+    "quantity": "quantity > 0",
+    "symbol": "symbol != ''",
+}
 
-def apply_contract(rows: DataFrame, text: str) -> DataFrame:
-    """Read the event fields of a JSON text, parsed already as ``document``, and check each.
+
+def apply_contract(rows: DataFrame) -> DataFrame:
+    """Read the event fields of the column ``document``, and check each against its rule.
 
     Adds the seven typed fields and ``broken_fields``, the sorted names of those that break their
     rule. The value of a broken field means nothing. A sound amount too large to store is null.
     """
-    # One pass spells out all the fields, several times faster than a lookup for each. The document
-    # is asked only for JSON types, and is what proves the text to be JSON at all.
-    strict_text = F.when(F.isnotnull("document"), F.col(text))
-    spellings = F.json_tuple(strict_text, *contract.FIELDS)
-    typed = rows.select("*", spellings.alias(*(f"_{name}" for name in contract.FIELDS)))
+    typed = rows
     for step in _reading_steps():
         typed = typed.withColumns(step)
     checked = evaluate_once(evaluate_once(typed, **_typed_fields()), broken_fields=_broken_fields())
@@ -39,35 +44,30 @@ def apply_contract(rows: DataFrame, text: str) -> DataFrame:
 @cache
 def _reading_steps() -> list[dict[str, Column]]:
     # Numbers and strings share one path; no other JSON value is spelled like a number or a time.
-    time = F.col("_event_timestamp")
-    amounts = {name: contract.without_digit_separators(F.col(name)) for name in ("_price", "_quantity")}
+    amounts, time = ("price", "quantity"), F.col("_event_timestamp")
     return [
-        {**amounts, "_zone": contract.iso_zone(time)},
+        {f"_{name}": member("document", name, "string") for name in (*amounts, "event_timestamp")},
+        {f"_{name}": contract.without_digit_separators(F.col(f"_{name}")) for name in amounts},
+        {"_zone": contract.iso_zone(time)},
         {"_micros": contract.time_micros(time, F.col("_zone"))},
     ]
 
 
 @cache
 def _typed_fields() -> dict[str, Column]:
-    def text(name: str) -> Column:
-        return F.when(is_string("document", name), F.col(f"_{name}"))
-
     def constant(name: str, value: str) -> Column:
-        spelling = F.col(f"_{name}")
-        is_sound = F.when(spelling.isNull(), member("document", name).isNull()).otherwise(
-            (spelling == value) & is_string("document", name)
-        )
+        is_sound = (string_member("document", name) == value) | member("document", name).isNull()
         return F.when(is_sound, value)
 
     def is_positive(name: str) -> Column:
         spelling = F.col(f"_{name}")
-        beyond_double = (spelling == '"Infinity"') & ~is_string("document", name)
+        beyond_double = (spelling == "Infinity") & string_member("document", name).isNull()
         return contract.is_positive_number(spelling) | beyond_double
 
     return {
         "schema_version": constant("schema_version", contract.SCHEMA_VERSION),
-        "event_id": text("event_id"),
-        "symbol": text("symbol"),
+        "event_id": string_member("document", "event_id"),
+        "symbol": string_member("document", "symbol"),
         "event_type": constant("event_type", contract.EVENT_TYPE),
         "price": contract.stored_amount(F.col("_price")),
         "quantity": contract.stored_amount(F.col("_quantity")),
@@ -94,16 +94,16 @@ def _broken_fields() -> Column:
 def validate(rows: DataFrame, payload: str = "payload") -> DataFrame:
     """Decode a column of message bytes and judge each message; no input makes this fail.
 
-    Besides the columns of ``apply_contract`` it adds ``raw_payload``, the message's text, and
+    Besides the typed fields of ``apply_contract`` it adds ``raw_payload``, the message's text, and
     ``fault``: null for a valid message, else the first of ``bad_utf8``, ``bad_json``,
     ``not_object``, ``contract`` and ``overflow``. ``broken_fields`` is null unless the fault is
     ``contract``.
     """
     decoded = rows.withColumn("raw_payload", F.try_validate_utf8(F.col(payload).cast("string")))
-    judged = apply_contract(with_document(decoded, "raw_payload", "document"), "raw_payload")
-    meets_rules = F.expr("size(broken_fields) = 0")
+    judged = apply_contract(with_document(decoded, "raw_payload", "document"))
+    too_large = F.expr("IF(price IS NULL OR quantity IS NULL, 'overflow', NULL)")
     fault = (
-        F.when(meets_rules, F.expr("IF(price IS NULL OR quantity IS NULL, 'overflow', NULL)"))
+        F.when(F.size("broken_fields") == 0, too_large)
         .when(F.expr(f"raw_payload IS NULL AND {payload} IS NOT NULL"), "bad_utf8")
         .when(F.isnull("document"), "bad_json")
         .when(is_object("document"), "contract")
@@ -139,16 +139,8 @@ def fault_explanation() -> Column:
         END""")
 
 
-def unpublishable_fields() -> Column:
-    """The fields of a stored trade that a consumer would reject if it were published."""
-    rules = {
-        "event_id": "event_id != ''",
-        "event_type": f"event_type = '{contract.EVENT_TYPE}'",
-        "price": "price > 0",
-        "quantity": "quantity > 0",
-        "symbol": "symbol != ''",
-    }
-    return contract.failed_checks({name: F.expr(rule) for name, rule in rules.items()})
+def _is_publishable() -> Column:
+    return F.expr(" AND ".join(_PUBLISHING_RULES.values()))
 
 
 def serialize(events: DataFrame, topic: str) -> DataFrame:
@@ -160,15 +152,16 @@ def serialize(events: DataFrame, topic: str) -> DataFrame:
         contract.plain_amount(F.col("quantity")),
         iso_text("event_timestamp"),
     )
-    return events.where(F.size(unpublishable_fields()) == 0).select(
+    return events.where(_is_publishable()).select(
         "event_id", F.lit(topic).alias("topic"), message.alias("message")
     )
 
 
 def withheld(events: DataFrame) -> DataFrame:
     """The stored trades that ``serialize`` leaves out, with the fields at fault."""
-    judged = events.drop("raw_payload").withColumn("broken_fields", unpublishable_fields())
-    return judged.where(F.size("broken_fields") > 0)
+    rules = {name: F.expr(rule) for name, rule in _PUBLISHING_RULES.items()}
+    refused = events.where(~_is_publishable()).drop("raw_payload")
+    return refused.withColumn("broken_fields", contract.failed_checks(rules))
 
 
 def field_census(events: DataFrame) -> DataFrame:

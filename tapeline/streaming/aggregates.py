@@ -22,6 +22,8 @@ from tapeline.workspace import materialize
 class _UpsertedAggregate(StreamJob):
     """Upserts the rows that a micro-batch changed. They are totals, so a retry does no harm."""
 
+    reads = ("market_events",)
+
     def __init__(self, lake: Lake, keys: list[str], partitioning: Partitioning):
         super().__init__(lake)
         schema = self.transform(empty_table(lake.spark, schemas.MARKET_EVENTS)).schema

@@ -44,10 +44,13 @@ class TopicConsumer(StreamJob):
     ``name`` has no position, and reads its source from the beginning.
     """
 
+    name = "topic_consumer"
+    reads = ("topic_records",)
+
     def __init__(
         self,
         lake: Lake,
-        name: str = "topic_consumer",
+        name: str = name,
         refresh_interval: str | int | None = None,
         refreshes: bool = True,
     ):

@@ -33,10 +33,13 @@ class StreamJob(ABC):
     """A streaming transformation whose micro-batches are written to a lake.
 
     After a failure Spark offers the last micro-batch again, so ``write_batch`` must have the same
-    effect however often it is called for one.
+    effect however often it is called for one. Where a result depends on the order of arrival, a
+    job orders the rows within a micro-batch, and takes earlier micro-batches to have come earlier.
     """
 
+    # The job's folder among the lake's checkpoints, and the tables that ``transform`` takes.
     name: str
+    reads: tuple[str, ...]
 
     def __init__(self, lake: Lake):
         self.lake = lake

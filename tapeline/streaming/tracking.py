@@ -18,6 +18,7 @@ class DeliveryTracker(StreamJob):
     """Follows each push message across its attempts, and writes it to ``dead_letters`` if it dies."""
 
     name = "delivery_states"
+    reads = ("push_requests",)
 
     def __init__(self, lake: Lake, policy: redelivery.RetryPolicy = redelivery.DEFAULT_POLICY):
         super().__init__(lake)
@@ -47,6 +48,7 @@ class ErrorAlerts(StreamJob):
     """
 
     name = "error_alerts"
+    reads = ("service_logs",)
 
     _ERRORS = "log_id BIGINT, metric STRING, logged_at TIMESTAMP, received_at TIMESTAMP"
     _ALERTS = """
@@ -84,6 +86,7 @@ class PublishMatcher(StreamJob):
     """
 
     name = "publish_outcomes"
+    reads = ("publish_receipts", "service_logs")
 
     _SIGHTINGS = "receipt_id BIGINT, event_id STRING, at TIMESTAMP"
     _OUTCOMES = """

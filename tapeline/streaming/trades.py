@@ -28,6 +28,7 @@ class MergedPaths(StreamJob):
     """
 
     name = "merged_trades"
+    reads = ("topic_records", "push_requests")
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
@@ -57,6 +58,7 @@ class RepeatFilter(StreamJob):
     """Passes on a topic's valid messages, except those whose event has just been passed on."""
 
     name = "deduplicated_records"
+    reads = ("topic_records",)
 
     def __init__(self, lake: Lake, memory_seconds: int = repeats.MEMORY_SECONDS):
         super().__init__(lake)
@@ -88,6 +90,7 @@ class LateSplit(StreamJob):
     """
 
     name = "late_split"
+    reads = ("market_events",)
 
     def __init__(self, lake: Lake, tolerance_seconds: float = 10 * MINUTE):
         super().__init__(lake)
@@ -121,6 +124,7 @@ class TradeEnrichment(StreamJob):
     """
 
     name = "enriched_trades"
+    reads = ("market_events",)
 
     def __init__(self, lake: Lake, aggregates: Callable[[], DataFrame] | None = None):
         super().__init__(lake)

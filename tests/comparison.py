@@ -23,6 +23,13 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def _in_utc(table: pa.Table) -> pa.Table:
+    """The same instants, whichever zone the session that produced them was in."""
+    utc = pa.timestamp("us", "UTC")
+    fields = [f.with_type(utc) if getattr(f.type, "tz", None) else f for f in table.schema]
+    return table.cast(pa.schema(fields))
+
+
 def _sorted_rows(table: pa.Table) -> list[dict]:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
@@ -37,6 +44,7 @@ def _same(one: object, other: object) -> bool:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order; doubles may differ in the last bits."""
+    actual, expected = _in_utc(actual), _in_utc(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(map(_same, got.values(), wanted.values())), f"\n{got}\n!=\n{wanted}"
