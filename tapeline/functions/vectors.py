@@ -86,7 +86,9 @@ def _pair_distances(
     return np.sqrt(squares)
 
 
-def _best_pairs(rows: np.ndarray, candidates: np.ndarray, distances: np.ndarray, k: int) -> np.ndarray:
+def _best_pairs(
+    rows: np.ndarray, candidates: np.ndarray, distances: np.ndarray, k: int
+) -> np.ndarray:
     """The positions of each row's first ``k`` pairs with different candidates."""
     order = np.lexsort((candidates, distances, rows))
     pair_codes = rows[order] * (candidates.max(initial=0) + 1) + candidates[order]
@@ -96,7 +98,7 @@ def _best_pairs(rows: np.ndarray, candidates: np.ndarray, distances: np.ndarray,
 
 
 def match_batch(queries: pa.Table, items: pa.Table, search: Search) -> pa.Table:
-    """Each query's best items of one batch: their other columns, the query's id and the distance."""
+    """Each query's best items of one batch: their other columns, its id and the distance."""
     rules = []
     if search.same:
         wanted, offered = _shared_codes(queries[search.same], items[search.same])

@@ -25,9 +25,10 @@ def export_events(lake: Lake, until: Moment | None = None) -> None:
     """
     events = lake.events.read()
     for increment in open_increments(lake.journal(WAREHOUSE), events, until):
-        dated = events.where(increment.holds()).withColumn("event_date", utc_date("event_timestamp"))
         (
-            dated.hint("rebalance", "event_date")
+            events.where(increment.holds())
+            .withColumn("event_date", utc_date("event_timestamp"))
+            .hint("rebalance", "event_date")
             .withColumn("increment", F.lit(increment.number))
             .write.partitionBy("event_date", "increment")
             .mode("overwrite")
@@ -37,7 +38,9 @@ def export_events(lake: Lake, until: Moment | None = None) -> None:
 
 
 def read_warehouse(lake: Lake) -> DataFrame:
-    return read_folder(lake.spark, lake.path(WAREHOUSE), f"{schemas.MARKET_EVENTS}, event_date DATE")
+    """The exported trades with their ``event_date``."""
+    schema = f"{schemas.MARKET_EVENTS}, event_date DATE"
+    return read_folder(lake.spark, lake.path(WAREHOUSE), schema)
 
 
 def control_totals(exported: DataFrame) -> DataFrame:

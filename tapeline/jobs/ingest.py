@@ -21,6 +21,7 @@ from tapeline.workspace import cached, materialize
 
 
 def quarantine(lake: Lake, rejects: DataFrame) -> None:
+    """Keep each faulty delivery once, with its origin, its content and its fault."""
     lake.quarantine.insert_absent(rejects, same_partition=True)
 
 
@@ -84,9 +85,8 @@ def route_dead_letters(
     lake: Lake, requests: DataFrame, policy: redelivery.RetryPolicy = redelivery.DEFAULT_POLICY
 ) -> DataFrame:
     """Publish the dead letters and the retry set of a request history; returns the former."""
-    with (
-        cached(redelivery.attempts_of(deliveries.from_push(requests))) as attempts,
-        cached(redelivery.settle(attempts, policy=policy).where("state != 'acknowledged'")) as failing,
-    ):
-        lake.snapshots("retry_set").write(redelivery.retry_set(failing))
-        return lake.snapshots("dead_letters").write(redelivery.dead_letters(failing))
+    with cached(redelivery.attempts_of(deliveries.from_push(requests))) as attempts:
+        states = redelivery.settle(attempts, policy=policy)
+        with cached(states.where("state != 'acknowledged'")) as failing:
+            lake.snapshots("retry_set").write(redelivery.retry_set(failing))
+            return lake.snapshots("dead_letters").write(redelivery.dead_letters(failing))

@@ -32,5 +32,6 @@ def write_exposition(
 ) -> DataFrame:
     """Publish the scrape document as one text file, and return the gauges in it."""
     gauges = materialize(metric_history.gauges(metrics, family))
-    lake.snapshots("metrics_exposition").write_lines(metric_history.exposition_document(gauges, family))
+    document = metric_history.exposition_document(gauges, family)
+    lake.snapshots("metrics_exposition").write_lines(document)
     return gauges

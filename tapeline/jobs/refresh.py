@@ -51,12 +51,13 @@ def refresh_incrementally(lake: Lake, until: Moment | None = None) -> DataFrame:
 
     Returns the rows written, each with its number of ``new_events`` and its ``action``.
     """
-    written = _increment_rollup(lake.events.read().limit(0), Increment(0, None, datetime.now(UTC)))
-    for increment in open_increments(lake.journal("incremental_refresh"), lake.events.read(), until):
+    events = lake.events.read()
+    written = _increment_rollup(events.limit(0), Increment(0, None, datetime.now(UTC)))
+    for increment in open_increments(lake.journal("incremental_refresh"), events, until):
         if increment.since is None:
-            changes = materialize(_increment_rollup(lake.events.read(), increment))
+            changes = materialize(_increment_rollup(events, increment))
         else:
-            with cached(rollup.windows_of(lake.events.read().where(increment.holds()))) as windows:
+            with cached(rollup.windows_of(events.where(increment.holds()))) as windows:
                 trades = _trades_around(lake, windows)
                 changes = materialize(_increment_rollup(trades, increment, windows))
         _upsert(lake, changes, increment.until)
@@ -69,7 +70,8 @@ def _increment_rollup(
 ) -> DataFrame:
     visible = events.where(F.col("ingested_at") < instant(increment.until))
     aggregates = rollup.minute_rollup(visible, windows, new_events=F.count_if(increment.holds()))
-    return aggregates.withColumn("action", F.expr("IF(new_events < event_count, 'updated', 'inserted')"))
+    action = F.expr("IF(new_events < event_count, 'updated', 'inserted')")
+    return aggregates.withColumn("action", action)
 
 
 @contextmanager
@@ -106,12 +108,14 @@ def _replace_periods(lake: Lake, name: str, rows: DataFrame, period: str) -> Dat
 
 def write_daily_summary(lake: Lake, aggregates: DataFrame) -> DataFrame:
     """Replace the days that ``aggregates`` covers, and return the daily table."""
-    return _replace_periods(lake, "daily_summary", summaries.daily_summary(aggregates), "trade_date")
+    days = summaries.daily_summary(aggregates)
+    return _replace_periods(lake, "daily_summary", days, "trade_date")
 
 
 def write_weekly_summary(lake: Lake, aggregates: DataFrame) -> DataFrame:
     """Replace the weeks that ``aggregates`` covers, and return the weekly table."""
-    return _replace_periods(lake, "weekly_summary", summaries.weekly_summary(aggregates), "week_start")
+    weeks = summaries.weekly_summary(aggregates)
+    return _replace_periods(lake, "weekly_summary", weeks, "week_start")
 
 
 def write_lag_histograms(lake: Lake, events: DataFrame) -> DataFrame:

@@ -148,7 +148,9 @@ class VectorIndex:
             needed = top_per_key(of_trade, ["vector"], ["embedding_id"], 2 * k, "place")
             return materialize(copies.join(needed, "embedding_id", "left_anti").select("embedding_id"))
 
-    def _search(self, queries: DataFrame, items: DataFrame, search: Search, recall: float) -> DataFrame:
+    def _search(
+        self, queries: DataFrame, items: DataFrame, search: Search, recall: float
+    ) -> DataFrame:
         """Open more and more lists for the queries that are still short of ``k`` matches."""
         width, answers = self.lists_to_open(recall), []
         while True:
@@ -160,7 +162,9 @@ class VectorIndex:
             queries = materialize(queries.join(complete, search.query, "left_anti"))
             width *= 4
 
-    def _search_lists(self, queries: DataFrame, items: DataFrame, search: Search, width: int) -> DataFrame:
+    def _search_lists(
+        self, queries: DataFrame, items: DataFrame, search: Search, width: int
+    ) -> DataFrame:
         with cached(clustering.with_nearest_lists(queries, self.centres, width)) as routed:
             visits = routed.select(*queries.columns, F.explode("nearest_lists").alias("list_no"))
             opened = visits.agg(F.collect_set("list_no")).first()[0]

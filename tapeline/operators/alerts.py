@@ -92,11 +92,12 @@ def slow_windows(
     """The windows in which a latency policy fires."""
     watching = [F.when(F.col("source") == p.service.source, p.name) for p in policies]
     seconds = _looked_up("policy", {p.name: p.window_seconds for p in policies})
+    start = floor_time("logged_at", seconds).alias("window_start")
     samples = (
         latency.timed_lines(entries, [policy.service for policy in policies])
         .withColumn("policy", F.explode(F.array(*watching)))
         .where("policy IS NOT NULL")
-        .select("policy", floor_time("logged_at", seconds).alias("window_start"), "processing_time_ms")
+        .select("policy", start, "processing_time_ms")
     )
     group = ["policy", "window_start"]
     return (
@@ -111,7 +112,7 @@ def _outcomes_by_time(entries: DataFrame, service: logs.Service, time: Column) -
 
     The two ends of the whole log always have a row, so stretches that reach them are seen.
     """
-    lines = logs.service_lines(entries, [service], "status", statuses=("ok", "error"))
+    lines = logs.outcome_lines(entries, [service])
     return materialize(
         lines.select("logged_at", "status")
         .unionByName(logs.logged_span(entries), allowMissingColumns=True)

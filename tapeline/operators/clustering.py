@@ -21,7 +21,7 @@ DEFAULT_TOLERANCE = 0.005
 
 @dataclass(frozen=True)
 class Clustering:
-    """Vectors belong to their nearest of ``centres``; ``means`` and ``sizes`` describe each list."""
+    """Vectors belong to their nearest of ``centres``; ``means`` and ``sizes`` are per list."""
 
     centres: np.ndarray
     means: np.ndarray
@@ -93,7 +93,8 @@ def _list_totals(vectors: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, .
         for batch in batches:
             matrix = as_matrix(batch)
             _, lists, distances = nearest(matrix, shared.value, 1)
-            terms = np.column_stack([np.ones(len(lists)), distances**2, matrix - shared.value[lists]])
+            offsets = matrix - shared.value[lists]
+            terms = np.column_stack([np.ones(len(lists)), distances**2, offsets])
             order = np.argsort(lists, kind="stable")
             present, starts = np.unique(lists[order], return_index=True)
             totals[present] += np.add.reduceat(terms[order], starts)
@@ -124,7 +125,7 @@ def _outliers(vectors: DataFrame, centres: np.ndarray, count: int) -> list[np.nd
 
 
 def assign(vectors: DataFrame, centres: np.ndarray, means: np.ndarray | None = None) -> DataFrame:
-    """Add each vector's ``list_no`` and its ``distance`` from that list's mean, or else its centre."""
+    """Add each vector's ``list_no`` and ``distance`` from that list's mean, or else centre."""
     shared = vectors.sparkSession.sparkContext.broadcast((centres, means))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +142,7 @@ def assign(vectors: DataFrame, centres: np.ndarray, means: np.ndarray | None = N
 
 
 def with_nearest_lists(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Add ``nearest_lists``: the numbers of each vector's ``count`` nearest centres, nearest first."""
+    """Add ``nearest_lists``: the lists of each vector's ``count`` nearest centres, in order."""
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -106,9 +106,8 @@ def partition_progress(deliveries: DataFrame) -> DataFrame:
 
 def batch_progress(deliveries: DataFrame, new_events: DataFrame) -> DataFrame:
     """Per topic partition: the records read, processed and rejected, and the trades they added."""
-    tallied = deliveries.selectExpr("partition_id", "IF(fault IS NULL, 'ok', 'faulty') AS kind").union(
-        new_events.selectExpr("partition_id", "'new'")
-    )
+    read = deliveries.selectExpr("partition_id", "IF(fault IS NULL, 'ok', 'faulty') AS kind")
+    tallied = read.union(new_events.selectExpr("partition_id", "'new'"))
     return tallied.groupBy("partition_id").agg(
         F.expr("count_if(kind != 'new') AS records_read"),
         F.expr("count_if(kind = 'ok') AS processed"),

@@ -106,9 +106,9 @@ def zero_filled(points: DataFrame) -> DataFrame:
 def range_totals(entries: DataFrame, start: Moment, end: Moment) -> DataFrame:
     """Each counter's total and peak over the points from ``start`` up to, but without, ``end``."""
     logged_at, minute = F.col("logged_at"), F.col("bucket_start")
-    nearby = entries.where((logged_at >= instant(start)) & (logged_at < shift(instant(end), MINUTE)))
+    is_near = (logged_at >= instant(start)) & (logged_at < shift(instant(end), MINUTE))
     totals = (
-        minute_points(nearby)
+        minute_points(entries.where(is_near))
         .where((minute >= instant(start)) & (minute < instant(end)))
         .groupBy("metric")
         .agg(

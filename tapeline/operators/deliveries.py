@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.clock import utc_date
 from tapeline.functions.contract import PUSH_TOPIC, STREAM_TOPIC
 from tapeline.operators import messages, push
-from tapeline.operators.joins import having_keys
+from tapeline.operators.joins import narrowed_to
 from tapeline.operators.ordering import first_per_key
 from tapeline.workspace import materialize
 
@@ -91,9 +91,9 @@ def summarize_rejects(rejected: DataFrame, records: DataFrame, requests: DataFra
         requests.selectExpr("'push'", "received_at")
     )
     traffic = arrivals.groupBy("path", day).agg(F.count("*").alias("delivered"))
-    causes = rejected.withColumn("field_name", F.expr("explode(coalesce(broken_fields, array('')))"))
     return (
-        causes.groupBy("path", day, "fault", "field_name")
+        rejected.withColumn("field_name", F.expr("explode(coalesce(broken_fields, array('')))"))
+        .groupBy("path", day, "fault", "field_name")
         .agg(
             F.count("*").alias("reject_count"),
             F.min("arrived_at").alias("first_seen"),
@@ -112,7 +112,7 @@ def duplicates(deliveries: DataFrame, events: DataFrame) -> DataFrame:
     """
     columns = ("event_id", *TRADE_VALUES)
     delivered = materialize(valid(deliveries).select(*columns, "path", "arrived_at"))
-    stored = having_keys(events.select(*columns), delivered.select("event_id").distinct())
+    stored = narrowed_to(events.select(*columns), delivered.select("event_id"))
     copies = delivered.unionByName(stored, allowMissingColumns=True)
     versions = copies.groupBy(*columns).agg(
         F.expr("count_if(path = 'topic') AS by_topic"),
@@ -131,5 +131,5 @@ def duplicates(deliveries: DataFrame, events: DataFrame) -> DataFrame:
             F.min("first_arrival").alias("first_arrival"),
             F.max("last_arrival").alias("last_arrival"),
         )
-        .where("already_stored OR topic_deliveries + push_deliveries > 1")
+        .where("topic_deliveries + push_deliveries + int(already_stored) > 1")
     )

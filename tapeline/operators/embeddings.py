@@ -36,7 +36,7 @@ def _with_trades(feed: DataFrame, trades: DataFrame, how: str) -> DataFrame:
 
 
 def admission(feed: DataFrame, events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Add the ``outcome`` of offering each row to the store, and whether it is then ``searchable``."""
+    """Add the ``outcome`` of offering each row to the store, and whether it is ``searchable``."""
     outcome = (
         F.when(F.isnull("event_id") | F.isnull("content"), "missing_field")
         .when(F.isnull("is_known"), "unknown_event")
@@ -78,10 +78,9 @@ def coverage(flagged: DataFrame) -> DataFrame:
 
 def description() -> Column:
     """A trade in words, such as ``BTCUSDT trade of 0.5 at 67500.0 on 2026-01-01T00:00:00Z``."""
-    return F.concat(
-        F.expr("concat_ws(' ', symbol, event_type, 'of', double(quantity), 'at', double(price), 'on ')"),
-        iso_text("event_timestamp"),
-    )
+    quantity, price = (F.col(name).cast("double") for name in ("quantity", "price"))
+    words = ("symbol", "event_type", F.lit("of"), quantity, F.lit("at"), price, F.lit("on"))
+    return F.concat_ws(" ", *words, iso_text("event_timestamp"))
 
 
 def hash_encode(rows: DataFrame, text: str = "content", dimensions: int = DIMENSIONS) -> DataFrame:
@@ -100,7 +99,7 @@ def hash_encode(rows: DataFrame, text: str = "content", dimensions: int = DIMENS
                 string(floor(log10(try_cast(token AS DOUBLE)) * pow(10, detail))), token))
             END)))"""
     tokens = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
-    hashed = rows.withColumn("_tokens", tokens).selectExpr(*rows.columns, f"{features} AS _features")
+    hashed = rows.withColumn("_tokens", tokens).withColumn("_features", F.expr(features))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,4 +113,5 @@ def hash_encode(rows: DataFrame, text: str = "content", dimensions: int = DIMENS
             vectors = pa.ListArray.from_arrays(bounds, matrix.ravel())
             yield batch.drop_columns("_features").append_column("embedding", vectors)
 
-    return hashed.mapInArrow(scatter, f"{rows.schema.toDDL()}, embedding ARRAY<FLOAT>")
+    schema = f"{rows.schema.toDDL()}, embedding ARRAY<FLOAT>"
+    return hashed.drop("_tokens").mapInArrow(scatter, schema)

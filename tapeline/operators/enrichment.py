@@ -19,13 +19,14 @@ ENRICHED_TRADES = """
 
 
 def relevant_minutes(trades: DataFrame, aggregates: DataFrame) -> DataFrame:
-    """The aggregates that some trades can refer to: those of their span, and one per symbol before."""
+    """The aggregates that some trades can need: those of their span, and one per symbol before."""
     latest_start = F.unix_micros(shift("event_timestamp", -MINUTE))
     span = trades.agg(F.min(latest_start), F.max(latest_start)).first()
     first, last = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in span)
     minutes = aggregates.select("symbol", "window_start", "avg_price")
-    before = last_per_key(minutes.where(F.col("window_start") < first), ["symbol"], ["window_start"])
-    return minutes.where(F.col("window_start").between(first, last)).unionByName(before)
+    start = F.col("window_start")
+    before = last_per_key(minutes.where(start < first), ["symbol"], ["window_start"])
+    return minutes.where(start.between(first, last)).unionByName(before)
 
 
 def enrich(trades: DataFrame, minutes: DataFrame) -> DataFrame:
@@ -35,8 +36,8 @@ def enrich(trades: DataFrame, minutes: DataFrame) -> DataFrame:
         shift("window_start", MINUTE).alias("closed_at"),
         F.col("avg_price").alias("reference_price"),
     )
-    matched = asof_join(trades.select(*TRADE_COLUMNS), closed, "symbol", "event_timestamp", "closed_at")
-    return matched.select(
+    trades = trades.select(*TRADE_COLUMNS)
+    return asof_join(trades, closed, "symbol", "event_timestamp", "closed_at").select(
         "event_id",
         "symbol",
         "price",

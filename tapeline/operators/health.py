@@ -33,7 +33,7 @@ def error_fraction(entries: DataFrame, seconds: int = 5 * MINUTE) -> DataFrame:
 
 def service_summary(entries: DataFrame) -> DataFrame:
     """Per service: its successes and failures, the latest of each, and the age of the success."""
-    lines = logs.service_lines(entries, logs.SERVICES, "status", statuses=("ok", "error"))
+    lines = logs.outcome_lines(entries, logs.SERVICES)
     summary = lines.groupBy("source").agg(
         F.expr("count_if(status = 'ok') AS ok_count"),
         F.expr("count_if(status = 'error') AS error_count"),
@@ -59,7 +59,7 @@ def refresh_executions(entries: DataFrame, period: int = REFRESH_PERIOD) -> Data
         .selectExpr("log_id", "logged_at", "'completed' AS status")
         .distinct()
     )
-    reports = logs.service_lines(entries, [logs.REFRESH], "status", statuses=("ok", "error"))
+    reports = logs.outcome_lines(entries, [logs.REFRESH])
     return (
         completions.unionByName(reports.drop("source"))
         .groupBy(floor_time("logged_at", period).alias("slot_start"))
@@ -85,9 +85,8 @@ def label_cardinality(entries: DataFrame) -> DataFrame:
         "series_count": "xxhash64(coalesce(symbol, ''), coalesce(source_topic, ''))",
         "event_count": "IF(event_id IS NULL, NULL, xxhash64(event_id))",
     }
-    days = lines.groupBy(utc_date("logged_at").alias("day")).agg(
-        *(F.hll_sketch_agg(F.expr(value), _SKETCH_BITS).alias(name) for name, value in hashed.items())
-    )
+    sketches = [F.hll_sketch_agg(F.expr(hashed[name]), _SKETCH_BITS).alias(name) for name in hashed]
+    days = lines.groupBy(utc_date("logged_at").alias("day")).agg(*sketches)
     return (
         days.withColumn("period", F.expr("explode(array(string(day), 'all'))"))
         .groupBy("period")

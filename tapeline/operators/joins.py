@@ -30,6 +30,16 @@ def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(side, wanted.columns, "left_semi")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least the rows whose key is among ``wanted``, and no others if the keys are few.
+
+    For a step that gives the same result with more rows, which spares it a shuffled join.
+    """
+    if not fits_broadcast(wanted):
+        return rows
+    return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks. Keys are unique on both sides.
 

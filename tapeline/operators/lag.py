@@ -40,10 +40,14 @@ def lag_by_window(events: DataFrame, seconds: int = HOUR) -> DataFrame:
         floor_time("ingested_at", seconds).alias("window_start"),
         ingest_lag().alias("lag"),
     )
-    return exact_percentiles(
-        lags, ["source_topic", "window_start"], "lag", LAG_PERCENTILES
-    ).withColumnsRenamed(
-        {"sample_count": "event_count", "least": "min_lag", "mean": "avg_lag", "greatest": "max_lag"}
+    group = ["source_topic", "window_start"]
+    return exact_percentiles(lags, group, "lag", LAG_PERCENTILES).selectExpr(
+        *group,
+        "sample_count AS event_count",
+        "least AS min_lag",
+        "mean AS avg_lag",
+        "greatest AS max_lag",
+        *LAG_PERCENTILES,
     )
 
 
@@ -92,7 +96,7 @@ def daily_lag_histograms(events: DataFrame) -> DataFrame:
 
 
 def weekly_lag_percentiles(histograms: DataFrame) -> DataFrame:
-    """Lag percentiles per symbol and week, within 1% of a lag of that rank, from daily histograms."""
+    """Lag percentiles per symbol and week from daily histograms, within 1% of the true value."""
     week = ["symbol", "week_start"]
     buckets = histograms.select(
         "symbol",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapeline.functions import contract
@@ -20,7 +20,6 @@ from tapeline.functions.documents import (
 )
 from tapeline.operators.joins import salted_lookup
 from tapeline.operators.messages import apply_contract
-from tapeline.operators.ordering import OrderedScan, tally
 
 # What a load test consists of: its id stem, permitted sizes, symbols with base prices, and start.
 ID_STEM = "loadtest-"
@@ -50,10 +49,13 @@ def argument_errors() -> Column:
 
 
 def sound_runs(runs: DataFrame) -> DataFrame:
-    return runs.where(F.size(argument_errors()) == 0).select("run_id", "expected_size", run_prefix())
+    """The runs whose arguments are sound, with their id prefix."""
+    sound = runs.where(F.size(argument_errors()) == 0)
+    return sound.select("run_id", "expected_size", run_prefix())
 
 
 def refused_runs(runs: DataFrame) -> DataFrame:
+    """The other runs, with the ``errors`` in their arguments."""
     return runs.withColumn("errors", argument_errors()).where(F.size("errors") > 0)
 
 
@@ -70,10 +72,10 @@ def _planned_positions(runs: DataFrame) -> DataFrame:
 
 def generate_events(runs: DataFrame) -> DataFrame:
     """The events of every sound run: symbols in turn, a second apart, on a ramp of 100 steps."""
-    markets = ", ".join(f"('{name}' AS symbol, {base} AS base)" for name, base in BASE_PRICES.items())
+    markets = [f"('{name}' AS symbol, {base} AS base)" for name, base in BASE_PRICES.items()]
     stepped = _planned_positions(runs).selectExpr(
         "*",
-        f"array({markets})[int((position - 1) % {len(BASE_PRICES)})] AS market",
+        f"array({', '.join(markets)})[int((position - 1) % {len(markets)})] AS market",
         "int((position - 1) % 100) AS step",
     )
     return stepped.select(
@@ -101,9 +103,9 @@ def file_lines(events: DataFrame) -> DataFrame:
     return events.sortWithinPartitions("run_id", "position").select("run_id", line.alias("line"))
 
 
-def lines_of(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of some runs, with their run's columns; a very long file is joined in stretches."""
-    return salted_lookup(lines, runs, "run_id", salt=F.shiftright("line_no", 16))
+def _stretch() -> Column:
+    """Cuts a file into stretches of 65,536 lines, so that no task has to take a long one whole."""
+    return F.shiftright("line_no", 16)
 
 
 def is_filled() -> Column:
@@ -111,17 +113,33 @@ def is_filled() -> Column:
     return F.col("line_text").rlike(r"\S")
 
 
-def _parsed_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of sound runs with ``position``, null if blank, and ``line_id``, null if no object."""
-    known = lines_of(sound_runs(runs).drop("expected_size"), lines)
-    filled = is_filled()
-    numbered = (
-        OrderedScan.of(lines, ["line_no"], by=["run_id"])
-        .annotate(known, {"position": tally(filled)})
-        .withColumn("position", F.when(filled, F.col("position") + 1))
+def lines_of(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of some runs, with their run's columns."""
+    return salted_lookup(lines, runs, "run_id", salt=_stretch())
+
+
+def _positioned_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of sound runs with their ``position`` among the non-blank ones; null if blank."""
+    piece = ["run_id", "stretch"]
+    stretched = lines.withColumns({"stretch": _stretch(), "filled": is_filled().cast("int")})
+    in_file = Window.partitionBy("run_id").orderBy("stretch")
+    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
+    stretches = (
+        stretched.groupBy(*piece)
+        .agg(F.sum("filled").alias("filled"))
+        .select(*piece, F.zeroifnull(F.sum("filled").over(earlier)).alias("filled_before"))
+        .join(sound_runs(runs).select("run_id", "prefix"), "run_id")
     )
+    within = F.sum("filled").over(Window.partitionBy(*piece).orderBy("line_no"))
+    position = F.when(F.col("filled") == 1, F.col("filled_before") + within).alias("position")
+    return stretched.join(stretches, piece).select(*lines.columns, "prefix", position)
+
+
+def _parsed_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """Positioned lines with their ``document``, and their ``line_id`` if that is an object."""
+    parsed = with_document(_positioned_lines(runs, lines), "line_text", "document")
     line_id = F.coalesce(string_member("document", "event_id"), F.when(is_object("document"), ""))
-    return evaluate_once(with_document(numbered, "line_text", "document"), line_id=line_id)
+    return evaluate_once(parsed, line_id=line_id)
 
 
 def check_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:

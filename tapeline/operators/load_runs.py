@@ -23,6 +23,7 @@ SETTLING_SECONDS = 15 * MINUTE
 
 
 def acknowledged(receipts: DataFrame) -> DataFrame:
+    """The receipts of the calls that succeeded."""
     return receipts.where("message_id IS NOT NULL")
 
 
@@ -78,7 +79,7 @@ def reconcile(receipts: DataFrame, entries: DataFrame, events: DataFrame) -> Dat
     The records are stacked and aggregated, which takes one shuffle where joins would take two.
     """
     published = acknowledged(receipts).select("receipt_id", "event_id", "published_at").distinct()
-    logged = logs.service_lines(entries, [logs.WORKER], "event_id", "status", statuses=("ok", "error"))
+    logged = logs.outcome_lines(entries, [logs.WORKER], "event_id")
     stored = events.select(
         "event_id", "ingested_at", (F.col("source_topic") == PUSH_TOPIC).alias("by_push")
     )
@@ -117,7 +118,8 @@ def _backlog_changes(receipts: DataFrame, entries: DataFrame) -> DataFrame:
     return (
         _with_first_processing(published, materialize(processings(entries)))
         .selectExpr(
-            "run_id", "stack(2, published_at, 1, 0, processed_at, 0, 1) AS (at, published, processed)"
+            "run_id",
+            "stack(2, published_at, 1, 0, processed_at, 0, 1) AS (at, published, processed)",
         )
         .where("at IS NOT NULL")
     )
@@ -150,7 +152,7 @@ def backlog_by_minute(receipts: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def drain_verdicts(receipts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Whether each run's backlog ``drained``, stayed ``undrained`` or ``stalled`` after publishing."""
+    """Whether each run's backlog ``drained``, stayed ``undrained``, or ``stalled``."""
     instants = materialize(_summed(_backlog_changes(receipts, entries)))
     traced = OrderedScan.of(instants, ["at"], by=["run_id"]).annotate(
         instants.withColumn("change", F.col("published") - F.col("processed")),
@@ -185,9 +187,7 @@ def acceptance(
 ) -> DataFrame:
     """The six acceptance criteria of every run that has a receipt, and whether all are met."""
     own_id = F.expr(f"IF(startswith(event_id, '{ID_STEM}'), event_id, NULL) AS event_id")
-    lines = materialize(
-        logs.service_lines(entries, logs.SERVICES, "status", own_id, statuses=("ok", "error"))
-    )
+    lines = materialize(logs.outcome_lines(entries, logs.SERVICES, own_id))
     evidence = _with_window_counts(_own_evidence(runs, receipts, lines, events), lines)
     criteria = evidence.selectExpr(
         "run_id",
@@ -200,8 +200,9 @@ def acceptance(
             'refresh_ok',    'at least', 1L,            refresh_ok
         ) AS (criterion, rule, required, observed)""",
     )
+    met = F.expr("IF(rule = 'exactly', observed = required, observed >= required)")
     return (
-        criteria.withColumn("met", F.expr("IF(rule = 'exactly', observed = required, observed >= required)"))
+        criteria.withColumn("met", met)
         .withColumn("accepted", F.bool_and("met").over(Window.partitionBy("run_id")))
         .drop("rule")
     )
@@ -233,6 +234,7 @@ def _own_evidence(
             F.expr("max(IF(status = 'ok', logged_at, NULL)) AS last_ok_at"),
         )
     )
+    counts = ("ok_events", "error_lines", "stored_events")
     last_minute = floor_time(F.greatest("last_receipt_at", "last_ok_at"), MINUTE)
     return (
         planned.join(published, "run_id")
@@ -241,7 +243,7 @@ def _own_evidence(
             "run_id",
             "expected_size",
             "acknowledged",
-            *(F.zeroifnull(name).alias(name) for name in ("ok_events", "error_lines", "stored_events")),
+            *(F.zeroifnull(name).alias(name) for name in counts),
             floor_time("first_receipt_at", MINUTE).alias("opens_at"),
             shift(last_minute, SETTLING_SECONDS + MINUTE).alias("closes_at"),
         )
@@ -273,7 +275,8 @@ def _with_window_counts(evidence: DataFrame, lines: DataFrame) -> DataFrame:
     )
     kept = [name for name in evidence.columns if name not in ("opens_at", "closes_at")]
     edges = evidence.selectExpr(*kept, "stack(2, opens_at, -1, closes_at, 1) AS (at, sign)")
-    timeline = materialize(edges.unionByName(minutes, True).withColumn("is_minute", F.expr("sign = 0")))
+    merged = edges.unionByName(minutes, allowMissingColumns=True)
+    timeline = materialize(merged.withColumn("is_minute", F.expr("sign = 0")))
     totals = OrderedScan.of(timeline, ["at", "is_minute", "run_id"]).annotate(
         timeline, {"processed": total(logs.WORKER.source), "refreshed": total(logs.REFRESH.source)}
     )

@@ -56,6 +56,7 @@ SERVICES = (WORKER, REFRESH)
 
 
 def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
     return reduce(or_, conditions)
 
 
@@ -98,23 +99,25 @@ def _source_label(services: Sequence[Service]) -> Column:
 
 
 def service_lines(
-    entries: DataFrame,
-    services: Sequence[Service],
-    *fields: Column | str,
-    statuses: Sequence[str] = (),
+    entries: DataFrame, services: Sequence[Service], *fields: Column | str
 ) -> DataFrame:
-    """The services' lines, optionally of some statuses only, with repeated entries counted once.
+    """The services' lines, with repeated entries counted once.
 
     The columns are ``log_id``, ``logged_at``, ``source`` and the ``fields`` asked for.
     """
     hosted = entries.where(any_of([service.hosts() for service in services]))
     lines = with_fields(hosted).where(any_of([service.wrote() for service in services]))
-    if statuses:
-        lines = lines.where(F.col("status").isin(*statuses))
     source = F.coalesce(*(F.when(service.hosts(), service.source) for service in services))
     return lines.select("log_id", "logged_at", source.alias("source"), *fields).distinct()
 
 
+def outcome_lines(
+    entries: DataFrame, services: Sequence[Service], *fields: Column | str
+) -> DataFrame:
+    """As ``service_lines``, but only those whose ``status`` is ``ok`` or ``error``."""
+    return service_lines(entries, services, "status", *fields).where("status IN ('ok', 'error')")
+
+
 def push_entries(entries: DataFrame, *fields: Column) -> DataFrame:
     """The request log of the push endpoint, with repeated entries counted once."""
     pushed = entries.where(WORKER.hosts() & F.col("http_request.request_url").contains(PUSH_ROUTE))

@@ -92,7 +92,7 @@ def gauges(metrics: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
 def exposition_document(gauge_lines: DataFrame, family: str = DEFAULT_FAMILY) -> DataFrame:
     """The lines of the scrape document in order: its header, then one line per metric name."""
     header = [f"# HELP {family} Latest value of each consumer metric.", f"# TYPE {family} gauge"]
-    head = gauge_lines.sparkSession.tvf.posexplode(F.array(*map(F.lit, header))).toDF("part", "line")
+    head = gauge_lines.sparkSession.tvf.posexplode(F.lit(header)).toDF("part", "line")
     body = gauge_lines.select(F.lit(len(header)).alias("part"), "line", "metric_name")
     # A scraper reads one file. The samples are already reduced to one line per name.
     document = head.unionByName(body, allowMissingColumns=True).repartition(1)

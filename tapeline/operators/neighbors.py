@@ -32,8 +32,8 @@ def exact_neighbors(
     """
     query_count = queries.count()
     if query_count > most_broadcast:
-        everywhere = F.lit(0).alias("list_no")
-        return neighbors_within_lists(queries.select("*", everywhere), items.select("*", everywhere), search)
+        in_one_list = (rows.withColumn("list_no", F.lit(0)) for rows in (queries, items))
+        return neighbors_within_lists(*in_one_list, search)
     shared = items.sparkSession.sparkContext.broadcast(queries.toArrow())
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,13 +61,13 @@ def neighbors_within_lists(
         return rows.groupBy("list_no").agg(shards)
 
     # One row per list, and the number of lists is bounded.
-    layout = F.broadcast(shard_counts(queries, "query").join(shard_counts(items, "item"), "list_no"))
+    layout = shard_counts(queries, "query").join(shard_counts(items, "item"), "list_no")
 
     def tiled(rows: DataFrame, side: str, other: str) -> GroupedData:
         identity = F.hash(*(name for name in rows.columns if name != "embedding"))
         own_shard = F.pmod(identity, F.col(f"{side}_shards")).alias(f"{side}_shard")
         other_shard = F.expr(f"explode(sequence(0, {other}_shards - 1)) AS {other}_shard")
-        placed = rows.join(layout, "list_no").select(*rows.columns, own_shard, other_shard)
+        placed = rows.join(F.broadcast(layout), "list_no").select("*", own_shard, other_shard)
         tile = F.expr("(list_no, query_shard, item_shard) AS tile")
         carried = [F.col(name).alias(name) for name in rows.columns if name != "list_no"]
         return placed.select(*carried, tile).groupBy("tile")

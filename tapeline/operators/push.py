@@ -119,5 +119,5 @@ def log_lines(records: DataFrame) -> DataFrame:
     fields = {name: F.col(name) for name in records.columns}
     fields["timestamp_utc"] = iso_text("timestamp_utc", "+00:00")
     of_success = {name: value for name, value in fields.items() if not name.startswith("error_")}
-    line = F.when(F.col("status") == "ok", sorted_json(**of_success)).otherwise(sorted_json(**fields))
-    return records.select(line.alias("line"))
+    line = F.when(F.col("status") == "ok", sorted_json(**of_success))
+    return records.select(line.otherwise(sorted_json(**fields)).alias("line"))

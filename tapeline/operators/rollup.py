@@ -32,7 +32,9 @@ def windows_of(events: DataFrame) -> DataFrame:
     return events.select("symbol", window_start()).distinct()
 
 
-def minute_rollup(events: DataFrame, windows: DataFrame | None = None, **extra: Column) -> DataFrame:
+def minute_rollup(
+    events: DataFrame, windows: DataFrame | None = None, **extra: Column
+) -> DataFrame:
     """Count, mean price, volume and first and last time per symbol and minute of trading.
 
     Works on batches and on streams. ``windows`` restricts the result to some keys, and ``extra``

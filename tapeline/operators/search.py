@@ -13,7 +13,9 @@ def usable_probes(probes: DataFrame, *columns: str) -> DataFrame:
     return probes.where(is_usable()).select("probe_id", "embedding", *columns)
 
 
-def nearest_embeddings(probes: DataFrame, feed: DataFrame, events: DataFrame, k: int = 10) -> DataFrame:
+def nearest_embeddings(
+    probes: DataFrame, feed: DataFrame, events: DataFrame, k: int = 10
+) -> DataFrame:
     """Each probe's ``k`` nearest searchable vectors, whatever their symbol."""
     search = Search(k, query="probe_id", candidate="embedding_id")
     matches = exact_neighbors(usable_probes(probes), searchable(feed, events), search)

@@ -65,4 +65,5 @@ def _interpolated(share: float) -> Column:
     place = f"({share}D * (_count - 1))"
     lower = f"max(IF(_below <= floor({place}), _value, NULL))"
     upper = f"max(IF(_below <= ceil({place}), _value, NULL))"
-    return F.expr(f"IF({lower} = {upper}, {lower}, {lower} + ({upper} - {lower}) * max({place} % 1))")
+    between = f"{lower} + ({upper} - {lower}) * max({place} % 1)"
+    return F.expr(f"IF({lower} = {upper}, {lower}, {between})")

@@ -58,7 +58,9 @@ def push_ingest_job(spark: SparkSession, data_dir: str, *, out: str | None = Non
     return lake.events.read()
 
 
-def ingest_to_silver_job(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def ingest_to_silver_job(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
     """Ingest both paths, refresh the rollup from the event table, and return the rollup."""
     lake = lake_over_rollup(spark, data_dir, out)
     ingest.ingest_and_refresh(lake, *_both_sources(spark, data_dir))
@@ -92,7 +94,9 @@ def redelivery_backoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return redelivery.audit_backoff(materialize(attempts))
 
 
-def consumer_metric_series(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def consumer_metric_series(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
     """The metric samples that a consumer appends as it reads the whole topic."""
     records = read_table(spark, data_dir, "topic_records")
     return ingest.record_metric_samples(Lake(spark, out), records).read().drop("metric_id")

@@ -10,7 +10,7 @@ from tapeline.sources.tables import read_table, table_path
 
 def lake_over_events(spark: SparkSession, data_dir: str, out: str | None = None) -> Lake:
     """A lake whose event table starts as the folder's ``market_events``, which is not copied."""
-    if out and table_path(spark, data_dir.rstrip("/"), "market_events") == Lake(spark, out).events.path:
+    if out and f"{out.rstrip('/')}/market_events" == table_path(spark, data_dir, "market_events"):
         return Lake(spark, out)
     return Lake(spark, out, archive=read_table(spark, data_dir, "market_events"))
 

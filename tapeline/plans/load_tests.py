@@ -10,20 +10,26 @@ from tapeline.sinks.lake import Lake
 from tapeline.sources.tables import read_table, read_tables
 
 
-def generate_load_batches(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def generate_load_batches(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
     """Write the deterministic event file of every planned run, and return the events."""
     runs = read_table(spark, data_dir, "load_runs")
     load_tests.write_batch_files(Lake(spark, out), runs)
     return load_batches.generate_events(runs)
 
 
-def validate_load_batches(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def validate_load_batches(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
     """Validate every run's file, write the JSON reports, and return one verdict per run."""
     runs, lines = read_tables(spark, data_dir, "load_runs", "batch_lines")
     return load_tests.validate_batches(Lake(spark, out), runs, lines)
 
 
-def prepare_load_batches(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def prepare_load_batches(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
     """Write every planned run's file, then validate the files as they lie on storage."""
     lake, runs = Lake(spark, out), read_table(spark, data_dir, "load_runs")
     lines = load_tests.read_batch_files(spark, load_tests.write_batch_files(lake, runs))
@@ -41,7 +47,9 @@ def batch_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_batches.audit_ids(*read_tables(spark, data_dir, "load_runs", "batch_lines"))
 
 
-def load_test_round_trip(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def load_test_round_trip(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
     """Validate, publish, ingest and refresh the runs' files, and return the minute aggregates."""
     lake = Lake(spark, out)
     load_tests.run_load_tests(lake, *read_tables(spark, data_dir, "load_runs", "batch_lines"))

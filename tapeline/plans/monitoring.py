@@ -21,7 +21,8 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_service_logs(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Write all services' output lines to one typed table, and return its typed columns."""
-    return monitoring.write_typed_logs(Lake(spark, out), _logs(spark, data_dir)).drop("unparsed_text")
+    typed = monitoring.write_typed_logs(Lake(spark, out), _logs(spark, data_dir))
+    return typed.drop("unparsed_text")
 
 
 def log_counters_job(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:

@@ -85,7 +85,9 @@ def ingest_lag_by_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return lag.lag_by_window(_events(spark, data_dir))
 
 
-def approx_lag_percentiles(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def approx_lag_percentiles(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
     """Write daily lag histograms per symbol, and estimate weekly percentiles from them alone."""
     histograms = refresh.write_lag_histograms(Lake(spark, out), _events(spark, data_dir))
     return lag.weekly_lag_percentiles(histograms)

@@ -12,7 +12,9 @@ from tapeline.sinks.topics import FileTopic
 from tapeline.sources.tables import read_table
 
 
-def events_page(spark: SparkSession, data_dir: str, *, limit: int = 100, offset: int = 100) -> DataFrame:
+def events_page(
+    spark: SparkSession, data_dir: str, *, limit: int = 100, offset: int = 100
+) -> DataFrame:
     """One page of the newest trades, by limit and offset."""
     return serving.events_page(read_table(spark, data_dir, "market_events"), limit, offset)
 

@@ -24,7 +24,9 @@ def _search_index(spark: SparkSession, data_dir: str, out: str | None) -> Vector
     return VectorIndex.build_for_search(editions, _searchable(spark, data_dir))
 
 
-def embedding_store_load(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+def embedding_store_load(
+    spark: SparkSession, data_dir: str, *, out: str | None = None
+) -> DataFrame:
     """Load the offered vectors into the store, and return what became of each."""
     feed = read_table(spark, data_dir, "embedding_feed")
     return embedding_store.load_feed(lake_over_events(spark, data_dir, out), feed)
@@ -37,7 +39,7 @@ def embedding_backlog(spark: SparkSession, data_dir: str, *, out: str | None = N
 
 
 def embed_events(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Describe each trade in words, store a 384-dimensional vector of that, and return the store."""
+    """Describe each trade in words, store a 384-dimensional vector of that; return the store."""
     lake = lake_over_events(spark, data_dir, out)
     embedding_store.embed_pending(lake)
     return lake.embeddings.read()
@@ -73,6 +75,6 @@ def related_events(
 def vector_index_build(
     spark: SparkSession, data_dir: str, *, lists: int = 16, out: str | None = None
 ) -> DataFrame:
-    """Group the vectors into stable lists, write them with their centres, and return the grouping."""
+    """Group the vectors into stable lists, write them with their centres; return the grouping."""
     editions = Lake(spark, out).snapshots("coarse_index")
     return VectorIndex.build_stable(editions, _searchable(spark, data_dir), lists).memberships()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import DAY, instant, shift
-from tapeline.sinks.tables import BatchTable, Partitioning, Table, by_day
+from tapeline.sinks.tables import BatchTable, CarriedState, ChangeLog, Partitioning, Table, by_day
 from tapeline.sinks.versions import Journal, Snapshots
 from tapeline.sources import schemas
 from tapeline.sources.tables import Schema
@@ -63,23 +63,28 @@ class Lake:
 
     @cached_property
     def events(self) -> EventTable:
+        """The stored trades (bronze)."""
         return EventTable(self.spark, self.path("market_events"), self._archive)
 
     @cached_property
     def minute_aggregates(self) -> Table:
+        """The stored rollup (silver)."""
         keys = ["symbol", "window_start"]
         schema = schemas.MINUTE_AGGREGATES
         return self.table("minute_aggregates", schema, keys, by_day("window_start"))
 
     @cached_property
     def quarantine(self) -> Table:
+        """The faulty deliveries of both ingest paths, as they came."""
         return self.table("quarantine", schemas.QUARANTINE, ["origin"], by_day("arrived_at"))
 
     @cached_property
     def embeddings(self) -> Table:
+        """The embedding store."""
         return self.table("embeddings", schemas.EMBEDDINGS, ["embedding_id"])
 
     def path(self, name: str) -> str:
+        """Where the table or folder of this name lies."""
         return f"{self.root}/{name}"
 
     def table(
@@ -89,13 +94,25 @@ class Lake:
         keys: Sequence[str],
         partitioning: Partitioning | None = None,
     ) -> Table:
+        """A keyed table."""
         return Table(self.spark, self.path(name), schema, keys, partitioning)
 
     def batches(self, name: str, schema: Schema) -> BatchTable:
+        """A stream's append-only output."""
         return BatchTable(self.spark, self.path(name), schema)
 
+    def change_log(self, name: str, schema: Schema, key: str) -> ChangeLog:
+        """A stream's keyed output, kept as changes."""
+        return ChangeLog(self.spark, self.path(name), schema, key)
+
+    def carried_state(self, name: str, schema: Schema) -> CarriedState:
+        """What a stream hands from one micro-batch to the next."""
+        return CarriedState(self.spark, self.path(f"state/{name}"), schema)
+
     def snapshots(self, name: str) -> Snapshots:
+        """An output that every run publishes anew."""
         return Snapshots(self.spark, self.path(name))
 
     def journal(self, name: str) -> Journal:
+        """A job's notes on its progress."""
         return Journal(self.spark, self.path(f"journals/{name}"))

@@ -9,14 +9,18 @@ def stream_kafka(
     spark: SparkSession, servers: str, topic: str, max_records: int | None = None
 ) -> DataFrame:
     """Subscribe from the earliest offset, unless the query's checkpoint says otherwise."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "startingOffsets": "earliest"}
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+    }
     if max_records:
         options["maxOffsetsPerTrigger"] = str(max_records)
     return as_topic_records(spark.readStream.format("kafka").options(**options).load())
 
 
 def as_topic_records(kafka_rows: DataFrame) -> DataFrame:
-    """The connector's columns as ours. The broker's time is the arrival, as it survives a replay."""
+    """The connector's columns as ours. The arrival is the broker's time, which a replay keeps."""
     return kafka_rows.selectExpr(
         "bigint(`partition`) AS partition_id",
         "`offset` AS record_offset",

@@ -20,13 +20,14 @@ def _parse_schema(ddl: str) -> StructType:
 
 
 def as_struct(schema: Schema) -> StructType:
+    """A schema given as DDL text or as a struct, as a struct."""
     return _parse_schema(schema) if isinstance(schema, str) else schema
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a table lies: ``<name>.parquet`` if that exists, else the folder ``<name>``."""
-    with_suffix = f"{data_dir}/{name}.parquet"
-    return with_suffix if files.exists(spark, with_suffix) else f"{data_dir}/{name}"
+    folder = f"{data_dir.rstrip('/')}/{name}"
+    return f"{folder}.parquet" if files.exists(spark, f"{folder}.parquet") else folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,10 +36,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several stored tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
+    """Parquet files in a declared schema; folder columns that it does not name are left out."""
     struct = as_struct(schema)
     rows = spark.read.schema(struct).parquet(path)
     return rows if rows.columns == struct.names else rows.select(*struct.names)

@@ -105,7 +105,12 @@ class TopicConsumer(StreamJob):
         return self.lake.batches(f"{table}/run={run}", _RECORDS[table])
 
     def _account(
-        self, run: str, batch_id: int, before: _Position, delivered: DataFrame, new_events: DataFrame
+        self,
+        run: str,
+        batch_id: int,
+        before: _Position,
+        delivered: DataFrame,
+        new_events: DataFrame,
     ) -> _Position:
         """Write a micro-batch's rejects, samples, progress and touched windows."""
         read, rejected = delivered.agg(F.count("*"), F.count("fault")).first()
@@ -113,8 +118,9 @@ class TopicConsumer(StreamJob):
             quarantine(self.lake, deliveries.rejects(delivered))
         samples = consumer.metric_samples(delivered, before.processed, before.last_metric_id)
         self._records("consumer_metrics", run).write(samples, batch_id)
-        progress = consumer.batch_progress(delivered, new_events).withColumn("consumer", F.lit(self.name))
-        self._records("consumer_progress", run).write(progress, batch_id)
+        progress = consumer.batch_progress(delivered, new_events)
+        named = progress.withColumn("consumer", F.lit(self.name))
+        self._records("consumer_progress", run).write(named, batch_id)
         if self.refreshes:
             self._records("consumer_windows", run).write(rollup.windows_of(new_events), batch_id)
         processed = before.processed + read - rejected

@@ -109,7 +109,7 @@ def _arrival_cuts(feeds: tuple[tuple[DataFrame, str], ...], batches: int | None)
 
 
 class _Inbox:
-    """A table held back in slices of arrival time, and the file stream that they are released to."""
+    """A table held back in slices of arrival time, and the file stream that they go out on."""
 
     def __init__(self, folder: str, rows: DataFrame, time: str, cuts: list[int]):
         self._spark = rows.sparkSession

@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MICROS_PER_SECOND
 from tapeline.operators import alerts, counters, deliveries, load_runs, redelivery
-from tapeline.operators.joins import salted_lookup
+from tapeline.operators.joins import narrowed_to
 from tapeline.sinks.lake import Lake
-from tapeline.sinks.tables import ChangeLog, by_day
+from tapeline.sinks.tables import by_day
 from tapeline.streaming.runner import StreamJob
 from tapeline.workspace import cached
 
 
 class DeliveryTracker(StreamJob):
-    """Follows each push message across its attempts, and writes it to ``dead_letters`` if it dies."""
+    """Follows each push message across its attempts; one that dies goes to ``dead_letters``."""
 
     name = "delivery_states"
     reads = ("push_requests",)
@@ -23,7 +23,7 @@ class DeliveryTracker(StreamJob):
     def __init__(self, lake: Lake, policy: redelivery.RetryPolicy = redelivery.DEFAULT_POLICY):
         super().__init__(lake)
         self.policy = policy
-        self.states = ChangeLog(lake.spark, lake.path(self.name), redelivery.MESSAGE_STATE, "message_id")
+        self.states = lake.change_log(self.name, redelivery.MESSAGE_STATE, "message_id")
         self.dead_letters = lake.batches("live_dead_letters", redelivery.DEAD_LETTERS)
 
     def transform(self, requests: DataFrame) -> DataFrame:
@@ -58,7 +58,8 @@ class ErrorAlerts(StreamJob):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.errors = lake.table("alerted_errors", self._ERRORS, ["log_id"], by_day("logged_at"))
-        self.alerts = lake.table(self.name, self._ALERTS, ["metric", "window_start"], by_day("window_start"))
+        keys = ["metric", "window_start"]
+        self.alerts = lake.table(self.name, self._ALERTS, keys, by_day("window_start"))
 
     def transform(self, entries: DataFrame) -> DataFrame:
         return counters.matching_entries(entries, counters.ERROR_COUNTERS, "received_at")
@@ -92,13 +93,12 @@ class PublishMatcher(StreamJob):
     _OUTCOMES = """
         receipt_id BIGINT, event_id STRING, published_at TIMESTAMP,
         processed_at TIMESTAMP, wait_seconds DOUBLE, outcome STRING"""
-    _SALTS = 1024
 
     def __init__(self, lake: Lake, retention_seconds: int = load_runs.RETENTION_SECONDS):
         super().__init__(lake)
         self.retention_seconds = retention_seconds
         self.sightings = lake.batches("publish_sightings", self._SIGHTINGS)
-        self.outcomes = ChangeLog(lake.spark, lake.path(self.name), self._OUTCOMES, "receipt_id")
+        self.outcomes = lake.change_log(self.name, self._OUTCOMES, "receipt_id")
 
     def transform(self, receipts: DataFrame, entries: DataFrame) -> DataFrame:
         published = load_runs.acknowledged(receipts).selectExpr(
@@ -117,14 +117,16 @@ class PublishMatcher(StreamJob):
         start, end, horizon = (
             F.timestamp_micros(F.lit(micros)) for micros in (first - reach, last, last + reach)
         )
-        nearby = self.sightings.read().where(F.col("at").between(start, horizon)).distinct()
-        salt = F.pmod(F.hash("receipt_id", "at"), F.lit(self._SALTS))
-        events = arrived.select("event_id").distinct()
-        with cached(salted_lookup(nearby, events, "event_id", salt)) as affected:
+        nearby = self.sightings.read().where(F.col("at").between(start, horizon))
+        with cached(narrowed_to(nearby, arrived.select("event_id")).distinct()) as affected:
             receipts = affected.where(F.isnotnull("receipt_id") & (F.col("at") <= end))
-            lines = affected.where("receipt_id IS NULL").selectExpr("event_id", "at AS processed_at")
-            published = receipts.withColumnRenamed("at", "published_at")
-            self.outcomes.write(load_runs.match_receipts(published, lines, self.retention_seconds), batch_id)
+            lines = affected.where("receipt_id IS NULL").drop("receipt_id")
+            outcomes = load_runs.match_receipts(
+                receipts.withColumnRenamed("at", "published_at"),
+                lines.withColumnRenamed("at", "processed_at"),
+                self.retention_seconds,
+            )
+            self.outcomes.write(outcomes, batch_id)
 
     def result(self) -> DataFrame:
         return self.outcomes.read()

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tapeline.functions.clock import MINUTE
 from tapeline.operators import deliveries, enrichment, lag, repeats
 from tapeline.sinks.lake import Lake
-from tapeline.sinks.tables import CarriedState
 from tapeline.streaming.runner import StreamJob
 from tapeline.workspace import cached
 
@@ -32,17 +31,19 @@ class MergedPaths(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self.output = lake.batches(self.name, f"{_TRADE}, arrived_at TIMESTAMP, source_topic STRING")
+        schema = f"{_TRADE}, arrived_at TIMESTAMP, source_topic STRING"
+        self.output = lake.batches(self.name, schema)
 
     def transform(self, records: DataFrame, requests: DataFrame) -> DataFrame:
         delivery = F.struct(*deliveries.ARRIVAL_ORDER, *deliveries.TRADE_VALUES, "source_topic")
         # In a stream this is the micro-batch's own time, and stays the same when it is retried.
         batch_time = F.current_timestamp()
+        is_new = F.expr("min(batch_time) = max(batch_time) AS is_new")
         return (
             deliveries.valid(deliveries.from_both(records, requests))
             .withColumn("batch_time", batch_time)
             .groupBy("event_id")
-            .agg(F.min(delivery).alias("first"), F.expr("min(batch_time) = max(batch_time) AS is_new"))
+            .agg(F.min(delivery).alias("first"), is_new)
             .where("is_new")
             .select("event_id", "first.*")
         )
@@ -66,17 +67,17 @@ class RepeatFilter(StreamJob):
         self.output = lake.batches(
             self.name, f"partition_id BIGINT, record_offset BIGINT, arrived_at TIMESTAMP, {_TRADE}"
         )
-        self.memory = CarriedState(lake.spark, lake.path(f"state/{self.name}"), repeats.MEMORY)
+        self.memory = lake.carried_state(self.name, repeats.MEMORY)
 
     def transform(self, records: DataFrame) -> DataFrame:
         return deliveries.valid(deliveries.from_topic(records)).select(*self.output.schema.names)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        memory = self.memory.before(batch_id)
+        memory, seconds = self.memory.before(batch_id), self.memory_seconds
         with cached(rows) as records:
-            self.output.write(repeats.passing_records(records, memory, self.memory_seconds), batch_id)
+            self.output.write(repeats.passing_records(records, memory, seconds), batch_id)
             passed = self.output.read_batches(batch_id)
-            self.memory.leave(repeats.remember(memory, passed, records, self.memory_seconds), batch_id)
+            self.memory.leave(repeats.remember(memory, passed, records, seconds), batch_id)
 
     def result(self) -> DataFrame:
         return self.output.read()
@@ -97,10 +98,9 @@ class LateSplit(StreamJob):
         self.tolerance_seconds = tolerance_seconds
         stored = f"{_TRADE}, ingested_at TIMESTAMP"
         self.on_time = lake.batches("on_time_trades", stored)
-        self.late = lake.batches("late_trades", f"{stored}, high_mark TIMESTAMP, behind_seconds DOUBLE")
-        self.marks = CarriedState(
-            lake.spark, lake.path(f"state/{self.name}"), "symbol STRING, high_mark TIMESTAMP"
-        )
+        explained = f"{stored}, high_mark TIMESTAMP, behind_seconds DOUBLE"
+        self.late = lake.batches("late_trades", explained)
+        self.marks = lake.carried_state(self.name, "symbol STRING, high_mark TIMESTAMP")
 
     def transform(self, events: DataFrame) -> DataFrame:
         return events.select(*self.on_time.schema.names)

@@ -63,7 +63,9 @@ def _as_bytes(payload: str | bytes | None) -> bytes | None:
     return payload.encode() if isinstance(payload, str) else payload
 
 
-def record(offset: int, payload: str | bytes | None, seconds: float = 0, partition: int = 0) -> dict:
+def record(
+    offset: int, payload: str | bytes | None, seconds: float = 0, partition: int = 0
+) -> dict:
     return {
         "partition_id": partition,
         "record_offset": offset,

@@ -25,6 +25,7 @@ DAY = 86_400
 SYMBOLS = ("BTCUSDT", "btcusdt", " BTCUSDT", "ETHUSDT", 'A"B\\C', "É", "É", "～", "😀", "a/b=%")
 EVENT_IDS = (*(f"e{number}" for number in range(120)), "E1", "e1 ", " ", "8", "～", "😀", "a\tb")
 PRICES = ("0.00000001", "0.00000002", "1", "99.99999999", "67500.12345678", "9999999999.99999999")
+DURATIONS = (2000, 0, -1, 0.999, 1, 32, 2000.5, 5001, 1e12, "5", True)
 
 DAMAGED_PAYLOADS = (
     *(None, b"", b"\xff\xfe", b"\xed\xa0\x80", "plain text", "[1]", "null", '"text"', "{}", "17"),
@@ -117,7 +118,7 @@ def _traced_id(chance: _Chance) -> str:
 
 def _trades(chance: _Chance) -> list[dict]:
     ids = (*EVENT_IDS, "", *map(make.planned_id, range(1, 30)), "loadtest-7-20260310120000-x-y")
-    payloads = (make.message(), make.message(extra={"a.b": 1}), '{"a.b": null, "": [], "Price": 1e3}')
+    payloads = (make.message(), make.message(x={"a.b": 1}), '{"a.b": null, "": [], "Price": 1e3}')
     return [
         make.trade(
             event_id,
@@ -172,7 +173,7 @@ def _entry(chance: _Chance, log_id: int) -> dict:
         "error_type": chance.choice(("contract", "", ABSENT)),
         "error": chance.choice(("failed", ABSENT)),
         "offset": chance.choice((3, 3.0, "3", 2**63, -(2**63), ABSENT)),
-        "processing_time_ms": chance.hot((2000, 0, -1, 0.999, 1, 32, 2000.5, 5001, 1e12, "5", True)),
+        "processing_time_ms": chance.hot(DURATIONS),
     }
     if kind < 5:
         row = make.worker_line(log_id, seconds, **members)
