@@ -13,10 +13,18 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
+def lone_file_size(spark: SparkSession, path: str) -> int | None:
+    """The size in bytes of the file at ``path``; None if that is a folder."""
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    return status.getLen() if status.isFile() else None
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly inside ``folder``; none if it does not exist."""
     file_system, location = _locate(spark, folder)
@@ -26,17 +34,20 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     file_system, location = _locate(spark, folder)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within one file system."""
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:

@@ -17,13 +17,10 @@ def exact_sum(amount: str) -> Column:
 def exact_mean(total: str, count: str) -> Column:
     """The column ``total`` over the column ``count``, rounded once, half away from zero.
 
-    Decimal division would round to its own scale first, and rounding twice can change the last
-    place, so the division is done on whole hundred-millionths. A count of 0 gives null.
+    Rounding twice can change the last place. Spark rounds a quotient to the scale of its type,
+    which for a wide amount over a count is the final eight places. A count of 0 gives null.
     """
-    units = f"CAST(abs({total}) * 100000000 AS DECIMAL(36,0))"
-    magnitude = f"(2 * {units} + abs({count})) DIV nullif(2 * abs({count}), 0)"
-    sign = f"IF(({total} < 0) = ({count} < 0), 1, -1)"
-    return F.expr(f"CAST({sign} * ({magnitude}) * 0.00000001BD AS {AMOUNT})")
+    return F.try_divide(F.col(total).cast(WIDE_AMOUNT), F.col(count)).cast(AMOUNT)
 
 
 def narrow_or_fail(total: Column, complaint: Column) -> Column:

@@ -10,16 +10,24 @@ from pyspark.sql import functions as F
 from tapeline.operators import embeddings
 from tapeline.operators.ordering import OrderedScan
 from tapeline.sinks.lake import Lake
-from tapeline.workspace import cached, materialize
+from tapeline.workspace import cached, concurrently, materialize
+
+# A vector is dozens of times larger than the trade it describes, which Spark cannot foresee.
+_VECTORS_PER_TASK = 250_000
 
 
 def load_feed(lake: Lake, feed: DataFrame) -> DataFrame:
     """Store the admissible rows of a feed and quarantine the rest; returns each row's outcome."""
     with cached(embeddings.admission(feed, lake.events.read())) as offered:
         refused = offered.where("outcome != 'stored'").drop("searchable")
-        lake.table("embedding_quarantine", refused.schema, ["embedding_id"]).insert_absent(refused)
-        lake.embeddings.insert_absent(offered.where("outcome = 'stored'"))
-        return materialize(offered.select("embedding_id", "event_id", "outcome", "searchable"))
+        quarantine = lake.table("embedding_quarantine", refused.schema, ["embedding_id"])
+        outcomes = materialize(offered.select("embedding_id", "event_id", "outcome", "searchable"))
+        concurrently(
+            lake.spark,
+            lambda: lake.embeddings.insert_absent(offered.where("outcome = 'stored'")),
+            lambda: quarantine.insert_absent(refused),
+        )
+    return outcomes
 
 
 def write_work_list(lake: Lake, feed: DataFrame) -> DataFrame:
@@ -42,12 +50,15 @@ def embed_pending(
     """
     events, stored = lake.events.read(), lake.embeddings.read()
     last_id = stored.agg(F.max("embedding_id")).first()[0] or 0
-    pending = embeddings.with_embedded_flag(events, stored).where("NOT is_embedded")
-    numbered = OrderedScan.of(pending, ["ingested_at", "event_id"]).number(pending, "place")
-    described = numbered.select(
-        (F.col("place") + last_id).alias("embedding_id"),
-        "event_id",
-        embeddings.description().alias("content"),
-        F.col("ingested_at").alias("created_at"),
-    )
-    lake.embeddings.append(encode(described))
+    flagged = embeddings.with_embedded_flag(events.drop("raw_payload", "source_topic"), stored)
+    with cached(flagged.where("NOT is_embedded")) as pending:
+        cores = lake.spark.sparkContext.defaultParallelism
+        tasks = max(cores, pending.count() // _VECTORS_PER_TASK)
+        numbered = OrderedScan.of(pending, ["ingested_at", "event_id"]).number(pending, "place")
+        described = numbered.repartition(tasks, "place").select(
+            (F.col("place") + last_id).alias("embedding_id"),
+            "event_id",
+            embeddings.description().alias("content"),
+            F.col("ingested_at").alias("created_at"),
+        )
+        lake.embeddings.append(encode(described))

@@ -13,6 +13,7 @@ from tapeline.sinks.lake import Lake
 from tapeline.sinks.tables import read_folder
 from tapeline.sinks.topics import FileTopic, KafkaTopic
 from tapeline.sources import schemas
+from tapeline.workspace import concurrently
 
 WAREHOUSE = "warehouse_events"
 
@@ -57,6 +58,9 @@ def control_totals(exported: DataFrame) -> DataFrame:
 def publish_events(lake: Lake, topic: FileTopic | KafkaTopic) -> None:
     """Send each stored trade that meets the event contract, keyed by its id; set the rest aside."""
     events = lake.events.read()
-    lake.snapshots("withheld_events").write(messages.withheld(events))
-    outgoing = messages.serialize(events, topic.name)
-    topic.send(outgoing.selectExpr("event_id AS key", "message AS value"))
+    outgoing = messages.serialize(events).selectExpr("event_id AS key", "message AS value")
+    concurrently(
+        lake.spark,
+        lambda: lake.snapshots("withheld_events").write(messages.withheld(events)),
+        lambda: topic.send(outgoing),
+    )

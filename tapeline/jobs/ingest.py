@@ -16,8 +16,10 @@ from tapeline.jobs.refresh import refresh_all
 from tapeline.operators import consumer, deliveries, push, redelivery
 from tapeline.operators.joins import not_yet_in
 from tapeline.sinks.lake import Lake
-from tapeline.sinks.tables import Table
-from tapeline.workspace import cached, materialize
+from tapeline.sinks.tables import Table, appending, by_hash
+from tapeline.workspace import cached, concurrently, materialize
+
+_DEAD_LETTER_BUCKETS = 4
 
 
 def quarantine(lake: Lake, rejects: DataFrame) -> None:
@@ -25,23 +27,35 @@ def quarantine(lake: Lake, rejects: DataFrame) -> None:
     lake.quarantine.insert_absent(rejects, same_partition=True)
 
 
-def store_deliveries(lake: Lake, delivered: DataFrame) -> None:
-    """Quarantine the faulty deliveries, and store the first valid one of each new event."""
+def store_deliveries(lake: Lake, delivered: DataFrame) -> int:
+    """Quarantine the faulty deliveries, and store the first valid one of each new event.
+
+    Returns the number of deliveries.
+    """
     with cached(delivered):
-        quarantine(lake, deliveries.rejects(delivered))
-        lake.events.insert_absent(deliveries.first_deliveries(delivered))
+        # Counting fills the cache, so that the two writes do not both parse the messages.
+        count = delivered.count()
+        concurrently(
+            lake.spark,
+            lambda: quarantine(lake, deliveries.rejects(delivered)),
+            lambda: lake.events.insert_absent(deliveries.first_deliveries(delivered)),
+        )
+    return count
 
 
 def ingest_push(lake: Lake, requests: DataFrame) -> None:
-    """The push worker: store the trades, then log and answer every request."""
+    """The push worker: store the trades, and only then log and answer every request."""
     started = time.monotonic()
     with cached(deliveries.from_push(requests)) as delivered:
-        store_deliveries(lake, delivered)
-        mean_ms = 1000 * (time.monotonic() - started) / max(delivered.count(), 1)
-        append_worker_log(lake, push.log_records(delivered, round(mean_ms, 3)))
-        # Outcomes come last: a request counts as acknowledged only once its trade is stored.
+        count = store_deliveries(lake, delivered)
+        mean_ms = round(1000 * (time.monotonic() - started) / max(count, 1), 3)
         outcomes = push.outcomes(delivered)
-        lake.table("push_outcomes", outcomes.schema, ["request_id"]).insert_absent(outcomes)
+        answers = lake.table("push_outcomes", outcomes.schema, ["request_id"])
+        concurrently(
+            lake.spark,
+            lambda: append_worker_log(lake, push.log_records(delivered, mean_ms)),
+            lambda: answers.insert_absent(outcomes),
+        )
 
 
 def append_worker_log(lake: Lake, records: DataFrame) -> None:
@@ -50,7 +64,7 @@ def append_worker_log(lake: Lake, records: DataFrame) -> None:
     if files.exists(lake.spark, path):
         logged = lake.spark.read.schema("request_id BIGINT").json(path)
         records = not_yet_in(records, logged, ["request_id"])
-    push.log_lines(records).write.mode("append").text(path)
+    appending(push.log_lines(records).write).text(path)
 
 
 def ingest_and_refresh(
@@ -84,9 +98,19 @@ def record_metric_samples(lake: Lake, records: DataFrame) -> Table:
 def route_dead_letters(
     lake: Lake, requests: DataFrame, policy: redelivery.RetryPolicy = redelivery.DEFAULT_POLICY
 ) -> DataFrame:
-    """Publish the dead letters and the retry set of a request history; returns the former."""
-    with cached(redelivery.attempts_of(deliveries.from_push(requests))) as attempts:
-        states = redelivery.settle(attempts, policy=policy)
-        with cached(states.where("state != 'acknowledged'")) as failing:
-            lake.snapshots("retry_set").write(redelivery.retry_set(failing))
-            return lake.snapshots("dead_letters").write(redelivery.dead_letters(failing))
+    """Add a request history's dead messages to the dead-letter table, and return that table.
+
+    A message that is there already is replaced, since it may have been attempted again. The
+    history's retry set is published beside the table.
+    """
+    buckets = by_hash("message_id", _DEAD_LETTER_BUCKETS)
+    table = lake.table("dead_letters", redelivery.DEAD_LETTERS, ["message_id"], buckets)
+    attempts = materialize(redelivery.attempts_of(deliveries.from_push(requests)))
+    states = redelivery.settle(attempts, policy=policy)
+    with cached(states.where("state != 'acknowledged'")) as failing:
+        concurrently(
+            lake.spark,
+            lambda: table.upsert(redelivery.dead_letters(failing)),
+            lambda: lake.snapshots("retry_set").write(redelivery.retry_set(failing)),
+        )
+    return table.read()

@@ -18,14 +18,18 @@ from tapeline.sinks.lake import Lake
 from tapeline.sources import schemas
 from tapeline.sources.json_lines import read_numbered_lines
 from tapeline.sources.tables import empty_table
-from tapeline.workspace import cached
+from tapeline.workspace import cached, concurrently
 
 
 def write_batch_files(lake: Lake, runs: DataFrame) -> str:
     """Write one JSON-lines file per sound run and report the others; returns the files' folder."""
-    lake.snapshots("refused_runs").write(load_batches.refused_runs(runs))
     lines = load_batches.file_lines(load_batches.generate_events(runs))
-    return lake.snapshots("load_batches").write_lines(lines, "run_id")
+    folder, _ = concurrently(
+        lake.spark,
+        lambda: lake.snapshots("load_batches").write_lines(lines, "run_id"),
+        lambda: lake.snapshots("refused_runs").write(load_batches.refused_runs(runs)),
+    )
+    return folder
 
 
 def read_batch_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tapeline.operators import messages, rollup
 from tapeline.operators.deliveries import TOPIC_ORDER, valid
 from tapeline.operators.joins import not_yet_in
 from tapeline.operators.ordering import OrderedScan, first_per_key, tally
-from tapeline.workspace import cached, materialize
+from tapeline.workspace import cached, materialize, materialize_each
 
 # The names of the consumer's four metric series.
 PROCESSED_TOTAL = "events_processed_total"
@@ -123,10 +123,10 @@ def triggered_refreshes(deliveries: DataFrame, events: DataFrame, interval: int)
     message that stores the first trade of a window, so a running count of those messages gives
     every refresh at once.
     """
-    processed = materialize(
-        valid(deliveries).select(*TOPIC_ORDER, "event_id", "symbol", rollup.window_start())
+    processed, stored_windows = materialize_each(
+        valid(deliveries).select(*TOPIC_ORDER, "event_id", "symbol", rollup.window_start()),
+        rollup.windows_of(events),
     )
-    stored_windows = materialize(rollup.windows_of(events))
     with cached(first_per_key(processed, ["event_id"], TOPIC_ORDER)) as offered:
         inserted = not_yet_in(offered, events, ["event_id"]).drop("event_id")
         openers = materialize(

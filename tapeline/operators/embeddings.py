@@ -98,7 +98,7 @@ def hash_encode(rows: DataFrame, text: str = "content", dimensions: int = DIMENS
             ELSE xxhash64(detail, get(_tokens, place - 1), coalesce(
                 string(floor(log10(try_cast(token AS DOUBLE)) * pow(10, detail))), token))
             END)))"""
-    tokens = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
+    tokens = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
     hashed = rows.withColumn("_tokens", tokens).withColumn("_features", F.expr(features))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

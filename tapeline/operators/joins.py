@@ -24,10 +24,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= BROADCAST_BYTES
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """The rows as a join side: broadcast if they measure small enough, else shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows whose key is among the distinct keys ``wanted``; unshuffled if those are few."""
-    side = F.broadcast(wanted) if fits_broadcast(wanted) else wanted
-    return rows.join(side, wanted.columns, "left_semi")
+    return rows.join(measured(wanted), wanted.columns, "left_semi")
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -76,7 +80,8 @@ def asof_join(
 
     With ``forward`` it is the earliest candidate at or after it. Without a candidate the columns
     are null. Both sides are merged into one ordered scan, so no pairs are formed and a hot key is
-    split by time. Both are read more than once and should be cheap to scan.
+    split by time. A key's candidates should differ in time. Both sides are read more than once
+    and should be cheap to scan.
     """
     values = [name for name in candidates.columns if name not in (key, candidate_time)]
     asking = rows.withColumns(

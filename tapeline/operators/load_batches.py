@@ -104,8 +104,8 @@ def file_lines(events: DataFrame) -> DataFrame:
 
 
 def _stretch() -> Column:
-    """Cuts a file into stretches of 65,536 lines, so that no task has to take a long one whole."""
-    return F.shiftright("line_no", 16)
+    """Cuts a file into stretches of 4,096 lines, so that no task has to take a long one whole."""
+    return F.shiftright("line_no", 12)
 
 
 def is_filled() -> Column:

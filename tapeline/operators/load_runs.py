@@ -13,7 +13,7 @@ from tapeline.operators.joins import asof_join
 from tapeline.operators.load_batches import ID_STEM, run_prefix
 from tapeline.operators.ordering import OrderedScan, greatest, total
 from tapeline.operators.series import time_grid
-from tapeline.workspace import materialize
+from tapeline.workspace import materialize, materialize_each
 
 # The time limits of a load test: for the backlog to start falling, for an unprocessed message to
 # be kept, and for counters and the refresh to catch up after the last event.
@@ -109,14 +109,16 @@ def reconcile(receipts: DataFrame, entries: DataFrame, events: DataFrame) -> Dat
 
 def _backlog_changes(receipts: DataFrame, entries: DataFrame) -> DataFrame:
     """One row for each event of a run being published, and one for it being processed."""
-    published = materialize(
+    published = (
         acknowledged(receipts)
         .where("run_id IS NOT NULL")
         .groupBy("run_id", "event_id")
         .agg(F.min("published_at").alias("published_at"))
     )
+    # Copies of a line tie in every column, so no cut of the ordered scan could separate them.
+    processed = processings(entries).distinct()
     return (
-        _with_first_processing(published, materialize(processings(entries)))
+        _with_first_processing(*materialize_each(published, processed))
         .selectExpr(
             "run_id",
             "stack(2, published_at, 1, 0, processed_at, 0, 1) AS (at, published, processed)",

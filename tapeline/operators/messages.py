@@ -143,7 +143,7 @@ def _is_publishable() -> Column:
     return F.expr(" AND ".join(_PUBLISHING_RULES.values()))
 
 
-def serialize(events: DataFrame, topic: str) -> DataFrame:
+def serialize(events: DataFrame) -> DataFrame:
     """One compact JSON message for each stored trade that meets the event contract."""
     message = contract.event_message(
         F.col("event_id"),
@@ -152,9 +152,7 @@ def serialize(events: DataFrame, topic: str) -> DataFrame:
         contract.plain_amount(F.col("quantity")),
         iso_text("event_timestamp"),
     )
-    return events.where(_is_publishable()).select(
-        "event_id", F.lit(topic).alias("topic"), message.alias("message")
-    )
+    return events.where(_is_publishable()).select("event_id", message.alias("message"))
 
 
 def withheld(events: DataFrame) -> DataFrame:

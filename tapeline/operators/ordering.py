@@ -108,7 +108,8 @@ class OrderedScan:
         values = {name: fold.value for name, fold in folds.items()}
 
         def windowed(inputs: Mapping, by: Sequence[str], order: Sequence[str]) -> dict[str, Column]:
-            window = Window.partitionBy(*by).orderBy(*map(F.desc if self.descending else F.asc, order))
+            direction = F.desc if self.descending else F.asc
+            window = Window.partitionBy(*by).orderBy(*map(direction, order))
             earlier = window.rowsBetween(Window.unboundedPreceding, -1)
             whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
             return {
@@ -158,7 +159,8 @@ def _sample_cuts(keys: DataFrame) -> list[dict]:
     chunks = min(chunks, MAX_CHUNKS)
     sample_size = min(row_count, chunks * SAMPLES_PER_CHUNK)
     stride = math.ceil(sample_size / chunks)
-    spaced = F.expr(f"filter(sort_array(collect_list(struct(*))), (k, i) -> (i + 1) % {stride} = 0)")
+    in_order = F.sort_array(F.collect_list(F.struct(*keys.columns)))
+    spaced = F.filter(in_order, lambda _, place: (place + 1) % stride == 0)
     sample = keys.sample(sample_size / row_count, seed=0)
     return json.loads(sample.agg(F.to_json(spaced, _CUT_FORMAT)).first()[0])
 

@@ -6,12 +6,12 @@ extend it, so whether a copy passes depends on the whole chain of passes before
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MICROS_PER_SECOND, MINUTE, shift
 from tapeline.operators.deliveries import TOPIC_ORDER
-from tapeline.operators.joins import asof_join, salted_lookup
+from tapeline.operators.joins import asof_join, measured, salted_lookup
 from tapeline.operators.ordering import first_per_key
 from tapeline.workspace import materialize
 
@@ -22,10 +22,7 @@ MEMORY = "event_id STRING, passed_at TIMESTAMP"
 MOST_GATHERED_COPIES = 500_000
 
 _SALTS = 1024
-
-
-def _salt() -> Column:
-    return F.pmod(F.hash(*TOPIC_ORDER), F.lit(_SALTS))
+_IS_HEARD = "muted_until IS NULL OR at > muted_until"
 
 
 def passing_records(
@@ -39,34 +36,35 @@ def passing_records(
     ``records`` is read several times and should be cached.
     """
     span = seconds * MICROS_PER_SECOND
-    awake = (
-        salted_lookup(records, memory, "event_id", _salt(), "left")
-        .withColumn("at", F.unix_micros("arrived_at"))
-        .where(f"passed_at IS NULL OR at > unix_micros(passed_at) + {span}")
-        .drop("passed_at")
-    )
-    arrivals = awake.select("event_id", "at")
-    # Fewer than one id per ``most_gathered`` records, which makes it safe to broadcast.
+    timed = records.withColumn("at", F.unix_micros("arrived_at"))
+    arrivals = timed.select("event_id", "at")
+    muted = memory.select("event_id", (F.unix_micros("passed_at") + span).alias("muted_until"))
+    # There is less than one flooded event per ``most_gathered`` records.
     floods = records.groupBy("event_id").count().where(F.col("count") > most_gathered)
     if floods.isEmpty():
-        passes = _follow_gathered(arrivals, span)
+        passes = _follow_gathered(arrivals, muted, span)
     else:
-        flood_ids = F.broadcast(materialize(floods.select("event_id")))
-        passes = _follow_gathered(arrivals.join(flood_ids, "event_id", "left_anti"), span).union(
-            _follow_by_doubling(arrivals.join(flood_ids, "event_id", "left_semi"), span)
-        )
-    firsts = first_per_key(awake, ["event_id", "at"], TOPIC_ORDER)
+        floods = measured(materialize(floods.join(muted, "event_id", "left")))
+        flooding = arrivals.join(floods, "event_id").where(_IS_HEARD).select("event_id", "at")
+        others = arrivals.join(floods, "event_id", "left_anti")
+        passes = _follow_gathered(others, muted, span).union(_follow_by_doubling(flooding, span))
+    firsts = first_per_key(timed, ["event_id", "at"], TOPIC_ORDER)
     return firsts.join(passes, ["event_id", "at"], "left_semi").select(*records.columns)
 
 
-def _follow_gathered(arrivals: DataFrame, span: int) -> DataFrame:
+def _follow_gathered(arrivals: DataFrame, muted: DataFrame, span: int) -> DataFrame:
     """Walk each event's sorted arrival times, keeping those that come after the memory."""
     chain = f"""
         aggregate(times, slice(times, 1, 1),
                   (passes, at) -> IF(at > element_at(passes, -1) + {span},
                                      passes || array(at), passes))"""
-    gathered = arrivals.groupBy("event_id").agg(F.expr("sort_array(collect_list(at)) AS times"))
-    return gathered.selectExpr("event_id", f"explode({chain}) AS at")
+    return (
+        arrivals.unionByName(muted, allowMissingColumns=True)
+        .groupBy("event_id")
+        .agg(F.collect_set("at").alias("times"), F.max("muted_until").alias("muted_until"))
+        .withColumn("times", F.expr(f"filter(sort_array(times), at -> {_IS_HEARD})"))
+        .selectExpr("event_id", f"explode({chain}) AS at")
+    )
 
 
 def _follow_by_doubling(arrivals: DataFrame, span: int) -> DataFrame:

@@ -8,30 +8,38 @@ from tapeline.jobs import ingest
 from tapeline.operators import consumer, deliveries, messages, push, redelivery
 from tapeline.plans.inputs import lake_over_events, lake_over_rollup
 from tapeline.sinks.lake import Lake
-from tapeline.sources.tables import read_table, read_tables
+from tapeline.sources.tables import read_for_parsing, read_table
 from tapeline.workspace import materialize
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "topic_records")
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_for_parsing(spark, data_dir, "push_requests")
+
+
 def _topic_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.from_topic(read_table(spark, data_dir, "topic_records"))
+    return deliveries.from_topic(_records(spark, data_dir))
 
 
 def _push_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deliveries.from_push(read_table(spark, data_dir, "push_requests"))
+    return deliveries.from_push(_requests(spark, data_dir))
 
 
-def _both_sources(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "topic_records", "push_requests")
+def _both_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return _records(spark, data_dir), _requests(spark, data_dir)
 
 
 def validate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each topic record's typed values, or the reason why it is rejected."""
-    return messages.verdicts(read_table(spark, data_dir, "topic_records"))
+    return messages.verdicts(_records(spark, data_dir))
 
 
 def unwrap_push_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each push request's message bytes and delivery details, or the damage to its envelope."""
-    return push.envelope_report(read_table(spark, data_dir, "push_requests"))
+    return push.envelope_report(_requests(spark, data_dir))
 
 
 def push_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +62,7 @@ def consumer_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def push_ingest_job(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Run the push worker over all waiting requests, and return the event table."""
     lake = lake_over_events(spark, data_dir, out)
-    ingest.ingest_push(lake, read_table(spark, data_dir, "push_requests"))
+    ingest.ingest_push(lake, _requests(spark, data_dir))
     return lake.events.read()
 
 
@@ -80,12 +88,12 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types in the retained payloads, which show how senders drift."""
-    return messages.field_census(read_table(spark, data_dir, "market_events"))
+    return messages.field_census(read_for_parsing(spark, data_dir, "market_events"))
 
 
 def dead_letter_job(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """The push messages whose first five attempts all failed; also writes the retry set."""
-    return ingest.route_dead_letters(Lake(spark, out), read_table(spark, data_dir, "push_requests"))
+    return ingest.route_dead_letters(Lake(spark, out), _requests(spark, data_dir))
 
 
 def redelivery_backoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +106,7 @@ def consumer_metric_series(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
     """The metric samples that a consumer appends as it reads the whole topic."""
-    records = read_table(spark, data_dir, "topic_records")
+    records = _records(spark, data_dir)
     return ingest.record_metric_samples(Lake(spark, out), records).read().drop("metric_id")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -26,17 +27,30 @@ class Partitioning:
 
 
 def by_day(time: str, name: str = "day") -> Partitioning:
+    """One folder per UTC day of a time column."""
     return Partitioning(name, "date", utc_date(time))
 
 
 def by_date(date: str) -> Partitioning:
+    """One folder per value of a date column."""
     return Partitioning(date, "date", F.col(date))
 
 
 def by_hash(key: str, buckets: int) -> Partitioning:
+    """A fixed number of folders, for keys that have no time."""
     return Partitioning("bucket", "int", F.pmod(F.hash(key), F.lit(buckets)))
 
 
+def appending(writer: DataFrameWriter) -> DataFrameWriter:
+    """A writer that adds to a folder, and publishes nothing but its own files.
+
+    By default all writes to a folder stage their files in the same place, so a write would also
+    publish the finished tasks of an earlier one that was killed, and double their rows.
+    """
+    own_attempt = secrets.randbelow(2**31 - 1) + 1
+    return writer.mode("append").option("mapreduce.job.application.attempt.id", own_attempt)
+
+
 def read_folder(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """A Parquet folder's rows; none if it does not exist yet."""
     if files.exists(spark, path):
@@ -66,6 +80,7 @@ class Table:
         self.partitioning = partitioning
 
     def create_if_absent(self) -> None:
+        """Create the table's folder, so that other readers find an empty table."""
         files.make_folder(self.spark, self.path)
 
     def read(self, partitions: Sequence | None = None) -> DataFrame:
@@ -89,7 +104,8 @@ class Table:
         return not files.child_names(self.spark, self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        """Add rows whose keys are known to be new."""
+        appending(self._writer(rows)).parquet(self.path)
 
     def insert_absent(self, rows: DataFrame, same_partition: bool = False) -> None:
         """Append those of the uniquely keyed ``rows`` whose key the table lacks.
@@ -142,9 +158,11 @@ class BatchTable:
         self.schema = as_struct(schema)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the whole output of a micro-batch."""
         rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(batch_id))
 
     def read(self) -> DataFrame:
+        """The rows of all batches."""
         return read_folder(self.spark, self.path, self.schema)
 
     def read_batches(self, first: int, last: int | None = None) -> DataFrame:
@@ -176,6 +194,7 @@ class ChangeLog(BatchTable):
         self.key = key
 
     def read(self) -> DataFrame:
+        """The current row of every key."""
         return self._latest(self.read_numbered())
 
     def look_up(self, keys: DataFrame, before_batch: int) -> DataFrame:
@@ -198,9 +217,11 @@ class CarriedState:
         self._turns = BatchTable(spark, path, schema)
 
     def before(self, batch_id: int) -> DataFrame:
+        """What the batch before this one left; nothing for the first."""
         if batch_id == 0:
             return empty_table(self._turns.spark, self._turns.schema)
         return self._turns.read_batches((batch_id - 1) % 2)
 
     def leave(self, rows: DataFrame, batch_id: int) -> None:
+        """Hand ``rows`` to the next batch. Every batch must do so, even an empty one."""
         self._turns.write(rows, batch_id % 2)

@@ -29,6 +29,7 @@ class FileTopic:
         self._outbox.insert_absent(_addressed(messages, self.name))
 
     def read(self) -> DataFrame:
+        """The messages that the topic holds."""
         return self._outbox.read().where(F.col("topic") == self.name)
 
 
@@ -40,5 +41,6 @@ class KafkaTopic:
     name: str
 
     def send(self, messages: DataFrame) -> None:
+        """Publish the messages, compressed."""
         options = {"kafka.bootstrap.servers": self.servers, "kafka.compression.type": "snappy"}
         _addressed(messages, self.name).write.format("kafka").options(**options).save()

@@ -52,6 +52,7 @@ class Snapshots:
         return folder
 
     def read(self) -> DataFrame:
+        """The rows of the newest finished Parquet edition."""
         return self.spark.read.parquet(self.latest())
 
     def _folder(self, number: int) -> str:
@@ -66,18 +67,22 @@ class Journal:
         self.path = path
 
     def get(self, number: int) -> dict | None:
+        """The note of this number, if there is one."""
         path = self._file(number)
         if not files.exists(self.spark, path):
             return None
         return json.loads(files.read_text(self.spark, path))
 
     def put(self, number: int, note: dict) -> None:
+        """Record a note under an unused number."""
         files.create_text(self.spark, self._file(number), json.dumps(note, sort_keys=True) + "\n")
 
     def latest(self) -> dict | None:
+        """The note with the highest number, if there is any."""
         return self.get(self._last_number())
 
     def append(self, note: dict) -> None:
+        """Record a note under the next number."""
         self.put(self._last_number() + 1, note)
 
     def _last_number(self) -> int:

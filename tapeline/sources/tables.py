@@ -13,6 +13,9 @@ from tapeline.sources.schemas import TABLES
 
 Schema = StructType | str
 
+# Compressed JSON of this size takes longer to parse than a task takes to start.
+_BYTES_PER_PARSING_TASK = 192 * 1024
+
 
 @cache
 def _parse_schema(ddl: str) -> StructType:
@@ -40,6 +43,19 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As ``read_table``, for work that costs far more per row than reading the row does.
+
+    A table that is a lone file may be one row group, which a single task has to read, so its rows
+    are dealt out over the cores. A folder of files is parsed where it is read.
+    """
+    path = table_path(spark, data_dir, name)
+    rows = read_parquet(spark, path, TABLES[name])
+    tasks = (files.lone_file_size(spark, path) or 0) // _BYTES_PER_PARSING_TASK
+    tasks = min(tasks, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks > 1 else rows
+
+
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     """Parquet files in a declared schema; folder columns that it does not name are left out."""
     struct = as_struct(schema)

@@ -15,7 +15,7 @@ from tapeline.sinks.lake import Lake
 from tapeline.sinks.tables import BatchTable
 from tapeline.sources import schemas
 from tapeline.streaming.runner import StreamJob
-from tapeline.workspace import cached
+from tapeline.workspace import cached, concurrently
 
 _RECORDS = {
     "consumer_metrics": schemas.CONSUMER_METRICS,
@@ -113,16 +113,27 @@ class TopicConsumer(StreamJob):
         new_events: DataFrame,
     ) -> _Position:
         """Write a micro-batch's rejects, samples, progress and touched windows."""
-        read, rejected = delivered.agg(F.count("*"), F.count("fault")).first()
-        if rejected:
-            quarantine(self.lake, deliveries.rejects(delivered))
-        samples = consumer.metric_samples(delivered, before.processed, before.last_metric_id)
-        self._records("consumer_metrics", run).write(samples, batch_id)
-        progress = consumer.batch_progress(delivered, new_events)
-        named = progress.withColumn("consumer", F.lit(self.name))
-        self._records("consumer_progress", run).write(named, batch_id)
-        if self.refreshes:
-            self._records("consumer_windows", run).write(rollup.windows_of(new_events), batch_id)
+
+        def keep_rejects() -> tuple[int, int]:
+            read, rejected = delivered.agg(F.count("*"), F.count("fault")).first()
+            if rejected:
+                quarantine(self.lake, deliveries.rejects(delivered))
+            return read, rejected
+
+        def record_samples() -> None:
+            samples = consumer.metric_samples(delivered, before.processed, before.last_metric_id)
+            self._records("consumer_metrics", run).write(samples, batch_id)
+
+        def record_inserts() -> None:
+            progress = consumer.batch_progress(delivered, new_events)
+            named = progress.withColumn("consumer", F.lit(self.name))
+            self._records("consumer_progress", run).write(named, batch_id)
+            if self.refreshes:
+                touched = rollup.windows_of(new_events)
+                self._records("consumer_windows", run).write(touched, batch_id)
+
+        steps = keep_rejects, record_samples, record_inserts
+        (read, rejected), *_ = concurrently(self.lake.spark, *steps)
         processed = before.processed + read - rejected
         is_due = processed // self.refresh_interval > before.processed // self.refresh_interval
         return _Position(

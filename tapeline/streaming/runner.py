@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapeline import files
 from tapeline.session import default_settings
 from tapeline.sinks.lake import Lake
-from tapeline.workspace import scratch_folder, scratch_scope
+from tapeline.workspace import concurrently, scratch_folder, scratch_scope
 
 FEWEST_REPLAY_BATCHES = 2
 ROWS_PER_REPLAY_BATCH = 2_000_000_000
@@ -66,7 +66,10 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.lake.path(f"checkpoints/{self.name}"))
             .trigger(**trigger)
         )
-        with default_settings(self.lake.spark, _STATE_SETTINGS):
+        spark = self.lake.spark
+        # A checkpoint keeps its number of partitions for good, so Spark's 200 is a poor default.
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with default_settings(spark, _STATE_SETTINGS | one_per_core):
             return writer.start()
 
     def _write_and_tidy(self, rows: DataFrame, batch_id: int) -> None:
@@ -88,7 +91,8 @@ class StreamJob(ABC):
         spark = self.lake.spark
         cuts = _arrival_cuts(feeds, batches)
         with scratch_folder(spark, "replay") as root:
-            inboxes = [_Inbox(f"{root}/{place}", *feed, cuts) for place, feed in enumerate(feeds)]
+            fills = (partial(_Inbox, f"{root}/{n}", *feed, cuts) for n, feed in enumerate(feeds))
+            inboxes = concurrently(spark, *fills)
             for number in range(len(cuts) + 1):
                 if any([inbox.release(number) for inbox in inboxes]):
                     self.start(*(inbox.stream for inbox in inboxes)).awaitTermination()

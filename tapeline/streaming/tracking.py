@@ -11,7 +11,7 @@ from tapeline.operators.joins import narrowed_to
 from tapeline.sinks.lake import Lake
 from tapeline.sinks.tables import by_day
 from tapeline.streaming.runner import StreamJob
-from tapeline.workspace import cached
+from tapeline.workspace import cached, concurrently
 
 
 class DeliveryTracker(StreamJob):
@@ -33,8 +33,11 @@ class DeliveryTracker(StreamJob):
         with cached(rows) as attempts:
             earlier = self.states.look_up(attempts.select("message_id").distinct(), batch_id)
             with cached(redelivery.settle(attempts, earlier, self.policy)) as states:
-                self.states.write(states, batch_id)
-                self.dead_letters.write(redelivery.dead_letters(states), batch_id)
+                concurrently(
+                    self.lake.spark,
+                    lambda: self.states.write(states, batch_id),
+                    lambda: self.dead_letters.write(redelivery.dead_letters(states), batch_id),
+                )
 
     def result(self) -> DataFrame:
         return self.states.read()

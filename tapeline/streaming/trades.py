@@ -11,7 +11,7 @@ from tapeline.functions.clock import MINUTE
 from tapeline.operators import deliveries, enrichment, lag, repeats
 from tapeline.sinks.lake import Lake
 from tapeline.streaming.runner import StreamJob
-from tapeline.workspace import cached
+from tapeline.workspace import cached, concurrently
 
 _TRADE = """
     event_id STRING, symbol STRING, price DECIMAL(18,8), quantity DECIMAL(18,8),
@@ -109,9 +109,12 @@ class LateSplit(StreamJob):
         marks = self.marks.before(batch_id)
         is_late = (F.col("behind_seconds") > self.tolerance_seconds).eqNullSafe(True)
         with cached(rows) as events, cached(lag.with_high_marks(events, marks)) as compared:
-            self.late.write(compared.where(is_late), batch_id)
-            self.on_time.write(compared.where(~is_late), batch_id)
-            self.marks.leave(lag.advance_high_marks(events, marks), batch_id)
+            concurrently(
+                self.lake.spark,
+                lambda: self.late.write(compared.where(is_late), batch_id),
+                lambda: self.on_time.write(compared.where(~is_late), batch_id),
+                lambda: self.marks.leave(lag.advance_high_marks(events, marks), batch_id),
+            )
 
     def result(self) -> DataFrame:
         return self.late.read()
