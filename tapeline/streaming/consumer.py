@@ -28,7 +28,7 @@ _RECORDS = {
 
 @dataclass(frozen=True)
 class _Position:
-    """Where a consumer's counters stand after a micro-batch."""
+    """Where a consumer's counters stand before the micro-batch of its journal number."""
 
     processed: int
     last_metric_id: int
@@ -79,25 +79,26 @@ class TopicConsumer(StreamJob):
         # Batch numbers start over when a checkpoint is lost, and this id changes with them.
         run = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         positions = self.lake.journal(f"consumer/{run}")
-        before = self._position(positions.get(batch_id - 1))
+        if positions.get(0) is None:
+            positions.put(0, asdict(self._starting_position()))
+        before = _Position(**positions.get(batch_id))
         with (
             cached(rows) as delivered,
             cached(deliveries.first_deliveries(delivered)) as offered,
             cached(not_yet_in(offered, self.lake.events.read(), ["event_id"])) as new_events,
         ):
             # The accounts are closed before the trades go in: afterwards none would look new.
-            if positions.get(batch_id) is None:
+            if positions.get(batch_id + 1) is None:
                 after = self._account(run, batch_id, before, delivered, new_events)
-                positions.put(batch_id, asdict(after))
+                positions.put(batch_id + 1, asdict(after))
             self.lake.events.append(new_events)
-        if self._position(positions.get(batch_id)).first_unrefreshed_batch > batch_id:
+        if _Position(**positions.get(batch_id + 1)).first_unrefreshed_batch > batch_id:
             touched = self._records("consumer_windows", run)
             windows = touched.read_batches(before.first_unrefreshed_batch, batch_id)
             refresh_windows(self.lake, windows.distinct())
 
-    def _position(self, note: dict | None) -> _Position:
-        if note is not None:
-            return _Position(**note)
+    def _starting_position(self) -> _Position:
+        """A new run counts its messages from 0, and numbers its samples on from earlier runs'."""
         earlier_runs = self.lake.batches("consumer_metrics", schemas.CONSUMER_METRICS).read()
         return _Position(0, earlier_runs.agg(F.max("metric_id")).first()[0] or 0, 0)
 
