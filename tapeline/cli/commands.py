@@ -1,36 +1,31 @@
-"""The command line: one command per job, and one that runs any named query.
-
-Every command returns 0 on success and 1 on failure, and can be run again after a stop.
-"""
+"""What each command does. A command that returns nothing has succeeded."""
 
 from __future__ import annotations
 
-import argparse
-import inspect
 import json
 import os
 from argparse import Namespace
-from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline import files
-from tapeline.functions.contract import PUSH_TOPIC, STREAM_TOPIC
 from tapeline.jobs import embedding_store, export, ingest, load_tests, monitoring, refresh
-from tapeline.operators import load_batches
-from tapeline.plans.catalog import named_queries
-from tapeline.session import build_session
+from tapeline.jobs.vector_index import VectorIndex
+from tapeline.operators.embeddings import searchable
+from tapeline.operators.search import usable_probes
+from tapeline.plans.catalog import named_queries, options_of
 from tapeline.sinks.lake import Lake
 from tapeline.sinks.topics import FileTopic, KafkaTopic
+from tapeline.sources.jdbc import Database
+from tapeline.sources.json_lines import read_log_export
 from tapeline.sources.kafka import stream_kafka
-from tapeline.sources.tables import read_table, read_tables, stream_table, table_path
+from tapeline.sources.tables import read_for_parsing, read_table, stream_table, table_path
 from tapeline.streaming.catalog import STREAM_JOBS
 from tapeline.streaming.consumer import TopicConsumer
 
 LAKE_VARIABLE = "TAPELINE_LAKE"
 REFRESH_VARIABLE = "TAPELINE_REFRESH_EVERY"
-
-Command = Callable[[SparkSession, Namespace], int | None]
+LOGIN_VARIABLES = {"user": "TAPELINE_JDBC_USER", "password": "TAPELINE_JDBC_PASSWORD"}
 
 
 def _open_lake(spark: SparkSession, args: Namespace) -> Lake:
@@ -43,16 +38,31 @@ def _print_json(record: dict) -> None:
     print(json.dumps(record, sort_keys=True), flush=True)
 
 
-def _adopt(spark: SparkSession, args: Namespace) -> None:
-    """Fill a lake with the trades and minute aggregates of a data folder."""
-    lake = _open_lake(spark, args)
-    tables = {"market_events": lake.events, "minute_aggregates": lake.minute_aggregates}
-    for name, table in tables.items():
-        if files.exists(spark, table_path(spark, args.data, name)):
-            table.insert_absent(read_table(spark, args.data, name))
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.format(args.format).save(args.output)
+    else:
+        result.show(args.rows, truncate=False)
 
 
-def _consume(spark: SparkSession, args: Namespace) -> None:
+def adopt(spark: SparkSession, args: Namespace) -> None:
+    """Fill a lake with the trades and minute aggregates of a data folder or a database."""
+    lake = _open_lake(spark, args)
+    if args.jdbc:
+        login = {key: os.environ[var] for key, var in LOGIN_VARIABLES.items() if var in os.environ}
+        database = Database(args.jdbc, login)
+        for table, source, split_by in (
+            (lake.events, args.events_table, "ingested_at"),
+            (lake.minute_aggregates, args.aggregates_table, "window_start"),
+        ):
+            table.insert_absent(database.read(spark, source, table.schema, split_by))
+        return
+    lake.events.insert_absent(read_table(spark, args.data, "market_events"))
+    if files.exists(spark, table_path(spark, args.data, "minute_aggregates")):
+        lake.minute_aggregates.insert_absent(read_table(spark, args.data, "minute_aggregates"))
+
+
+def consume(spark: SparkSession, args: Namespace) -> None:
     """Read the topic into the lake, recording metrics and refreshing the rollup on the way."""
     if args.kafka:
         records = stream_kafka(spark, args.kafka, args.topic, args.max_records)
@@ -62,20 +72,22 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
     job.start(records, every=args.every).awaitTermination()
 
 
-def _push(spark: SparkSession, args: Namespace) -> None:
-    """Store the trades of waiting push requests, and log and answer every request."""
-    lake, requests = _open_lake(spark, args), read_table(spark, args.data, "push_requests")
+def push(spark: SparkSession, args: Namespace) -> None:
+    """Store the trades of push requests, log and answer each request, and route dead letters."""
+    lake, requests = _open_lake(spark, args), read_for_parsing(spark, args.data, "push_requests")
     ingest.ingest_push(lake, requests)
     ingest.route_dead_letters(lake, requests)
 
 
-def _ingest(spark: SparkSession, args: Namespace) -> None:
+def ingest_both(spark: SparkSession, args: Namespace) -> None:
     """Store the trades of both ingest paths, then refresh the minute aggregates."""
-    sources = read_tables(spark, args.data, "topic_records", "push_requests")
-    _print_json({"affected_rows": ingest.ingest_and_refresh(_open_lake(spark, args), *sources)})
+    lake = _open_lake(spark, args)
+    records = read_for_parsing(spark, args.data, "topic_records")
+    requests = read_for_parsing(spark, args.data, "push_requests")
+    _print_json({"affected_rows": ingest.ingest_and_refresh(lake, records, requests)})
 
 
-def _refresh(spark: SparkSession, args: Namespace) -> int:
+def refresh_rollup(spark: SparkSession, args: Namespace) -> int:
     """Refresh the minute aggregates, and print one JSON log line on how it went."""
     try:
         with refresh.refresh_log(_print_json) as record:
@@ -92,38 +104,37 @@ def _refresh(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
-def _summarize(spark: SparkSession, args: Namespace) -> None:
+def summarize(spark: SparkSession, args: Namespace) -> None:
     """Write the daily and weekly summaries of the minute aggregates."""
     lake = _open_lake(spark, args)
     refresh.write_daily_summary(lake, lake.minute_aggregates.read())
     refresh.write_weekly_summary(lake, lake.minute_aggregates.read())
 
 
-def _export(spark: SparkSession, args: Namespace) -> None:
+def export_trades(spark: SparkSession, args: Namespace) -> None:
     """Add the trades ingested since the last export to the warehouse table."""
     export.export_events(_open_lake(spark, args), args.until)
 
 
-def _publish(spark: SparkSession, args: Namespace) -> None:
+def publish(spark: SparkSession, args: Namespace) -> None:
     """Send the stored trades that meet the event contract to a topic."""
     lake = _open_lake(spark, args)
     topic = KafkaTopic(args.kafka, args.topic) if args.kafka else FileTopic(lake, args.topic)
     export.publish_events(lake, topic)
 
 
-def _embed(spark: SparkSession, args: Namespace) -> None:
-    """Give every stored trade that lacks one a vector in the embedding store."""
-    embedding_store.embed_pending(_open_lake(spark, args))
-
-
-def _monitor(spark: SparkSession, args: Namespace) -> None:
+def monitor(spark: SparkSession, args: Namespace) -> None:
     """Turn service logs into the typed log table and the per-minute counters."""
-    lake, entries = _open_lake(spark, args), read_table(spark, args.data, "service_logs")
+    lake = _open_lake(spark, args)
+    if args.json:
+        entries = read_log_export(spark, args.json)
+    else:
+        entries = read_for_parsing(spark, args.data, "service_logs")
     monitoring.write_typed_logs(lake, entries)
     monitoring.write_counters(lake, entries)
 
 
-def _generate(spark: SparkSession, args: Namespace) -> int:
+def generate(spark: SparkSession, args: Namespace) -> int:
     """Write the event file of every planned load test; fails if a run is refused."""
     lake, runs = _open_lake(spark, args), read_table(spark, args.data, "load_runs")
     folder = load_tests.write_batch_files(lake, runs)
@@ -132,7 +143,7 @@ def _generate(spark: SparkSession, args: Namespace) -> int:
     return int(refused > 0)
 
 
-def _validate(spark: SparkSession, args: Namespace) -> int:
+def validate(spark: SparkSession, args: Namespace) -> int:
     """Check the event files of load tests and write their reports; fails if one has errors."""
     lake, runs = _open_lake(spark, args), read_table(spark, args.data, "load_runs")
     if args.files:
@@ -144,7 +155,7 @@ def _validate(spark: SparkSession, args: Namespace) -> int:
     return int(failed > 0)
 
 
-def _validate_file(spark: SparkSession, args: Namespace) -> int:
+def validate_file(spark: SparkSession, args: Namespace) -> int:
     """Check one JSON-lines event file and print its report; fails if it has errors."""
     lake = Lake(spark, args.lake)
     runs, lines = load_tests.single_run(spark, args.file, args.size, args.prefix_timestamp)
@@ -154,113 +165,44 @@ def _validate_file(spark: SparkSession, args: Namespace) -> int:
     return int(verdict.status != "ok")
 
 
-def _stream(spark: SparkSession, args: Namespace) -> None:
+def embed(spark: SparkSession, args: Namespace) -> None:
+    """Load a folder's offered vectors into the store, or else embed the trades that lack one."""
+    lake = _open_lake(spark, args)
+    if args.data:
+        embedding_store.load_feed(lake, read_table(spark, args.data, "embedding_feed"))
+    else:
+        embedding_store.embed_pending(lake)
+
+
+def index(spark: SparkSession, args: Namespace) -> None:
+    """Build a new edition of the search index over the embedding store."""
+    lake = _open_lake(spark, args)
+    vectors = searchable(lake.embeddings.read(), lake.events.read())
+    built = VectorIndex.build_for_search(lake.search_index, vectors)
+    _print_json({"folder": built.folder, "lists": len(built.centres)})
+
+
+def search(spark: SparkSession, args: Namespace) -> None:
+    """Find the nearest vectors of a folder's saved probes in the stored search index."""
+    probes = usable_probes(read_table(spark, args.data, "search_probes"))
+    stored = VectorIndex.open(_open_lake(spark, args).search_index)
+    _deliver(stored.nearest(probes, args.k, args.recall), args)
+
+
+def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files of a data folder, as they are added."""
     job = STREAM_JOBS[args.name](_open_lake(spark, args))
     sources = [stream_table(spark, args.data, table, args.max_files) for table in job.reads]
     job.start(*sources, every=args.every).awaitTermination()
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
+def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query on a data folder, and show or write its result."""
-    query = named_queries()[args.name]
-    result = query(spark, args.data, **_query_options(query, args))
-    if args.output:
-        result.write.format(args.format).save(args.output)
-    else:
-        result.show(args.rows, truncate=False)
-
-
-def _options_of(query: Callable[..., DataFrame]) -> dict[str, object]:
-    parameters = inspect.signature(query).parameters.values()
-    return {p.name: p.default for p in parameters if p.kind is p.KEYWORD_ONLY}
-
-
-def _query_options(query: Callable[..., DataFrame], args: Namespace) -> dict[str, object]:
-    """The ``--set`` pairs, each converted to the type of its option's default."""
-    defaults = _options_of(query)
+    plan = named_queries()[args.name]
+    defaults = options_of(plan)
     options = {"out": args.lake} if "out" in defaults else {}
     for name, _, text in (pair.partition("=") for pair in args.set):
         if name not in defaults:
             raise ValueError(f"{args.name} has no option {name!r}; it has {sorted(defaults)}")
         options[name] = text if defaults[name] is None else type(defaults[name])(text)
-    return options
-
-
-def _list_queries() -> None:
-    for name, query in sorted(named_queries().items()):
-        options = "".join(f" [{key}={value}]" for key, value in _options_of(query).items())
-        print(f"{name}{options.replace(' [out=None]', '')}\n    {inspect.getdoc(query)}")
-
-
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all commands; each sets ``run`` to the function that carries it out."""
-    parser = argparse.ArgumentParser(prog="tapeline", description=__doc__)
-    parser.add_argument("--master", help="Spark master; by default spark-submit's, or local")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    commands.add_parser("list", help="List the named queries.").set_defaults(run=None)
-
-    def command(name: str, run: Command, reads_data: bool = False) -> argparse.ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        added.add_argument("--lake", default=os.environ.get(LAKE_VARIABLE), help="output tables")
-        if reads_data:
-            added.add_argument("--data", required=True, help="folder of the input tables")
-        return added
-
-    def streaming(added: argparse.ArgumentParser) -> None:
-        added.add_argument("--every", help="such as '10 seconds'; without it, catch up and stop")
-        added.add_argument("--max-files", type=int, help="most input files per micro-batch")
-
-    command("adopt", _adopt, reads_data=True)
-    consume = command("consume", _consume)
-    source = consume.add_mutually_exclusive_group(required=True)
-    source.add_argument("--data", help="folder that holds the table topic_records")
-    source.add_argument("--kafka", metavar="SERVERS", help="read from Kafka instead")
-    consume.add_argument("--topic", default=STREAM_TOPIC)
-    consume.add_argument("--max-records", type=int, help="most Kafka records per micro-batch")
-    consume.add_argument("--name", default=TopicConsumer.name, help="a new name starts over")
-    consume.add_argument(
-        "--refresh-every",
-        default=os.environ.get(REFRESH_VARIABLE),
-        help="messages between refreshes; anything but a positive integer means 25",
-    )
-    streaming(consume)
-    command("push", _push, reads_data=True)
-    command("ingest", _ingest, reads_data=True)
-    refreshing = command("refresh", _refresh)
-    refreshing.add_argument("--incremental", action="store_true", help="only touched windows")
-    refreshing.add_argument("--at", help="the run time in ISO-8601; by default now")
-    command("summarize", _summarize)
-    command("export", _export).add_argument("--until", help="ingest time to stop before")
-    publish = command("publish", _publish)
-    publish.add_argument("--topic", default=PUSH_TOPIC)
-    publish.add_argument("--kafka", metavar="SERVERS", help="by default the lake's outbox table")
-    command("embed", _embed)
-    command("monitor", _monitor, reads_data=True)
-    command("generate", _generate, reads_data=True)
-    validate = command("validate", _validate, reads_data=True)
-    validate.add_argument("--files", help="a folder from 'generate'; by default batch_lines")
-    single = command("validate-file", _validate_file)
-    single.add_argument("file")
-    single.add_argument("--size", type=int, required=True, help=str(load_batches.ALLOWED_SIZES))
-    single.add_argument("--prefix-timestamp", required=True, metavar="YYYYMMDDHHMMSS")
-    stream = command("stream", _stream, reads_data=True)
-    stream.add_argument("name", choices=sorted(STREAM_JOBS))
-    streaming(stream)
-    query = command("query", _query, reads_data=True)
-    query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="see 'list'")
-    query.add_argument("--set", action="append", default=[], metavar="OPTION=VALUE")
-    query.add_argument("--output", help="a new folder for the whole result")
-    query.add_argument("--format", default="parquet", choices=("parquet", "json"))
-    query.add_argument("--rows", type=int, default=20, help="rows to show without --output")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    args = build_parser().parse_args(argv)
-    if args.run is None:
-        _list_queries()
-        return 0
-    return args.run(build_session(args.master), args) or 0
+    _deliver(plan(spark, args.data, **options), args)

@@ -19,10 +19,9 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def lone_file_size(spark: SparkSession, path: str) -> int | None:
-    """The size in bytes of the file at ``path``; None if that is a folder."""
+    """The size in bytes of the file at ``path``; None for a folder, or for nothing."""
     file_system, location = _locate(spark, path)
-    status = file_system.getFileStatus(location)
-    return status.getLen() if status.isFile() else None
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:

@@ -25,10 +25,12 @@ def to_utc(moment: Moment) -> datetime:
 
 
 def to_micros(moment: Moment) -> int:
+    """A moment as microseconds since the epoch."""
     return (to_utc(moment) - EPOCH) // timedelta(microseconds=1)
 
 
 def from_micros(micros: int) -> datetime:
+    """Microseconds since the epoch as a UTC datetime."""
     return EPOCH + timedelta(microseconds=micros)
 
 
@@ -56,10 +58,12 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def utc_date(time: Column | str) -> Column:
+    """The UTC day that holds ``time``."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))
 
 
 def monday_of(date: Column | str) -> Column:
+    """The first day of the week that holds ``date``."""
     return F.trunc(date, "week")
 
 

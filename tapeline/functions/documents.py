@@ -12,14 +12,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns that later filters may use freely.
+def once(*columns: Column | str) -> Column:
+    """Select costly columns in such a way that later filters may use them freely.
 
     Catalyst pushes a filter below a projection by copying the projected expression into every
     place that mentions it. It leaves the output of a generator alone.
     """
-    fields = [column.alias(name) for name, column in columns.items()]
-    return rows.select("*", F.inline(F.array(F.struct(*fields))))
+    return F.inline(F.array(F.struct(*columns)))
+
+
+def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add named columns by way of ``once``."""
+    return rows.select("*", once(*(column.alias(name) for name, column in columns.items())))
 
 
 def with_document(rows: DataFrame, text: str, into: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tapeline.operators import embeddings
 from tapeline.operators.ordering import OrderedScan
+from tapeline.session import task_count
 from tapeline.sinks.lake import Lake
 from tapeline.workspace import cached, concurrently, materialize
 
@@ -52,8 +53,7 @@ def embed_pending(
     last_id = stored.agg(F.max("embedding_id")).first()[0] or 0
     flagged = embeddings.with_embedded_flag(events.drop("raw_payload", "source_topic"), stored)
     with cached(flagged.where("NOT is_embedded")) as pending:
-        cores = lake.spark.sparkContext.defaultParallelism
-        tasks = max(cores, pending.count() // _VECTORS_PER_TASK)
+        tasks = max(task_count(lake.spark), pending.count() // _VECTORS_PER_TASK)
         numbered = OrderedScan.of(pending, ["ingested_at", "event_id"]).number(pending, "place")
         described = numbered.repartition(tasks, "place").select(
             (F.col("place") + last_id).alias("embedding_id"),

@@ -1,7 +1,7 @@
 """A stored inverted-file index: vectors in lists around centres, searched a few lists at a time.
 
-How many lists a search has to open depends on the data. It is measured when the index is built,
-by an exact search for a sample of the stored vectors, and kept with the index.
+How many lists a search has to open depends on the data. It is measured before an index's first
+search, by an exact search for a sample of the stored vectors, and kept with the index.
 """
 
 from __future__ import annotations
@@ -17,32 +17,38 @@ from pyspark.sql import functions as F
 
 from tapeline import files
 from tapeline.functions.vectors import Search, as_matrix
-from tapeline.operators import clustering
-from tapeline.operators.neighbors import exact_neighbors, neighbors_within_lists
-from tapeline.operators.ordering import top_per_key
+from tapeline.operators import clustering, neighbors
 from tapeline.sinks.versions import Snapshots
 from tapeline.sources.tables import read_parquet
-from tapeline.workspace import cached, materialize
+from tapeline.workspace import cached, concurrently, materialize
 
-MEMBERS = "embedding_id BIGINT, event_id STRING, embedding ARRAY<FLOAT>, distance DOUBLE, list_no INT"
+MEMBERS = """
+    embedding_id BIGINT, event_id STRING, embedding ARRAY<FLOAT>, distance DOUBLE, list_no INT
+"""
 CENTRES = "list_no INT, centre ARRAY<DOUBLE>"
 
 TRIAL_QUERIES = 400
 TRIAL_NEIGHBORS = 10
+
+# Sending a query to a list costs about as much as comparing it with this many members.
+_WORTHWHILE_LIST = 1024
+_LISTS_OF_A_SMALL_STORE = 16
 # Search lists need not be stable, only compact, so their training stops early.
 _SEARCH_TOLERANCE = 0.03
 _NO_CENTRES = np.empty((0, 0))
 
 
 class VectorIndex:
-    """One edition of an index: its ``centres``, its ``members`` by list, and its measured recall."""
+    """One edition of an index: its ``centres``, its ``members`` by list, and its trial."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.members = read_parquet(spark, f"{folder}/members", MEMBERS)
 
     @classmethod
     def open(cls, editions: Snapshots) -> VectorIndex:
+        """The newest finished edition."""
         return cls(editions.spark, editions.latest())
 
     @classmethod
@@ -57,34 +63,35 @@ class VectorIndex:
 
     @classmethod
     def build_for_search(cls, editions: Snapshots, vectors: DataFrame) -> VectorIndex:
-        """Group n vectors into about sqrt(n) lists, around centres trained on a sample."""
+        """Group n vectors into up to sqrt(n) lists, around centres trained on a sample."""
         vectors = materialize(vectors)
         centres = _NO_CENTRES
-        if row_count := vectors.count():
-            lists = min(math.isqrt(row_count), clustering.MOST_LISTS)
-            centres = clustering.train_on_sample(vectors, row_count, lists, _SEARCH_TOLERANCE).means
+        if count := vectors.count():
+            worthwhile = max(count // _WORTHWHILE_LIST, _LISTS_OF_A_SMALL_STORE)
+            lists = min(math.isqrt(count), worthwhile, clustering.MOST_LISTS)
+            centres = clustering.train_on_sample(vectors, count, lists, _SEARCH_TOLERANCE).means
         return cls._write(editions, clustering.assign(vectors, centres), centres)
 
     @classmethod
     def _write(cls, editions: Snapshots, members: DataFrame, centres: np.ndarray) -> VectorIndex:
-        numbered = pa.table(
-            {
-                "list_no": pa.array(range(len(centres)), pa.int32()),
-                "centre": pa.array(list(centres), pa.list_(pa.float64())),
-            }
-        )
+        spark = editions.spark
+        columns = {
+            "list_no": pa.array(range(len(centres)), pa.int32()),
+            "centre": pa.array(list(centres), pa.list_(pa.float64())),
+        }
+        numbered = spark.createDataFrame(pa.table(columns)).coalesce(1)
+        by_list = members.hint("rebalance", "list_no").write.partitionBy("list_no")
         with editions.next_edition() as folder:
-            by_list = members.hint("rebalance", "list_no").write.partitionBy("list_no")
-            by_list.parquet(f"{folder}/members")
-            editions.spark.createDataFrame(numbered).coalesce(1).write.parquet(f"{folder}/centres")
-        return cls(editions.spark, folder)
-
-    @cached_property
-    def members(self) -> DataFrame:
-        return read_parquet(self.spark, f"{self.folder}/members", MEMBERS)
+            concurrently(
+                spark,
+                lambda: by_list.parquet(f"{folder}/members"),
+                lambda: numbered.write.parquet(f"{folder}/centres"),
+            )
+        return cls(spark, folder)
 
     @cached_property
     def centres(self) -> np.ndarray:
+        """The lists' centres, one per row, in the order of their numbers."""
         stored = read_parquet(self.spark, f"{self.folder}/centres", CENTRES).toArrow()
         return as_matrix(stored.sort_by("list_no"), "centre") if stored.num_rows else _NO_CENTRES
 
@@ -94,14 +101,34 @@ class VectorIndex:
         sized = self.members.join(F.broadcast(sizes), "list_no")
         return sized.select("embedding_id", "list_no", "list_size", "distance")
 
+    def nearest(self, probes: DataFrame, k: int, recall: float) -> DataFrame:
+        """Each probe's ``k`` nearest members, with about the share ``recall`` of the true ones."""
+        search = Search(k, query="probe_id", candidate="embedding_id")
+        items = self.members.select("embedding_id", "embedding", "list_no")
+        matches = self._search(probes, items, search, self.lists_to_open(recall))
+        return matches.select("probe_id", "match_rank", "embedding_id", "distance")
+
+    def related(self, k: int, recall: float) -> DataFrame:
+        """For every member, its ``k`` nearest members of other trades."""
+        width, surplus = concurrently(
+            self.spark,
+            lambda: self.lists_to_open(recall),
+            lambda: materialize(neighbors.surplus_copies(self.members, k)),
+        )
+        queries = self.members.selectExpr("embedding_id AS source_id", "event_id", "embedding")
+        items = self.members.drop("distance").join(surplus, "embedding_id", "left_anti")
+        search = Search(k, "source_id", "embedding_id", different="event_id")
+        return self._search(queries, items, search, width).selectExpr(
+            "source_id AS embedding_id", "match_rank", "embedding_id AS neighbor_id", "distance"
+        )
+
     def lists_to_open(self, recall: float) -> int:
         """How many lists held at least this share of the trial's true neighbours."""
         if not 0 < recall <= 1:
             raise ValueError("recall must be above 0 and at most 1")
-        places = self._trial_places
-        if recall == 1 or not places:
+        if recall == 1 or len(self.centres) < 2 or not self._trial_places:
             return max(len(self.centres), 1)
-        return places[math.ceil(recall * len(places)) - 1]
+        return self._trial_places[math.ceil(recall * len(self._trial_places)) - 1]
 
     @cached_property
     def _trial_places(self) -> list[int]:
@@ -112,47 +139,22 @@ class VectorIndex:
 
     def _run_trial(self) -> list[int]:
         """For each true neighbour of some sampled members, the place of its list in their order."""
-        share = min(1.0, TRIAL_QUERIES / max(self.members.count(), 1))
+        share = min(1.0, TRIAL_QUERIES / self.members.count())
         sample = self.members.sample(share, seed=0).selectExpr(
             "embedding_id AS trial_id", "event_id", "embedding"
         )
         search = Search(TRIAL_NEIGHBORS, "trial_id", "embedding_id", different="event_id")
-        with cached(sample.repartition(1)) as queries:
-            truth = exact_neighbors(queries, self.members.drop("distance"), search)
+        with cached(sample.hint("rebalance")) as queries:
+            truth = neighbors.exact_neighbors(queries, self.members.drop("distance"), search)
             orders = clustering.with_nearest_lists(queries, self.centres, len(self.centres))
-            places = truth.join(orders, "trial_id").selectExpr("array_position(nearest_lists, list_no)")
-            return sorted(place for (place,) in places.collect())
-
-    def search(self, queries: DataFrame, search: Search, recall: float) -> DataFrame:
-        """Each query's nearest members, finding about the share ``recall`` of the true ones."""
-        return self._search(queries, self.members.drop("distance"), search, recall)
-
-    def related(self, k: int, recall: float) -> DataFrame:
-        """For every member, its ``k`` nearest members of other trades."""
-        queries = self.members.selectExpr("embedding_id AS source_id", "event_id", "embedding")
-        items = self.members.drop("distance").join(self._surplus_copies(k), "embedding_id", "left_anti")
-        search = Search(k, "source_id", "embedding_id", different="event_id")
-        return self._search(queries, items, search, recall).selectExpr(
-            "source_id AS embedding_id", "match_rank", "embedding_id AS neighbor_id", "distance"
-        )
-
-    def _surplus_copies(self, k: int) -> DataFrame:
-        """The ids of those copies of a vector that lose every tie, and so are nobody's match.
-
-        Without them a flood of equal vectors is not compared with itself. The ``2k`` lowest ids,
-        at most ``k`` of them from one trade, leave ``k`` whichever trade a query excludes.
-        """
-        copies = self.members.select("embedding_id", "event_id", F.xxhash64("embedding").alias("vector"))
-        with cached(copies):
-            of_trade = top_per_key(copies, ["vector", "event_id"], ["embedding_id"], k, "place")
-            needed = top_per_key(of_trade, ["vector"], ["embedding_id"], 2 * k, "place")
-            return materialize(copies.join(needed, "embedding_id", "left_anti").select("embedding_id"))
+            place = F.array_position("nearest_lists", F.col("list_no"))
+            return sorted(row[0] for row in truth.join(orders, "trial_id").select(place).collect())
 
     def _search(
-        self, queries: DataFrame, items: DataFrame, search: Search, recall: float
+        self, queries: DataFrame, items: DataFrame, search: Search, width: int
     ) -> DataFrame:
-        """Open more and more lists for the queries that are still short of ``k`` matches."""
-        width, answers = self.lists_to_open(recall), []
+        """Open ``width`` lists per query, then more for those still short of ``k`` matches."""
+        answers = []
         while True:
             matches = self._search_lists(queries, items, search, width)
             complete = matches.where(F.col("match_rank") == search.k).select(search.query)
@@ -169,4 +171,4 @@ class VectorIndex:
             visits = routed.select(*queries.columns, F.explode("nearest_lists").alias("list_no"))
             opened = visits.agg(F.collect_set("list_no")).first()[0]
             nearby = items.where(f"list_no IN ({', '.join(map(str, opened)) or 'NULL'})")
-            return materialize(neighbors_within_lists(visits, nearby, search))
+            return materialize(neighbors.neighbors_within_lists(visits, nearby, search))

@@ -53,10 +53,12 @@ def from_push(requests: DataFrame) -> DataFrame:
 
 
 def from_both(records: DataFrame, requests: DataFrame) -> DataFrame:
+    """The deliveries of both ingest paths together."""
     return from_topic(records).unionByName(from_push(requests))
 
 
 def valid(deliveries: DataFrame) -> DataFrame:
+    """The deliveries without a fault, duplicates included."""
     return deliveries.where("fault IS NULL")
 
 

@@ -20,6 +20,7 @@ from tapeline.functions.documents import (
 )
 from tapeline.operators.joins import salted_lookup
 from tapeline.operators.messages import apply_contract
+from tapeline.session import task_count
 
 # What a load test consists of: its id stem, permitted sizes, symbols with base prices, and start.
 ID_STEM = "loadtest-"
@@ -65,8 +66,7 @@ def _expected_id() -> Column:
 
 def _planned_positions(runs: DataFrame) -> DataFrame:
     # Runs are spread before they are expanded: each stays in one task, and events are not shuffled.
-    tasks = runs.sparkSession.sparkContext.defaultParallelism
-    spread = sound_runs(runs).repartition(tasks, "run_id")
+    spread = sound_runs(runs).repartition(task_count(runs.sparkSession), "run_id")
     return spread.withColumn("position", F.expr("explode(sequence(1L, expected_size))"))
 
 
@@ -131,8 +131,13 @@ def _positioned_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:
         .join(sound_runs(runs).select("run_id", "prefix"), "run_id")
     )
     within = F.sum("filled").over(Window.partitionBy(*piece).orderBy("line_no"))
-    position = F.when(F.col("filled") == 1, F.col("filled_before") + within).alias("position")
-    return stretched.join(stretches, piece).select(*lines.columns, "prefix", position)
+    # The text is shuffled and sorted once, for the window, the join and the parsing after them.
+    return (
+        stretched.repartition(task_count(lines.sparkSession), *piece)
+        .withColumn("within", F.when(F.col("filled") == 1, within))
+        .join(stretches.hint("merge"), piece)
+        .selectExpr(*lines.columns, "prefix", "filled_before + within AS position")
+    )
 
 
 def _parsed_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:

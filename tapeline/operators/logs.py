@@ -10,7 +10,13 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.documents import integer_member, number_member, string_member, with_document
+from tapeline.functions.documents import (
+    integer_member,
+    number_member,
+    once,
+    string_member,
+    with_document,
+)
 
 
 @dataclass(frozen=True)
@@ -108,7 +114,7 @@ def service_lines(
     hosted = entries.where(any_of([service.hosts() for service in services]))
     lines = with_fields(hosted).where(any_of([service.wrote() for service in services]))
     source = F.coalesce(*(F.when(service.hosts(), service.source) for service in services))
-    return lines.select("log_id", "logged_at", source.alias("source"), *fields).distinct()
+    return lines.select("log_id", "logged_at", once(source.alias("source"), *fields)).distinct()
 
 
 def outcome_lines(

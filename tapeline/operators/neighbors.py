@@ -81,6 +81,18 @@ def neighbors_within_lists(
     return _ranked(tiles.applyInArrow(match_tile, schema), search)
 
 
+def surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """The ids of those copies of a vector that lose every tie, and so are nobody's match.
+
+    Without them a flood of equal vectors is not compared with itself. The ``2k`` lowest ids, at
+    most ``k`` of them from one trade, leave ``k`` whichever trade a query excludes.
+    """
+    copies = vectors.select("embedding_id", "event_id", F.xxhash64("embedding").alias("vector"))
+    of_trade = top_per_key(copies, ["vector", "event_id"], ["embedding_id"], k, "place")
+    needed = top_per_key(of_trade, ["vector"], ["embedding_id"], 2 * k, "place")
+    return vectors.select("embedding_id").join(needed, "embedding_id", "left_anti")
+
+
 def _match_schema(queries: DataFrame, items: DataFrame, search: Search) -> StructType:
     carried = [field for field in items.schema if field.name != "embedding"]
     distance = StructField("distance", DoubleType())

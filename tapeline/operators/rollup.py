@@ -24,6 +24,7 @@ REFRESH_PERIOD = 15 * MINUTE
 
 
 def window_start() -> Column:
+    """The UTC minute in which a trade took place."""
     return floor_time("event_timestamp", MINUTE).alias("window_start")
 
 

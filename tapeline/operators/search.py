@@ -10,6 +10,7 @@ from tapeline.operators.neighbors import exact_neighbors
 
 
 def usable_probes(probes: DataFrame, *columns: str) -> DataFrame:
+    """The id, vector and further ``columns`` of the probes that can be searched for."""
     return probes.where(is_usable()).select("probe_id", "embedding", *columns)
 
 

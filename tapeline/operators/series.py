@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.operators.ordering import OrderedScan, total
+from tapeline.session import task_count
 
 _STEPS_PER_BLOCK = 1440
 
@@ -24,7 +25,7 @@ def time_grid(spans: DataFrame, first: str, last: str, seconds: int, into: str)
     )
     steps = F.sequence("_block", F.least(F.col("_block") + (block - seconds), end), F.lit(seconds))
     return (
-        blocks.repartition(spans.sparkSession.sparkContext.defaultParallelism)
+        blocks.repartition(task_count(spans.sparkSession))
         .withColumn("_step", F.explode(steps))
         .withColumn(into, F.timestamp_seconds("_step"))
         .drop("_block", "_step")

@@ -14,6 +14,8 @@ from tapeline.operators.ordering import OrderedScan
 
 @dataclass(frozen=True)
 class PageSize:
+    """How many rows a kind of page has by default, and at most."""
+
     default: int
     most: int
 

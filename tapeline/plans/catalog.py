@@ -20,3 +20,9 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(area, inspect.isfunction)
         if function.__module__ == area.__name__ and not name.startswith("_")
     }
+
+
+def options_of(query: Callable[..., DataFrame]) -> dict[str, object]:
+    """A query's options, which are its keyword-only parameters, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {p.name: p.default for p in parameters if p.kind is p.KEYWORD_ONLY}

@@ -7,7 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeline.jobs import load_tests
 from tapeline.operators import load_batches, load_runs
 from tapeline.sinks.lake import Lake
-from tapeline.sources.tables import read_table, read_tables
+from tapeline.sources.tables import read_for_parsing, read_table, read_tables
+
+
+def _receipts_and_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    receipts = read_table(spark, data_dir, "publish_receipts")
+    return receipts, read_for_parsing(spark, data_dir, "service_logs")
 
 
 def generate_load_batches(
@@ -64,24 +69,22 @@ def publish_throughput(spark: SparkSession, data_dir: str, *, out: str | None =
 
 def event_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pushed event traced through receipts, the worker's log and the event table."""
-    evidence = read_tables(spark, data_dir, "publish_receipts", "service_logs", "market_events")
-    return load_runs.reconcile(*evidence)
+    events = read_table(spark, data_dir, "market_events")
+    return load_runs.reconcile(*_receipts_and_logs(spark, data_dir), events)
 
 
 def backlog_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's backlog of published but unprocessed events, minute by minute."""
-    evidence = read_tables(spark, data_dir, "publish_receipts", "service_logs")
-    return load_runs.backlog_by_minute(*evidence)
+    return load_runs.backlog_by_minute(*_receipts_and_logs(spark, data_dir))
 
 
 def load_run_drain_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each run's backlog started to fall in time and returned to zero."""
-    evidence = read_tables(spark, data_dir, "publish_receipts", "service_logs")
-    return load_runs.drain_verdicts(*evidence)
+    return load_runs.drain_verdicts(*_receipts_and_logs(spark, data_dir))
 
 
 def load_run_acceptance(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Write and return each published run's table of acceptance criteria."""
-    tables = ("load_runs", "publish_receipts", "service_logs", "market_events")
-    criteria = load_runs.acceptance(*read_tables(spark, data_dir, *tables))
+    runs, events = read_tables(spark, data_dir, "load_runs", "market_events")
+    criteria = load_runs.acceptance(runs, *_receipts_and_logs(spark, data_dir), events)
     return Lake(spark, out).snapshots("run_acceptance").write(criteria)

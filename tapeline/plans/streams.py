@@ -33,7 +33,7 @@ def _trades(spark: SparkSession, data_dir: str, *extra_columns: str) -> Feed:
 
 def _log_entries(spark: SparkSession, data_dir: str, *watched: counters.LogCounter) -> Feed:
     relevant = logs.any_of([counter.may_count() for counter in watched])
-    return read_table(spark, data_dir, "service_logs").where(relevant), "received_at"
+    return read_for_parsing(spark, data_dir, "service_logs").where(relevant), "received_at"
 
 
 def topic_ingest_job(

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.functions.vectors import Search
 from tapeline.jobs import embedding_store
 from tapeline.jobs.vector_index import VectorIndex
 from tapeline.operators import embeddings, search
@@ -20,8 +19,7 @@ def _searchable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _search_index(spark: SparkSession, data_dir: str, out: str | None) -> VectorIndex:
-    editions = Lake(spark, out).snapshots("search_index")
-    return VectorIndex.build_for_search(editions, _searchable(spark, data_dir))
+    return VectorIndex.build_for_search(Lake(spark, out).search_index, _searchable(spark, data_dir))
 
 
 def embedding_store_load(
@@ -60,9 +58,7 @@ def vector_search_approx(
 ) -> DataFrame:
     """Build a stored index, and find each probe's nearest vectors in a few of its lists."""
     probes = search.usable_probes(read_table(spark, data_dir, "search_probes"))
-    wanted = Search(k, query="probe_id", candidate="embedding_id")
-    matches = _search_index(spark, data_dir, out).search(probes, wanted, recall)
-    return matches.select("probe_id", "match_rank", "embedding_id", "distance")
+    return _search_index(spark, data_dir, out).nearest(probes, k, recall)
 
 
 def related_events(

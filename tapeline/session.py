@@ -50,6 +50,15 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+def task_count(spark: SparkSession) -> int:
+    """The tasks for a stage that is bound by computing: one per core, or the shuffle setting.
+
+    Adaptive execution sizes a stage by its bytes, and would leave such work to too few tasks.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    return max(spark.sparkContext.defaultParallelism, configured)
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session leaves unset."""

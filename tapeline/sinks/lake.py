@@ -83,6 +83,11 @@ class Lake:
         """The embedding store."""
         return self.table("embeddings", schemas.EMBEDDINGS, ["embedding_id"])
 
+    @cached_property
+    def search_index(self) -> Snapshots:
+        """The editions of the index for approximate vector search."""
+        return self.snapshots("search_index")
+
     def path(self, name: str) -> str:
         """Where the table or folder of this name lies."""
         return f"{self.root}/{name}"

@@ -44,13 +44,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """As ``read_table``, for work that costs far more per row than reading the row does.
+    """As ``read_table``, for work that costs far more per row than reading the row does."""
+    return _dealt_out(read_table(spark, data_dir, name), table_path(spark, data_dir, name))
 
-    A table that is a lone file may be one row group, which a single task has to read, so its rows
-    are dealt out over the cores. A folder of files is parsed where it is read.
+
+def _dealt_out(rows: DataFrame, path: str) -> DataFrame:
+    """Spread the rows of a lone file over the cores; leave those of a folder where they are read.
+
+    A file may be one row group, which a single task has to read.
     """
-    path = table_path(spark, data_dir, name)
-    rows = read_parquet(spark, path, TABLES[name])
+    spark = rows.sparkSession
     tasks = (files.lone_file_size(spark, path) or 0) // _BYTES_PER_PARSING_TASK
     tasks = min(tasks, spark.sparkContext.defaultParallelism)
     return rows.repartition(tasks) if tasks > 1 else rows
@@ -72,8 +75,9 @@ def stream_table(
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     # The file source takes folders and patterns only; as a pattern, a lone file works too.
-    folder, _, entry = table_path(spark, data_dir, name).rpartition("/")
-    return reader.parquet(f"{folder}/{{{entry}}}")
+    path = table_path(spark, data_dir, name)
+    folder, _, entry = path.rpartition("/")
+    return _dealt_out(reader.parquet(f"{folder}/{{{entry}}}"), path)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:
