@@ -7,6 +7,7 @@ import json
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +43,24 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in chosen.sort(*chosen.columns).toArrow().to_pylist()]
 
 
+def lines_in(folder: str) -> list[str]:
+    """The lines of the text files that Spark wrote in or below a folder."""
+    parts = sorted(Path(folder).rglob("part-*"))
+    return [line for part in parts for line in part.read_text("utf-8").split("\n")[:-1]]
+
+
+def json_lines_in(folder: str) -> list[dict]:
+    return [json.loads(line) for line in lines_in(folder)]
+
+
+class Crash(Exception):
+    """Stands for whatever may stop a job."""
+
+
+def crash(*_, **__) -> None:
+    raise Crash
+
+
 def _json(members: dict) -> str:
     return json.dumps({name: value for name, value in members.items() if value is not ABSENT})
 

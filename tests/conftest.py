@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,15 +17,36 @@ from tests import odd_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+_CASES_AT_ONCE = 6
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run the cases of a ``side_by_side`` test together; a small query keeps only one core busy."""
+    if not pyfuncitem.get_closest_marker("side_by_side"):
+        return None
+    test = pyfuncitem.function
+    if _OUTCOME not in pyfuncitem.stash:
+        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(_CASES_AT_ONCE) as pool:
+            for case in pyfuncitem.session.items:
+                if case.function is test:
+                    case.stash[_OUTCOME] = pool.submit(test, **fixtures | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     settings = {
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
+        # No test runs long enough to gain from the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "3",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[6]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -54,10 +77,21 @@ def sample_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return odd_tables.write(odd_tables.build(), tmp_path_factory.mktemp("odd"))
+def odd_rows() -> dict[str, list[dict]]:
+    return odd_tables.build()
+
+
+@pytest.fixture(scope="session")
+def data_folder(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory):
+    """Writes the tables it is given by name as a new data folder."""
+    return lambda **tables: odd_tables.write(tables, tmp_path_factory.mktemp("data"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_folder, odd_rows: dict[str, list[dict]]) -> str:
+    return data_folder(**odd_rows)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
-    return odd_tables.write({}, tmp_path_factory.mktemp("empty"))
+def empty_dir(data_folder) -> str:
+    return data_folder()

@@ -22,7 +22,10 @@ from tests import builders as make
 from tests.builders import ABSENT
 
 DAY = 86_400
-SYMBOLS = ("BTCUSDT", "btcusdt", " BTCUSDT", "ETHUSDT", 'A"B\\C', "É", "É", "～", "😀", "a/b=%")
+SYMBOLS = (
+    *("BTCUSDT", "btcusdt", " BTCUSDT", "ETHUSDT", 'A"B\\C'),
+    *("\u00c9", "E\u0301", "～", "😀", "a/b=%"),
+)
 EVENT_IDS = (*(f"e{number}" for number in range(120)), "E1", "e1 ", " ", "8", "～", "😀", "a\tb")
 PRICES = ("0.00000001", "0.00000002", "1", "99.99999999", "67500.12345678", "9999999999.99999999")
 DURATIONS = (2000, 0, -1, 0.999, 1, 32, 2000.5, 5001, 1e12, "5", True)

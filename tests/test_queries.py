@@ -8,6 +8,8 @@ from tapeline.plans.catalog import named_queries
 from tapeline.plans.expected_sql import stated_queries
 from tests.comparison import assert_matches_sql
 
+pytestmark = pytest.mark.side_by_side
+
 QUERIES = named_queries()
 
 # A session as unlike the recommended one as it can be, in which no join is broadcast unasked.
