@@ -6,6 +6,7 @@ Every command exits with 0 on success and 1 on failure, and can be run again aft
 from __future__ import annotations
 
 import inspect
+import logging
 from collections.abc import Sequence
 
 from tapeline.cli.arguments import build_parser
@@ -25,4 +26,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     if args.run is None:
         _list_queries()
         return 0
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tapeline").setLevel(logging.INFO)
     return args.run(build_session(args.master), args) or 0

@@ -19,6 +19,7 @@ from tapeline.sinks.topics import FileTopic, KafkaTopic
 from tapeline.sources.jdbc import Database
 from tapeline.sources.json_lines import read_log_export
 from tapeline.sources.kafka import stream_kafka
+from tapeline.sources.schemas import MARKET_EVENTS, MINUTE_AGGREGATES
 from tapeline.sources.tables import read_for_parsing, read_table, stream_table, table_path
 from tapeline.streaming.catalog import STREAM_JOBS
 from tapeline.streaming.consumer import TopicConsumer
@@ -51,11 +52,10 @@ def adopt(spark: SparkSession, args: Namespace) -> None:
     if args.jdbc:
         login = {key: os.environ[var] for key, var in LOGIN_VARIABLES.items() if var in os.environ}
         database = Database(args.jdbc, login)
-        for table, source, split_by in (
-            (lake.events, args.events_table, "ingested_at"),
-            (lake.minute_aggregates, args.aggregates_table, "window_start"),
-        ):
-            table.insert_absent(database.read(spark, source, table.schema, split_by))
+        trades = database.read(spark, args.events_table, MARKET_EVENTS, "ingested_at")
+        minutes = database.read(spark, args.aggregates_table, MINUTE_AGGREGATES, "window_start")
+        lake.events.insert_absent(trades)
+        lake.minute_aggregates.insert_absent(minutes)
         return
     lake.events.insert_absent(read_table(spark, args.data, "market_events"))
     if files.exists(spark, table_path(spark, args.data, "minute_aggregates")):

@@ -34,7 +34,7 @@ LARGEST_EPOCH_SECONDS = 20_000_000_000
 _POSITIVE_NUMBER = r"^\s*+\+?(?=[0.]*+[1-9])(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\s*+\z"
 _WHOLE_NUMBER = r"^[+-]?\d++\z"
 _ISO_TIME = (
-    r"^\d{4}-\d\d-\d\d"
+    r"^(?!0000)\d{4}-\d\d-\d\d"
     r"(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d++)?)?(Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z"
 )
 

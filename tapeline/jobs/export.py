@@ -19,15 +19,16 @@ WAREHOUSE = "warehouse_events"
 
 
 def export_events(lake: Lake, until: Moment | None = None) -> None:
-    """Add the trades ingested since the last export, and before ``until``, to the warehouse.
+    """Add the trades that no earlier call took, if ingested before ``until``, to the warehouse.
 
     Each increment has a folder of its own inside every trade date that it touches. Late trades
     thus join a date without rewriting it, and an interrupted increment replaces only itself.
     """
-    events = lake.events.read()
-    for increment in open_increments(lake.journal(WAREHOUSE), events, until):
+    for increment in open_increments(lake.journal(WAREHOUSE), lake.events, until):
         (
-            events.where(increment.holds())
+            lake.events.read_with_loads()
+            .where(increment.holds())
+            .drop("load_no")
             .withColumn("event_date", utc_date("event_timestamp"))
             .hint("rebalance", "event_date")
             .withColumn("increment", F.lit(increment.number))

@@ -1,56 +1,83 @@
-"""Progress through the event table by ingest time, for jobs that take only what is new."""
+"""Progress through the event table, for jobs that take only what is new to them."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
-from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import Moment, from_micros, instant, to_utc
+from tapeline.sinks.events import EventTable
 from tapeline.sinks.versions import Journal
 
+log = logging.getLogger(__name__)
 
-@dataclass(frozen=True)
-class Increment:
-    """The trades ingested from ``since``, or from the beginning, up to but without ``until``."""
+
+class Reach(NamedTuple):
+    """The trades of the loads through ``last_load`` that were ingested before ``until``.
+
+    Ingest time alone would not do: a backlog may be stored after trades that arrived later.
+    """
+
+    until: str
+    last_load: int
+
+    def misses(self) -> Column:
+        """Whether a trade lies beyond this reach. Parquet statistics can answer both tests."""
+        loaded_later = F.isnotnull("load_no") & (F.col("load_no") > self.last_load)
+        return (F.col("ingested_at") >= instant(self.until)) | loaded_later
+
+
+class Increment(NamedTuple):
+    """The trades that ``end`` reaches and ``start``, the end of the increment before, does not."""
 
     number: int
-    since: Moment | None
-    until: Moment
+    start: Reach | None
+    end: Reach
 
     def holds(self) -> Column:
-        before_end = F.col("ingested_at") < instant(self.until)
-        if self.since is None:
-            return before_end
-        return before_end & (F.col("ingested_at") >= instant(self.since))
+        """Whether a trade belongs to this increment."""
+        return ~self.end.misses() & self.start.misses() if self.start else ~self.end.misses()
 
 
 def open_increments(
-    journal: Journal, events: DataFrame, until: Moment | None = None
+    journal: Journal, events: EventTable, until: Moment | None = None
 ) -> Iterator[Increment]:
     """Yield the increments that bring a job up to ``until``, by default past the newest trade.
 
     An increment's bounds are recorded before it is yielded, and it is recorded as done when the
-    loop asks for the next. One that was interrupted is yielded again with the same bounds. No
-    trade may still be on its way into the table with an ingest time before ``until``.
+    loop asks for the next. One that was interrupted is yielded again with the same bounds.
     """
-    note = journal.latest()
-    last = Increment(**note["increment"]) if note else None
-    if note and not note["done"]:
-        yield last
-        journal.append({"increment": asdict(last), "done": True})
-    until = until or _just_after_newest(events)
-    if until is None or (last and to_utc(until) <= to_utc(last.until)):
-        return
-    number, since = (last.number + 1, last.until) if last else (1, None)
-    increment = Increment(number, since, to_utc(until).isoformat())
-    journal.append({"increment": asdict(increment), "done": False})
+    number, reached = 0, None
+    if note := journal.latest():
+        number, start, end = note["increment"]
+        reached = Reach(*end)
+        if not note["done"]:
+            yield from _carry_out(journal, Increment(number, start and Reach(*start), reached))
+    end = _next_reach(events, reached, until)
+    if end != reached:
+        increment = Increment(number + 1, reached, end)
+        journal.append({"increment": increment, "done": False})
+        yield from _carry_out(journal, increment)
+
+
+def _carry_out(journal: Journal, increment: Increment) -> Iterator[Increment]:
     yield increment
-    journal.append({"increment": asdict(increment), "done": True})
+    journal.append({"increment": increment, "done": True})
+    log.info("increment %d is done, up to %s and load %d", increment.number, *increment.end)
 
 
-def _just_after_newest(events: DataFrame) -> Moment | None:
-    newest = events.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
-    return None if newest is None else from_micros(newest + 1)
+def _next_reach(events: EventTable, reached: Reach | None, until: Moment | None) -> Reach | None:
+    last_load = events.loads.last_number()
+    if until is None:
+        waiting = events.read_with_loads().where(reached.misses() if reached else "true")
+        newest = waiting.agg(F.unix_micros(F.max("ingested_at"))).first()[0]
+        if newest is None:
+            return reached
+        until = from_micros(newest + 1)
+    if reached:
+        until = max(to_utc(until), to_utc(reached.until))
+    return Reach(to_utc(until).isoformat(), last_load)

@@ -6,6 +6,7 @@ at any point, or on input that overlaps an earlier run's.
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import DataFrame
@@ -19,6 +20,8 @@ from tapeline.sinks.lake import Lake
 from tapeline.sinks.tables import Table, appending, by_hash
 from tapeline.workspace import cached, concurrently, materialize
 
+log = logging.getLogger(__name__)
+
 _DEAD_LETTER_BUCKETS = 4
 
 
@@ -34,12 +37,13 @@ def store_deliveries(lake: Lake, delivered: DataFrame) -> int:
     """
     with cached(delivered):
         # Counting fills the cache, so that the two writes do not both parse the messages.
-        count = delivered.count()
+        count, faulty = deliveries.count_with_faults(delivered)
         concurrently(
             lake.spark,
             lambda: quarantine(lake, deliveries.rejects(delivered)),
             lambda: lake.events.insert_absent(deliveries.first_deliveries(delivered)),
         )
+    log.info("took %d deliveries, of which %d were faulty", count, faulty)
     return count
 
 

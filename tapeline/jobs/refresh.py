@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import time
 from collections.abc import Callable, Iterator
@@ -17,15 +18,22 @@ from tapeline.operators import lag, rollup, summaries
 from tapeline.operators.logs import REFRESH
 from tapeline.sinks.lake import Lake
 from tapeline.sinks.tables import by_date
+from tapeline.sources import schemas
+from tapeline.sources.tables import empty_table
 from tapeline.workspace import cached, materialize
 
+log = logging.getLogger(__name__)
+
+_INCREMENT_ROWS = f"{schemas.MINUTE_AGGREGATES}, new_events BIGINT, action STRING"
 _URL_LOGIN = re.compile(r"(?<=://)\S*@")
 _SECRET_SETTING = re.compile(r"(?i)((?:password|secret|token|key|signature|sig)=)[^\s&;]+")
 
 
 def _upsert(lake: Lake, aggregates: DataFrame, run_time: Moment | None) -> int:
     stamped = aggregates.withColumn("updated_at", instant(run_time or datetime.now(UTC)))
-    return lake.minute_aggregates.upsert(stamped)
+    written = lake.minute_aggregates.upsert(stamped)
+    log.info("refreshed %d minute aggregates", written)
+    return written
 
 
 def refresh_all(lake: Lake, run_time: Moment | None = None) -> int:
@@ -43,24 +51,24 @@ def refresh_windows(lake: Lake, windows: DataFrame, run_time: Moment | None = No
 
 
 def _trades_around(lake: Lake, windows: DataFrame) -> DataFrame:
-    return lake.events.read(list(lake.minute_aggregates.partition_sizes(windows)))
+    return lake.events.read_with_loads(list(lake.minute_aggregates.partition_sizes(windows)))
 
 
 def refresh_incrementally(lake: Lake, until: Moment | None = None) -> DataFrame:
-    """Refresh the windows touched by trades ingested since the last call and before ``until``.
+    """Refresh the windows of the trades that no earlier call took, if ingested before ``until``.
 
     Returns the rows written, each with its number of ``new_events`` and its ``action``.
     """
-    events = lake.events.read()
-    written = _increment_rollup(events.limit(0), Increment(0, None, datetime.now(UTC)))
-    for increment in open_increments(lake.journal("incremental_refresh"), events, until):
-        if increment.since is None:
+    written = empty_table(lake.spark, _INCREMENT_ROWS).drop("updated_at")
+    for increment in open_increments(lake.journal("incremental_refresh"), lake.events, until):
+        events = lake.events.read_with_loads()
+        if increment.start is None:
             changes = materialize(_increment_rollup(events, increment))
         else:
             with cached(rollup.windows_of(events.where(increment.holds()))) as windows:
                 trades = _trades_around(lake, windows)
                 changes = materialize(_increment_rollup(trades, increment, windows))
-        _upsert(lake, changes, increment.until)
+        _upsert(lake, changes, increment.end.until)
         written = written.unionByName(changes)
     return written
 
@@ -68,7 +76,7 @@ def refresh_incrementally(lake: Lake, until: Moment | None = None) -> DataFrame:
 def _increment_rollup(
     events: DataFrame, increment: Increment, windows: DataFrame | None = None
 ) -> DataFrame:
-    visible = events.where(F.col("ingested_at") < instant(increment.until))
+    visible = events.where(~increment.end.misses())
     aggregates = rollup.minute_rollup(visible, windows, new_events=F.count_if(increment.holds()))
     action = F.expr("IF(new_events < event_count, 'updated', 'inserted')")
     return aggregates.withColumn("action", action)

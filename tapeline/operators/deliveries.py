@@ -62,6 +62,11 @@ def valid(deliveries: DataFrame) -> DataFrame:
     return deliveries.where("fault IS NULL")
 
 
+def count_with_faults(deliveries: DataFrame) -> tuple[int, int]:
+    """How many deliveries there are, and how many of them are faulty."""
+    return tuple(deliveries.agg(F.count("*"), F.count("fault")).first())
+
+
 def first_deliveries(deliveries: DataFrame) -> DataFrame:
     """Each event's first valid delivery: a row for the event table, plus where it came from."""
     offers = valid(deliveries).select(

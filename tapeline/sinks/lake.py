@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tapeline.functions.clock import DAY, instant, shift
+from tapeline.sinks.events import EventTable
 from tapeline.sinks.tables import BatchTable, CarriedState, ChangeLog, Partitioning, Table, by_day
 from tapeline.sinks.versions import Journal, Snapshots
 from tapeline.sources import schemas
@@ -16,37 +15,6 @@ from tapeline.sources.tables import Schema
 from tapeline.workspace import scratch_folder
 
 
-class EventTable(Table):
-    """The stored trades: append-only, one row per event id, partitioned by trade date.
-
-    An ``archive`` of trades stored earlier is adopted where it lies. It counts as part of the
-    table in every read and key check, and is never copied or written to.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, archive: DataFrame | None = None):
-        partitioning = by_day("event_timestamp", "event_date")
-        super().__init__(spark, path, schemas.MARKET_EVENTS, ["event_id"], partitioning)
-        self.archive = archive
-
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
-        own = super().read(partitions)
-        if self.archive is None or partitions == []:
-            return own
-        archived = self.archive
-        if partitions is not None:
-            # The plain range is what lets Parquet statistics skip files of the archive.
-            traded = F.col("event_timestamp")
-            archived = archived.where(
-                (traded >= instant(min(partitions)))
-                & (traded < shift(instant(max(partitions)), DAY))
-                & self.partitioning.value.isin(list(partitions))
-            )
-        return own.unionByName(archived)
-
-    def is_blank(self) -> bool:
-        return self.archive is None and super().is_blank()
-
-
 class Lake:
     """Names the tables under ``root``. Without a root they go to a scratch folder.
 
@@ -64,7 +32,7 @@ class Lake:
     @cached_property
     def events(self) -> EventTable:
         """The stored trades (bronze)."""
-        return EventTable(self.spark, self.path("market_events"), self._archive)
+        return EventTable(self.path("market_events"), self.journal("event_loads"), self._archive)
 
     @cached_property
     def minute_aggregates(self) -> Table:

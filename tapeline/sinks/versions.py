@@ -79,13 +79,14 @@ class Journal:
 
     def latest(self) -> dict | None:
         """The note with the highest number, if there is any."""
-        return self.get(self._last_number())
+        return self.get(self.last_number())
 
     def append(self, note: dict) -> None:
         """Record a note under the next number."""
-        self.put(self._last_number() + 1, note)
+        self.put(self.last_number() + 1, note)
 
-    def _last_number(self) -> int:
+    def last_number(self) -> int:
+        """The highest number in use; 0 if there are no notes."""
         return max(_numbers(self.spark, self.path), default=0)
 
     def _file(self, number: int) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from tapeline.sources import schemas
 from tapeline.streaming.runner import StreamJob
 from tapeline.workspace import cached, concurrently
 
+log = logging.getLogger(__name__)
+
 _RECORDS = {
     "consumer_metrics": schemas.CONSUMER_METRICS,
     "consumer_progress": """
@@ -116,7 +119,7 @@ class TopicConsumer(StreamJob):
         """Write a micro-batch's rejects, samples, progress and touched windows."""
 
         def keep_rejects() -> tuple[int, int]:
-            read, rejected = delivered.agg(F.count("*"), F.count("fault")).first()
+            read, rejected = deliveries.count_with_faults(delivered)
             if rejected:
                 quarantine(self.lake, deliveries.rejects(delivered))
             return read, rejected
@@ -135,6 +138,7 @@ class TopicConsumer(StreamJob):
 
         steps = keep_rejects, record_samples, record_inserts
         (read, rejected), *_ = concurrently(self.lake.spark, *steps)
+        log.info("batch %d has %d records, of which %d are faulty", batch_id, read, rejected)
         processed = before.processed + read - rejected
         is_due = processed // self.refresh_interval > before.processed // self.refresh_interval
         return _Position(

@@ -120,6 +120,15 @@ def test_an_interrupted_export_doubles_nothing(spark, odd_dir, monkeypatch):
     assert_same_rows(export.read_warehouse(lake).drop("event_date").toArrow(), events.toArrow())
 
 
+def test_increments_take_a_backlog_that_is_stored_after_newer_trades(spark, lake):
+    for trade in (make.trade("prompt", lag=500), make.trade("backlog", lag=1)):
+        lake.events.insert_absent(frame(spark, "market_events", [trade]))
+        export.export_events(lake)
+        written = refresh.refresh_incrementally(lake)
+    assert rows_of(written, "event_count", "new_events", "action") == [(2, 1, "updated")]
+    assert rows_of(export.read_warehouse(lake), "event_id") == [("backlog",), ("prompt",)]
+
+
 def test_typed_logs_keep_the_text_that_does_not_parse(spark, lake):
     # The cut-off line is made up.
     entries = [make.worker_line(1), *[make.entry(2, 0, line_text='{"status": "o')] * 2]
