@@ -30,9 +30,9 @@ def _in_utc(table: pa.Table) -> pa.Table:
     return table.cast(pa.schema(fields))
 
 
-def _sorted_rows(table: pa.Table) -> list[dict]:
+def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
+    return _in_utc(table).sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def _same(one: object, other: object) -> bool:
@@ -44,11 +44,13 @@ def _same(one: object, other: object) -> bool:
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order; doubles may differ in the last bits."""
-    actual, expected = _in_utc(actual), _in_utc(expected)
+    actual, expected = _sorted(actual), _sorted(expected)
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert all(map(_same, got.values(), wanted.values())), f"\n{got}\n!=\n{wanted}"
     assert actual.num_rows == expected.num_rows
+    for got, wanted in zip(actual.columns, expected.columns):
+        if not got.equals(wanted):
+            for row, same in enumerate(map(_same, got.to_pylist(), wanted.to_pylist())):
+                assert same, [table.slice(row, 1).to_pylist() for table in (actual, expected)]
 
 
 def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> None:
