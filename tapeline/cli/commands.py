@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeline import files
 from tapeline.jobs import embedding_store, export, ingest, load_tests, monitoring, refresh
 from tapeline.jobs.vector_index import VectorIndex
-from tapeline.operators.embeddings import searchable
+from tapeline.operators.embeddings import VECTOR_COLUMNS, with_content_and_vector
 from tapeline.operators.search import usable_probes
 from tapeline.plans.catalog import named_queries, options_of
 from tapeline.sinks.lake import Lake
@@ -177,7 +177,7 @@ def embed(spark: SparkSession, args: Namespace) -> None:
 def index(spark: SparkSession, args: Namespace) -> None:
     """Build a new edition of the search index over the embedding store."""
     lake = _open_lake(spark, args)
-    vectors = searchable(lake.embeddings.read(), lake.events.read())
+    vectors = with_content_and_vector(lake.embeddings.read()).select(*VECTOR_COLUMNS)
     built = VectorIndex.build_for_search(lake.search_index, vectors)
     _print_json({"folder": built.folder, "lists": len(built.centres)})
 

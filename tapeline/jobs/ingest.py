@@ -63,12 +63,12 @@ def ingest_push(lake: Lake, requests: DataFrame) -> None:
 
 
 def append_worker_log(lake: Lake, records: DataFrame) -> None:
-    """Add a JSON line for each log record whose request has none yet."""
-    path = lake.path("worker_log")
+    """Add a JSON line, in the folder of its day, for each log record whose request has none yet."""
+    path, lines = lake.path("worker_log"), push.log_lines(records)
     if files.exists(lake.spark, path):
-        logged = lake.spark.read.schema("request_id BIGINT").json(path)
-        records = not_yet_in(records, logged, ["request_id"])
-    appending(push.log_lines(records).write).text(path)
+        logged = lake.spark.read.schema("request_id BIGINT, day DATE").json(path)
+        lines = not_yet_in(lines, logged, ["day", "request_id"])
+    appending(lines.drop("request_id").write.partitionBy("day")).text(path)
 
 
 def ingest_and_refresh(

@@ -2,6 +2,8 @@
 
 How many lists a search has to open depends on the data. It is measured before an index's first
 search, by an exact search for a sample of the stored vectors, and kept with the index.
+Whatever is gathered or broadcast here has one row per list, of which there are at most
+``clustering.MOST_LISTS``, or per neighbour of that sample.
 """
 
 from __future__ import annotations

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import iso_text, utc_date
-from tapeline.operators.joins import salted_lookup
+from tapeline.operators.joins import salt_of, salted_lookup
 
 DIMENSIONS = 384
-
-_SALTS = 1024
+VECTOR_COLUMNS = ("embedding_id", "event_id", "embedding")
 
 
 def _all_finite() -> Column:
@@ -31,8 +30,7 @@ def is_usable(dimensions: int = DIMENSIONS) -> Column:
 
 
 def _with_trades(feed: DataFrame, trades: DataFrame, how: str) -> DataFrame:
-    salt = F.pmod(F.hash("embedding_id"), F.lit(_SALTS))
-    return salted_lookup(feed, trades, "event_id", salt, how)
+    return salted_lookup(feed, trades, "event_id", salt_of("embedding_id"), how)
 
 
 def admission(feed: DataFrame, events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
@@ -51,17 +49,20 @@ def admission(feed: DataFrame, events: DataFrame, dimensions: int = DIMENSIONS)
     )
 
 
+def with_content_and_vector(rows: DataFrame) -> DataFrame:
+    """The rows that are searchable if their trade is stored, as that of an admitted row is."""
+    return rows.where(F.isnotnull("content") & is_usable())
+
+
 def searchable(feed: DataFrame, events: DataFrame, *trade_columns: str) -> DataFrame:
     """The rows with content, a usable vector and a stored trade, and some columns of that trade."""
     linked = _with_trades(feed, events.select("event_id", *trade_columns), "inner")
-    return linked.where(F.isnotnull("content") & is_usable()).select(
-        "embedding_id", "event_id", "embedding", *trade_columns
-    )
+    return with_content_and_vector(linked).select(*VECTOR_COLUMNS, *trade_columns)
 
 
 def with_embedded_flag(events: DataFrame, feed: DataFrame) -> DataFrame:
     """Add ``is_embedded``: whether the trade has a searchable vector."""
-    embedded = feed.where(F.isnotnull("content") & is_usable()).select("event_id").distinct()
+    embedded = with_content_and_vector(feed).select("event_id").distinct()
     flagged = events.join(embedded.withColumn("is_embedded", F.lit(True)), "event_id", "left")
     return flagged.fillna(False, ["is_embedded"])
 

@@ -11,6 +11,7 @@ from tapeline.operators.ordering import OrderedScan, greatest, least
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 24
+_SALTS = 1024
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -47,15 +48,25 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``stored`` lacks. Keys are unique on both sides.
 
-    An anti-join can only broadcast the stored side, which is the large one. For a small batch
-    the stored keys are therefore first narrowed to those of the batch, in a single scan.
+    Keys that count up, such as offsets and days, are looked for only within the rows' own range,
+    which skips the older files. An anti-join can only broadcast the stored side, which is the
+    large one, so for a small batch that is first narrowed to the batch's keys, in a single scan.
+    ``rows`` is read several times and should be cached.
     """
     offered, known = rows.select(*keys), stored.select(*keys)
+    for name in (name for name, data_type in offered.dtypes if data_type in ("bigint", "date")):
+        low, high = (offered.agg(extreme(name)).scalar() for extreme in (F.min, F.max))
+        known = known.where((F.col(name) >= low) & (F.col(name) <= high))
     if fits_broadcast(offered):
         known = F.broadcast(known.join(F.broadcast(offered), list(keys), "left_semi"))
     return rows.join(known, list(keys), "left_anti").select(*rows.columns)
 
 
+def salt_of(column: str) -> Column:
+    """A salt from a column that varies within a hot key. A task run again finds the same one."""
+    return F.pmod(F.hash(column), F.lit(_SALTS))
+
+
 def salted_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, salt: Column, how: str = "inner"
 ) -> DataFrame:

@@ -186,6 +186,7 @@ def reports(runs: DataFrame, checked: DataFrame) -> DataFrame:
         F.max_by("line_id", "position").alias("last_id"),
         F.count("line_id").alias("ids"),
         F.count_distinct("line_id").alias("unique_ids"),
+        # Checked lines keep a symbol only if it is one of the three allowed.
         F.expr("array_join(sort_array(collect_set(symbol)), ',') AS symbols"),
         F.expr("bool_or(array_contains(failed, 'contract')) AS breaks_contract"),
         F.expr("sum(size(failed)) AS line_errors"),

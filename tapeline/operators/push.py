@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import iso_text
+from tapeline.functions.clock import iso_text, utc_date
 from tapeline.functions.contract import PUSH_TOPIC
 from tapeline.functions.documents import (
     evaluate_once,
@@ -115,9 +115,10 @@ def log_records(deliveries: DataFrame, processing_time_ms: float = 0.0) -> DataF
 
 
 def log_lines(records: DataFrame) -> DataFrame:
-    """Log records as JSON lines with sorted keys; only error lines have the error keys."""
+    """Each log record's day and JSON line. Keys are sorted; only errors have the error keys."""
     fields = {name: F.col(name) for name in records.columns}
     fields["timestamp_utc"] = iso_text("timestamp_utc", "+00:00")
     of_success = {name: value for name, value in fields.items() if not name.startswith("error_")}
     line = F.when(F.col("status") == "ok", sorted_json(**of_success))
-    return records.select(line.otherwise(sorted_json(**fields)).alias("line"))
+    day = utc_date("timestamp_utc").alias("day")
+    return records.select("request_id", day, line.otherwise(sorted_json(**fields)).alias("line"))

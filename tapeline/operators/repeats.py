@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MICROS_PER_SECOND, MINUTE, shift
 from tapeline.operators.deliveries import TOPIC_ORDER
-from tapeline.operators.joins import asof_join, measured, salted_lookup
+from tapeline.operators.joins import asof_join, measured, salt_of, salted_lookup
 from tapeline.operators.ordering import first_per_key
 from tapeline.workspace import materialize
 
@@ -21,7 +21,6 @@ MEMORY = "event_id STRING, passed_at TIMESTAMP"
 # An event's arrival times, eight bytes each, are gathered in one place only up to this number.
 MOST_GATHERED_COPIES = 500_000
 
-_SALTS = 1024
 _IS_HEARD = "muted_until IS NULL OR at > muted_until"
 
 
@@ -89,12 +88,8 @@ def _follow_by_doubling(arrivals: DataFrame, span: int) -> DataFrame:
         targets = passes.union(pointers.select("event_id", "next")).distinct()
         live = pointers.join(targets, ["event_id", "at"], "left_semi")
         onward = pointers.selectExpr("(event_id, at AS next) AS via", "next AS beyond")
-        leaps = salted_lookup(
-            live.selectExpr("event_id", "at", "(event_id, next) AS via"),
-            onward,
-            "via",
-            F.pmod(F.hash("at"), F.lit(_SALTS)),
-        )
+        steps = live.selectExpr("event_id", "at", "(event_id, next) AS via")
+        leaps = salted_lookup(steps, onward, "via", salt_of("at"))
         passes = materialize(passes.union(reached))
         pointers = materialize(leaps.selectExpr("event_id", "at", "beyond AS next"))
     return passes

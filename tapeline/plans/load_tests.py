@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tapeline.jobs import load_tests
-from tapeline.operators import load_batches, load_runs
+from tapeline.operators import load_batches, load_evidence, load_runs
 from tapeline.sinks.lake import Lake
 from tapeline.sources.tables import read_for_parsing, read_table, read_tables
 
@@ -86,5 +86,11 @@ def load_run_drain_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_run_acceptance(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Write and return each published run's table of acceptance criteria."""
     runs, events = read_tables(spark, data_dir, "load_runs", "market_events")
-    criteria = load_runs.acceptance(runs, *_receipts_and_logs(spark, data_dir), events)
+    criteria = load_evidence.acceptance(runs, *_receipts_and_logs(spark, data_dir), events)
     return Lake(spark, out).snapshots("run_acceptance").write(criteria)
+
+
+def load_run_readback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's stored trades per symbol, and whether the stored rollup reflects them yet."""
+    tables = read_tables(spark, data_dir, "load_runs", "market_events", "minute_aggregates")
+    return load_evidence.read_back(*tables)

@@ -34,6 +34,8 @@ SINGLE_MACHINE_SETTINGS = {
     ),
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 _changing_settings = RLock()
 
 
@@ -46,7 +48,11 @@ def build_session(
         builder = builder.master(master)
     if master and master.startswith("local"):
         builder = builder.config(map=SINGLE_MACHINE_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    is_local = spark.sparkContext.master.startswith("local")
+    if is_local and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(SHUFFLE_PARTITIONS, task_count(spark))
+    return spark
 
 
 def task_count(spark: SparkSession) -> int:
@@ -54,7 +60,7 @@ def task_count(spark: SparkSession) -> int:
 
     Adaptive execution sizes a stage by its bytes, and would leave such work to too few tasks.
     """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or 0)
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 0)
     return max(spark.sparkContext.defaultParallelism, configured)
 
 

@@ -16,6 +16,8 @@ from tapeline.operators.ordering import last_per_key
 from tapeline.sources.tables import Schema, as_struct, empty_table, read_parquet
 from tapeline.workspace import cached
 
+_STAGING = ".spark-staging-"
+
 
 @dataclass(frozen=True)
 class Partitioning:
@@ -62,7 +64,7 @@ class Table:
     """A keyed table with one writer at a time. Until it is first written, it reads as empty.
 
     Spark publishes a write only after all its tasks have succeeded, so a job that fails leaves
-    the rows as they were.
+    the rows as they were. One that is killed while publishing is completed by running it again.
     """
 
     def __init__(
@@ -96,7 +98,7 @@ class Table:
         return rows.select(*self.schema.names)
 
     def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
-        """How many of ``rows`` belong in each partition, by the partition's name."""
+        """How many of ``rows`` belong in each partition; gathers one number per day or bucket."""
         return dict(rows.groupBy(self.partitioning.value.cast("string")).count().collect())
 
     def is_blank(self) -> bool:
@@ -132,6 +134,7 @@ class Table:
 
         The key must decide the partition; only partitions with a changed row are rewritten.
         """
+        self._recover_stranded_partitions()
         with cached(rows.select(*self.schema.names)) as changes:
             sizes = self.partition_sizes(changes)
             if sizes:
@@ -139,6 +142,18 @@ class Table:
                 self.replace_partitions(unchanged.unionByName(changes))
         return sum(sizes.values())
 
+    def _recover_stranded_partitions(self) -> None:
+        """Put back a partition that a killed write had taken away but not yet replaced.
+
+        Spark swaps partitions one by one, from a staging folder that it first marks as complete.
+        """
+        present = files.child_names(self.spark, self.path)
+        for staging in (f"{self.path}/{name}" for name in present if name.startswith(_STAGING)):
+            staged = files.child_names(self.spark, staging)
+            for name in staged if "_SUCCESS" in staged else ():
+                if "=" in name and not files.exists(self.spark, f"{self.path}/{name}"):
+                    files.move(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
         if self.partitioning is None:

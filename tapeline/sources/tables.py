@@ -15,6 +15,7 @@ Schema = StructType | str
 
 # Compressed JSON of this size takes longer to parse than a task takes to start.
 _BYTES_PER_PARSING_TASK = 192 * 1024
+_BYTES_PER_ROW_GROUP = 128 * 1024 * 1024
 
 
 @cache
@@ -49,14 +50,14 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
 
 
 def _dealt_out(rows: DataFrame, path: str) -> DataFrame:
-    """Spread the rows of a lone file over the cores; leave those of a folder where they are read.
+    """Spread the rows of a lone file that is too small to have a row group for every core.
 
-    A file may be one row group, which a single task has to read.
+    A row group is read by one task. Folders and larger files are left where they are read.
     """
-    spark = rows.sparkSession
-    tasks = (files.lone_file_size(spark, path) or 0) // _BYTES_PER_PARSING_TASK
-    tasks = min(tasks, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks > 1 else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = files.lone_file_size(rows.sparkSession, path) or 0
+    tasks = min(cores, size // _BYTES_PER_PARSING_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_ROW_GROUP else rows
 
 
 def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:

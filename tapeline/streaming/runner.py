@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeline import files
-from tapeline.session import default_settings, task_count
+from tapeline.session import SHUFFLE_PARTITIONS, default_settings, task_count
 from tapeline.sinks.lake import Lake
 from tapeline.workspace import concurrently, scratch_folder, scratch_scope
 
@@ -68,7 +68,7 @@ class StreamJob(ABC):
         )
         spark = self.lake.spark
         # A checkpoint keeps its number of partitions for good, so Spark's 200 is a poor default.
-        partitions = {"spark.sql.shuffle.partitions": str(task_count(spark))}
+        partitions = {SHUFFLE_PARTITIONS: str(task_count(spark))}
         with default_settings(spark, _STATE_SETTINGS | partitions):
             return writer.start()
 

@@ -6,7 +6,7 @@ import json
 from decimal import Decimal
 
 from tapeline.jobs import load_tests
-from tapeline.operators import load_batches, rollup
+from tapeline.operators import load_batches, load_evidence, rollup
 from tests import builders as make
 from tests.builders import frame, json_lines_in, lines_in, rows_of
 
@@ -39,6 +39,16 @@ def test_each_sound_run_gets_its_lines_in_order_and_the_others_a_reason(spark, l
     assert rows_of(refused) == [(3, 2)]
 
 
+def test_a_run_reads_back_as_rolled_up_only_after_a_refresh(spark):
+    trades = [make.trade(make.planned_id(n), 40 * n) for n in (1, 2, 3)] + [make.trade("other", 41)]
+    runs, events = frame(spark, "load_runs", [make.run(1)]), frame(spark, "market_events", trades)
+    outdated = frame(spark, "minute_aggregates", [make.minute("BTCUSDT", s) for s in (0, 120)])
+    before = load_evidence.read_back(runs, events, outdated)
+    after = load_evidence.read_back(runs, events, rollup.minute_rollup(events))
+    assert rows_of(before) == [(1, "BTCUSDT", 3, 3, 3, 1, False)]
+    assert rows_of(after) == [(1, "BTCUSDT", 3, 3, 3, 3, True)]
+
+
 def test_positions_run_on_through_a_long_file_with_blank_lines(spark):
     texts = [" " if line_no % 7 == 0 else "[]" for line_no in range(1, 10_001)]
     lines = frame(spark, "batch_lines", make.file_lines(1, texts))

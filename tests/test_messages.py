@@ -132,7 +132,7 @@ def test_answers_to_push_requests(pushed):
 
 
 def test_worker_log_lines_have_sorted_keys_and_no_payload(pushed):
-    lines = [line for (line,) in rows_of(push.log_lines(push.log_records(pushed)))]
+    lines = [line for (line,) in rows_of(push.log_lines(push.log_records(pushed)), "line")]
     assert len(lines) == 5
     for line in lines:
         members = json.loads(line)

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.operators import joins, repeats, series
+from tapeline.operators import joins, ordering, repeats, series
 from tapeline.operators.ordering import OrderedScan, greatest, tally, total
 from tests.builders import at, frame, rows_of
 
@@ -62,6 +62,13 @@ def test_no_window_holds_much_of_a_hot_group(spark):
     assert max(sizes)[0] < sum(size for (size,) in sizes) / 4
 
 
+def test_rows_are_numbered_right_in_the_greatest_number_of_chunks(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_CHUNK", 1)
+    rows = spark.range(3 * ordering.MAX_CHUNKS).selectExpr("id", "timestamp_micros(id DIV 7) AS at")
+    numbered = OrderedScan.of(rows, ["at", "id"]).number(rows, "place")
+    assert numbered.where("place = id + 1").count() == rows.count()
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("forward", [False, True])
 def test_asof_join_equals_a_search_of_all_candidates(spark, forward):

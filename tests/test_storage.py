@@ -50,6 +50,17 @@ def test_an_upsert_rewrites_only_the_days_that_it_changes(spark, lake):
     assert set(Path(table.path, "day=2026-03-11").iterdir()) == other_day
 
 
+def test_an_upsert_recovers_the_day_that_a_killed_one_was_swapping(spark, lake):
+    table = lake.minute_aggregates
+    table.append(frame(spark, "minute_aggregates", [make.minute("A", 0), make.minute("half", DAY)]))
+    for staging, day in (("complete", "day=2026-03-10"), ("unfinished", "day=2026-03-11")):
+        Path(table.path, f".spark-staging-{staging}").mkdir()
+        Path(table.path, day).rename(Path(table.path, f".spark-staging-{staging}", day))
+    Path(table.path, ".spark-staging-complete", "_SUCCESS").touch()
+    table.upsert(frame(spark, "minute_aggregates", [make.minute("B", 0)]))
+    assert rows_of(table.read(), "symbol") == [("A",), ("B",)]
+
+
 def test_a_retried_batch_does_not_see_its_own_changes(spark, lake):
     log = lake.change_log("states", "id BIGINT, version INT", "id")
     for batch_id, keys in enumerate((2, 1)):
