@@ -48,7 +48,11 @@ def push_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worker_log_records(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """The push worker's log record for each message, also written as JSON lines."""
+    """The push worker's log record for each message, also written as JSON lines.
+
+    A request whose envelope is damaged never reaches the worker's processing, and logs nothing.
+    Nothing is stored here, so the processing time is 0; the ingest job logs a measured one.
+    """
     records = materialize(push.log_records(_push_deliveries(spark, data_dir)))
     ingest.append_worker_log(Lake(spark, out), records)
     return records
@@ -60,7 +64,12 @@ def consumer_log_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def push_ingest_job(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Run the push worker over all waiting requests, and return the event table."""
+    """Run the push worker over all waiting requests, and return the event table.
+
+    Stored trades never change, and a new event id takes the values of its first valid request.
+    Faulty requests are quarantined. Every request then gets an outcome code, and every opened
+    message a log line. A second run adds nothing.
+    """
     lake = lake_over_events(spark, data_dir, out)
     ingest.ingest_push(lake, _requests(spark, data_dir))
     return lake.events.read()
@@ -69,19 +78,31 @@ def push_ingest_job(spark: SparkSession, data_dir: str, *, out: str | None = Non
 def ingest_to_silver_job(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Ingest both paths, refresh the rollup from the event table, and return the rollup."""
+    """Ingest both paths, refresh the rollup from the event table, and return the rollup.
+
+    This is the whole flow in one batch. The earliest valid delivery of an id wins, and the topic
+    wins a tie. Each stage can be repeated, so the job may be stopped between any two.
+    """
     lake = lake_over_rollup(spark, data_dir, out)
     ingest.ingest_and_refresh(lake, *_both_sources(spark, data_dir))
     return lake.minute_aggregates.read().drop("updated_at")
 
 
 def reject_summary(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Quarantine the faulty deliveries, and count them by path, day, fault and field."""
+    """Quarantine the faulty deliveries, and count them by path, day, fault and field.
+
+    A message that breaks several rules counts under each field, so the shares of a day can add up
+    to more than its share of rejects.
+    """
     return ingest.summarize_rejects(Lake(spark, out), *_both_sources(spark, data_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events that exist in several copies, and in how many versions."""
+    """The events that exist in several copies, and in how many versions.
+
+    Only the first copy is ever stored. A second version therefore means that different values were
+    sent under one id and silently dropped.
+    """
     delivered = deliveries.from_both(*_both_sources(spark, data_dir))
     return deliveries.duplicates(delivered, read_table(spark, data_dir, "market_events"))
 
@@ -92,7 +113,11 @@ def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_letter_job(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """The push messages whose first five attempts all failed; also writes the retry set."""
+    """The push messages whose first five attempts all failed; also writes the retry set.
+
+    Attempts are tied together by their message id. A later success does not revive a dead message.
+    The fifth body and fault are kept, so that it can be repaired and sent again.
+    """
     return ingest.route_dead_letters(Lake(spark, out), _requests(spark, data_dir))
 
 
@@ -105,7 +130,11 @@ def redelivery_backoff_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_metric_series(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """The metric samples that a consumer appends as it reads the whole topic."""
+    """The metric samples that a consumer appends as it reads the whole topic.
+
+    A valid message, even a duplicate, gives the running total, its offset and its lag. A faulty one
+    gives an error mark of 1. Samples are keyed by their record, so a retry doubles none.
+    """
     records = _records(spark, data_dir)
     return ingest.record_metric_samples(Lake(spark, out), records).read().drop("metric_id")
 

@@ -18,7 +18,11 @@ def _receipts_and_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, D
 def generate_load_batches(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Write the deterministic event file of every planned run, and return the events."""
+    """Write the deterministic event file of every planned run, and return the events.
+
+    Equal arguments give equal files, so runs can be compared. A run with an unknown size or a
+    malformed timestamp gets no file, and is reported with the reason.
+    """
     runs = read_table(spark, data_dir, "load_runs")
     load_tests.write_batch_files(Lake(spark, out), runs)
     return load_batches.generate_events(runs)
@@ -27,7 +31,11 @@ def generate_load_batches(
 def validate_load_batches(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Validate every run's file, write the JSON reports, and return one verdict per run."""
+    """Validate every run's file, write the JSON reports, and return one verdict per run.
+
+    A file must hold exactly the planned ids, in order, as messages that the worker would accept.
+    Otherwise a failed load test could not be told from a damaged file.
+    """
     runs, lines = read_tables(spark, data_dir, "load_runs", "batch_lines")
     return load_tests.validate_batches(Lake(spark, out), runs, lines)
 
@@ -55,7 +63,11 @@ def batch_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_test_round_trip(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Validate, publish, ingest and refresh the runs' files, and return the minute aggregates."""
+    """Validate, publish, ingest and refresh the runs' files, and return the minute aggregates.
+
+    A file with any error publishes nothing. The others go through a topic table and the same ingest
+    as live messages.
+    """
     lake = Lake(spark, out)
     load_tests.run_load_tests(lake, *read_tables(spark, data_dir, "load_runs", "batch_lines"))
     return lake.minute_aggregates.read().drop("updated_at")
@@ -84,7 +96,12 @@ def load_run_drain_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_run_acceptance(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Write and return each published run's table of acceptance criteria."""
+    """Write and return each published run's table of acceptance criteria.
+
+    Every event must be acknowledged and logged as processed, and none as failed. The processed
+    counter must reach the run's size, its trades must be readable, and a refresh must have
+    followed.
+    """
     runs, events = read_tables(spark, data_dir, "load_runs", "market_events")
     criteria = load_evidence.acceptance(runs, *_receipts_and_logs(spark, data_dir), events)
     return Lake(spark, out).snapshots("run_acceptance").write(criteria)

@@ -20,13 +20,21 @@ def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_service_logs(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Write all services' output lines to one typed table, and return its typed columns."""
+    """Write all services' output lines to one typed table, and return its typed columns.
+
+    A member of the wrong JSON type is null without spoiling its line. The table also keeps the text
+    of lines that are no JSON object, so nothing that was logged is lost.
+    """
     typed = monitoring.write_typed_logs(Lake(spark, out), _logs(spark, data_dir))
     return typed.drop("unparsed_text")
 
 
 def log_counters_job(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Write and return the per-minute points of the four log counters."""
+    """Write and return the per-minute points of the four log counters.
+
+    An entry counts once, in the minute in which it was logged, however often and late the log store
+    received it. A second run replaces the points.
+    """
     return monitoring.write_counters(Lake(spark, out), _logs(spark, data_dir))
 
 

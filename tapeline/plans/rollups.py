@@ -27,7 +27,11 @@ def silver_refresh_job(
     run_time: str = "2026-03-14T00:00:00Z",
     out: str | None = None,
 ) -> DataFrame:
-    """Refresh the stored rollup from all trades, log the run, and return the rollup."""
+    """Refresh the stored rollup from all trades, log the run, and return the rollup.
+
+    A window is recomputed whole, so late trades count and a second run gives the same table. Stored
+    windows whose trades are gone stay as they are. ``run_time`` becomes ``updated_at``.
+    """
     lake = lake_over_rollup(spark, data_dir, out)
     with refresh.refresh_log(lake.journal("refresh_log").append) as record:
         record["affected_rows"] = refresh.refresh_all(lake, run_time)
@@ -41,7 +45,11 @@ def incremental_silver_refresh(
     last_refresh: str = "2026-03-10T13:24:30Z",
     out: str | None = None,
 ) -> DataFrame:
-    """Bring a rollup up to ``last_refresh``, then return the rows that the next refresh writes."""
+    """Bring a rollup up to ``last_refresh``, then return the rows that the next refresh writes.
+
+    The second refresh recomputes only the windows that have a new trade, from all their trades, and
+    leaves the table as a full refresh would. Its progress is recorded in the lake.
+    """
     lake = lake_over_events(spark, data_dir, out)
     refresh.refresh_incrementally(lake, until=last_refresh)
     return refresh.refresh_incrementally(lake)
@@ -58,13 +66,20 @@ def silver_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_daily_summary(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Write and return the daily summary per symbol of the rollup as it is stored."""
+    """Write and return the daily summary per symbol of the rollup as it is stored.
+
+    A minute's mean price weighs as much as its number of trades. A second run replaces the days.
+    """
     aggregates = read_table(spark, data_dir, "minute_aggregates")
     return refresh.write_daily_summary(Lake(spark, out), aggregates)
 
 
 def gold_weekly_summary(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Refresh the rollup, then write and return its weekly summary per symbol."""
+    """Refresh the rollup, then write and return its weekly summary per symbol.
+
+    Weeks start on Monday, and include the stored minutes whose trades are gone. A second run
+    replaces the weeks.
+    """
     lake = lake_over_rollup(spark, data_dir, out)
     refresh.refresh_all(lake)
     return refresh.write_weekly_summary(lake, lake.minute_aggregates.read())

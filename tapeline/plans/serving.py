@@ -58,7 +58,11 @@ def warehouse_export(
     first_until: str = "2026-03-08T00:00:00Z",
     out: str | None = None,
 ) -> DataFrame:
-    """Export the trades in two increments, and return control totals read from the export."""
+    """Export the trades in two increments, and return control totals read from the export.
+
+    The first increment ends at the ingest time ``first_until``. Late trades of the second join
+    trade dates that the first has written, and the totals show that none was lost or doubled.
+    """
     lake = lake_over_events(spark, data_dir, out)
     export.export_events(lake, until=first_until)
     export.export_events(lake)
@@ -68,7 +72,11 @@ def warehouse_export(
 def publish_events_job(
     spark: SparkSession, data_dir: str, *, topic: str = PUSH_TOPIC, out: str | None = None
 ) -> DataFrame:
-    """Publish the stored trades that meet the event contract, and return the messages sent."""
+    """Publish the stored trades that meet the event contract, and return the messages sent.
+
+    Messages are built from the typed columns, so each decodes to its trade. Trades that break the
+    contract, such as those whose quantity was rounded to 0, are set aside instead.
+    """
     lake = lake_over_events(spark, data_dir, out)
     outbox = FileTopic(lake, topic)
     export.publish_events(lake, outbox)

@@ -39,7 +39,12 @@ def _log_entries(spark: SparkSession, data_dir: str, *watched: counters.LogCount
 def topic_ingest_job(
     spark: SparkSession, data_dir: str, *, refresh_interval: str | None = None
 ) -> DataFrame:
-    """Run the topic consumer over all waiting records, and return the event table."""
+    """Run the topic consumer over all waiting records, and return the event table.
+
+    Each micro-batch quarantines its faulty records, appends its metric samples and stores the first
+    valid message of each new event. Every ``refresh_interval`` messages, 25 by default, the minutes
+    touched since the last refresh are upserted.
+    """
     job = TopicConsumer(lake_over_rollup(spark, data_dir), refresh_interval=refresh_interval)
     return job.replay(_topic(spark, data_dir))
 
@@ -47,7 +52,11 @@ def topic_ingest_job(
 def replay_after_restart(
     spark: SparkSession, data_dir: str, *, stopped_at: str = "2026-03-12T00:00:00Z"
 ) -> DataFrame:
-    """Consume until a stop, again from the earliest offset, and account for both runs."""
+    """Consume until a stop, again from the earliest offset, and account for both runs.
+
+    The second consumer has no checkpoint. It processes every record again, but inserts only the
+    trades that the first did not reach, which is what makes a lost position harmless.
+    """
     lake = lake_over_events(spark, data_dir)
     topic = stream_table(spark, data_dir, "topic_records")
 
@@ -61,7 +70,11 @@ def replay_after_restart(
 
 
 def stream_minute_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Minute aggregates with late count and lag, kept current from the stream of trades."""
+    """Minute aggregates with late count and lag, kept current from the stream of trades.
+
+    Totals are kept in the state store without a watermark, and after each micro-batch the changed
+    windows are upserted into a table.
+    """
     return LiveMinuteAggregates(Lake(spark)).replay(_trades(spark, data_dir))
 
 
@@ -76,13 +89,21 @@ def stream_symbol_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_event_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trades diverted for arriving over ten minutes behind their symbol's progress."""
+    """The trades diverted for arriving over ten minutes behind their symbol's progress.
+
+    A symbol's progress is the latest trade time among its earlier arrivals. The trades that are on
+    time go to an output of their own, so none is dropped.
+    """
     late = LateSplit(Lake(spark)).replay(_trades(spark, data_dir, "event_id"))
     return late.drop("price", "quantity")
 
 
 def stream_enrich_trades(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trade with its value and its ratio to the last stored minute average."""
+    """Each trade with its value and its ratio to the last stored minute average.
+
+    The minute must have closed by the trade's own time, however long ago, so a trade is never
+    compared with an average that includes it.
+    """
     job = TradeEnrichment(Lake(spark), lambda: read_table(spark, data_dir, "minute_aggregates"))
     return job.replay(_trades(spark, data_dir, "event_id"))
 
@@ -93,12 +114,20 @@ def stream_merge_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's valid messages, without the repeats that come within ten minutes of a pass."""
+    """The topic's valid messages, without the repeats that come within ten minutes of a pass.
+
+    Ids are forgotten once they can suppress nothing, so the memory stays small on an endless topic.
+    A suppressed copy does not extend the ten minutes.
+    """
     return RepeatFilter(Lake(spark)).replay(_topic(spark, data_dir))
 
 
 def stream_delivery_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each push message is acknowledged, still retrying or dead."""
+    """Whether each push message is acknowledged, still retrying or dead.
+
+    A success among the first five attempts, or else the fifth failure, settles a message for good.
+    A message is written to the dead-letter output once, in the micro-batch in which it dies.
+    """
     return DeliveryTracker(Lake(spark)).replay(_pushes(spark, data_dir)).drop("first_received_at")
 
 

@@ -25,7 +25,11 @@ def _search_index(spark: SparkSession, data_dir: str, out: str | None) -> Vector
 def embedding_store_load(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
-    """Load the offered vectors into the store, and return what became of each."""
+    """Load the offered vectors into the store, and return what became of each.
+
+    A row needs content and a stored trade. Its vector may be missing, but otherwise must have 384
+    finite elements. The other rows are quarantined with the reason.
+    """
     feed = read_table(spark, data_dir, "embedding_feed")
     return embedding_store.load_feed(lake_over_events(spark, data_dir, out), feed)
 
@@ -37,7 +41,11 @@ def embedding_backlog(spark: SparkSession, data_dir: str, *, out: str | None = N
 
 
 def embed_events(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
-    """Describe each trade in words, store a 384-dimensional vector of that; return the store."""
+    """Describe each trade in words, store a 384-dimensional vector of that; return the store.
+
+    The vectors come from feature hashing and need no model. Trades of one symbol, with like prices,
+    sizes and times, lie near each other. Trades that have a vector already are skipped.
+    """
     lake = lake_over_events(spark, data_dir, out)
     embedding_store.embed_pending(lake)
     return lake.embeddings.read()
@@ -56,7 +64,11 @@ def vector_search_filtered(spark: SparkSession, data_dir: str, *, k: int = 5) ->
 def vector_search_approx(
     spark: SparkSession, data_dir: str, *, k: int = 10, recall: float = 0.99, out: str | None = None
 ) -> DataFrame:
-    """Build a stored index, and find each probe's nearest vectors in a few of its lists."""
+    """Build a stored index, and find each probe's nearest vectors in a few of its lists.
+
+    As many lists are opened as held the share ``recall`` of the true neighbours in a trial on the
+    index's own vectors. The distances returned are exact.
+    """
     probes = search.usable_probes(read_table(spark, data_dir, "search_probes"))
     return _search_index(spark, data_dir, out).nearest(probes, k, recall)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -13,11 +14,6 @@ from tapeline import files
 _COMPLETE = "_COMPLETE"
 
 
-def _numbers(spark: SparkSession, folder: str) -> list[int]:
-    stems = (name.removesuffix(".json") for name in files.child_names(spark, folder))
-    return sorted(int(stem) for stem in stems if stem.isdecimal())
-
-
 class Snapshots:
     """Successive editions of a report, work list or index. Readers see only finished ones."""
 
@@ -28,13 +24,13 @@ class Snapshots:
     @contextmanager
     def next_edition(self) -> Iterator[str]:
         """Yield an unused path, and publish what the block writes there if it succeeds."""
-        folder = self._folder(max(_numbers(self.spark, self.path), default=0) + 1)
+        folder = self._folder(max(self._numbers(), default=0) + 1)
         yield folder
         files.create_text(self.spark, f"{folder}/{_COMPLETE}", "")
 
     def latest(self) -> str:
         """The folder of the newest finished edition."""
-        for folder in map(self._folder, reversed(_numbers(self.spark, self.path))):
+        for folder in map(self._folder, reversed(self._numbers())):
             if files.exists(self.spark, f"{folder}/{_COMPLETE}"):
                 return folder
         raise FileNotFoundError(f"nothing has been published in {self.path}")
@@ -55,6 +51,10 @@ class Snapshots:
         """The rows of the newest finished Parquet edition."""
         return self.spark.read.parquet(self.latest())
 
+    def _numbers(self) -> list[int]:
+        names = files.child_names(self.spark, self.path)
+        return sorted(int(name) for name in names if name.isdecimal())
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/{number:08d}"
 
@@ -68,13 +68,12 @@ class Journal:
 
     def get(self, number: int) -> dict | None:
         """The note of this number, if there is one."""
-        path = self._file(number)
-        if not files.exists(self.spark, path):
+        if self._lacks(number):
             return None
-        return json.loads(files.read_text(self.spark, path))
+        return json.loads(files.read_text(self.spark, self._file(number)))
 
     def put(self, number: int, note: dict) -> None:
-        """Record a note under an unused number."""
+        """Record a note. Numbers must be used in order, each once."""
         files.create_text(self.spark, self._file(number), json.dumps(note, sort_keys=True) + "\n")
 
     def latest(self) -> dict | None:
@@ -86,8 +85,14 @@ class Journal:
         self.put(self.last_number() + 1, note)
 
     def last_number(self) -> int:
-        """The highest number in use; 0 if there are no notes."""
-        return max(_numbers(self.spark, self.path), default=0)
+        """The highest number in use, or 0. A search finds it, as a long journal is slow to list."""
+        unused = 1
+        while not self._lacks(unused):
+            unused *= 2
+        return bisect_left(range(1, unused), True, key=self._lacks)
+
+    def _lacks(self, number: int) -> bool:
+        return not files.exists(self.spark, self._file(number))
 
     def _file(self, number: int) -> str:
         return f"{self.path}/{number:08d}.json"

@@ -44,6 +44,11 @@ class StreamJob(ABC):
     def __init__(self, lake: Lake):
         self.lake = lake
 
+    @property
+    def checkpoint(self) -> str:
+        """Where Spark records the job's position and state."""
+        return self.lake.path(f"checkpoints/{self.name}")
+
     @abstractmethod
     def transform(self, *sources: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -63,7 +68,7 @@ class StreamJob(ABC):
             self.transform(*sources)
             .writeStream.outputMode("update")
             .foreachBatch(self._write_and_tidy)
-            .option("checkpointLocation", self.lake.path(f"checkpoints/{self.name}"))
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
         spark = self.lake.spark
@@ -89,12 +94,15 @@ class StreamJob(ABC):
         resumes from its checkpoint, as it would under a scheduler.
         """
         spark = self.lake.spark
+        if files.exists(spark, self.checkpoint):
+            raise FileExistsError(f"{self.name} has run in this lake; a replay would count twice")
         cuts = _arrival_cuts(feeds, batches)
         with scratch_folder(spark, "replay") as root:
             fills = (partial(_Inbox, f"{root}/{n}", *feed, cuts) for n, feed in enumerate(feeds))
             inboxes = concurrently(spark, *fills)
             for number in range(len(cuts) + 1):
-                if any([inbox.release(number) for inbox in inboxes]):
+                released = [inbox.release(number) for inbox in inboxes]
+                if any(released):
                     self.start(*(inbox.stream for inbox in inboxes)).awaitTermination()
         return self.result()
 

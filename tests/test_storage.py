@@ -82,6 +82,14 @@ def test_an_unfinished_edition_stays_unseen(spark, lake):
     assert editions.read().count() == 2
 
 
+def test_a_journal_finds_its_latest_note(lake):
+    journal = lake.journal("notes")
+    assert journal.latest() is None
+    for number in range(1, 11):
+        journal.append({"step": number})
+        assert (journal.last_number(), journal.latest()) == (number, {"step": number})
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     with workspace.scratch_scope():
         (uri,) = workspace.materialize(spark.range(3).coalesce(1)).inputFiles()

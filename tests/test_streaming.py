@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -148,6 +150,13 @@ def test_a_receipt_is_matched_whichever_stream_runs_ahead(lake, deliver):
     assert rows_of(outcomes, "receipt_id", "wait_seconds") == [(1, 600), (2, 600)]
 
 
+def test_history_is_not_replayed_into_a_job_that_has_run(spark, lake):
+    job = SymbolBoard(lake)
+    Path(job.checkpoint).mkdir(parents=True)
+    with pytest.raises(FileExistsError):
+        job.replay((frame(spark, "market_events", []), "ingested_at"))
+
+
 def test_a_job_can_run_continuously(spark, odd_dir, lake):
     job = SymbolBoard(lake)
     query = job.start(stream_table(spark, odd_dir, "market_events"), every="1 second")
