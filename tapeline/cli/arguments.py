@@ -123,4 +123,4 @@ def _querying(command: AddCommand) -> None:
 
     search = _with_result(_with_data(command("search", commands.search)))
     search.add_argument("-k", type=int, default=10, help="matches per probe")
-    search.add_argument("--recall", type=float, default=0.99, help="share of true matches to find")
+    search.add_argument("--recall", type=float, default=0.95, help="share to aim for; 1 is exact")

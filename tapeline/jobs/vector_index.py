@@ -1,14 +1,12 @@
 """A stored inverted-file index: vectors in lists around centres, searched a few lists at a time.
 
-How many lists a search has to open depends on the data. It is measured before an index's first
-search, by an exact search for a sample of the stored vectors, and kept with the index.
+How many lists a search has to open depends on the data and on the queries, so it is measured.
 Whatever is gathered or broadcast here has one row per list, of which there are at most
-``clustering.MOST_LISTS``, or per neighbour of that sample.
+``clustering.MOST_LISTS``.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from functools import cached_property, reduce
 
@@ -17,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline import files
 from tapeline.functions.vectors import Search, as_matrix
 from tapeline.operators import clustering, neighbors
 from tapeline.sinks.versions import Snapshots
@@ -30,18 +27,22 @@ MEMBERS = """
 CENTRES = "list_no INT, centre ARRAY<DOUBLE>"
 
 TRIAL_QUERIES = 400
-TRIAL_NEIGHBORS = 10
 
 # Sending a query to a list costs about as much as comparing it with this many members.
 _WORTHWHILE_LIST = 1024
-_LISTS_OF_A_SMALL_STORE = 16
+_LISTS_OF_A_SMALL_STORE = 32
 # Search lists need not be stable, only compact, so their training stops early.
 _SEARCH_TOLERANCE = 0.03
 _NO_CENTRES = np.empty((0, 0))
 
 
+def _check_share(recall: float) -> None:
+    if not 0 < recall <= 1:
+        raise ValueError("recall must be above 0 and at most 1")
+
+
 class VectorIndex:
-    """One edition of an index: its ``centres``, its ``members`` by list, and its trial."""
+    """One edition of an index: its ``centres``, and its ``members`` by list."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -104,53 +105,60 @@ class VectorIndex:
         return sized.select("embedding_id", "list_no", "list_size", "distance")
 
     def nearest(self, probes: DataFrame, k: int, recall: float) -> DataFrame:
-        """Each probe's ``k`` nearest members, with about the share ``recall`` of the true ones."""
+        """Each probe's ``k`` nearest members; a ``recall`` of 1 makes the search exact.
+
+        Probes need not resemble the members, so the search checks itself. It widens until the
+        nearer half of the lists it opens holds the share ``recall`` of the matches, which leaves
+        few to be expected from those it does not open.
+        """
+        _check_share(recall)
         search = Search(k, query="probe_id", candidate="embedding_id")
-        items = self.members.select("embedding_id", "embedding", "list_no")
-        matches = self._search(probes, items, search, self.lists_to_open(recall))
-        return matches.select("probe_id", "match_rank", "embedding_id", "distance")
+        items, lists = self._items().drop("event_id"), len(self.centres)
+        width = max(1, lists if recall == 1 else 2 * math.isqrt(lists))
+        while True:
+            matches = self._search(probes, items, search, width)
+            if width >= lists or 2 * self._lists_holding(recall, matches, probes, width) <= width:
+                return matches.select("probe_id", "match_rank", "embedding_id", "distance")
+            width *= 3
 
     def related(self, k: int, recall: float) -> DataFrame:
-        """For every member, its ``k`` nearest members of other trades."""
+        """For every member, its ``k`` nearest members of other trades.
+
+        An exact search for a sample of the members shows how many lists hold the share ``recall``
+        of their true neighbours, and that many are opened for all.
+        """
+        _check_share(recall)
+        queries = self.members.selectExpr("embedding_id AS probe_id", "event_id", "embedding")
+        search = Search(k, "probe_id", "embedding_id", different="event_id")
         width, surplus = concurrently(
             self.spark,
-            lambda: self.lists_to_open(recall),
+            lambda: self._width_by_trial(queries, search, recall),
             lambda: materialize(neighbors.surplus_copies(self.members, k)),
         )
-        queries = self.members.selectExpr("embedding_id AS source_id", "event_id", "embedding")
-        items = self.members.drop("distance").join(surplus, "embedding_id", "left_anti")
-        search = Search(k, "source_id", "embedding_id", different="event_id")
+        items = self._items().join(surplus, "embedding_id", "left_anti")
         return self._search(queries, items, search, width).selectExpr(
-            "source_id AS embedding_id", "match_rank", "embedding_id AS neighbor_id", "distance"
+            "probe_id AS embedding_id", "match_rank", "embedding_id AS neighbor_id", "distance"
         )
 
-    def lists_to_open(self, recall: float) -> int:
-        """How many lists held at least this share of the trial's true neighbours."""
-        if not 0 < recall <= 1:
-            raise ValueError("recall must be above 0 and at most 1")
-        if recall == 1 or len(self.centres) < 2 or not self._trial_places:
-            return max(len(self.centres), 1)
-        return self._trial_places[math.ceil(recall * len(self._trial_places)) - 1]
-
-    @cached_property
-    def _trial_places(self) -> list[int]:
-        path = f"{self.folder}/trial.json"
-        if not files.exists(self.spark, path):
-            files.create_text(self.spark, path, json.dumps(self._run_trial()))
-        return json.loads(files.read_text(self.spark, path))
-
-    def _run_trial(self) -> list[int]:
-        """For each true neighbour of some sampled members, the place of its list in their order."""
-        share = min(1.0, TRIAL_QUERIES / self.members.count())
-        sample = self.members.sample(share, seed=0).selectExpr(
-            "embedding_id AS trial_id", "event_id", "embedding"
-        )
-        search = Search(TRIAL_NEIGHBORS, "trial_id", "embedding_id", different="event_id")
-        with cached(sample.hint("rebalance")) as queries:
-            truth = neighbors.exact_neighbors(queries, self.members.drop("distance"), search)
-            orders = clustering.with_nearest_lists(queries, self.centres, len(self.centres))
-            place = F.array_position("nearest_lists", F.col("list_no"))
-            return sorted(row[0] for row in truth.join(orders, "trial_id").select(place).collect())
+    def _items(self) -> DataFrame:
+        return self.members.drop("distance").withColumn("found_in", F.col("list_no"))
+
+    def _width_by_trial(self, queries: DataFrame, search: Search, recall: float) -> int:
+        lists = max(1, len(self.centres))
+        if recall == 1 or lists == 1:
+            return lists
+        share = min(1.0, TRIAL_QUERIES / queries.count())
+        sample = materialize(queries.sample(share, seed=0).hint("rebalance"))
+        truth = neighbors.exact_neighbors(sample, self._items(), search)
+        return self._lists_holding(recall, truth, sample, lists)
+
+    def _lists_holding(self, share: float, matches: DataFrame, probes: DataFrame, most: int) -> int:
+        """How many of their probes' nearest lists it takes to hold a share of the matches."""
+        orders = clustering.with_nearest_lists(probes, self.centres, most)
+        place = F.array_position("nearest_lists", F.col("found_in"))
+        place = F.when(place > 0, place).otherwise(most)
+        needed = F.ceil(F.percentile(place, share))
+        return matches.join(orders, "probe_id").agg(needed).first()[0] or most
 
     def _search(
         self, queries: DataFrame, items: DataFrame, search: Search, width: int

@@ -62,12 +62,12 @@ def vector_search_filtered(spark: SparkSession, data_dir: str, *, k: int = 5) ->
 
 
 def vector_search_approx(
-    spark: SparkSession, data_dir: str, *, k: int = 10, recall: float = 0.99, out: str | None = None
+    spark: SparkSession, data_dir: str, *, k: int = 10, recall: float = 0.95, out: str | None = None
 ) -> DataFrame:
     """Build a stored index, and find each probe's nearest vectors in a few of its lists.
 
-    As many lists are opened as held the share ``recall`` of the true neighbours in a trial on the
-    index's own vectors. The distances returned are exact.
+    More lists are opened until the nearer half of them holds the share ``recall`` of the matches.
+    The distances returned are exact.
     """
     probes = search.usable_probes(read_table(spark, data_dir, "search_probes"))
     return _search_index(spark, data_dir, out).nearest(probes, k, recall)

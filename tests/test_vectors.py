@@ -119,14 +119,36 @@ def test_the_index_finds_the_neighbours_of_held_out_probes(spark, tables, data_d
     assert store.recall(rows_of(matches), probes, k=10) >= 0.9
 
     index = VectorIndex.open(lake.search_index)
-    assert index.lists_to_open(0.9) < len(index.centres) / 2
     everywhere = index.nearest(frame(spark, "search_probes", probes.values()), 10, recall=1)
     assert store.recall(rows_of(everywhere), probes, k=10) == 1
 
 
-def test_related_vectors_are_near_ones_of_other_trades(spark, data_dir, store):
+def test_near_copies_in_the_store_do_not_narrow_the_search(spark, data_folder):
+    chance = np.random.default_rng(1)
+    probes, originals = np.split(chance.normal(size=(150, DIMENSIONS)).astype(np.float32), [30])
+    copies = np.repeat(originals, 12, axis=0)
+    copies += chance.normal(scale=0.01, size=copies.shape).astype(np.float32)
+    saved = [{"probe_id": n, "embedding": vector} for n, vector in enumerate(probes.tolist())]
+    tables = {
+        "market_events": [make.trade(f"e{n}") for n in range(len(copies))],
+        "embedding_feed": [make.vector_row(n, f"e{n}", v) for n, v in enumerate(copies.tolist())],
+        "search_probes": saved,
+    }
+    matches = rows_of(vectors.vector_search_approx(spark, data_folder(**tables)))
+    assert Store(tables).recall(matches, dict(enumerate(saved)), k=10) >= 0.9
+
+
+def test_related_vectors_are_found_in_a_few_lists(spark, data_dir, store, monkeypatch):
+    search_lists, opened = VectorIndex._search_lists, []
+
+    def recording(index, queries, items, wanted, width):
+        opened.append(width / len(index.centres))
+        return search_lists(index, queries, items, wanted, width)
+
+    monkeypatch.setattr(VectorIndex, "_search_lists", recording)
     members = {row["embedding_id"]: row for row in store.rows}
     assert store.recall(rows_of(vectors.related_events(spark, data_dir)), members, k=5) >= 0.85
+    assert opened[0] < 0.5
 
 
 def test_a_search_widens_until_it_has_all_the_matches_there_are(spark, data_folder, store):
