@@ -20,7 +20,7 @@ from tapeline.sources.jdbc import Database
 from tapeline.sources.json_lines import read_log_export
 from tapeline.sources.kafka import stream_kafka
 from tapeline.sources.schemas import MARKET_EVENTS, MINUTE_AGGREGATES
-from tapeline.sources.tables import read_for_parsing, read_table, stream_table, table_path
+from tapeline.sources.tables import read_spread, read_table, stream_table, table_path
 from tapeline.streaming.catalog import STREAM_JOBS
 from tapeline.streaming.consumer import TopicConsumer
 
@@ -74,7 +74,7 @@ def consume(spark: SparkSession, args: Namespace) -> None:
 
 def push(spark: SparkSession, args: Namespace) -> None:
     """Store the trades of push requests, log and answer each request, and route dead letters."""
-    lake, requests = _open_lake(spark, args), read_for_parsing(spark, args.data, "push_requests")
+    lake, requests = _open_lake(spark, args), read_spread(spark, args.data, "push_requests")
     ingest.ingest_push(lake, requests)
     ingest.route_dead_letters(lake, requests)
 
@@ -82,8 +82,8 @@ def push(spark: SparkSession, args: Namespace) -> None:
 def ingest_both(spark: SparkSession, args: Namespace) -> None:
     """Store the trades of both ingest paths, then refresh the minute aggregates."""
     lake = _open_lake(spark, args)
-    records = read_for_parsing(spark, args.data, "topic_records")
-    requests = read_for_parsing(spark, args.data, "push_requests")
+    records = read_spread(spark, args.data, "topic_records")
+    requests = read_spread(spark, args.data, "push_requests")
     _print_json({"affected_rows": ingest.ingest_and_refresh(lake, records, requests)})
 
 
@@ -129,7 +129,7 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
     if args.json:
         entries = read_log_export(spark, args.json)
     else:
-        entries = read_for_parsing(spark, args.data, "service_logs")
+        entries = read_spread(spark, args.data, "service_logs")
     monitoring.write_typed_logs(lake, entries)
     monitoring.write_counters(lake, entries)
 

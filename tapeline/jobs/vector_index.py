@@ -130,12 +130,9 @@ class VectorIndex:
         _check_share(recall)
         queries = self.members.selectExpr("embedding_id AS probe_id", "event_id", "embedding")
         search = Search(k, "probe_id", "embedding_id", different="event_id")
-        width, surplus = concurrently(
-            self.spark,
-            lambda: self._width_by_trial(queries, search, recall),
-            lambda: materialize(neighbors.surplus_copies(self.members, k)),
-        )
+        surplus = materialize(neighbors.surplus_copies(self.members, k))
         items = self._items().join(surplus, "embedding_id", "left_anti")
+        width = self._width_by_trial(queries, items, search, recall)
         return self._search(queries, items, search, width).selectExpr(
             "probe_id AS embedding_id", "match_rank", "embedding_id AS neighbor_id", "distance"
         )
@@ -143,13 +140,15 @@ class VectorIndex:
     def _items(self) -> DataFrame:
         return self.members.drop("distance").withColumn("found_in", F.col("list_no"))
 
-    def _width_by_trial(self, queries: DataFrame, search: Search, recall: float) -> int:
+    def _width_by_trial(
+        self, queries: DataFrame, items: DataFrame, search: Search, recall: float
+    ) -> int:
         lists = max(1, len(self.centres))
         if recall == 1 or lists == 1:
             return lists
         share = min(1.0, TRIAL_QUERIES / queries.count())
         sample = materialize(queries.sample(share, seed=0).hint("rebalance"))
-        truth = neighbors.exact_neighbors(sample, self._items(), search)
+        truth = neighbors.exact_neighbors(sample, items, search)
         return self._lists_holding(recall, truth, sample, lists)
 
     def _lists_holding(self, share: float, matches: DataFrame, probes: DataFrame, most: int) -> int:

@@ -92,7 +92,7 @@ def _broken_fields() -> Column:
 
 
 def validate(rows: DataFrame, payload: str = "payload") -> DataFrame:
-    """Decode a column of message bytes and judge each message; no input makes this fail.
+    """Decode a column of message bytes and check each message; no input makes this fail.
 
     Besides the typed fields of ``apply_contract`` it adds ``raw_payload``, the message's text, and
     ``fault``: null for a valid message, else the first of ``bad_utf8``, ``bad_json``,

@@ -82,14 +82,16 @@ class OrderedScan:
         This reads the key columns of ``rows`` twice, so they should be cheap to scan.
         """
         keys = rows.select(*by, *order)
-        cuts = _in_large_groups(_sample_cuts(keys), by)
-        if by and not cuts:
+        group = F.xxhash64(*by) if by else F.lit(0)
+        cuts = _in_large_groups(_sample_cuts(keys.withColumn("_group", group)))
+        if not cuts:
             return cls(by, order, descending)
         bounds = F.sort_array(
             F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema), _CUT_FORMAT)
         )
+        is_split = group.isin(sorted({cut["_group"] for cut in cuts}))
         chunk = _count_up_to(bounds, len(cuts), F.struct(*by, *order))
-        return cls(by, order, descending, chunk, _borders_own_group(bounds, by))
+        return cls(by, order, descending, F.when(is_split, chunk).otherwise(0), is_split)
 
     @classmethod
     def by_day(cls, time: str) -> OrderedScan:
@@ -165,16 +167,15 @@ def _sample_cuts(keys: DataFrame) -> list[dict]:
     return json.loads(sample.agg(F.to_json(spaced, _CUT_FORMAT)).first()[0])
 
 
-def _in_large_groups(cuts: list[dict], by: Sequence[str]) -> list[dict]:
+def _in_large_groups(cuts: list[dict]) -> list[dict]:
     """Drop each cut that is alone in its group, which is then under two chunks long."""
-    groups = [tuple(cut.get(name) for name in by) for cut in cuts]
-    cuts_in = Counter(groups)
-    return [cut for cut, group in zip(cuts, groups) if cuts_in[group] > 1]
+    cuts_in = Counter(cut["_group"] for cut in cuts)
+    return [cut for cut in cuts if cuts_in[cut["_group"]] > 1]
 
 
 def _count_up_to(bounds: Column, size: int, key: Column) -> Column:
     """How many of the sorted bounds are at or below the key, by binary search."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(size, 1).bit_length()))))
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
 
     def advance(count: Column, step: Column) -> Column:
         return F.when(F.try_element_at(bounds, count + step) <= key, count + step).otherwise(count)
@@ -182,15 +183,6 @@ def _count_up_to(bounds: Column, size: int, key: Column) -> Column:
     return F.aggregate(steps, F.lit(0), advance)
 
 
-def _borders_own_group(bounds: Column, by: Sequence[str]) -> Column:
-    """Whether a cut at either end of a row's chunk lies in the row's own group."""
-    if not by:
-        return F.lit(True)
-    ends = (F.get(bounds, F.col("_chunk") - 1), F.get(bounds, F.col("_chunk")))
-    lower, upper = (F.struct(*(end[name].alias(name) for name in by)) for end in ends)
-    return (lower == F.struct(*by)) | (upper == F.struct(*by))
-
-
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's first row. As an aggregate it shrinks a hot key before the shuffle."""
     return _pick_per_key(rows, keys, order, F.min_by)

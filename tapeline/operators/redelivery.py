@@ -104,7 +104,7 @@ def retry_set(states: DataFrame) -> DataFrame:
 
 
 def audit_backoff(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Judge every attempt after a message's first against the policy. Reads ``attempts`` often."""
+    """Check every attempt after a message's first against the policy. Reads ``attempts`` often."""
     history = OrderedScan.of(attempts, ATTEMPT_ORDER, by=["message_id"]).annotate(
         attempts,
         {

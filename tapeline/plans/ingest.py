@@ -8,16 +8,16 @@ from tapeline.jobs import ingest
 from tapeline.operators import consumer, deliveries, messages, push, redelivery
 from tapeline.plans.inputs import lake_over_events, lake_over_rollup
 from tapeline.sinks.lake import Lake
-from tapeline.sources.tables import read_for_parsing, read_table
+from tapeline.sources.tables import read_spread, read_table
 from tapeline.workspace import materialize
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "topic_records")
+    return read_spread(spark, data_dir, "topic_records")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "push_requests")
+    return read_spread(spark, data_dir, "push_requests")
 
 
 def _topic_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys and JSON types in the retained payloads, which show how senders drift."""
-    return messages.field_census(read_for_parsing(spark, data_dir, "market_events"))
+    return messages.field_census(read_spread(spark, data_dir, "market_events"))
 
 
 def dead_letter_job(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:

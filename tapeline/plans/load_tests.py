@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeline.jobs import load_tests
 from tapeline.operators import load_batches, load_evidence, load_runs
 from tapeline.sinks.lake import Lake
-from tapeline.sources.tables import read_for_parsing, read_table, read_tables
+from tapeline.sources.tables import read_spread, read_table, read_tables
 
 
 def _receipts_and_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     receipts = read_table(spark, data_dir, "publish_receipts")
-    return receipts, read_for_parsing(spark, data_dir, "service_logs")
+    return receipts, read_spread(spark, data_dir, "service_logs")
 
 
 def generate_load_batches(

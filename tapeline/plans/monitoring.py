@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tapeline.jobs import monitoring
 from tapeline.operators import alerts, counters, health, latency, metric_history
 from tapeline.sinks.lake import Lake
-from tapeline.sources.tables import read_for_parsing, read_table
+from tapeline.sources.tables import read_spread, read_table
 from tapeline.workspace import materialize
 
 
 def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_for_parsing(spark, data_dir, "service_logs")
+    return read_spread(spark, data_dir, "service_logs")
 
 
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tapeline.functions.clock import instant
 from tapeline.operators import counters, logs
 from tapeline.plans.inputs import lake_over_events, lake_over_rollup
 from tapeline.sinks.lake import Lake
-from tapeline.sources.tables import read_for_parsing, read_table, stream_table
+from tapeline.sources.tables import read_spread, read_table, stream_table
 from tapeline.streaming.aggregates import LiveMinuteAggregates, SlidingVolume, SymbolBoard
 from tapeline.streaming.consumer import TopicConsumer
 from tapeline.streaming.tracking import DeliveryTracker, ErrorAlerts, PublishMatcher
@@ -19,11 +19,11 @@ Feed = tuple[DataFrame, str]
 
 
 def _topic(spark: SparkSession, data_dir: str) -> Feed:
-    return read_for_parsing(spark, data_dir, "topic_records"), "arrived_at"
+    return read_spread(spark, data_dir, "topic_records"), "arrived_at"
 
 
 def _pushes(spark: SparkSession, data_dir: str) -> Feed:
-    return read_for_parsing(spark, data_dir, "push_requests"), "received_at"
+    return read_spread(spark, data_dir, "push_requests"), "received_at"
 
 
 def _trades(spark: SparkSession, data_dir: str, *extra_columns: str) -> Feed:
@@ -33,7 +33,7 @@ def _trades(spark: SparkSession, data_dir: str, *extra_columns: str) -> Feed:
 
 def _log_entries(spark: SparkSession, data_dir: str, *watched: counters.LogCounter) -> Feed:
     relevant = logs.any_of([counter.may_count() for counter in watched])
-    return read_for_parsing(spark, data_dir, "service_logs").where(relevant), "received_at"
+    return read_spread(spark, data_dir, "service_logs").where(relevant), "received_at"
 
 
 def topic_ingest_job(

@@ -44,7 +44,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """As ``read_table``, for work that costs far more per row than reading the row does."""
     return _dealt_out(read_table(spark, data_dir, name), table_path(spark, data_dir, name))
 
