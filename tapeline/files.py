@@ -56,12 +56,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """``create_file`` with UTF-8 text."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small new file that readers see either whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     move(spark, draft, path)

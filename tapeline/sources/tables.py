@@ -46,10 +46,10 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """As ``read_table``, for work that costs far more per row than reading the row does."""
-    return _dealt_out(read_table(spark, data_dir, name), table_path(spark, data_dir, name))
+    return dealt_out(read_table(spark, data_dir, name), table_path(spark, data_dir, name))
 
 
-def _dealt_out(rows: DataFrame, path: str) -> DataFrame:
+def dealt_out(rows: DataFrame, path: str) -> DataFrame:
     """Spread the rows of a lone file that is too small to have a row group for every core.
 
     A row group is read by one task. Folders and larger files are left where they are read.
@@ -78,7 +78,7 @@ def stream_table(
     # The file source takes folders and patterns only; as a pattern, a lone file works too.
     path = table_path(spark, data_dir, name)
     folder, _, entry = path.rpartition("/")
-    return _dealt_out(reader.parquet(f"{folder}/{{{entry}}}"), path)
+    return dealt_out(reader.parquet(f"{folder}/{{{entry}}}"), path)
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -37,11 +37,17 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Remove what ``materialize`` writes inside the block when it ends, instead of at exit."""
+def scratch_scope() -> Iterator[ExitStack]:
+    """Remove what ``materialize`` writes inside the block when it ends, instead of at exit.
+
+    The block is given the pending removals, and can put them off with ``pop_all``.
+    """
     with ExitStack() as cleanups:
-        cleanups.callback(_scope.reset, _scope.set(cleanups))
-        yield
+        outer = _scope.set(cleanups)
+        try:
+            yield cleanups
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
