@@ -1,0 +1,40 @@
+"""Column expressions over arrays that Spark has no single function for."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even where a lambda uses it per element."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each element combined with all before it, by an associative function.
+
+    Appending to an array copies it, which would take quadratic time. Each step here doubles the
+    reach of every element instead.
+    """
+
+    def scan(array: Column) -> Column:
+        steps = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(array), F.lit(1)))))
+        return F.aggregate(F.transform(steps, lambda step: F.pow(2, step).cast("int")), array, widen)
+
+    def widen(array: Column, reach: Column) -> Column:
+        return F.transform(
+            array,
+            lambda own, place: F.when(place < reach, own).otherwise(
+                combine(F.get(array, place - reach), own)
+            ),
+        )
+
+    return let(values.cast("array<bigint>"), scan)
+
+
+def running_total(values: Column) -> Column:
+    """Each element plus all before it."""
+    return running(values, lambda earlier, own: earlier + own)
