@@ -15,13 +15,18 @@ _SALTS = 1024
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure flat rows, long texts included, against the broadcast limit."""
+    """Measure rows, long texts and lists included, against the broadcast limit."""
     sizes = [str(_BYTES_PER_FIELD * len(rows.columns))]
     sizes += [
         f"coalesce(octet_length({name}), 0)"
         for name, data_type in rows.dtypes
         if data_type in ("string", "binary")
     ]
+    sizes += [
+        f"coalesce(octet_length(to_json({name})) + {_BYTES_PER_FIELD} * size({name}), 0)"
+        for name, data_type in rows.dtypes
+        if data_type.startswith("array")
+    ]
     return (rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= BROADCAST_BYTES
 
 
@@ -79,6 +84,15 @@ def salted_lookup(
     return salted.join(found, [key, "_salt"], how).drop("_salt")
 
 
+def look_up(
+    rows: DataFrame, lookup: DataFrame, key: str, salt: Column, how: str = "inner"
+) -> DataFrame:
+    """``salted_lookup``, but the rows stay where they are if the table measures small enough."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return salted_lookup(rows, lookup, key, salt, how)
+
+
 def asof_join(
     rows: DataFrame,
     candidates: DataFrame,

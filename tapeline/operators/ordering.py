@@ -90,7 +90,7 @@ class OrderedScan:
             F.from_json(F.lit(json.dumps(cuts)), ArrayType(keys.schema), _CUT_FORMAT)
         )
         is_split = group.isin(sorted({cut["_group"] for cut in cuts}))
-        chunk = _count_up_to(bounds, len(cuts), F.struct(*by, *order))
+        chunk = count_up_to(bounds, len(cuts), F.struct(*by, *order))
         return cls(by, order, descending, F.when(is_split, chunk).otherwise(0), is_split)
 
     @classmethod
@@ -173,7 +173,7 @@ def _in_large_groups(cuts: list[dict]) -> list[dict]:
     return [cut for cut in cuts if cuts_in[cut["_group"]] > 1]
 
 
-def _count_up_to(bounds: Column, size: int, key: Column) -> Column:
+def count_up_to(bounds: Column, size: int, key: Column) -> Column:
     """How many of the sorted bounds are at or below the key, by binary search."""
     steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
 

@@ -50,6 +50,13 @@ def scratch_scope() -> Iterator[ExitStack]:
             _scope.reset(outer)
 
 
+def at_scope_end(cleanup: Callable[[], object]) -> None:
+    """Run ``cleanup`` when the current ``scratch_scope`` ends; outside of one, never."""
+    scope = _scope.get()
+    if scope is not None:
+        scope.callback(cleanup)
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table, which also cuts their lineage.
 
