@@ -62,3 +62,14 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) ->
 def boxed(documents: DataFrame) -> DataFrame:
     """``ROW_KEY`` beside each whole row as one struct, out of reach of names that are added."""
     return documents.select(F.col("doc_id").cast("long"), text_digest(), F.struct("*").alias("row"))
+
+
+def agreed_labels(labels: DataFrame, column: str) -> DataFrame:
+    """``doc_id`` and its ``label`` of 0 or 1, once for each id on which all such labels agree."""
+    label = F.col(column).cast("int")
+    return (
+        labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
+        .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+        .agg(F.when(F.min(label) == F.max(label), F.min(label)).alias("label"))
+        .dropna()
+    )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import codecs
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -18,6 +20,12 @@ def to_arrow(starts: np.ndarray, ends: np.ndarray, bounds: np.ndarray) -> pa.Arr
     return ragged.to_lists(pa.StructArray.from_arrays([starts, ends], ["start", "end"]), bounds)
 
 
+def from_arrow(lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The reverse of ``to_arrow``; a null list is empty."""
+    starts, ends = (field.to_numpy() for field in lists.flatten().flatten())
+    return starts, ends, ragged.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+
+
 def total_length(spans: Column) -> Column:
     """The summed lengths."""
     zero = F.lit(0).cast("long")
@@ -48,12 +56,12 @@ def replace(text: Column, spans: Column, replacement: str) -> Column:
 
     def rebuilt(whole: Column, cuts: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return whole.substr((4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            part = whole.substr((4 * start + 1).cast("int"), (4 * (end - start)).cast("int"))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), part), "UTF-32")
 
         starts = F.array_prepend(cuts["end"], F.lit(0).cast("long"))
         ends = F.array_append(cuts["start"], (F.length(whole) / 4).cast("long"))
-        parts = F.zip_with(starts, ends, lambda start, end: F.decode(between(start, end), "UTF-32"))
-        return F.array_join(parts, replacement)
+        return F.array_join(F.zip_with(starts, ends, between), replacement)
 
     # With four bytes to each code point, a part is found without a walk from the text's start.
     return let(

@@ -7,7 +7,7 @@ from contextlib import ExitStack
 from pyspark.sql import DataFrame
 
 from tapeline.session import default_settings
-from tapeline.workspace import materialize, scratch_scope
+from tapeline.workspace import at_scope_end, materialize, scratch_scope
 
 # Nothing reads a step's shuffle files once its table is written.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -24,6 +24,7 @@ class Iteration:
 
     def __init__(self) -> None:
         self._latest = ExitStack()
+        at_scope_end(lambda: self._latest.close())
 
     def advance(self, rows: DataFrame) -> DataFrame:
         """Stage ``rows``, which may read the previous table, and then remove that table."""

@@ -45,7 +45,7 @@ def odd_rows() -> list[Row]:
         (1, " \t\r\n\x0b\x0c "),
         (2, "one"),
         (3, "Two WORDS"),
-        (4, "naïve 😀 ÉCOLE mixed  spaces\u0085 \x00 nul \x1c it's 3.14 <|endoftext|> "),
+        (4, "naïve 😀 ÉCOLE\u00a0mixed\u2003 spaces\u0085 \x00 nul \x1c it's 3.14 <|endoftext|> "),
         (5, prose(5, 90)),
         (6, prose(5, 90)),
         (7, prose(7, 60)),

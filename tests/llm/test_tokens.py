@@ -16,7 +16,7 @@ from tapeline.llm.tokens import Encoder, tokenizer_path
 from tapeline.llm.workers import Memo
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x1c\u0085    　́.,!?#'\"<|>19éΣİ😀",
+    *" \n\t\r\x0b\x1c\u0085\u00a0\u1680\u2003\u2028\u3000\u0301.,!?#'\"<|>19éΣİ😀",
     *["  ", "\n\n", "word", "It", "'s", "'ll", "...", "<|endoftext|>", "<|startoftext|>"],
 ]
 
