@@ -8,8 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.llm import decontamination, packing
-from tapeline.llm.corpus import read_corpus
+from tapeline.llm import (
+    decontamination,
+    extraction,
+    packing,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    substrings,
+    toxicity,
+)
+from tapeline.llm.corpus import fold_of, read_corpus, whole_text
+from tapeline.llm.staging import stage
 from tapeline.llm.token_store import TokenStore
 from tapeline.llm.tokens import tokenizer_path
 from tapeline.workspace import scratch_folder
@@ -18,6 +29,10 @@ END_ID = 2
 SEQUENCE_LENGTH = 1024
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 STORE_VOCABULARY = "word_bpe_49k.json"
+PASSAGE_WORDS = 35
+TOXIC_FROM = 0.3
+SHARDS = 24
+NEAR_COPIES = simhash.SimHash(shingle_words=3, max_distance=2, seed=42)
 
 
 def _sha256(text: Column | str) -> Column:
@@ -47,6 +62,49 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality signals, and whether it is kept under its language's cutoffs."""
+    judged = quality.judge_quality(
+        read_corpus(spark, data_dir, "documents"), read_corpus(spark, data_dir, "labels")
+    )
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    failed = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", failed)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 35 words that occur again."""
+    cleaned = substrings.remove_repeats(read_corpus(spark, data_dir, "documents"), PASSAGE_WORDS)
+    kept_words = F.trim(F.regexp_replace("text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", _sha256(kept_words).alias("kept_sha256"))
+
+
+def _is_held_out() -> Column:
+    return fold_of("doc_id", 4) == 2
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """The model of the corpus's labels, without the quarter that is held out to test it."""
+    labels = read_corpus(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.train(read_corpus(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether its label was kept from the model."""
+    score = toxicity_model(spark, data_dir).score(spark)
+    return (
+        read_corpus(spark, data_dir, "documents")
+        .select("doc_id", _is_held_out().alias("held_out"), score.alias("score"))
+        .withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+    )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    articles = extraction.extract_main_text(read_corpus(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def stored_tokens(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Write all documents to a token store in ``out``, and describe each as it is read back."""
     store = TokenStore.write(
@@ -57,3 +115,61 @@ def stored_tokens(spark: SparkSession, data_dir: str, *, out: str | None = None)
     )
     digests = store.documents().withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return store.with_starts(digests).select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
+def secret_findings(spark: SparkSession, data_dir: str, *, ledger: str | None = None) -> DataFrame:
+    """The secrets in each document. With an earlier run's ``ledger``, only new texts are scanned."""
+    found = secret_scan.Ledger(spark, ledger or new_ledger_path(spark)).find_secrets(
+        read_corpus(spark, data_dir, "documents")
+    )
+    base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def listed(secrets: Column | str) -> Column:
+        parts = ("kind", "start", "end")
+        spelled = F.transform(secrets, lambda secret: F.concat_ws(":", *(secret[part] for part in parts)))
+        return F.array_join(spelled, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
+        _sha256(listed(of_kinds(*base_kinds))).alias("base_sha256"),
+        listed("secrets").alias("spans"),
+    )
+
+
+def new_ledger_path(spark: SparkSession) -> str:
+    """A place for a secret ledger that lasts as long as this process."""
+    return f"{scratch_folder(spark, 'secrets').path}/ledger"
+
+
+def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in 24 shards of nearly equal bytes that keep equal texts together."""
+    described = stage(
+        read_corpus(spark, data_dir, "documents").select(
+            "doc_id",
+            sharding.stored_size().alias("size"),
+            F.crc32(whole_text().cast("binary")).alias("text_crc32"),
+            F.unhex(_sha256(whole_text())).alias("content"),
+        )
+    )
+    links = sharding.group_links(described, "content")
+    placed = sharding.assign_shards(described.drop("content"), links, F.col("size"), sharding.Balance(SHARDS))
+    return placed.select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id that steps of two bits or fewer lead to."""
+    groups = simhash.near_duplicates(read_corpus(spark, data_dir, "documents"), NEAR_COPIES)
+    fingerprint = F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint")
+    return groups.select("doc_id", fingerprint, "component_id")
