@@ -31,7 +31,7 @@ def logistic(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fit(features: np.ndarray, is_positive: np.ndarray, costs: np.ndarray, loss: Loss) -> np.ndarray:
-    """The weights, and last the intercept, with the least cost-weighted loss plus half their norm."""
+    """The weights, and last the intercept, that minimise the costs under an L2 penalty."""
     signed = np.column_stack([features, np.ones(len(features))])
     signed[~is_positive] *= -1
     penalty = np.append(np.ones(features.shape[1]), _INTERCEPT_PENALTY)

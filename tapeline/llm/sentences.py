@@ -43,7 +43,9 @@ class Sentences:
         cuts = _word_cuts(letters, letters_before[token_ends], text_cuts)
         words = ragged.to_strings(letters, cuts)
         is_break = np.zeros(len(letters) + 1, bool)
-        is_break[letters_before[np.concatenate([stops, np.flatnonzero(data == 10), byte_bounds])]] = True
+        is_break[
+            letters_before[np.concatenate([stops, np.flatnonzero(data == 10), byte_bounds])]
+        ] = True
         is_kept = is_break[cuts[:-1]]
         is_kept[1:] |= pc.not_equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False)
 
@@ -67,8 +69,9 @@ def _word_cuts(letters: np.ndarray, token_ends: np.ndarray, text_cuts: np.ndarra
     cuts = np.append(0, token_ends)
     cuts = cuts[ragged.first_of_each(cuts)]
     spelled = np.flatnonzero(cuts[3:] - cuts[:-3] == 3)
-    inner = np.concatenate([spelled + 1, spelled + 2])
-    cuts = _cut_evenly(np.delete(cuts, inner[~np.isin(cuts[inner], text_cuts)]), _MOST_WORD_BYTES)
+    inner = np.stack([spelled + 1, spelled + 2])
+    in_one_text = ~np.isin(cuts[inner], text_cuts).any(axis=0)
+    cuts = _cut_evenly(np.delete(cuts, inner[:, in_one_text]), _MOST_WORD_BYTES)
     while (in_character := letters[cuts[:-1]] & 0xC0 == 0x80).any():
         cuts[:-1] -= in_character
     return cuts
@@ -80,4 +83,6 @@ def _cut_evenly(bounds: np.ndarray, most: int) -> np.ndarray:
     overlong = np.flatnonzero(lengths > most)
     counts = (lengths[overlong] - 1) // most
     lists = np.repeat(overlong, counts)
-    return np.insert(bounds, lists + 1, bounds[lists] + most * ragged.ranges(np.ones_like(counts), counts))
+    return np.insert(
+        bounds, lists + 1, bounds[lists] + most * ragged.ranges(np.ones_like(counts), counts)
+    )

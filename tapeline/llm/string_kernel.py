@@ -23,9 +23,9 @@ _BYTES_AT_ONCE = 16 * 1024
 class SubsequenceKernel:
     """Words are alike by the subsequences of ``length`` characters that they share.
 
-    Each character that an occurrence skips, ``max_gap`` at most, multiplies its weight by ``decay``.
-    The ends of a word count as characters. The kernel is the cosine of these weights, raised to
-    ``degree`` so that unrelated words come out near zero.
+    Each character that an occurrence skips, ``max_gap`` at most, multiplies its weight by
+    ``decay``. The ends of a word count as characters. The kernel is the cosine of these weights,
+    raised to ``degree`` so that unrelated words come out near zero.
     """
 
     length: int = 3
@@ -96,6 +96,11 @@ class Landmarks:
                 powers *= cosines
             yield powers.reshape(len(part), width)
 
+    def matrix(self, words: pa.Array) -> np.ndarray:
+        """All of ``similarities`` as one matrix."""
+        no_rows = np.zeros((0, len(self.words)), np.float32)
+        return np.concatenate([no_rows, *self.similarities(words)])
+
     def weighted_sums(self, words: pa.Array, weights: np.ndarray) -> np.ndarray:
         """For each word, its kernel values times the landmarks' ``weights``, summed."""
         sums = (np.einsum("wl,l->w", part, weights) for part in self.similarities(words))
@@ -103,7 +108,7 @@ class Landmarks:
 
     def whitening(self) -> np.ndarray:
         """The inverse root of the landmarks' own kernel matrix, which makes values features."""
-        own = np.concatenate([*self.similarities(pa.array(self.words, pa.large_string()))])
+        own = self.matrix(pa.array(self.words, pa.large_string()))
         values, vectors = np.linalg.eigh(own.astype(np.float64))
         usable = values > 1e-6
         return vectors[:, usable] / np.sqrt(values[usable])

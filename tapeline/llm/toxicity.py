@@ -19,7 +19,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapeline.llm import linear_models, ragged
@@ -32,7 +32,13 @@ from tapeline.session import task_count
 from tapeline.workspace import scratch_scope
 
 _EVIDENCE_SIZE = 3
-_RELABELLINGS = 4
+# A word starts to count as suspect at the first share of a margin, and counts fully at the second.
+_SUSPECT_WEIGHTS = (0.2, 0.7)
+_SMOOTHING_WORDS = 50
+_SMOOTHING_TEXTS = 8
+# A toxic landmark must explain at least this much of a toxic text.
+_LEAST_SUPPORT = 0.6
+_RELABELLINGS = 3
 _TRAINING_SLICE_BYTES = 256 * 1024
 
 
@@ -42,13 +48,13 @@ class Training:
 
     At most ``rows_per_label`` texts of each label are used, chosen by a hash of their ids, and of
     each the ``sentences_per_row`` most suspect sentences. That bounds what is collected, whatever
-    the size of the corpus. Half of the ``landmarks`` are toxic words. ``cost`` weighs training
-    errors against the width of the margin.
+    the size of the corpus. Of at most so many ``landmarks``, half are toxic words. ``cost`` weighs
+    training errors against the width of the margin.
     """
 
     rows_per_label: int = 3000
     sentences_per_row: int = 3
-    landmarks: int = 256
+    landmarks: int = 320
     cost: float = 1.0
     kernel: SubsequenceKernel = SubsequenceKernel()
 
@@ -62,15 +68,17 @@ class SentenceMachine:
     intercept: float
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
-        """For each text: its highest margin, and the amount and density of suspect sentences."""
+        """For each text: its highest margin, and the amount and density of suspect words."""
         sentences = Sentences.of(texts)
-        margins = sentences.sums(_word_weights(self)(sentences.words).to_numpy()) + self.intercept
-        owners = ragged.owners_of(sentences.text_bounds)
+        weights = _word_weights(self)(sentences.words).to_numpy()
+        margins = sentences.sums(weights) + self.intercept
         highest = np.full(len(texts), -1.0)
-        np.maximum.at(highest, owners, margins)
-        amount = np.bincount(owners, np.clip(margins + 0.5, 0, 2), len(texts))
-        density = 100 * amount / (np.diff(sentences.word_bounds) + 50)
-        return np.column_stack([np.minimum(highest, 2), np.log1p(amount), np.log1p(density)])
+        np.maximum.at(highest, ragged.owners_of(sentences.text_bounds), margins)
+        suspect = np.flatnonzero(weights > _SUSPECT_WEIGHTS[0])
+        degrees = np.interp(weights[suspect], _SUSPECT_WEIGHTS, (0, 1))
+        amount = np.bincount(ragged.owner_at(sentences.word_bounds, suspect), degrees, len(texts))
+        percent = 100 * amount / (np.diff(sentences.word_bounds) + _SMOOTHING_WORDS)
+        return np.column_stack([np.minimum(highest, 1), np.log1p(amount), np.log1p(percent)])
 
 
 @lru_cache(maxsize=1)
@@ -88,7 +96,9 @@ class ToxicityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """How likely each text is to be labelled toxic."""
-        return linear_models.sigmoid(self.machine.evidence(texts) @ self.curve[:-1] + self.curve[-1])
+        return linear_models.sigmoid(
+            self.machine.evidence(texts) @ self.curve[:-1] + self.curve[-1]
+        )
 
     def score(self, spark: SparkSession) -> Column:
         """The probability for each row's whole ``text``, which is all that it depends on.
@@ -104,7 +114,9 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float) ->
     return documents.where(model.score(documents.sparkSession) < threshold)
 
 
-def train(documents: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def train(
+    documents: DataFrame, labels: DataFrame, training: Training = Training()
+) -> ToxicityModel:
     """Fit a model to the documents, or single sentences, that ``labels`` marks in ``toxic``.
 
     Labels that are null, lack an id or a document, or contradict each other are ignored. Of rows
@@ -114,14 +126,18 @@ def train(documents: DataFrame, labels: DataFrame, training: Training = Training
     """
     with scratch_scope():
         texts = texts_of(documents)
-        known = stage(agreed_labels(labels, "toxic").join(texts.select("doc_id").distinct(), "doc_id"))
+        known = stage(
+            agreed_labels(labels, "toxic").join(texts.select("doc_id").distinct(), "doc_id")
+        )
         totals = _label_counts(known)
         sample = _sample(texts, known, training.rows_per_label)
         sampled = _label_counts(sample)
         landmarks, suspicion = _choose_landmarks(sample, sampled, training)
         if not landmarks.words:
             prior = float(np.log((totals[1] + 0.1) / (totals[0] + 0.9)))
-            return ToxicityModel(SentenceMachine(landmarks, (), -1.0), (0.0,) * _EVIDENCE_SIZE + (prior,))
+            return ToxicityModel(
+                SentenceMachine(landmarks, (), -1.0), (0.0,) * _EVIDENCE_SIZE + (prior,)
+            )
         machine = _fit_machine(sample, landmarks, suspicion, training)
         return ToxicityModel(machine, _fit_curve(sample, machine, totals / sampled))
 
@@ -157,24 +173,49 @@ def _choose_landmarks(
         sentences = Sentences.of(texts)
         return ragged.to_lists(sentences.words, sentences.word_bounds)
 
-    words = column_function(spark, words_of, "ARRAY<STRING>")("text")
+    words = F.array_distinct(column_function(spark, words_of, "ARRAY<STRING>")("text"))
+    mentions = stage(sample.select("doc_id", "label", F.explode_outer(words).alias("word")))
+    toxic_share = float(sampled[1] / sampled.sum())
+    toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
+    ratio = (toxic / toxic_share + _SMOOTHING_TEXTS) / (
+        clean / (1 - toxic_share) + _SMOOTHING_TEXTS
+    )
     counts = stage(
-        sample.select("label", F.explode(F.array_distinct(words)).alias("word"))
-        .groupBy("word")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+        mentions.dropna().groupBy("word").agg(clean.alias("clean"), ratio.alias("ratio"))
     )
-    # How much likelier toxic texts are to have the word, had each label a few more of average kind.
-    toxic_share = float(sampled[1] / sampled.sum())
-    ratio = (F.col("toxic") / toxic_share + 8) / (F.col("clean") / (1 - toxic_share) + 8)
-    ranked = counts.select("word", F.log(ratio).alias("tie")).where("tie > 0")
-    typical = dict(ranked.orderBy(F.desc("tie"), "word").limit(training.landmarks // 2).collect())
 
-    likeness = partial(Landmarks(tuple(typical), training.kernel).weighted_sums, weights=np.array([*typical.values()]))
+    typical = _typical_words(mentions.where("label = 1"), counts, training.landmarks // 2)
+    ties = np.log([*typical.values()])
+    likeness = partial(Landmarks(tuple(typical), training.kernel).weighted_sums, weights=ties)
     confusion = column_function(spark, likeness, "DOUBLE")("word") * F.sqrt("clean")
-    harmless = counts.where((ratio < 2) & ~F.col("word").isin([*typical]))
-    alike = harmless.select("word", confusion.alias("confusion")).orderBy(F.desc("confusion"), "word")
-    others = [row.word for row in alike.limit(len(typical)).collect()]
-    return Landmarks((*typical, *others), training.kernel), np.array([*typical.values(), *[0] * len(others)])
+    look_alikes = (
+        counts.where((F.col("ratio") < 2) & ~F.col("word").isin([*typical]))
+        .select("word", confusion.alias("confusion"))
+        .orderBy(F.desc("confusion"), "word")
+        .limit(len(typical))
+    )
+    others = [row.word for row in look_alikes.collect()]
+    return Landmarks((*typical, *others), training.kernel), np.append(ties, np.zeros(len(others)))
+
+
+def _typical_words(toxic_mentions: DataFrame, counts: DataFrame, most: int) -> dict[str, float]:
+    """The words that are likelier in toxic texts, with the ``ratio`` by which they are.
+
+    Many rare words are so by chance. They show themselves by occurring only beside stronger ones,
+    so a text supports each of its words by how near that comes to the text's strongest.
+    """
+    strongest_first = (F.desc("ratio"), "word")
+    candidates = counts.where("ratio > 1").orderBy(*strongest_first).limit(3 * most)
+    strength = F.col("ratio") - 1
+    support = (strength / F.max(strength).over(Window.partitionBy("doc_id"))) ** 2
+    supported = (
+        toxic_mentions.join(F.broadcast(candidates), "word")
+        .withColumn("support", support)
+        .groupBy("word", "ratio")
+        .agg(F.sum("support").alias("support"))
+        .where(F.col("support") >= _LEAST_SUPPORT)
+    )
+    return dict(supported.drop("support").orderBy(*strongest_first).limit(most).collect())
 
 
 def _suspect_sentences(
@@ -183,7 +224,9 @@ def _suspect_sentences(
     """The kernel values of the ``count`` sentences of each text that most resemble toxic words."""
     sentences = Sentences.of(batch["text"])
     encoded = sentences.words.dictionary_encode()
-    word_suspicion = landmarks.weighted_sums(encoded.dictionary, suspicion)[encoded.indices.to_numpy()]
+    word_suspicion = landmarks.weighted_sums(encoded.dictionary, suspicion)[
+        encoded.indices.to_numpy()
+    ]
     highest = np.maximum.reduceat(word_suspicion, sentences.bounds[:-1])
     owners = ragged.owners_of(sentences.text_bounds)
     ranks = np.arange(len(owners)) - sentences.text_bounds[owners]
@@ -191,8 +234,7 @@ def _suspect_sentences(
 
     lengths = np.diff(sentences.bounds)[chosen]
     words = sentences.words.take(ragged.ranges(sentences.bounds[chosen], lengths))
-    values = np.concatenate([np.zeros((0, len(suspicion)), np.float32), *landmarks.similarities(words)])
-    sums = np.add.reduceat(values, ragged.bounds_of(lengths)[:-1])
+    sums = np.add.reduceat(landmarks.matrix(words), ragged.bounds_of(lengths)[:-1])
     return {
         "doc_id": batch["doc_id"].take(owners[chosen]),
         "rank": ranks[ranks < count],
@@ -204,7 +246,12 @@ def _suspect_sentences(
 def _fit_machine(
     sample: DataFrame, landmarks: Landmarks, suspicion: np.ndarray, training: Training
 ) -> SentenceMachine:
-    choose = partial(_suspect_sentences, landmarks=landmarks, suspicion=suspicion, count=training.sentences_per_row)
+    choose = partial(
+        _suspect_sentences,
+        landmarks=landmarks,
+        suspicion=suspicion,
+        count=training.sentences_per_row,
+    )
     schema = "doc_id BIGINT, rank BIGINT, label INT, values ARRAY<FLOAT>"
     rows = map_slices(sample, choose, schema, _TRAINING_SLICE_BYTES).toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("rank", "ascending")])
@@ -212,21 +259,42 @@ def _fit_machine(
     features = _matrix(rows["values"], len(landmarks.words)) @ whitening
     in_toxic_text, is_first = rows["label"].to_numpy() == 1, rows["rank"].to_numpy() == 0
 
-    is_toxic = in_toxic_text & is_first
+    is_toxic, disguised = in_toxic_text & is_first, features[:0]
     for _ in range(_RELABELLINGS):
-        used = is_toxic | ~in_toxic_text
-        costs = np.full(np.count_nonzero(used), training.cost)
-        fitted = linear_models.fit(features[used], is_toxic[used], costs, linear_models.squared_hinge)
-        margins = features @ fitted[:-1] + fitted[-1]
+        clean = features[~in_toxic_text]
+        examples = np.concatenate([clean, features[is_toxic], disguised])
+        targets = np.arange(len(examples)) >= len(clean)
+        costs = np.full(len(examples), training.cost)
+        *direction, intercept = linear_models.fit(
+            examples, targets, costs, linear_models.squared_hinge
+        )
+        margins, weights = features @ direction + intercept, whitening @ direction
         highest = np.maximum.reduceat(margins, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
         is_toxic = in_toxic_text & ((margins > 0) | (margins == highest))
-    return SentenceMachine(landmarks, tuple((whitening @ fitted[:-1]).tolist()), float(fitted[-1]))
+        disguised = landmarks.matrix(_disguised_insults(landmarks, weights, intercept)) @ whitening
+    return SentenceMachine(landmarks, tuple(weights.tolist()), float(intercept))
+
 
+def _disguised_insults(landmarks: Landmarks, weights: np.ndarray, intercept: float) -> pa.Array:
+    """More toxic examples: each landmark that is toxic by itself, with a stray character put in."""
+    margins = landmarks.weighted_sums(pa.array(landmarks.words), weights) + intercept
+    insults = (word for word, margin in zip(landmarks.words, margins) if margin > 0)
+    variants = [f"{word[:cut]}_{word[cut:]}" for word in insults for cut in range(1, len(word))]
+    return pa.array(variants, pa.string())
 
-def _fit_curve(sample: DataFrame, machine: SentenceMachine, stands_for: np.ndarray) -> tuple[float, ...]:
+
+def _fit_curve(
+    sample: DataFrame, machine: SentenceMachine, stands_for: np.ndarray
+) -> tuple[float, ...]:
     """Platt scaling, in which a sampled text weighs as much as the labels that it stands for."""
-    evidence = column_function(sample.sparkSession, lambda texts: list(machine.evidence(texts)), "ARRAY<DOUBLE>")
-    rows = sample.select("doc_id", "label", evidence("text").alias("evidence")).toArrow().sort_by("doc_id")
+    evidence = column_function(
+        sample.sparkSession, lambda texts: list(machine.evidence(texts)), "ARRAY<DOUBLE>"
+    )
+    rows = (
+        sample.select("doc_id", "label", evidence("text").alias("evidence"))
+        .toArrow()
+        .sort_by("doc_id")
+    )
     labels = rows["label"].to_numpy()
     costs = stands_for[labels] / stands_for[labels].mean()
     features = _matrix(rows["evidence"], _EVIDENCE_SIZE)

@@ -11,3 +11,9 @@ import pytest
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The sample with enough labels to measure a classifier by."""
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))

@@ -47,10 +47,17 @@ def sentences_of(*texts: str) -> list[list[list[str]]]:
 
 @pytest.fixture(scope="module")
 def model(spark) -> toxicity.ToxicityModel:
-    texts = [f"{prose(n, 30)} {INSULTS[n % 4] if n < 60 else ''} {prose(-n - 1000, 20)}" for n in range(300)]
+    texts = [
+        f"{prose(n, 30)} {INSULTS[n % 4] if n < 60 else ''} {prose(-n - 1000, 20)}"
+        for n in range(300)
+    ]
     labels = [(n, 1, int(n < 60)) for n in range(300)]
-    labels += [(0, 1, 1), (1, 1, 0), (2, None, None), (None, 1, 1), (999, 1, 1), (300, 1, 1), (301, 1, 0)]
-    table = with_clashing_columns(documents(spark, [*enumerate([*texts, None, "..."]), (0, texts[0])]))
+    labels += [
+        (0, 1, 1), (1, 1, 0), (2, None, None), (None, 1, 1), (999, 1, 1), (300, 1, 1), (301, 1, 0)
+    ]
+    table = with_clashing_columns(
+        documents(spark, [*enumerate([*texts, None, "..."]), (0, texts[0])])
+    )
     return toxicity.train(table, spark.createDataFrame(labels, SCHEMAS["labels"]))
 
 
@@ -81,7 +88,16 @@ def test_a_text_is_read_alike_whatever_lies_beside_it(texts):
 
 
 def test_gapped_and_padded_insults_are_caught_anywhere_in_a_text(model):
-    disguised = ["NITWIT", "n.i.t.w.i.t", "d u l l a r d", "block*head", "blockxhead", "numbskulll", "dullxard", "numskull"]
+    disguised = [
+        "NITWIT",
+        "n.i.t.w.i.t",
+        "d u l l a r d",
+        "block*head",
+        "blockxhead",
+        "numbskulll",
+        "dullxard",
+        "numskull",
+    ]
     toxic = [f"{prose(500, 30)} {word} {prose(501, 30)}" for word in disguised]
     toxic.append(f"{prose(502, 5000)} nitwit dullard")
     clean = [prose(n, 60) for n in range(600, 700)]
@@ -99,7 +115,9 @@ def test_odd_rows(spark, model):
     assert bag(kept, "doc_id", "text") == bag(odd_rows())
 
 
-@pytest.mark.parametrize(("labels", "expected"), [([], 0.1), ([(1, 1, 0)], 0.05), ([(1, 1, 0), (2, 1, 1)], 1.1 / 3)])
+@pytest.mark.parametrize(
+    ("labels", "expected"), [([], 0.1), ([(1, 1, 0)], 0.05), ([(1, 1, 0), (2, 1, 1)], 1.1 / 3)]
+)
 def test_without_anything_to_learn_every_text_scores_the_prior(spark, labels, expected):
     table = documents(spark, [(1, "some words"), (2, None)][: len(labels)])
     prior = toxicity.train(table, spark.createDataFrame(labels, SCHEMAS["labels"]))
@@ -107,11 +125,11 @@ def test_without_anything_to_learn_every_text_scores_the_prior(spark, labels, ex
     assert toxicity.drop_toxic(table, prior, 0.5).count() == len(labels)
 
 
-def test_held_out_accuracy_on_sample_data(spark, sample_dir):
-    scored = queries.toxicity_scores(spark, sample_dir)
+def test_held_out_accuracy_on_sample_data(spark, large_dir):
+    scored = queries.toxicity_scores(spark, large_dir)
     rows = scored.collect()
-    assert len(rows) == read_corpus(spark, sample_dir, "documents").count()
+    assert len(rows) == read_corpus(spark, large_dir, "documents").count()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
-    held_out = scored.where("held_out").join(read_corpus(spark, sample_dir, "labels"), "doc_id")
+    held_out = scored.where("held_out").join(read_corpus(spark, large_dir, "labels"), "doc_id")
     counts = bag(held_out, "toxic", "predicted")
-    assert 2 * counts[1, 1] / (2 * counts[1, 1] + counts[1, 0] + counts[0, 1]) >= 0.8
+    assert 2 * counts[1, 1] / (2 * counts[1, 1] + counts[1, 0] + counts[0, 1]) >= 0.9
