@@ -22,7 +22,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def scan(array: Column) -> Column:
         steps = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(array), F.lit(1)))))
-        return F.aggregate(F.transform(steps, lambda step: F.pow(2, step).cast("int")), array, widen)
+        return F.aggregate(
+            F.transform(steps, lambda step: F.pow(2, step).cast("int")), array, widen
+        )
 
     def widen(array: Column, reach: Column) -> Column:
         return F.transform(

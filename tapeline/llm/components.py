@@ -59,5 +59,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _are_stars(links: DataFrame) -> bool:
     """Whether no node that has a root has any other link."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("has_root", "end"))
-    counted = ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("links"))
+    counted = (
+        ends.groupBy("end").agg(F.max("has_root").alias("has_root"), F.count("*").alias("links"))
+    )
     return counted.where("has_root = 1 AND links > 1").count() == 0

@@ -83,7 +83,9 @@ def drop_contaminated(
     return documents.where(~_is_contaminated(_findings(benchmark, policy), policy))
 
 
-def cut_passages(documents: DataFrame, benchmark: DataFrame, policy: Policy = Policy()) -> DataFrame:
+def cut_passages(
+    documents: DataFrame, benchmark: DataFrame, policy: Policy = Policy()
+) -> DataFrame:
     """All rows and columns, with every removal span cut out of ``text``; null stays null."""
     found = _findings(benchmark, policy)["spans"]
     cut = spans.replace(whole_text(), found, "")
@@ -163,14 +165,18 @@ def _search_shard(texts: pa.Array, windows: Broadcast, sample_every: int) -> pa.
     block: _Windows = windows.value
     words = _words(texts)
     codes, vocabulary = words.coded()
-    index = FMIndex(np.insert(codes + _FIRST_WORD, words.bounds[1:], _END_OF_DOCUMENT), sample_every)
+    index = FMIndex(
+        np.insert(codes + _FIRST_WORD, words.bounds[1:], _END_OF_DOCUMENT), sample_every
+    )
     symbols = pc.add(pc.index_in(block.vocabulary, vocabulary), _FIRST_WORD).fill_null(-1)
     first_rows, counts = index.search(symbols.to_numpy()[block.codes], block.starts, block.lengths)
 
     # Windows that are the same phrase have the same rows, which are located once.
     found = np.flatnonzero(counts)
     phrases = np.stack([first_rows[found], counts[found], block.lengths[found]])
-    (first_rows, counts, lengths), phrase_of_window = np.unique(phrases, axis=1, return_inverse=True)
+    (first_rows, counts, lengths), phrase_of_window = np.unique(
+        phrases, axis=1, return_inverse=True
+    )
     phrase_of_hit = ragged.owners_of(ragged.bounds_of(counts))
     positions = index.locate(ragged.ranges(first_rows, counts))
     documents = ragged.owner_at(words.bounds + np.arange(len(words.bounds)), positions)

@@ -59,7 +59,9 @@ def _between_surge_and_dive(lines: Column, blocks: LineBlocks) -> Column:
     on_hill = let(
         points,
         lambda found: F.zip_with(
-            _after_surge(found), F.reverse(_after_surge(F.reverse(found))), lambda down, up: down | up
+            _after_surge(found), F.reverse(
+                _after_surge(F.reverse(found))
+            ), lambda down, up: down | up
         ),
     )
     kept = F.zip_with(lines["text"], on_hill, lambda text, keep: F.when(keep & (text != ""), text))
@@ -70,15 +72,19 @@ def _block_sums(lengths: Column, window: int) -> Column:
     """For each line, the length of the block that starts there."""
     return F.transform(
         lengths,
-        lambda _, line: reduce(add, (F.zeroifnull(F.get(lengths, line + step)) for step in range(window))),
+        lambda _, line: reduce(
+            add, (F.zeroifnull(F.get(lengths, line + step)) for step in range(window))
+        ),
     )
 
 
 def _turning_points(sums: Column, blocks: LineBlocks) -> Column:
-    """``_DIVE`` for each line of an empty block, else ``_SURGE`` where a high one starts, or null."""
+    """``_DIVE`` for the lines of an empty block, ``_SURGE`` where a high one starts, or null."""
 
     def classify(height: Column, line: Column, threshold: Column) -> Column:
-        in_empty_block = reduce(or_, (F.get(sums, line - step) == 0 for step in range(blocks.window)))
+        in_empty_block = reduce(
+            or_, (F.get(sums, line - step) == 0 for step in range(blocks.window))
+        )
         return F.when(in_empty_block, _DIVE).when(height >= threshold, _SURGE)
 
     return let(

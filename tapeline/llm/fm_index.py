@@ -54,7 +54,7 @@ class WaveletTree:
             symbols = np.concatenate([zeros, np.compress(is_one, symbols)])
 
     def sorted_rank(self, places: np.ndarray, symbols: np.ndarray | None = None) -> np.ndarray:
-        """All smaller symbols, plus the equal ones before the place; by default of the one there."""
+        """Smaller symbols, plus equal ones before the place; by default for the symbol there."""
         for bit, (bitmap, zeros) in enumerate(self._levels):
             is_one = bitmap.is_set(places) if symbols is None else symbols >> bit & 1
             ones = bitmap.rank(places)

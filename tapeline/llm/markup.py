@@ -29,10 +29,10 @@ _ENDED_BY_A_SIBLING = {"dd", "dt", "li", "td", "th", "tr"}
 
 # Words by which classes, ids and roles commonly name what is not the article.
 _FURNITURE_NAMES = set(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright footer masthead menu modal nav "
-    "navbar navigation newsletter notice pagination popup promo related replies reply share sidebar "
-    "social sponsor sponsored subscribe widget".split()
+    """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright footer masthead menu modal
+    nav navbar navigation newsletter notice pagination popup promo related replies reply share
+    sidebar social sponsor sponsored subscribe widget""".split()
 )
 
 _MARKUP = re.compile(
@@ -177,5 +177,7 @@ def _is_furniture(name: str, attributes: str, in_main: bool) -> bool:
         if not _NAMES_A_STATE.match(label)
         for part in _NAME_PART.findall(label)
     }
-    is_page_header = "header" in words and words <= {"header", "page", "site", "top"} and not in_main
+    is_page_header = (
+        "header" in words and words <= {"header", "page", "site", "top"} and not in_main
+    )
     return is_page_header or bool(words & _FURNITURE_NAMES)

@@ -105,14 +105,16 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its joined ``ids``, and the ``doc_ids`` and ``offsets`` of its parts."""
+    """Each sequence with its joined ``ids``, and the ``doc_ids`` and ``offsets`` of its parts."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     return (
         packed.groupBy("sequence_id")
         .agg(parts)
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda one, other: F.concat(one, other)).alias("ids"),
+            F.aggregate(
+                "parts.ids", F.lit(b""), lambda one, other: F.concat(one, other)
+            ).alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.offset").alias("offsets"),
         )

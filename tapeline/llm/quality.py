@@ -101,7 +101,9 @@ def measure(documents: DataFrame, stratum: str = "lang") -> DataFrame:
 def calibrate(measures: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> Calibration:
     """Propose a ladder, and choose each stratum's step. Only counts leave the executors."""
     labelled = stage(
-        measures.where("NOT base_failed").join(agreed_labels(labels, "quality"), "doc_id").distinct()
+        measures.where("NOT base_failed")
+        .join(agreed_labels(labels, "quality"), "doc_id")
+        .distinct()
     )
     proposes = fold_of("doc_id", _FOLDS) == 0
     ladder = _propose(labelled.where(proposes))
@@ -190,4 +192,9 @@ def _choose_steps(strata: pa.RecordBatch, allowed: float, error: float) -> Colum
 
     counts = (strata[name].to_pylist() for name in ("n_good", "lost", "caught"))
     steps, bounds = zip(*map(choose, *counts))
-    return {"stratum": strata["stratum"], "n_good": strata["n_good"], "step": steps, "risk_bound": bounds}
+    return {
+        "stratum": strata["stratum"],
+        "n_good": strata["n_good"],
+        "step": steps,
+        "risk_bound": bounds,
+    }

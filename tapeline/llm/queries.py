@@ -76,7 +76,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of 35 words that occur again."""
     cleaned = substrings.remove_repeats(read_corpus(spark, data_dir, "documents"), PASSAGE_WORDS)
     kept_words = F.trim(F.regexp_replace("text", r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cleaned.select("doc_id", "n_words", "n_removed", _sha256(kept_words).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", _sha256(kept_words).alias("kept_sha256")
+    )
 
 
 def _is_held_out() -> Column:
@@ -118,7 +120,7 @@ def stored_tokens(spark: SparkSession, data_dir: str, *, out: str | None = None)
 
 
 def secret_findings(spark: SparkSession, data_dir: str, *, ledger: str | None = None) -> DataFrame:
-    """The secrets in each document. With an earlier run's ``ledger``, only new texts are scanned."""
+    """The secrets in each document. With an earlier ``ledger``, only new texts are scanned."""
     found = secret_scan.Ledger(spark, ledger or new_ledger_path(spark)).find_secrets(
         read_corpus(spark, data_dir, "documents")
     )
@@ -129,7 +131,9 @@ def secret_findings(spark: SparkSession, data_dir: str, *, ledger: str | None =
 
     def listed(secrets: Column | str) -> Column:
         parts = ("kind", "start", "end")
-        spelled = F.transform(secrets, lambda secret: F.concat_ws(":", *(secret[part] for part in parts)))
+        spelled = F.transform(
+            secrets, lambda secret: F.concat_ws(":", *(secret[part] for part in parts))
+        )
         return F.array_join(spelled, ",")
 
     return found.select(
@@ -156,7 +160,9 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     )
     links = sharding.group_links(described, "content")
-    placed = sharding.assign_shards(described.drop("content"), links, F.col("size"), sharding.Balance(SHARDS))
+    placed = sharding.assign_shards(
+        described.drop("content"), links, F.col("size"), sharding.Balance(SHARDS)
+    )
     return placed.select(
         "doc_id",
         "size",

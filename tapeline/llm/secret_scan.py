@@ -111,7 +111,10 @@ class Ledger:
             blobs.select("blob_id")
             .distinct()
             .join(seen, "blob_id", "left")
-            .select("blob_id", F.coalesce(F.array_except(current, "seen"), current).alias("rule_versions"))
+            .select(
+                "blob_id",
+                F.coalesce(F.array_except(current, "seen"), current).alias("rule_versions"),
+            )
             .where(F.size("rule_versions") > 0)
         )
         pairs = unseen.agg(F.sum(F.size("rule_versions"))).first()[0] or 0
@@ -135,7 +138,10 @@ class Ledger:
         return self._with_secrets(rows, salt_of("row")).select("row.*", "secrets")
 
     def redact(
-        self, documents: DataFrame, replacement: str = "[REDACTED]", length_column: str | None = None
+        self,
+        documents: DataFrame,
+        replacement: str = "[REDACTED]",
+        length_column: str | None = None,
     ) -> DataFrame:
         """Scan, and give all rows and columns with every secret in ``text`` replaced.
 
@@ -165,7 +171,9 @@ class Ledger:
         def named(finding: Column) -> Column:
             return F.struct(F.element_at(kinds, finding["rule"]), finding["start"], finding["end"])
 
-        current = F.filter(F.transform(_united("findings"), sortable), lambda found: found["rule"] > 0)
+        current = F.filter(
+            F.transform(_united("findings"), sortable), lambda found: found["rule"] > 0
+        )
         known = stage(
             self.entries()
             .where(F.size("findings") > 0)
@@ -205,4 +213,6 @@ def _findings_of(rule: Rule) -> Column:
     if rule.markers:
         is_due &= reduce(or_, map(text.contains, rule.markers))
     long_enough = F.filter(found, lambda span: span["end"] - span["start"] >= rule.min_length)
-    return F.when(is_due & text.rlike(rule.pattern), long_enough).otherwise(F.array().cast(_FINDINGS))
+    return (
+        F.when(is_due & text.rlike(rule.pattern), long_enough).otherwise(F.array().cast(_FINDINGS))
+    )

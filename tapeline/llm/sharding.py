@@ -46,7 +46,7 @@ def stored_size() -> Column:
 
 
 def group_links(rows: DataFrame, group: Column | str) -> DataFrame:
-    """Links from each ``doc_id`` to the smallest of its group, as ``other_id``; null is no group."""
+    """Links from each ``doc_id`` to the least of its group, as ``other_id``; null is no group."""
     members = rows.select(F.col("doc_id").cast("long"), group).toDF("doc_id", "group")
     hubs = members.groupBy("group").agg(F.min("doc_id").alias("other_id"), F.count("*").alias("n"))
     linked = salted_lookup(members, hubs.where("n > 1"), "group", salt_of("doc_id"))
@@ -69,7 +69,9 @@ def assign_shards(rows: DataFrame, links: DataFrame, size: Column, balance: Bala
     )
     share = (sized.agg(F.sum("size")).first()[0] or 0) / balance.shards
     labels = _propagate(sized.drop("row"), links, share, balance)
-    known = salted_lookup(sized, labels.select("doc_id", "shard"), "doc_id", salt_of("size"), "left")
+    known = salted_lookup(
+        sized, labels.select("doc_id", "shard"), "doc_id", salt_of("size"), "left"
+    )
     known = stage(known)
     unlinked = _level(known.where("shard IS NULL"), _loads(labels, balance.shards), share)
     placed = stage(known.where("shard IS NOT NULL").unionByName(unlinked))
@@ -88,9 +90,13 @@ def _propagate(sized: DataFrame, links: DataFrame, share: float, balance: Balanc
     sizes = sized.groupBy("doc_id").agg(F.sum("size").alias("size"))
     edges = _edges(links, sizes.select("doc_id"))
     # A total order, all but surely, in which documents with more links stand higher.
-    standing = F.expr("shiftleft(least(count, 2147483647), 32) + pmod(xxhash64(doc_id), 4294967296)")
+    standing = F.expr(
+        "shiftleft(least(count, 2147483647), 32) + pmod(xxhash64(doc_id), 4294967296)"
+    )
     degrees = edges.groupBy("doc_id").count()
-    nodes = stage(sizes.join(degrees, "doc_id").select("doc_id", "size", standing.alias("standing")))
+    nodes = stage(
+        sizes.join(degrees, "doc_id").select("doc_id", "size", standing.alias("standing"))
+    )
 
     states, requests, idle_steps = Iteration(), Iteration(), 0
     labels = states.advance(_level(nodes, [0] * balance.shards, share))
@@ -104,7 +110,9 @@ def _propagate(sized: DataFrame, links: DataFrame, share: float, balance: Balanc
             break
         if not idle_steps:
             moved = labels.join(_admitted(wishes, room), "doc_id", "left")
-            labels = states.advance(moved.withColumn("shard", F.coalesce("target", "shard")).drop("target"))
+            labels = states.advance(
+                moved.withColumn("shard", F.coalesce("target", "shard")).drop("target")
+            )
     return labels
 
 
@@ -145,7 +153,9 @@ def _wishes(edges: DataFrame, labels: DataFrame, room: Column, upwards: bool) ->
             F.zeroifnull(F.max(F.when(is_home, F.col("votes")))).alias("at_home"),
             F.max(F.when(is_open, F.struct("votes", "leader", "target"))).alias("best"),
         )
-        .selectExpr("doc_id", "size", "best.target", "best.leader", "at_home - best.votes AS cut_change")
+        .selectExpr(
+            "doc_id", "size", "best.target", "best.leader", "at_home - best.votes AS cut_change"
+        )
         .where("cut_change < 0")
     )
 
@@ -165,8 +175,8 @@ def _loads(labels: DataFrame, shards: int) -> list[int]:
 def _level(rows: DataFrame, loads: Sequence[int], share: float) -> DataFrame:
     """Set each row's ``shard`` so that the rows even out the given loads.
 
-    The rows are laid end to end, heavy ones first and the others in a scrambled order, and that line
-    is cut into stretches. A row goes to the shard whose stretch holds its middle.
+    The rows are laid end to end, heavy ones first and the others in a scrambled order, and that
+    line is cut into stretches. A row goes to the shard whose stretch holds its middle.
     """
     size = F.col("size")
     is_heavy = size > share * _HEAVY_SHARE
@@ -176,14 +186,18 @@ def _level(rows: DataFrame, loads: Sequence[int], share: float) -> DataFrame:
     lengths, shards = zip(*_stretches(loads, heavy_sizes, light_bytes))
     cuts = [*accumulate(lengths)][:-1]
 
-    keyed = rows.withColumns({"turn": F.when(is_heavy, -size).otherwise(0), "lot": F.xxhash64("doc_id", "size")})
+    keyed = rows.withColumns(
+        {"turn": F.when(is_heavy, -size).otherwise(0), "lot": F.xxhash64("doc_id", "size")}
+    )
     laid = OrderedScan.of(keyed, ["turn", "lot"]).annotate(keyed, {"before": total("size")})
     stretch = count_up_to(_constants(cuts), len(lengths), F.col("before") + size / 2)
     shard = F.get(_constants(shards), stretch).cast("int")
     return laid.withColumn("shard", shard).drop("turn", "lot", "before")
 
 
-def _stretches(loads: Sequence[int], heavy_sizes: Sequence[int], light_bytes: int) -> list[tuple[int, int]]:
+def _stretches(
+    loads: Sequence[int], heavy_sizes: Sequence[int], light_bytes: int
+) -> list[tuple[int, int]]:
     """Lengths and shards: each heavy size to the lightest shard, then the rest up to one level."""
     lightest = sorted((load, shard) for shard, load in enumerate(loads))
     stretches = []

@@ -1,9 +1,9 @@
 """Near-duplicate groups by SimHash (Charikar, 2002; Manku and others, 2007).
 
-Fingerprints that differ in at most ``k`` bits agree on at least one of ``k + 1`` blocks of bits. The
-distinct fingerprints are therefore joined on their blocks, and only those that meet in a bucket have
-their Hamming distance verified. The same holds within a bucket, so one that is too full is not cut
-short: the bits that vary in it are split into blocks again. That also lengthens the keys as the
+Fingerprints that differ in at most ``k`` bits agree on at least one of ``k + 1`` blocks of bits.
+The distinct fingerprints are therefore joined on their blocks, and only those that meet in a bucket
+have their Hamming distance verified. The same holds within a bucket, so one that is too full is not
+cut short: the bits that vary in it are split into blocks again. That also lengthens the keys as the
 corpus grows. Buckets emit a spanning forest of their links, never their pairs.
 """
 
@@ -76,7 +76,9 @@ def near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) -> DataF
     fingerprint = column_function(documents.sparkSession, fingerprints_of, "BIGINT")
     rows = stage(
         documents.select(
-            F.col("doc_id").cast("long"), text_digest(), fingerprint(whole_text()).alias("fingerprint")
+            F.col("doc_id").cast("long"), text_digest(), fingerprint(whole_text()).alias(
+                "fingerprint"
+            )
         )
     )
     distinct = stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
@@ -100,7 +102,9 @@ def keep_one_per_group(documents: DataFrame, simhash: SimHash = SimHash()) -> Da
     counted = stage(near_duplicates(documents, simhash).groupBy("cluster", *ROW_KEY).count())
     ranked = counted.withColumn("lacks_id", F.col("doc_id").isNull())
     keepers = stage(first_per_key(ranked, ["cluster"], ["lacks_id", *ROW_KEY]))
-    others = stage(join_on(counted, keepers.where("count = 1"), ROW_KEY, "left_anti").select(*ROW_KEY))
+    others = stage(
+        join_on(counted, keepers.where("count = 1"), ROW_KEY, "left_anti").select(*ROW_KEY)
+    )
     rows = boxed(documents)
     kept = join_on(rows, measured(others), ROW_KEY, "left_anti").select("row.*")
 
@@ -131,11 +135,17 @@ def close_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
             .where("size > 1")
             .select(
                 "bucket",
-                F.when(F.col("size") > simhash.bucket_size, _blocks(F.col("varying"), count)).alias("blocks"),
+                F.when(
+                    F.col("size") > simhash.bucket_size, _blocks(F.col("varying"), count)
+                ).alias("blocks"),
             )
         )
         met = depths.advance(salted_lookup(members, buckets, "bucket", salt_of("fingerprint")))
-        gathered = met.where("blocks IS NULL").groupBy("bucket").agg(F.collect_list("fingerprint").alias("members"))
+        gathered = (
+            met.where("blocks IS NULL")
+            .groupBy("bucket")
+            .agg(F.collect_list("fingerprint").alias("members"))
+        )
         links.append(stage(map_slices(gathered, verify, components.LINK, _VERIFIED_BYTES)))
         crowded = met.where("blocks IS NOT NULL")
     return reduce(DataFrame.union, links)

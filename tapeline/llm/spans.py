@@ -40,14 +40,18 @@ def merge(spans: Column) -> Column:
             ordered["start"], lambda start, place: (place == 0) | (start > F.get(reach, place - 1))
         )
         ends = F.filter(
-            reach, lambda end, place: F.coalesce(F.get(ordered, place + 1)["start"] > end, F.lit(True))
+            reach, lambda end, place: F.coalesce(
+                F.get(ordered, place + 1)["start"] > end, F.lit(True)
+            )
         )
         return F.arrays_zip(starts, ends).cast(SPANS_TYPE)
 
     plain = F.transform(spans, lambda span: F.struct(span["start"], span["end"])).cast(SPANS_TYPE)
     return let(
         F.sort_array(plain),
-        lambda ordered: let(running(ordered["end"], F.greatest), lambda reach: merged(ordered, reach)),
+        lambda ordered: let(
+            running(ordered["end"], F.greatest), lambda reach: merged(ordered, reach)
+        ),
     )
 
 

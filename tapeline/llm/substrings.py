@@ -35,7 +35,7 @@ from tapeline.llm.workers import Columns, map_slices
 
 _LONGEST_ANCHOR = 12
 _KEY = "doc_id BIGINT, text_digest BIGINT"
-# Words ``start`` to ``end`` of a document, in which every window of ``repeated`` words occurs again.
+# Words ``start`` to ``end`` of a document, in which every window of ``repeated`` words recurs.
 # ``names`` are those of the next level's windows in it, if any fit.
 _RUN = f"{_KEY}, start BIGINT, end BIGINT, repeated BIGINT, names ARRAY<BIGINT>"
 _RESULT = (
@@ -142,7 +142,11 @@ def _lengthen(names: np.ndarray, length: int, longer: int) -> np.ndarray:
 
 
 def _runs(
-    batch: pa.RecordBatch, owners: np.ndarray, names: np.ndarray, firsts: np.ndarray, counts: np.ndarray
+    batch: pa.RecordBatch,
+    owners: np.ndarray,
+    names: np.ndarray,
+    firsts: np.ndarray,
+    counts: np.ndarray,
 ) -> Columns:
     """The key of each run's row, and its ``counts`` of the ``names`` from ``firsts``."""
     chosen = names[ragged.ranges(firsts, counts)].view(np.int64)

@@ -69,7 +69,9 @@ def _pair_codes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _line_counts(texts: pa.Array, words: Words) -> tuple[np.ndarray, np.ndarray]:
     lines = Words.of(texts, b"\n")
-    has_word = np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    has_word = (
+        np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts)
+    )
     owners = ragged.owners_of(lines.bounds)[has_word]
     distinct = np.unique(owners << 32 | lines.coded()[0][has_word])
     return tuple(np.bincount(found, minlength=len(texts)) for found in (owners, distinct >> 32))

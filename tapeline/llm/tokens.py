@@ -24,7 +24,7 @@ _TEXTS_PER_CALL = 2048
 _PUNCTUATION = b"!#$%&*,.:;?"
 # The lead bytes of every white space character of two and of three bytes in UTF-8.
 _LEADS_TWO_BYTE_SPACE, _LEAD_THREE_BYTE_SPACE = b"\xc2", b"\xe1\xe2\xe3"
-_TRIAL_TEXT = "It's a  test,\n\nof the 12.5%: Cafe\u0301\u00a0 one\ntwo... \u2003 three!! \t four \n"
+_TRIAL_TEXT = "It's a  test,\n\nof 12.5%: Cafe\u0301\u00a0 one\ntwo... \u2003 three!! \t four \n"
 
 Encode = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 

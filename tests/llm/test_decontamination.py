@@ -90,7 +90,9 @@ def test_odd_rows_in_one_block_or_several(spark, block_bytes):
     policy = decontamination.Policy(block_bytes=block_bytes)
     found = decontamination.find_contamination(table, benchmark(spark), policy).collect()
     expected = [*plain_search(rows, ITEMS)]
-    assert bag([(*row[:3], tuple(row.item_ids), row.contaminated) for row in found]) == bag(expected)
+    assert (
+        bag([(*row[:3], tuple(row.item_ids), row.contaminated) for row in found]) == bag(expected)
+    )
     assert {row.doc_id for row in found if row.contaminated} == {3, 4, 9, 20, 24}
 
     clean = decontamination.drop_contaminated(table, benchmark(spark), policy)
@@ -100,7 +102,9 @@ def test_odd_rows_in_one_block_or_several(spark, block_bytes):
 
 def test_spans_are_merged_and_cut_by_code_points(spark):
     table = documents(spark, [(1, "é😀 One, two WORDS! ü (two words)"), (2, None), (3, "clean")])
-    [found] = decontamination.find_contamination(table, benchmark(spark)).where("doc_id = 1").collect()
+    [found] = (
+        decontamination.find_contamination(table, benchmark(spark)).where("doc_id = 1").collect()
+    )
     assert list(map(tuple, found.spans)) == [(3, 17), (22, 31)]
     cut = decontamination.cut_passages(table, benchmark(spark))
     assert bag(cut, "doc_id", "text") == bag([(1, "é😀 ! ü ()"), (2, None), (3, "clean")])

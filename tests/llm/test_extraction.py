@@ -12,41 +12,61 @@ from tests.llm.corpora import bag, prose, with_clashing_columns
 FIRST, SECOND, COMMENT = (" ".join(prose(seed, 80).split()) for seed in range(3))
 MENU = "<ul>" + "<li><a href='/x'>A rather long menu entry</a>" * 40 + "</ul>"
 
-PAGES = {
+PAGES = [
     # Nothing but the distribution of text tells these parts apart.
-    f"<div>{MENU}</div><div><p>We use biscuits.</p></div>"
-    f"<div><h1>Title</h1><p>Hi.</p><p>So.</p><p>Oh.</p><p>{FIRST}</p><p>{SECOND}</p><p>End.</p></div>"
-    "<div><p>Buy now</p><p>Call us</p></div>": f"Title\nHi.\nSo.\nOh.\n{FIRST}\n{SECOND}\nEnd.",
-    f"<div><p>{FIRST}</p></div><div><p>Buy now</p></div><div><p>{FIRST}</p></div>": f"{FIRST}\n{FIRST}",
-    f"{MENU}<p>{FIRST}</p><p><a href=x>A source</a></p><p>Bye.</p>{MENU}": f"{FIRST}\nA source\nBye.",
+    (
+        f"""<div>{MENU}</div><div><p>We use biscuits.</p></div>
+        <div><h1>Title</h1><p>Hi.</p><p>So.</p><p>Oh.</p><p>{FIRST}</p><p>{SECOND}</p><p>End.</p>
+        </div><div><p>Buy now</p><p>Call us</p></div>""",
+        f"Title\nHi.\nSo.\nOh.\n{FIRST}\n{SECOND}\nEnd.",
+    ),
+    (
+        f"<div><p>{FIRST}</p></div><div><p>Buy now</p></div><div><p>{FIRST}</p></div>",
+        f"{FIRST}\n{FIRST}",
+    ),
+    (
+        f"{MENU}<p>{FIRST}</p><p><a href=x>A source</a></p><p>Bye.</p>{MENU}",
+        f"{FIRST}\nA source\nBye.",
+    ),
     # Furniture that names itself goes, however long it is.
-    f"<body class='menu-open'><header><p>{COMMENT}</p></header><div class='post has-sidebar'><p>Short.</p>"
-    f"<div class=adSlot><div><p>{COMMENT}</p></div></div><p>Tail.</p></div><form><p>{COMMENT}</p></form>"
-    f"<section id='comments'><article><p>{COMMENT}</p></article></section>": "Short.\nTail.",
-    f"<div>{COMMENT}</div><article><header><h1><a href=x>Title</a></h1></header><div><div><p>One</div></div>"
-    "<ul><li>two<li>three</ul><p hidden>no</p><p style='display: none'>no<p>four<br>five"
-    f"<aside>{COMMENT}</aside></article>": "Title\nOne\ntwo\nthree\nfour\nfive",
+    (
+        f"""<body class='menu-open'><header><p>{COMMENT}</p></header><div class='post has-sidebar'>
+        <p>Short.</p><div class=adSlot><div><p>{COMMENT}</p></div></div><p>Tail.</p></div>
+        <form><p>{COMMENT}</p></form><section id='comments'><article><p>{COMMENT}</p></article>""",
+        "Short.\nTail.",
+    ),
+    (
+        f"""<div>{COMMENT}</div><article><header><h1><a href=x>Title</a></h1></header>
+        <div><div><p>One</div></div><ul><li>two<li>three</ul><p hidden>no</p>
+        <p style='display: none'>no<p>four<br>five<aside>{COMMENT}</aside></article>""",
+        "Title\nOne\ntwo\nthree\nfour\nfive",
+    ),
     # Markup at its oddest.
-    "<TITLE>no</TITLE><SCRIPT>a='</p><p>no'</SCRIPT><style>p{}</style><!-- <p>no</p> -->"
-    '<P title="a > b">in<b>line</b> 1 < 2 &amp;amp; &lt;p&gt; &#233;&#x1F600;&nbsp;\n\t x ': "inline 1 < 2 &amp; <p> é😀 x",
-    "</div>plain text <a href='cut off": "plain text",
-    "<p>open<script>never closed": "open",
-    f"<p>a&#{'9' * 5000};b &#{'0' * 5000}65;": "a�b A",
-    "<div>" * 5000 + "deep": "deep",
-    f"<p>{FIRST}</p>" * 3000: "\n".join([FIRST] * 3000),
-    f"<nav>only</nav>{MENU}": "",
-    "": "",
-    None: "",
-}
+    (
+        """<TITLE>no</TITLE><SCRIPT>a='</p><p>no'</SCRIPT><style>p{}</style><!-- <p>no</p> -->
+        <P title="a > b">in<b>line</b> 1 < 2 &amp;amp; &lt;p&gt; &#233;&#x1F600;&nbsp;\n\t x """,
+        "inline 1 < 2 &amp; <p> é😀 x",
+    ),
+    ("</div>plain text <a href='cut off", "plain text"),
+    ("<p>open<script>never closed", "open"),
+    (f"<p>a&#{'9' * 5000};b &#{'0' * 5000}65;", "a�b A"),
+    ("<div>" * 5000 + "deep", "deep"),
+    (f"<p>{FIRST}</p>" * 3000, "\n".join([FIRST] * 3000)),
+    (f"<nav>only</nav>{MENU}", ""),
+    ("", ""),
+    (None, ""),
+]
 
 
 def test_layouts_and_odd_pages(spark):
-    rows = [(n, f"u{n}", page) for n, page in enumerate(PAGES)]
+    rows = [(n, f"u{n}", page) for n, (page, _) in enumerate(PAGES)]
     rows += [(None, None, "<p>a"), (None, None, "<p>a")]
     found = extraction.extract_main_text(
-        with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["pages"])).selectExpr("*", "'theirs' AS text")
+        with_clashing_columns(
+            spark.createDataFrame(rows, SCHEMAS["pages"])
+        ).selectExpr("*", "'theirs' AS text")
     ).collect()
-    assert [row.text for row in found] == [*PAGES.values(), "a", "a"]
+    assert [row.text for row in found] == [text for _, text in PAGES] + ["a", "a"]
     assert [row[:2] for row in found] == [row[:2] for row in rows]
 
 

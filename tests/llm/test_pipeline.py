@@ -47,11 +47,15 @@ def test_the_packed_tokens_are_those_of_the_clean_documents(spark, corpus_dir):
     assert texts == CLEAN | {300: PLANTED[300], 304: f"{prose(304, 40)} password=[REDACTED]"}
 
 
-@pytest.mark.parametrize(("rows", "kept"), [(odd_rows(), (None, -5, 2, 3, 4, 5, 7, 8, 8, 9, 10, 2**62)), ([], ())])
+@pytest.mark.parametrize(
+    ("rows", "kept"), [(odd_rows(), (None, -5, 2, 3, 4, 5, 7, 8, 8, 9, 10, 2**62)), ([], ())]
+)
 def test_odd_rows_and_no_rows_pass_every_stage(spark, corpus_dir, rows, kept):
     docs = table = with_clashing_columns(documents(spark, rows))
     *filters, (_, pack) = corpus_pipeline.STAGES
     for _, apply in filters:
         docs = stage(apply(spark, docs, corpus_dir))
         assert docs.dtypes == table.dtypes
-    assert bag(pack(spark, docs, corpus_dir).where("piece = 0"), "doc_id") == bag([(n,) for n in kept])
+    assert (
+        bag(pack(spark, docs, corpus_dir).where("piece = 0"), "doc_id") == bag([(n,) for n in kept])
+    )

@@ -24,7 +24,12 @@ def plain_counts(doc_id, text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = [*zip(words, words[1:], words[2:])]
     seen = Counter(windows)
-    repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {
+        start + step
+        for start, window in enumerate(windows)
+        if seen[window] > 1
+        for step in range(3)
+    }
     return (
         doc_id,
         len(words),
@@ -48,14 +53,18 @@ def labelled_measures(spark, groups):
         for _ in range(count)
     ]
     counts = ", ".join(f"{name} BIGINT" for name in SIGNALS)
-    table = spark.createDataFrame(rows, f"doc_id BIGINT, stratum STRING, {counts}, base_failed BOOLEAN, quality INT")
+    table = spark.createDataFrame(
+        rows, f"doc_id BIGINT, stratum STRING, {counts}, base_failed BOOLEAN, quality INT"
+    )
     return table.drop("quality"), table.select("doc_id", "quality")
 
 
 @pytest.mark.parametrize(("failures", "trials"), [(0, 59), (3, 40), (25, 1000)])
 def test_the_bound_leaves_exactly_the_error_probability(failures, trials):
     rate = quality.upper_bound(failures, trials, 0.0125)
-    tail = sum(math.comb(trials, n) * rate**n * (1 - rate) ** (trials - n) for n in range(failures + 1))
+    tail = sum(
+        math.comb(trials, n) * rate**n * (1 - rate) ** (trials - n) for n in range(failures + 1)
+    )
     assert tail == pytest.approx(0.0125)
     assert quality.upper_bound(trials, trials, 0.05) == quality.upper_bound(0, 0, 0.05) == 1
 
@@ -79,17 +88,23 @@ def test_a_stratum_gets_cutoffs_only_if_its_own_holdout_proves_them(spark):
     calibration = quality.calibrate(measures, labels)
     assert calibration.ladder[0]["symbols"] == 155
     chosen = {row.stratum: row for row in calibration.strata.collect()}
-    assert {name: row.step for name, row in chosen.items()} == {"proven": 1, "thin": 0, "code": 0, None: 1}
+    assert {name: row.step for name, row in chosen.items()} == {
+        "proven": 1, "thin": 0, "code": 0, None: 1
+    }
     assert chosen["proven"].risk_bound == pytest.approx(1 - 0.0125 ** (1 / 86))
     rejected = quality.apply_cutoffs(measures, calibration).where("NOT kept")
     assert bag(rejected, "stratum", "n_symbols") == {("proven", 300): 50, (None, 300): 30}
 
 
 def test_odd_rows_and_labels(spark):
-    rows = [*odd_rows(), (30, "a # b\n \n \na # b\na # b\r\n<é>\n<é>"), (31, "x y z"), (32, "x y z")]
+    rows = [
+        *odd_rows(), (30, "a # b\n \n \na # b\na # b\r\n<é>\n<é>"), (31, "x y z"), (32, "x y z")
+    ]
     labels = [(5, 1, 0), (5, 1, 0), (6, 0, 0), (6, 1, 0), (7, None, None), (None, 0, 0), (99, 1, 1)]
     judged = quality.judge_quality(
-        with_clashing_columns(documents(spark, rows)), spark.createDataFrame(labels, SCHEMAS["labels"])
+        with_clashing_columns(documents(spark, rows)), spark.createDataFrame(
+            labels, SCHEMAS["labels"]
+        )
     )
     expected = [plain_counts(*row) for row in rows]
     assert bag(judged, *COUNTS, "kept") == bag([(*row, not row[-1]) for row in expected])
@@ -103,7 +118,9 @@ def test_empty_tables(spark):
 def test_sample_data(spark, sample_dir):
     table = read_corpus(spark, sample_dir, "documents")
     judged = queries.quality_verdicts(spark, sample_dir)
-    assert bag(judged, *COUNTS) == bag([plain_counts(row.doc_id, row.text) for row in table.collect()])
+    assert (
+        bag(judged, *COUNTS) == bag([plain_counts(row.doc_id, row.text) for row in table.collect()])
+    )
 
     labelled = judged.join(read_corpus(spark, sample_dir, "labels"), "doc_id").join(table, "doc_id")
     verdicts = bag(labelled.where("lang = 'en' AND NOT base_failed"), "quality", "kept")

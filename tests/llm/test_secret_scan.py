@@ -26,7 +26,12 @@ LEAKS = [
 ]
 
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    (
+        "assign",
+        r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        2,
+        8,
+    ),
     ("access", r"AKIA[A-Z0-9]+", 0, 16),
     ("hex", r"[0-9a-f]+", 0, 32),
 ]
@@ -64,7 +69,9 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
         return spark.createDataFrame(rows, "path STRING, revision INT, text STRING")
 
     ledger = replace(ledger, rules=BASE_RULES)
-    old = [("a.env", 1, "token=abcdefghij"), ("a.env", 2, "removed"), ("b.env", 1, "token=abcdefghij")]
+    old = [
+        ("a.env", 1, "token=abcdefghij"), ("a.env", 2, "removed"), ("b.env", 1, "token=abcdefghij")
+    ]
     assert ledger.scan(history(*old)) == 2 * 3
     assert ledger.scan(history(*old)) == 0
     grown = history(*old, ("moved.env", 3, "token=abcdefghij"), ("c.txt", 3, HEX))
@@ -77,7 +84,9 @@ def test_only_unseen_pairs_of_blob_and_rule_version_are_scanned(spark, ledger):
 
     stricter = replace(ledger, rules=(replace(BASE_RULES[0], min_length=11), *BASE_RULES[1:]))
     assert stricter.scan(grown) == 3 * 1
-    assert bag(stricter.find_secrets(grown, ["path"]).where("size(secrets) > 0"), "path") == {("c.txt",): 1}
+    assert bag(
+        stricter.find_secrets(grown, ["path"]).where("size(secrets) > 0"), "path"
+    ) == {("c.txt",): 1}
 
 
 def test_redaction_replaces_every_kind_and_nothing_else(spark, ledger):

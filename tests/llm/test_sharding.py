@@ -28,18 +28,24 @@ def shard_sizes(placed, size) -> list[int]:
 
 def test_propagation_finds_communities_within_the_quotas(spark):
     chance = random.Random(4)
-    links = [(node, node // 10 * 10 + chance.randrange(10)) for node in range(400) for _ in range(4)]
+    links = [
+        (node, node // 10 * 10 + chance.randrange(10)) for node in range(400) for _ in range(4)
+    ]
     links += [(chance.randrange(400), chance.randrange(400)) for _ in range(20)]
     nodes = spark.range(400).toDF("doc_id")
     balance = Balance(shards=4, slack=0.3, steps=5)
-    placed = sharding.assign_shards(nodes, spark.createDataFrame(links, LINKS), F.lit(1), balance).collect()
+    placed = sharding.assign_shards(
+        nodes, spark.createDataFrame(links, LINKS), F.lit(1), balance
+    ).collect()
     assert len(placed) == 400 and max(shard_sizes(placed, lambda _: 1)) <= 130
     shards = {row.doc_id: row.shard for row in placed}
     assert sum(shards[one] != shards[other] for one, other in links) < 0.25 * len(links)
 
 
 def test_a_group_with_a_third_of_the_rows_is_split_and_small_groups_are_not(spark):
-    texts = ["copy"] * 200 + [f"p{n % 40:03}" for n in range(120)] + [f"u{n:03}" for n in range(280)]
+    texts = ["copy"] * 200 + [f"p{n % 40:03}" for n in range(120)] + [
+        f"u{n:03}" for n in range(280)
+    ]
     table = documents(spark, enumerate(texts))
     links = sharding.group_links(table, "text")
     placed = sharding.assign_shards(table, links, sharding.stored_size(), Balance(6)).collect()
@@ -51,7 +57,9 @@ def test_a_group_with_a_third_of_the_rows_is_split_and_small_groups_are_not(spar
 def test_odd_rows_and_links(spark, tmp_path):
     table = with_clashing_columns(documents(spark, odd_rows()))
     links = [(5, 6), (6, 5), (5, 6), (7, 8), (2, 2), (3, None), (4, 404), (405, 4)]
-    placed = sharding.assign_shards(table, spark.createDataFrame(links, LINKS), sharding.stored_size(), Balance(3))
+    placed = sharding.assign_shards(
+        table, spark.createDataFrame(links, LINKS), sharding.stored_size(), Balance(3)
+    )
     assert set(placed.columns) == set(table.columns)
     assert bag(placed, "doc_id", "text", "size") == bag(table, "doc_id", "text", "size")
 
@@ -64,13 +72,20 @@ def test_odd_rows_and_links(spark, tmp_path):
 
 def test_no_rows(spark):
     table = documents(spark, [])
-    assert sharding.assign_shards(table, sharding.group_links(table, "text"), F.lit(1), Balance(1)).count() == 0
+    assert sharding.assign_shards(
+        table, sharding.group_links(table, "text"), F.lit(1), Balance(1)
+    ).count() == 0
 
 
 def test_sample_data(spark, sample_dir):
-    texts = {row.doc_id: row.text.encode() for row in read_corpus(spark, sample_dir, "documents").collect()}
+    texts = {
+        row.doc_id: row.text.encode()
+        for row in read_corpus(spark, sample_dir, "documents").collect()
+    }
     placed = queries.shard_assignment(spark, sample_dir).collect()
-    expected = [(doc_id, len(text) + 8, zlib.crc32(text), "bytes") for doc_id, text in texts.items()]
+    expected = [
+        (doc_id, len(text) + 8, zlib.crc32(text), "bytes") for doc_id, text in texts.items()
+    ]
     assert bag([row[:4] for row in placed]) == bag(expected)
     sizes = shard_sizes(placed, lambda row: row.size)
     assert len(sizes) == 24 and max(sizes) <= 1.025 * min(sizes)

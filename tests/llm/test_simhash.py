@@ -34,7 +34,9 @@ def plain_components(rows):
     prints = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     groups = plain_groups([fingerprint for _, fingerprint in prints], 2)
     for doc_id, own in prints:
-        ids = [other_id for other_id, other in prints if other in groups[own] and other_id is not None]
+        ids = [
+            other_id for other_id, other in prints if other in groups[own] and other_id is not None
+        ]
         yield doc_id, own, min(ids, default=None)
 
 
@@ -45,10 +47,14 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark, max_distance, bu
     for centre in (chance.getrandbits(64), 0):
         unstable = [63, *chance.sample(range(63), 17)]
         for _ in range(250):
-            flipped = centre ^ sum(1 << bit for bit in chance.sample(unstable, chance.randint(0, 9)))
+            flipped = centre ^ sum(
+                1 << bit for bit in chance.sample(unstable, chance.randint(0, 9))
+            )
             prints.add(flipped - (flipped >> 63 << 64))
     table = spark.createDataFrame([(one,) for one in prints], "fingerprint BIGINT")
-    links = simhash.close_links(table, simhash.SimHash(max_distance=max_distance, bucket_size=bucket_size))
+    links = simhash.close_links(
+        table, simhash.SimHash(max_distance=max_distance, bucket_size=bucket_size)
+    )
     groups = plain_groups(prints, max_distance)
     assert len(set(groups.values())) > 10
     expected = [(one, min(group)) for one, group in groups.items() if one != min(group)]
@@ -59,20 +65,28 @@ def test_a_long_chain_and_a_hub_are_connected(spark):
     chain = random.Random(2).sample(range(24), 24)
     links = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(100, 300)), (500, 500)]
     roots = components.connect(spark.createDataFrame(links, components.LINK))
-    expected = [(node, 0) for node in range(1, 24)] + [(node, 100) for node in [*range(101, 300), 999]]
+    expected = [(node, 0) for node in range(1, 24)] + [
+        (node, 100) for node in [*range(101, 300), 999]
+    ]
     assert bag(roots) == bag(expected)
 
 
 def test_odd_rows(spark):
-    rows = [*odd_rows(), (50, prose(50, 2000)), (49, f"{prose(50, 2000)} ONE more"), (51, "TWO\twords")]
+    rows = [
+        *odd_rows(), (50, prose(50, 2000)), (49, f"{prose(50, 2000)} ONE more"), (51, "TWO\twords")
+    ]
     table = with_clashing_columns(documents(spark, rows))
     found = simhash.near_duplicates(table).collect()
     expected = [*plain_components(rows)]
-    assert bag([(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]) == bag(expected)
+    assert bag(
+        [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in found]
+    ) == bag(expected)
 
     kept = simhash.keep_one_per_group(table)
     assert kept.columns == table.columns
-    assert bag(kept, "doc_id") == bag([(n,) for n in (None, -5, 2, 3, 4, 5, 7, 8, 8, 9, 10, 49, 2**62)])
+    assert bag(kept, "doc_id") == bag(
+        [(n,) for n in (None, -5, 2, 3, 4, 5, 7, 8, 8, 9, 10, 49, 2**62)]
+    )
 
 
 def test_no_rows(spark):

@@ -19,7 +19,9 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 def plain_removal(rows, length):
     texts = [(doc_id, tuple(WORD.findall(text or ""))) for doc_id, text in rows]
-    seen = Counter(words[at : at + length] for _, words in texts for at in range(len(words) - length + 1))
+    seen = Counter(
+        words[at : at + length] for _, words in texts for at in range(len(words) - length + 1)
+    )
     for doc_id, words in texts:
         starts = [at for at in range(len(words)) if seen[words[at : at + length]] > 1]
         removed = {at + step for at in starts for step in range(length)}
@@ -76,5 +78,7 @@ def test_no_rows(spark):
 
 def test_sample_data(spark, small_dir):
     rows = read_corpus(spark, small_dir, "documents").select("doc_id", "text").collect()
-    expected = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in plain_removal(rows, 35)]
+    expected = [
+        (*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in plain_removal(rows, 35)
+    ]
     assert bag(queries.repeated_passages(spark, small_dir)) == bag(expected)

@@ -73,7 +73,9 @@ def test_no_rows_make_an_empty_store_that_is_not_written_over(spark, tmp_path):
 
 
 def test_sample_data(spark, small_dir):
-    ids, texts = zip(*read_corpus(spark, small_dir, "documents").sort("doc_id")["doc_id", "text"].collect())
+    ids, texts = zip(
+        *read_corpus(spark, small_dir, "documents").sort("doc_id")["doc_id", "text"].collect()
+    )
     blobs = encoded(texts)
     sizes = [len(blob) // 4 for blob in blobs]
     expected = zip(ids, np.cumsum(sizes) - sizes, sizes, map(zlib.crc32, blobs))
