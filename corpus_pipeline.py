@@ -45,11 +45,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's pieces, with their token ids, a checksum of those, and their place in a sequence."""
+    """Every row's pieces, with their token ids, their checksum and their place in a sequence."""
     vocabulary = tokenizer_path(queries.PACKING_VOCABULARY)
     pieces = packing.cut_pieces(docs, vocabulary, queries.END_ID, queries.SEQUENCE_LENGTH)
     packed = packing.pack(pieces, queries.SEQUENCE_LENGTH).withColumn("ids_crc32", F.crc32("ids"))
-    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids")
+    return packed.select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "ids"
+    )
 
 
 STAGES = [
