@@ -8,9 +8,13 @@ only if the text was exactly one JSON value. A *document* is that two-element va
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.extreme_json import SHORTEST_EXTREME_TEXT, within_limits
+
 
 def once(*columns: Column | str) -> Column:
     """Select costly columns in such a way that later filters may use them freely.
@@ -28,14 +32,29 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def with_document(rows: DataFrame, text: str, into: str) -> DataFrame:
     """Add the document parsed from the column ``text``; null unless it is strict JSON."""
-    seal = f"xxhash64({text})"
-    parsed = rows.withColumn(
-        "_sealed", F.expr(f"try_parse_json(concat('[', {text}, ',', {seal}, ']'))")
-    )
-    intact = F.expr(f"IF(try_variant_get(_sealed, '$[1]', 'bigint') = {seal}, _sealed, NULL)")
+    first_try, second_try, intact = _parsing_steps(text)
+    parsed = rows.withColumn("_sealed", first_try).withColumn("_sealed", second_try)
     return evaluate_once(parsed, **{into: intact}).drop("_sealed")
 
 
+@cache
+def _parsing_steps(text: str) -> tuple[Column, Column, Column]:
+    """The second try costs more, and is made only for long texts that the first has refused."""
+    seal, sealed = F.xxhash64(text), F.col("_sealed")
+
+    def parse(spelling: Column) -> Column:
+        return F.try_parse_json(
+            F.concat(F.lit("["), spelling, F.lit(","), seal.cast("string"), F.lit("]"))
+        )
+
+    may_be_extreme = sealed.isNull() & (F.octet_length(text) >= SHORTEST_EXTREME_TEXT)
+    return (
+        parse(F.col(text)),
+        F.when(may_be_extreme, parse(within_limits(F.col(text)))).otherwise(sealed),
+        F.when(F.try_variant_get(sealed, "$[1]", "bigint") == seal, sealed),
+    )
+
+
 def member(document: str, path: str = "", as_type: str = "variant") -> Column:
     """The member at a dotted path, or the root, coerced to a Spark type.
 

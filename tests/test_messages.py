@@ -164,3 +164,23 @@ def test_consumer_log_lines(spark):
 )
 def test_refresh_interval_falls_back_to_the_default(setting, interval):
     assert consumer.refresh_interval(setting) == interval
+
+
+def test_extra_members_of_any_depth_and_key_length_do_not_matter(spark):
+    deep = '[{"a": ' * 600 + '"]}"' + "}]" * 600
+    faults = {
+        f'"extra": {deep}': None,
+        f'"{"k" * 60_000}": 1': None,
+        f'"extra": {{"{"k" * 60_000}" : {deep}}}': None,
+        f'"extra": {deep.replace("}]", " 2}]", 1)}': "bad_json",
+        f'"extra": {deep.replace("}]}]", "]}}]", 1)}': "bad_json",
+        f'"extra": {deep[:-1]}': "bad_json",
+        f'"extra": {deep}}}, {{"second": 1': "bad_json",
+        f'"{"k" * 60_000}\\x": 1': "bad_json",
+    }
+    payloads = [f"{message()[:-1]}, {extra}}}" for extra in faults]
+    records = frame(spark, "topic_records", [make.record(*pair) for pair in enumerate(payloads)])
+    found = rows_of(messages.verdicts(records), "record_offset", "fault", "price")
+    assert [row[1:] for row in found] == [
+        (fault, None if fault else Decimal("100.5")) for fault in faults.values()
+    ]
