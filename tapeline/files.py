@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, so that it means the same anywhere."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def lone_file_size(spark: SparkSession, path: str) -> int | None:
     """The size in bytes of the file at ``path``; None for a folder, or for nothing."""
     file_system, location = _locate(spark, path)

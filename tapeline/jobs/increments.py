@@ -10,11 +10,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import Moment, from_micros, instant, to_utc
+from tapeline.journal import Journal
 from tapeline.sinks.events import EventTable
-from tapeline.sinks.versions import Journal
 
 log = logging.getLogger(__name__)
 
+# As ``until``, this takes every stored trade without a look for the newest.
+END_OF_TIME = "9999-12-31T23:59:59.999999+00:00"
+
 
 class Reach(NamedTuple):
     """The trades of the loads through ``last_load`` that were ingested before ``until``.

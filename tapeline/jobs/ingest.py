@@ -15,10 +15,10 @@ from tapeline import files
 from tapeline.functions.clock import Moment
 from tapeline.jobs.refresh import refresh_all
 from tapeline.operators import consumer, deliveries, push, redelivery
-from tapeline.operators.joins import not_yet_in
+from tapeline.operators.joins import narrowed_to, not_yet_in
 from tapeline.sinks.lake import Lake
 from tapeline.sinks.tables import Table, appending, by_hash
-from tapeline.workspace import cached, concurrently, materialize
+from tapeline.workspace import cached, concurrently, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -102,19 +102,29 @@ def record_metric_samples(lake: Lake, records: DataFrame) -> Table:
 def route_dead_letters(
     lake: Lake, requests: DataFrame, policy: redelivery.RetryPolicy = redelivery.DEFAULT_POLICY
 ) -> DataFrame:
-    """Add a request history's dead messages to the dead-letter table, and return that table.
+    """Add the messages that these requests kill to the dead-letter table, and return that table.
 
-    A message that is there already is replaced, since it may have been attempted again. The
-    history's retry set is published beside the table.
+    Attempts are kept by their request id, and a message is judged by all that it ever had. Requests
+    may therefore come in any portions, late or again. The retry set is published beside the table.
     """
     buckets = by_hash("message_id", _DEAD_LETTER_BUCKETS)
-    table = lake.table("dead_letters", redelivery.DEAD_LETTERS, ["message_id"], buckets)
-    attempts = materialize(redelivery.attempts_of(deliveries.from_push(requests)))
-    states = redelivery.settle(attempts, policy=policy)
-    with cached(states.where("state != 'acknowledged'")) as failing:
-        concurrently(
-            lake.spark,
-            lambda: table.upsert(redelivery.dead_letters(failing)),
-            lambda: lake.snapshots("retry_set").write(redelivery.retry_set(failing)),
-        )
+    table = lake.versioned("dead_letters", redelivery.DEAD_LETTERS, ["message_id"], buckets)
+    retry_set = lake.snapshots("retry_set")
+    attempts = redelivery.attempts_of(deliveries.from_push(requests))
+    history = lake.table("push_attempts", attempts.schema, ["request_id"])
+    with scratch_scope():
+        if history.is_blank():
+            history.append(attempts)
+            relevant = history.read()
+        else:
+            offered = history.stage(attempts)
+            history.insert_absent(offered)
+            undecided = offered.rows.select("message_id")
+            if retry_set.find_latest():
+                undecided = undecided.union(retry_set.read().select("message_id"))
+            relevant = narrowed_to(history.read(), undecided)
+        states = redelivery.settle(relevant, policy=policy)
+        failing = materialize(states.where("state != 'acknowledged'"))
+        table.upsert(redelivery.dead_letters(failing))
+        retry_set.write(redelivery.retry_set(failing))
     return table.read()

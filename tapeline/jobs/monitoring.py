@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tapeline.operators import counters, logs, metric_history
 from tapeline.sinks.lake import Lake
 from tapeline.sinks.tables import by_day
-from tapeline.workspace import materialize
+from tapeline.workspace import materialize, scratch_scope
 
 
 def write_typed_logs(lake: Lake, entries: DataFrame) -> DataFrame:
@@ -19,8 +19,17 @@ def write_typed_logs(lake: Lake, entries: DataFrame) -> DataFrame:
 
 
 def write_counters(lake: Lake, entries: DataFrame) -> DataFrame:
-    """Recount the days that ``entries`` covers, which it must hold whole; return all points."""
-    points = counters.minute_points(entries)
+    """Count the entries that no earlier run has counted, and return all points.
+
+    Counted entries are kept by their log id, and each day that ``entries`` touches is recounted
+    from them. Entries may therefore come in any portions, late or again.
+    """
+    counted = counters.counted_entries(entries, counters.ALL_COUNTERS)
+    seen = lake.table("counted_entries", counted.schema, ["log_id"], by_day("logged_at"))
+    with scratch_scope():
+        offered = seen.stage(counted)
+        seen.insert_absent(offered, same_partition=True)
+    points = counters.points_of(seen.read(offered.partitions))
     keys = ["metric", "bucket_start"]
     table = lake.table("counter_points", points.schema, keys, by_day("bucket_start"))
     table.replace_partitions(points)

@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import Moment, instant
-from tapeline.jobs.increments import Increment, open_increments
+from tapeline.jobs.increments import open_increments
 from tapeline.operators import lag, rollup, summaries
+from tapeline.operators.joins import measured
 from tapeline.operators.logs import REFRESH
 from tapeline.sinks.lake import Lake
-from tapeline.sinks.tables import by_date
+from tapeline.sinks.tables import Staged, by_date
 from tapeline.sources import schemas
 from tapeline.sources.tables import empty_table
-from tapeline.workspace import cached, materialize
+from tapeline.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -29,11 +30,12 @@ _URL_LOGIN = re.compile(r"(?<=://)\S*@")
 _SECRET_SETTING = re.compile(r"(?i)((?:password|secret|token|key|signature|sig)=)[^\s&;]+")
 
 
-def _upsert(lake: Lake, aggregates: DataFrame, run_time: Moment | None) -> int:
+def _upsert(lake: Lake, aggregates: DataFrame, run_time: Moment | None) -> Staged:
     stamped = aggregates.withColumn("updated_at", instant(run_time or datetime.now(UTC)))
-    written = lake.minute_aggregates.upsert(stamped)
-    log.info("refreshed %d minute aggregates", written)
-    return written
+    changes = lake.minute_aggregates.stage(stamped)
+    lake.minute_aggregates.upsert(changes)
+    log.info("refreshed %d minute aggregates", changes.count)
+    return changes
 
 
 def refresh_all(lake: Lake, run_time: Moment | None = None) -> int:
@@ -41,45 +43,43 @@ def refresh_all(lake: Lake, run_time: Moment | None = None) -> int:
 
     Stored windows without trades are kept.
     """
-    return _upsert(lake, rollup.minute_rollup(lake.events.read()), run_time)
+    with scratch_scope():
+        return _upsert(lake, rollup.minute_rollup(lake.events.read()), run_time).count
 
 
-def refresh_windows(lake: Lake, windows: DataFrame, run_time: Moment | None = None) -> int:
-    """Recompute some distinct windows from all their trades, reading only the days they lie in."""
-    with cached(windows):
-        return _upsert(lake, rollup.minute_rollup(_trades_around(lake, windows), windows), run_time)
-
+def refresh_incrementally(
+    lake: Lake, until: Moment | None = None, run_time: Moment | None = None
+) -> DataFrame:
+    """Refresh the windows of the trades that no earlier call took, if ingested before ``until``.
 
-def _trades_around(lake: Lake, windows: DataFrame) -> DataFrame:
-    return lake.events.read_with_loads(list(lake.minute_aggregates.partition_sizes(windows)))
+    Returns the rows written, each with its number of ``new_events`` and its ``action``.
+    """
+    written = empty_table(lake.spark, _INCREMENT_ROWS)
+    for _, changes in refresh_steps(lake, until, run_time):
+        written = written.unionByName(changes.rows)
+    return written.drop("updated_at")
 
 
-def refresh_incrementally(lake: Lake, until: Moment | None = None) -> DataFrame:
-    """Refresh the windows of the trades that no earlier call took, if ingested before ``until``.
+def refresh_steps(
+    lake: Lake, until: Moment | None = None, run_time: Moment | None = None
+) -> Iterator[tuple[int, Staged]]:
+    """Carry out ``refresh_incrementally``, yielding each increment's number and written rows.
 
-    Returns the rows written, each with its number of ``new_events`` and its ``action``.
+    The first increment of a lake covers all its trades. Later ones read only the days that they
+    touch. An increment counts as done once the next is asked for.
     """
-    written = empty_table(lake.spark, _INCREMENT_ROWS).drop("updated_at")
     for increment in open_increments(lake.journal("incremental_refresh"), lake.events, until):
-        events = lake.events.read_with_loads()
-        if increment.start is None:
-            changes = materialize(_increment_rollup(events, increment))
-        else:
-            with cached(rollup.windows_of(events.where(increment.holds()))) as windows:
-                trades = _trades_around(lake, windows)
-                changes = materialize(_increment_rollup(trades, increment, windows))
-        _upsert(lake, changes, increment.end.until)
-        written = written.unionByName(changes)
-    return written
-
-
-def _increment_rollup(
-    events: DataFrame, increment: Increment, windows: DataFrame | None = None
-) -> DataFrame:
-    visible = events.where(~increment.end.misses())
-    aggregates = rollup.minute_rollup(visible, windows, new_events=F.count_if(increment.holds()))
-    action = F.expr("IF(new_events < event_count, 'updated', 'inserted')")
-    return aggregates.withColumn("action", action)
+        days = windows = None
+        if increment.start:
+            new_trades = lake.events.read_with_loads().where(increment.holds())
+            touched = lake.minute_aggregates.stage(rollup.windows_of(new_trades))
+            days, windows = touched.partitions, measured(touched.rows, touched.key_bytes)
+        visible = lake.events.read_with_loads(days).where(~increment.end.misses())
+        aggregates = rollup.minute_rollup(
+            visible, windows, new_events=F.count_if(increment.holds())
+        )
+        action = F.expr("IF(new_events < event_count, 'updated', 'inserted')")
+        yield increment.number, _upsert(lake, aggregates.withColumn("action", action), run_time)
 
 
 @contextmanager

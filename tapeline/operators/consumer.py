@@ -32,14 +32,16 @@ def _lag() -> Column:
     return seconds_between("event_timestamp", "arrived_at")
 
 
-def metric_samples(deliveries: DataFrame, processed: int = 0, last_metric_id: int = 0) -> DataFrame:
+def metric_samples(
+    deliveries: DataFrame, processed: int = 0, last_metric_id: int = 0, count: int | None = None
+) -> DataFrame:
     """The samples for a stretch of the topic: three per valid message, one mark per faulty one.
 
     ``processed`` and ``last_metric_id`` are where the running total and the sample ids stood
-    before this stretch. ``deliveries`` is read several times and should be cached.
+    before this stretch, and ``count`` its length, if known. ``deliveries`` is read several times.
     """
     records = deliveries.select(*TOPIC_ORDER, F.isnull("fault").alias("ok"), _lag().alias("lag"))
-    counted = OrderedScan.of(records, TOPIC_ORDER).annotate(
+    counted = OrderedScan.of(records, TOPIC_ORDER, row_count=count).annotate(
         records, {"read_before": tally(), "ok_before": tally(F.col("ok"))}
     )
     samples = f"""

@@ -78,11 +78,13 @@ def minute_points(entries: DataFrame, labelled: bool = False) -> DataFrame:
     does not have, is the empty string.
     """
     labels = LABELS if labelled else ()
-    return (
-        counted_entries(entries, ALL_COUNTERS, *map(_label, labels))
-        .groupBy("metric", floor_time("logged_at", MINUTE).alias("bucket_start"), *labels)
-        .agg(F.count("*").alias("delta"))
-    )
+    return points_of(counted_entries(entries, ALL_COUNTERS, *map(_label, labels)), *labels)
+
+
+def points_of(counted: DataFrame, *labels: str) -> DataFrame:
+    """The points of some ``counted_entries``, split by the given label columns."""
+    minute = floor_time("logged_at", MINUTE).alias("bucket_start")
+    return counted.groupBy("metric", minute, *labels).agg(F.count("*").alias("delta"))
 
 
 def _label(name: str) -> Column:

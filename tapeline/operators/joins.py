@@ -12,27 +12,34 @@ from tapeline.operators.ordering import OrderedScan, greatest, least
 BROADCAST_BYTES = 32 * 1024 * 1024
 _BYTES_PER_FIELD = 24
 _SALTS = 1024
+# As a table of words, a Bloom filter of this size fits the broadcast limit. It lets through about
+# one stored key in a hundred for three million keys sought.
+_FILTER_WORDS = 1 << 19
+_FILTER_BITS_PER_KEY = 4
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure rows, long texts and lists included, against the broadcast limit."""
+def broadcast_size(rows: DataFrame) -> Column:
+    """An aggregate that gives the bytes of the rows, long texts and lists included."""
     sizes = [str(_BYTES_PER_FIELD * len(rows.columns))]
-    sizes += [
-        f"coalesce(octet_length({name}), 0)"
-        for name, data_type in rows.dtypes
-        if data_type in ("string", "binary")
-    ]
-    sizes += [
-        f"coalesce(octet_length(to_json({name})) + {_BYTES_PER_FIELD} * size({name}), 0)"
-        for name, data_type in rows.dtypes
-        if data_type.startswith("array")
-    ]
-    return (rows.selectExpr(f"sum({' + '.join(sizes)})").first()[0] or 0) <= BROADCAST_BYTES
-
-
-def measured(rows: DataFrame) -> DataFrame:
+    for name, data_type in rows.dtypes:
+        if data_type in ("string", "binary"):
+            sizes.append(f"octet_length({name})")
+        elif data_type.startswith("array"):
+            sizes.append(f"octet_length(to_json({name})) + {_BYTES_PER_FIELD} * size({name})")
+    row_bytes = " + ".join(f"coalesce({size}, 0)" for size in sizes)
+    return F.expr(f"coalesce(sum({row_bytes}), 0)")
+
+
+def fits_broadcast(rows: DataFrame, size: int | None = None) -> bool:
+    """Whether rows are within the broadcast limit; they are measured unless ``size`` is known."""
+    if size is None:
+        size = rows.agg(broadcast_size(rows)).first()[0]
+    return size <= BROADCAST_BYTES
+
+
+def measured(rows: DataFrame, size: int | None = None) -> DataFrame:
     """The rows as a join side: broadcast if they measure small enough, else shuffled."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
+    return F.broadcast(rows) if fits_broadcast(rows, size) else rows
 
 
 def having_keys(rows: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -50,21 +57,41 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
-def not_yet_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key ``stored`` lacks. Keys are unique on both sides.
+def not_yet_in(
+    rows: DataFrame, stored: DataFrame, keys: Sequence[str], key_bytes: int | None = None
+) -> DataFrame:
+    """The rows whose key ``stored`` lacks; they are read several times. Keys are unique."""
+    known = stored_among(stored, rows.select(*keys), key_bytes)
+    return rows.join(known, list(keys), "left_anti").select(*rows.columns)
+
 
-    Keys that count up, such as offsets and days, are looked for only within the rows' own range,
-    which skips the older files. An anti-join can only broadcast the stored side, which is the
-    large one, so for a small batch that is first narrowed to the batch's keys, in a single scan.
-    ``rows`` is read several times and should be cached.
+def stored_among(stored: DataFrame, offered: DataFrame, key_bytes: int | None = None) -> DataFrame:
+    """As a join side, at least those unique keys of a large table that are among ``offered``.
+
+    The stored keys are scanned, but never shuffled as a whole. They are narrowed exactly if the
+    offered ones fit a broadcast, which ``key_bytes`` may tell in advance, and else by a Bloom
+    filter. Keys that count up, such as offsets and days, are looked for only within the offered
+    range, which skips the older files.
     """
-    offered, known = rows.select(*keys), stored.select(*keys)
+    known = stored.select(*offered.columns)
     for name in (name for name, data_type in offered.dtypes if data_type in ("bigint", "date")):
         low, high = (offered.agg(extreme(name)).scalar() for extreme in (F.min, F.max))
         known = known.where((F.col(name) >= low) & (F.col(name) <= high))
-    if fits_broadcast(offered):
-        known = F.broadcast(known.join(F.broadcast(offered), list(keys), "left_semi"))
-    return rows.join(known, list(keys), "left_anti").select(*rows.columns)
+    if fits_broadcast(offered, key_bytes):
+        return F.broadcast(known.join(F.broadcast(offered), offered.columns, "left_semi"))
+    return probably_among(known, offered)
+
+
+def probably_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows whose key is among ``wanted``, however many, and a few others; none is shuffled."""
+    digest = f"xxhash64({', '.join(wanted.columns)})"
+    word = F.expr(f"pmod({digest} >> 32, {_FILTER_WORDS})")
+    bits = (f"(1L << int({digest} >> {6 * turn} & 63))" for turn in range(_FILTER_BITS_PER_KEY))
+    mask = F.expr(" | ".join(bits))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probing = rows.withColumns({"_probe": word, "_mask": mask})
+    passes = F.expr("_probe = _word AND _bits & _mask = _mask")
+    return probing.join(F.broadcast(bloom), passes, "left_semi").select(*rows.columns)
 
 
 def salt_of(column: str) -> Column:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 ROWS_PER_CHUNK = 4_000_000
+ROWS_FOR_ONE_TASK = 100_000
 CHUNKS_PER_CORE = 4
 MAX_CHUNKS = 32_768
 SAMPLES_PER_CHUNK = 32
@@ -76,11 +77,15 @@ class OrderedScan:
         order: Sequence[str],
         by: Sequence[str] = (),
         descending: bool = False,
+        row_count: int | None = None,
     ) -> OrderedScan:
         """Choose the cuts from a bounded sample; only groups that need it are split.
 
-        This reads the key columns of ``rows`` twice, so they should be cheap to scan.
+        This reads the key columns of ``rows`` twice, so they should be cheap to scan. A known
+        ``row_count`` that suits a single task spares both readings.
         """
+        if row_count is not None and row_count <= ROWS_FOR_ONE_TASK:
+            return cls(by, order, descending)
         keys = rows.select(*by, *order)
         group = F.xxhash64(*by) if by else F.lit(0)
         cuts = _in_large_groups(_sample_cuts(keys.withColumn("_group", group)))

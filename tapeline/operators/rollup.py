@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tapeline.functions.clock import MINUTE, floor_time, shift
 from tapeline.functions.decimals import exact_mean, exact_sum, narrow_or_fail
-from tapeline.operators.joins import having_keys
 from tapeline.operators.ordering import OrderedScan, total
 from tapeline.operators.series import time_grid
 from tapeline.workspace import materialize
@@ -45,7 +44,7 @@ def minute_rollup(
     if windows is not None:
         # Catalyst moves a broadcast filter below the aggregation. Any other stays above it, where
         # a hot window is one row.
-        measured = having_keys(measured, windows)
+        measured = measured.join(windows, KEYS, "left_semi")
     complaint = F.expr(
         "format_string('total_quantity of %s in the minute at epoch second %d is too large',"
         " symbol, unix_seconds(window_start))"

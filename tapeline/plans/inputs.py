@@ -5,19 +5,18 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tapeline.sinks.lake import Lake
-from tapeline.sources.tables import read_table, table_path
+from tapeline.sources.tables import table_path
 
 
 def lake_over_events(spark: SparkSession, data_dir: str, out: str | None = None) -> Lake:
     """A lake whose event table starts as the folder's ``market_events``, which is not copied."""
-    if out and f"{out.rstrip('/')}/market_events" == table_path(spark, data_dir, "market_events"):
-        return Lake(spark, out)
-    return Lake(spark, out, archive=read_table(spark, data_dir, "market_events"))
+    lake = Lake(spark, out)
+    lake.events.adopt(table_path(spark, data_dir, "market_events"))
+    return lake
 
 
 def lake_over_rollup(spark: SparkSession, data_dir: str, out: str | None = None) -> Lake:
     """As ``lake_over_events``, with a rollup that starts as the folder's ``minute_aggregates``."""
     lake = lake_over_events(spark, data_dir, out)
-    stored = read_table(spark, data_dir, "minute_aggregates")
-    lake.minute_aggregates.insert_absent(stored, same_partition=True)
+    lake.minute_aggregates.adopt(table_path(spark, data_dir, "minute_aggregates"))
     return lake

@@ -51,7 +51,7 @@ def incremental_silver_refresh(
     leaves the table as a full refresh would. Its progress is recorded in the lake.
     """
     lake = lake_over_events(spark, data_dir, out)
-    refresh.refresh_incrementally(lake, until=last_refresh)
+    refresh.refresh_incrementally(lake, until=last_refresh, run_time=last_refresh)
     return refresh.refresh_incrementally(lake)
 
 

@@ -1,4 +1,8 @@
-"""The streaming jobs, run over stored history as it once arrived."""
+"""The streaming jobs, run over stored history as it once arrived.
+
+The history is cut into ``batches`` micro-batches, whose number changes no result. With a lake in
+``out``, a query that was stopped goes on where it was.
+"""
 
 from __future__ import annotations
 
@@ -12,11 +16,10 @@ from tapeline.sinks.lake import Lake
 from tapeline.sources.tables import read_spread, read_table, stream_table
 from tapeline.streaming.aggregates import LiveMinuteAggregates, SlidingVolume, SymbolBoard
 from tapeline.streaming.consumer import TopicConsumer
+from tapeline.streaming.runner import REPLAY_BATCHES, Feed
 from tapeline.streaming.tracking import DeliveryTracker, ErrorAlerts, PublishMatcher
 from tapeline.streaming.trades import LateSplit, MergedPaths, RepeatFilter, TradeEnrichment
 
-Feed = tuple[DataFrame, str]
-
 
 def _topic(spark: SparkSession, data_dir: str) -> Feed:
     return read_spread(spark, data_dir, "topic_records"), "arrived_at"
@@ -37,27 +40,36 @@ def _log_entries(spark: SparkSession, data_dir: str, *watched: counters.LogCount
 
 
 def topic_ingest_job(
-    spark: SparkSession, data_dir: str, *, refresh_interval: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    refresh_interval: str | None = None,
+    batches: int = REPLAY_BATCHES,
+    out: str | None = None,
 ) -> DataFrame:
     """Run the topic consumer over all waiting records, and return the event table.
 
-    Each micro-batch quarantines its faulty records, appends its metric samples and stores the first
-    valid message of each new event. Every ``refresh_interval`` messages, 25 by default, the minutes
-    touched since the last refresh are upserted.
+    Each micro-batch quarantines its faulty records, appends its metric samples and log lines, and
+    stores the first valid message of each new event. Every ``refresh_interval`` messages, 25 by
+    default, and at the end, the minute aggregates are brought up to date.
     """
-    job = TopicConsumer(lake_over_rollup(spark, data_dir), refresh_interval=refresh_interval)
-    return job.replay(_topic(spark, data_dir))
+    job = TopicConsumer(lake_over_rollup(spark, data_dir, out), refresh_interval=refresh_interval)
+    return job.replay(_topic(spark, data_dir), batches=batches)
 
 
 def replay_after_restart(
-    spark: SparkSession, data_dir: str, *, stopped_at: str = "2026-03-12T00:00:00Z"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    stopped_at: str = "2026-03-12T00:00:00Z",
+    out: str | None = None,
 ) -> DataFrame:
     """Consume until a stop, again from the earliest offset, and account for both runs.
 
     The second consumer has no checkpoint. It processes every record again, but inserts only the
     trades that the first did not reach, which is what makes a lost position harmless.
     """
-    lake = lake_over_events(spark, data_dir)
+    lake = lake_over_events(spark, data_dir, out)
     topic = stream_table(spark, data_dir, "topic_records")
 
     def consume(run_no: int, records: DataFrame) -> DataFrame:
@@ -69,75 +81,105 @@ def replay_after_restart(
     return interrupted.union(consume(2, topic))
 
 
-def stream_minute_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_minute_aggregates(
+    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, out: str | None = None
+) -> DataFrame:
     """Minute aggregates with late count and lag, kept current from the stream of trades.
 
     Totals are kept in the state store without a watermark, and after each micro-batch the changed
     windows are upserted into a table.
     """
-    return LiveMinuteAggregates(Lake(spark)).replay(_trades(spark, data_dir))
+    job = LiveMinuteAggregates(Lake(spark, out))
+    return job.replay(_trades(spark, data_dir), batches=batches)
 
 
-def stream_sliding_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sliding_volume(
+    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, out: str | None = None
+) -> DataFrame:
     """Volume and mean price per symbol over five-minute windows that advance every minute."""
-    return SlidingVolume(Lake(spark)).replay(_trades(spark, data_dir))
+    job = SlidingVolume(Lake(spark, out))
+    return job.replay(_trades(spark, data_dir), batches=batches)
 
 
-def stream_symbol_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_symbol_state(
+    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, out: str | None = None
+) -> DataFrame:
     """The live board of each symbol's last trade and running totals."""
-    return SymbolBoard(Lake(spark)).replay(_trades(spark, data_dir, "event_id"))
+    job = SymbolBoard(Lake(spark, out))
+    return job.replay(_trades(spark, data_dir, "event_id"), batches=batches)
 
 
-def stream_late_event_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_event_split(
+    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, out: str | None = None
+) -> DataFrame:
     """The trades diverted for arriving over ten minutes behind their symbol's progress.
 
     A symbol's progress is the latest trade time among its earlier arrivals. The trades that are on
     time go to an output of their own, so none is dropped.
     """
-    late = LateSplit(Lake(spark)).replay(_trades(spark, data_dir, "event_id"))
+    job = LateSplit(Lake(spark, out))
+    late = job.replay(_trades(spark, data_dir, "event_id"), batches=batches)
     return late.drop("price", "quantity")
 
 
-def stream_enrich_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_enrich_trades(
+    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, out: str | None = None
+) -> DataFrame:
     """Each trade with its value and its ratio to the last stored minute average.
 
     The minute must have closed by the trade's own time, however long ago, so a trade is never
     compared with an average that includes it.
     """
-    job = TradeEnrichment(Lake(spark), lambda: read_table(spark, data_dir, "minute_aggregates"))
-    return job.replay(_trades(spark, data_dir, "event_id"))
+    aggregates = read_table(spark, data_dir, "minute_aggregates")
+    job = TradeEnrichment(Lake(spark, out), lambda: aggregates)
+    return job.replay(_trades(spark, data_dir, "event_id"), batches=batches)
 
 
-def stream_merge_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_merge_paths(
+    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, out: str | None = None
+) -> DataFrame:
     """The first valid delivery of each event, over the topic and the push path together."""
-    return MergedPaths(Lake(spark)).replay(_topic(spark, data_dir), _pushes(spark, data_dir))
+    job = MergedPaths(Lake(spark, out))
+    return job.replay(_topic(spark, data_dir), _pushes(spark, data_dir), batches=batches)
 
 
-def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deduplicate(
+    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, out: str | None = None
+) -> DataFrame:
     """The topic's valid messages, without the repeats that come within ten minutes of a pass.
 
     Ids are forgotten once they can suppress nothing, so the memory stays small on an endless topic.
     A suppressed copy does not extend the ten minutes.
     """
-    return RepeatFilter(Lake(spark)).replay(_topic(spark, data_dir))
+    job = RepeatFilter(Lake(spark, out))
+    return job.replay(_topic(spark, data_dir), batches=batches)
 
 
-def stream_delivery_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_delivery_state(
+    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, out: str | None = None
+) -> DataFrame:
     """Whether each push message is acknowledged, still retrying or dead.
 
     A success among the first five attempts, or else the fifth failure, settles a message for good.
     A message is written to the dead-letter output once, in the micro-batch in which it dies.
     """
-    return DeliveryTracker(Lake(spark)).replay(_pushes(spark, data_dir)).drop("first_received_at")
+    job = DeliveryTracker(Lake(spark, out))
+    return job.replay(_pushes(spark, data_dir), batches=batches).drop("first_received_at")
 
 
-def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_error_alerts(
+    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, out: str | None = None
+) -> DataFrame:
     """The error alerts raised from the log stream, despite repeated and late entries."""
-    return ErrorAlerts(Lake(spark)).replay(_log_entries(spark, data_dir, *counters.ERROR_COUNTERS))
+    job = ErrorAlerts(Lake(spark, out))
+    return job.replay(_log_entries(spark, data_dir, *counters.ERROR_COUNTERS), batches=batches)
 
 
-def stream_publish_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_publish_match(
+    spark: SparkSession, data_dir: str, *, batches: int = REPLAY_BATCHES, out: str | None = None
+) -> DataFrame:
     """Whether each published message was processed within its ten minutes of retention."""
     receipts = read_table(spark, data_dir, "publish_receipts"), "published_at"
     entries = _log_entries(spark, data_dir, counters.WORKER_PROCESSED)
-    return PublishMatcher(Lake(spark)).replay(receipts, entries)
+    job = PublishMatcher(Lake(spark, out))
+    return job.replay(receipts, entries, batches=batches)

@@ -2,34 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapeline.functions.clock import DAY, instant, shift
-from tapeline.sinks.tables import Table, by_day
-from tapeline.sinks.versions import Journal
+from tapeline.journal import Journal
+from tapeline.sinks.tables import AdoptingTable, by_day
 from tapeline.sources import schemas
+from tapeline.sources.tables import read_folders
 
 
-class EventTable(Table):
+class EventTable(AdoptingTable):
     """The stored trades: append-only, one row per event id, partitioned by trade date.
 
     Every append is a *load*. Its rows carry its number, and the journal ``loads`` lists it once it
     is complete, so incremental jobs can tell what is new whatever times the rows have.
 
-    An ``archive`` of trades stored earlier is adopted where it lies, as load 0. It counts as part
-    of the table in every read and key check, and is never copied or written to.
+    Adopted trades stay where they lie, as load 0. They count as part of the table in every read and
+    key check, and are never copied or written to.
     """
 
-    def __init__(self, path: str, loads: Journal, archive: DataFrame | None = None):
+    def __init__(self, path: str, loads: Journal):
         schema = f"{schemas.MARKET_EVENTS}, load_no BIGINT"
         by_trade_date = by_day("event_timestamp", "event_date")
         super().__init__(loads.spark, path, schema, ["event_id"], by_trade_date)
         self.loads = loads
-        self.archive = archive
 
     def append(self, rows: DataFrame) -> None:
         """Add trades whose ids are known to be new, as the next load."""
@@ -37,16 +37,16 @@ class EventTable(Table):
         super().append(_in_load(rows, number))
         self.loads.put(number, {"completed_at": datetime.now(UTC).isoformat()})
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """All trades, or those of the given trade dates."""
         return self.read_with_loads(partitions).drop("load_no")
 
-    def read_with_loads(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def read_with_loads(self, partitions: Collection[str] | None = None) -> DataFrame:
         """As ``read``, with each trade's ``load_no``."""
-        own = super().read(partitions)
-        if self.archive is None or partitions == []:
+        own, adopted = super().read(partitions), self.manifest().adopted
+        if not adopted or (partitions is not None and not partitions):
             return own
-        archived = _in_load(self.archive, 0)
+        archived = _in_load(read_folders(self.spark, adopted, schemas.MARKET_EVENTS), 0)
         if partitions is not None:
             # The plain range is what lets Parquet statistics skip files of the archive.
             traded = F.col("event_timestamp")
@@ -57,9 +57,6 @@ class EventTable(Table):
             )
         return own.unionByName(archived)
 
-    def is_blank(self) -> bool:
-        return self.archive is None and super().is_blank()
-
 
 def _in_load(trades: DataFrame, number: int) -> DataFrame:
     return trades.withColumn("load_no", F.lit(number).cast("bigint"))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from tapeline.journal import Journal
+from tapeline.sinks.batches import BatchTable, CarriedState, ChangeLog
 from tapeline.sinks.events import EventTable
-from tapeline.sinks.tables import BatchTable, CarriedState, ChangeLog, Partitioning, Table, by_day
-from tapeline.sinks.versions import Journal, Snapshots
+from tapeline.sinks.tables import Partitioning, Table, VersionedTable, by_day
+from tapeline.sinks.versions import Snapshots
 from tapeline.sources import schemas
 from tapeline.sources.tables import Schema
 from tapeline.workspace import scratch_folder
@@ -18,34 +20,36 @@ from tapeline.workspace import scratch_folder
 class Lake:
     """Names the tables under ``root``. Without a root they go to a scratch folder.
 
-    The tables of trades, minute aggregates and consumer metrics have the names and columns that
-    the queries read, so a lake can be queried like any other data folder.
+    The tables of trades, minute aggregates, consumer metrics and receipts have the names and
+    columns that the queries read, so a lake can be queried like any other data folder.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str | None = None, archive: DataFrame | None = None
-    ):
+    def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else scratch_folder(spark, "lake").path
-        self._archive = archive
 
     @cached_property
     def events(self) -> EventTable:
         """The stored trades (bronze)."""
-        return EventTable(self.path("market_events"), self.journal("event_loads"), self._archive)
+        return EventTable(self.path("market_events"), self.journal("event_loads"))
 
     @cached_property
-    def minute_aggregates(self) -> Table:
+    def minute_aggregates(self) -> VersionedTable:
         """The stored rollup (silver)."""
         keys = ["symbol", "window_start"]
         schema = schemas.MINUTE_AGGREGATES
-        return self.table("minute_aggregates", schema, keys, by_day("window_start"))
+        return self.versioned("minute_aggregates", schema, keys, by_day("window_start"))
 
     @cached_property
     def quarantine(self) -> Table:
         """The faulty deliveries of both ingest paths, as they came."""
         return self.table("quarantine", schemas.QUARANTINE, ["origin"], by_day("arrived_at"))
 
+    @cached_property
+    def publish_receipts(self) -> Table:
+        """A receipt for every message of a load test that was published from this lake."""
+        return self.table("publish_receipts", schemas.PUBLISH_RECEIPTS, ["message_id"])
+
     @cached_property
     def embeddings(self) -> Table:
         """The embedding store."""
@@ -70,13 +74,19 @@ class Lake:
         """A keyed table."""
         return Table(self.spark, self.path(name), schema, keys, partitioning)
 
+    def versioned(
+        self, name: str, schema: Schema, keys: Sequence[str], partitioning: Partitioning
+    ) -> VersionedTable:
+        """A keyed table whose rows are replaced in atomic steps."""
+        return VersionedTable(self.spark, self.path(name), schema, keys, partitioning)
+
     def batches(self, name: str, schema: Schema) -> BatchTable:
         """A stream's append-only output."""
         return BatchTable(self.spark, self.path(name), schema)
 
-    def change_log(self, name: str, schema: Schema, key: str) -> ChangeLog:
+    def change_log(self, name: str, schema: Schema, *keys: str) -> ChangeLog:
         """A stream's keyed output, kept as changes."""
-        return ChangeLog(self.spark, self.path(name), schema, key)
+        return ChangeLog(self.spark, self.path(name), schema, keys)
 
     def carried_state(self, name: str, schema: Schema) -> CarriedState:
         """What a stream hands from one micro-batch to the next."""

@@ -3,20 +3,20 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline import files
 from tapeline.functions.clock import utc_date
-from tapeline.operators.joins import having_keys, not_yet_in
-from tapeline.operators.ordering import last_per_key
-from tapeline.sources.tables import Schema, as_struct, empty_table, read_parquet
-from tapeline.workspace import cached
-
-_STAGING = ".spark-staging-"
+from tapeline.operators.joins import broadcast_size, measured, not_yet_in
+from tapeline.sources.manifests import Manifest, current_folders
+from tapeline.sources.tables import Schema, as_struct, empty_table, read_folders, read_parquet
+from tapeline.workspace import materialize_observing, scratch_scope
 
 
 @dataclass(frozen=True)
@@ -60,6 +60,15 @@ def read_folder(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return empty_table(spark, schema)
 
 
+class Staged(NamedTuple):
+    """Rows in a scratch table, and what a write to their table needs to know about them."""
+
+    rows: DataFrame
+    count: int
+    key_bytes: int
+    partitions: list[str] | None = None
+
+
 class Table:
     """A keyed table with one writer at a time. Until it is first written, it reads as empty.
 
@@ -85,21 +94,29 @@ class Table:
         """Create the table's folder, so that other readers find an empty table."""
         files.make_folder(self.spark, self.path)
 
-    def read(self, partitions: Sequence | None = None) -> DataFrame:
-        """All rows, or those of the given partitions."""
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All rows, or those of the given partitions; the files of no others are even listed."""
         if self.partitioning is None:
             return read_folder(self.spark, self.path, self.schema)
         folder, schema = self.partitioning, self.schema
         if folder.name not in schema.names:
-            schema = f"{schema.toNullable().toDDL()}, {folder.name} {folder.data_type}"
-        rows = read_folder(self.spark, self.path, schema)
-        if partitions is not None:
-            rows = rows.where(F.col(folder.name).isin(list(partitions)))
-        return rows.select(*self.schema.names)
+            schema = as_struct(f"{schema.toNullable().toDDL()}, {folder.name} {folder.data_type}")
+        if partitions is None:
+            return read_folder(self.spark, self.path, schema).select(*self.schema.names)
+        present = self._partitions_in(self.path)
+        paths = [f"{self.path}/{present[value]}" for value in partitions if value in present]
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.schema.names)
 
-    def partition_sizes(self, rows: DataFrame) -> dict[str, int]:
-        """How many of ``rows`` belong in each partition; gathers one number per day or bucket."""
-        return dict(rows.groupBy(self.partitioning.value.cast("string")).count().collect())
+    def stage(self, rows: DataFrame) -> Staged:
+        """Compute rows with the table's keys once; this gathers one name per day or bucket."""
+        figures = {"count": F.count("*"), "key_bytes": broadcast_size(rows.select(*self.keys))}
+        if self.partitioning:
+            figures["partitions"] = F.collect_set(self.partitioning.value.cast("string"))
+        written, observed = materialize_observing(rows, **figures)
+        return Staged(written, **observed)
 
     def is_blank(self) -> bool:
         """Whether nothing was ever written, which spares a first load its key check."""
@@ -109,18 +126,19 @@ class Table:
         """Add rows whose keys are known to be new."""
         appending(self._writer(rows)).parquet(self.path)
 
-    def insert_absent(self, rows: DataFrame, same_partition: bool = False) -> None:
+    def insert_absent(self, rows: DataFrame | Staged, same_partition: bool = False) -> None:
         """Append those of the uniquely keyed ``rows`` whose key the table lacks.
 
         ``same_partition`` promises that a key always falls in the same partition, so that the
         others need not be searched.
         """
         if self.is_blank():
-            self.append(rows)
+            self.append(rows.rows if isinstance(rows, Staged) else rows)
             return
-        with cached(rows):
-            stored = self.read(list(self.partition_sizes(rows)) if same_partition else None)
-            self.append(not_yet_in(rows, stored, self.keys))
+        with scratch_scope():
+            offered = self._staged(rows)
+            stored = self.read(offered.partitions if same_partition else None)
+            self.append(not_yet_in(offered.rows, stored, self.keys, offered.key_bytes))
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in; leave the others."""
@@ -129,30 +147,14 @@ class Table:
         writer = self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path)
 
-    def upsert(self, rows: DataFrame) -> int:
-        """Insert or replace uniquely keyed rows, and return their number.
+    def _staged(self, rows: DataFrame | Staged) -> Staged:
+        return rows if isinstance(rows, Staged) else self.stage(rows)
 
-        The key must decide the partition; only partitions with a changed row are rewritten.
-        """
-        self._recover_stranded_partitions()
-        with cached(rows.select(*self.schema.names)) as changes:
-            sizes = self.partition_sizes(changes)
-            if sizes:
-                unchanged = self.read(list(sizes)).join(changes, self.keys, "left_anti")
-                self.replace_partitions(unchanged.unionByName(changes))
-        return sum(sizes.values())
-
-    def _recover_stranded_partitions(self) -> None:
-        """Put back a partition that a killed write had taken away but not yet replaced.
-
-        Spark swaps partitions one by one, from a staging folder that it first marks as complete.
-        """
-        present = files.child_names(self.spark, self.path)
-        for staging in (f"{self.path}/{name}" for name in present if name.startswith(_STAGING)):
-            staged = files.child_names(self.spark, staging)
-            for name in staged if "_SUCCESS" in staged else ():
-                if "=" in name and not files.exists(self.spark, f"{self.path}/{name}"):
-                    files.move(self.spark, f"{staging}/{name}", f"{self.path}/{name}")
+    def _partitions_in(self, path: str) -> dict[str, str]:
+        """The partition folders directly inside ``path``, by their values."""
+        prefix = f"{self.partitioning.name}="
+        names = files.child_names(self.spark, path)
+        return {name.removeprefix(prefix): name for name in names if name.startswith(prefix)}
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
@@ -164,79 +166,99 @@ class Table:
         return spread.write.partitionBy(name)
 
 
-class BatchTable:
-    """A stream's output with one partition per micro-batch, which a retried batch writes anew."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        self.spark = spark
-        self.path = path
-        self.schema = as_struct(schema)
-
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Make ``rows`` the whole output of a micro-batch."""
-        rows.select(*self.schema.names).write.mode("overwrite").parquet(self._folder(batch_id))
-
-    def read(self) -> DataFrame:
-        """The rows of all batches."""
-        return read_folder(self.spark, self.path, self.schema)
+class AdoptingTable(Table):
+    """A table that can start as one stored elsewhere, without a copy.
 
-    def read_batches(self, first: int, last: int | None = None) -> DataFrame:
-        """The rows of one batch, or of the batches ``first`` through ``last``."""
-        folders = map(self._folder, range(first, (first if last is None else last) + 1))
-        written = [folder for folder in folders if files.exists(self.spark, folder)]
-        if not written:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*written)
+    Its manifest names the adopted folders, so every later job and reader finds them too.
+    """
 
-    def read_numbered(self) -> DataFrame:
-        """All rows, with the ``batch`` that wrote each."""
-        schema = f"{self.schema.toNullable().toDDL()}, batch BIGINT"
-        return read_folder(self.spark, self.path, schema)
+    def manifest(self) -> Manifest:
+        """What the table consists of just now."""
+        return Manifest.of(self.spark, self.path)
 
-    def _folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id}"
+    def adopt(self, path: str) -> None:
+        """Take in the table at ``path``. Only if this one has rows already are any copied."""
+        found = current_folders(self.spark, path)
+        folders = [files.qualified(self.spark, folder) for folder in found]
+        is_itself = files.qualified(self.spark, path) == files.qualified(self.spark, self.path)
+        if is_itself or folders == self.manifest().adopted:
+            return
+        rows = read_folders(self.spark, folders, self.schema)
+        if self.is_blank():
+            Manifest(folders, self.manifest().partitions).publish(self.spark, self.path)
+        else:
+            self.insert_absent(rows)
 
 
-class ChangeLog(BatchTable):
-    """A keyed table kept as the rows that each micro-batch changed; the latest of a key counts.
+class VersionedTable(AdoptingTable):
+    """A partitioned table whose readers see every write whole or not at all.
 
-    It suits keys that are unrelated to time, where every batch would touch every partition of an
-    upserted table.
+    A write goes to a new folder, and then one manifest puts its partitions in force. Nothing is
+    written over or removed, so a stop at any point leaves the table exactly as it was.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, key: str):
-        super().__init__(spark, path, schema)
-        self.key = key
+    def manifest(self) -> Manifest:
+        stored = super().manifest()
+        if stored.partitions is not None:
+            return stored
+        return Manifest(partitions=self._partitions_in(self.path))
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        return self._latest(self.read_numbered())
-
-    def look_up(self, keys: DataFrame, before_batch: int) -> DataFrame:
-        """The rows of the given distinct keys as they stood before a batch."""
-        earlier = self.read_numbered().where(F.col("batch") < before_batch)
-        return self._latest(having_keys(earlier, keys))
-
-    def _latest(self, changes: DataFrame) -> DataFrame:
-        return last_per_key(changes, [self.key], ["batch"]).select(*self.schema.names)
+    def create_if_absent(self) -> None:
+        if super().manifest().partitions is None:
+            self.manifest().publish(self.spark, self.path)
 
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        manifest = self.manifest()
+        folders = [*manifest.own_folders(self.path, partitions), *manifest.adopted]
+        rows = read_folders(self.spark, folders, self.schema)
+        if manifest.adopted and partitions is not None:
+            return rows.where(self.partitioning.value.cast("string").isin(list(partitions)))
+        return rows
 
-class CarriedState:
-    """A small table that each micro-batch hands to the next.
+    def is_blank(self) -> bool:
+        manifest = self.manifest()
+        return not manifest.adopted and not manifest.partitions
 
-    Batches write to two folders in turn, so a retried batch still finds what it started from and
-    older states take no space.
-    """
+    def append(self, rows: DataFrame) -> None:
+        self.upsert(rows)
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema):
-        self._turns = BatchTable(spark, path, schema)
+    def replace_partitions(self, rows: DataFrame) -> None:
+        raise NotImplementedError("a versioned table never drops a row; use upsert")
 
-    def before(self, batch_id: int) -> DataFrame:
-        """What the batch before this one left; nothing for the first."""
-        if batch_id == 0:
-            return empty_table(self._turns.spark, self._turns.schema)
-        return self._turns.read_batches((batch_id - 1) % 2)
+    def upsert(self, rows: DataFrame | Staged) -> int:
+        """Insert or replace uniquely keyed rows, and return their number.
 
-    def leave(self, rows: DataFrame, batch_id: int) -> None:
-        """Hand ``rows`` to the next batch. Every batch must do so, even an empty one."""
-        self._turns.write(rows, batch_id % 2)
+        The key must decide the partition. Only partitions with a changed row are written anew,
+        except that the first write takes all adopted rows along.
+        """
+        with scratch_scope():
+            changes = self._staged(rows)
+            if changes.count:
+                self.create_if_absent()
+                before = self.manifest()
+                stored = self.read(None if before.adopted else changes.partitions)
+                changed = measured(changes.rows.select(*self.keys), changes.key_bytes)
+                unchanged = stored.join(changed, self.keys, "left_anti")
+                self._commit(unchanged.unionByName(changes.rows.select(*self.schema.names)), before)
+        return changes.count
+
+    def superseded(self) -> list[str]:
+        """The folders that no current row lies in, which may go once no reader is at them."""
+        in_use = set(self.manifest().own_folders(self.path))
+        names = files.child_names(self.spark, self.path)
+        parents = [
+            self.path, *(f"{self.path}/{name}" for name in names if name.startswith("write-"))
+        ]
+        written = (
+            f"{parent}/{name}"
+            for parent in parents
+            for name in self._partitions_in(parent).values()
+        )
+        return sorted(set(written) - in_use)
+
+    def _commit(self, rows: DataFrame, before: Manifest) -> None:
+        folder = f"write-{uuid4().hex}"
+        self._writer(rows).parquet(f"{self.path}/{folder}")
+        written = self._partitions_in(f"{self.path}/{folder}")
+        replaced = {value: f"{folder}/{name}" for value, name in written.items()}
+        Manifest(partitions={**before.partitions, **replaced}).publish(self.spark, self.path)

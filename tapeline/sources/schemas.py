@@ -48,6 +48,8 @@ EMBEDDINGS = """
 
 SEARCH_PROBES = "probe_id BIGINT, query_text STRING, symbol STRING, embedding ARRAY<FLOAT>"
 
+TEXT_PROBES = "probe_id BIGINT, query_text STRING"
+
 QUARANTINE = """
     origin STRING, path STRING, partition_id BIGINT, record_offset BIGINT, request_id BIGINT,
     arrived_at TIMESTAMP, content BINARY, fault STRING, broken_fields ARRAY<STRING>
@@ -65,4 +67,5 @@ TABLES = {
     "publish_receipts": PUBLISH_RECEIPTS,
     "embedding_feed": EMBEDDINGS,
     "search_probes": SEARCH_PROBES,
+    "text_probes": TEXT_PROBES,
 }

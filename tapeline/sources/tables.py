@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from functools import cache
+from collections.abc import Sequence
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tapeline import files
+from tapeline.sources.manifests import current_folders
 from tapeline.sources.schemas import TABLES
 
 Schema = StructType | str
@@ -35,8 +37,9 @@ def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A stored table with exactly its declared columns."""
-    return read_parquet(spark, table_path(spark, data_dir, name), TABLES[name])
+    """A stored table with exactly its declared columns; a lake's is read by its manifest."""
+    folders = current_folders(spark, table_path(spark, data_dir, name))
+    return read_folders(spark, folders, TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -67,6 +70,13 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return rows if rows.columns == struct.names else rows.select(*struct.names)
 
 
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: Schema) -> DataFrame:
+    """The Parquet files in and below any number of paths, as one table."""
+    if len(paths) < 2:
+        return read_parquet(spark, paths[0], schema) if paths else empty_table(spark, schema)
+    return spark.read.schema(as_struct(schema)).parquet(*paths, recursiveFileLookup=True)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files: int | None = None
 ) -> DataFrame:
@@ -75,10 +85,14 @@ def stream_table(
     reader = spark.readStream.schema(struct).option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    # The file source takes folders and patterns only; as a pattern, a lone file works too.
-    path = table_path(spark, data_dir, name)
-    folder, _, entry = path.rpartition("/")
-    return dealt_out(reader.parquet(f"{folder}/{{{entry}}}"), path)
+
+    def stream_of(path: str) -> DataFrame:
+        # The file source takes folders and patterns only; as a pattern, a lone file works too.
+        folder, _, entry = path.rpartition("/")
+        return dealt_out(reader.parquet(f"{folder}/{{{entry}}}"), path)
+
+    folders = current_folders(spark, table_path(spark, data_dir, name))
+    return reduce(DataFrame.union, map(stream_of, folders))
 
 
 def empty_table(spark: SparkSession, schema: Schema) -> DataFrame:

@@ -12,27 +12,23 @@ from pyspark.sql import functions as F
 
 from tapeline.operators import lag, rollup, summaries
 from tapeline.sinks.lake import Lake
-from tapeline.sinks.tables import Partitioning, by_day, by_hash
 from tapeline.sources import schemas
 from tapeline.sources.tables import empty_table
 from tapeline.streaming.runner import StreamJob
-from tapeline.workspace import materialize
 
 
 class _UpsertedAggregate(StreamJob):
-    """Upserts the rows that a micro-batch changed. They are totals, so a retry does no harm."""
+    """Writes just the rows that a micro-batch changed. They are totals, so a retry does no harm."""
 
     reads = ("market_events",)
 
-    def __init__(self, lake: Lake, keys: list[str], partitioning: Partitioning):
+    def __init__(self, lake: Lake, *keys: str):
         super().__init__(lake)
         schema = self.transform(empty_table(lake.spark, schemas.MARKET_EVENTS)).schema
-        self.table = lake.table(self.name, schema, keys, partitioning)
+        self.table = lake.change_log(self.name, schema, *keys)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # The state store is run once, and the merge is left to a session with adaptive execution,
-        # which Spark turns off in that of a stateful stream.
-        self.table.upsert(materialize(rows, self.lake.spark))
+        self.table.write(rows, batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -45,7 +41,7 @@ class LiveMinuteAggregates(_UpsertedAggregate):
 
     def __init__(self, lake: Lake, late_after_seconds: float = lag.LATE_AFTER_SECONDS):
         self.late_after_seconds = late_after_seconds
-        super().__init__(lake, rollup.KEYS, by_day("window_start"))
+        super().__init__(lake, *rollup.KEYS)
 
     def transform(self, events: DataFrame) -> DataFrame:
         seconds = lag.ingest_lag()
@@ -60,7 +56,7 @@ class SlidingVolume(_UpsertedAggregate):
 
     def __init__(self, lake: Lake, minutes: int = 5, slide_minutes: int = 1):
         self.minutes, self.slide_minutes = minutes, slide_minutes
-        super().__init__(lake, ["symbol", "window_start"], by_day("window_start"))
+        super().__init__(lake, "symbol", "window_start")
 
     def transform(self, events: DataFrame) -> DataFrame:
         return summaries.sliding_volume(events, self.minutes, self.slide_minutes)
@@ -71,8 +67,8 @@ class SymbolBoard(_UpsertedAggregate):
 
     name = "symbol_board"
 
-    def __init__(self, lake: Lake, buckets: int = 4):
-        super().__init__(lake, ["symbol"], by_hash("symbol", buckets))
+    def __init__(self, lake: Lake):
+        super().__init__(lake, "symbol")
 
     def transform(self, events: DataFrame) -> DataFrame:
         return summaries.symbol_board(events)

@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline import files
+from tapeline.jobs.increments import END_OF_TIME
 from tapeline.jobs.ingest import quarantine
-from tapeline.jobs.refresh import refresh_windows
-from tapeline.operators import consumer, deliveries, rollup
-from tapeline.operators.joins import not_yet_in
+from tapeline.jobs.refresh import refresh_steps
+from tapeline.journal import Journal
+from tapeline.operators import consumer, deliveries
+from tapeline.operators.joins import broadcast_size, stored_among
+from tapeline.sinks.batches import BatchTable
 from tapeline.sinks.lake import Lake
-from tapeline.sinks.tables import BatchTable
 from tapeline.sources import schemas
 from tapeline.streaming.runner import StreamJob
-from tapeline.workspace import cached, concurrently
+from tapeline.workspace import concurrently, materialize, materialize_observing, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +30,6 @@ _RECORDS = {
     "consumer_progress": """
         consumer STRING, partition_id BIGINT,
         records_read BIGINT, processed BIGINT, rejected BIGINT, inserted BIGINT""",
-    "consumer_windows": "symbol STRING, window_start TIMESTAMP",
 }
 
 
@@ -35,16 +39,26 @@ class _Position:
 
     processed: int
     last_metric_id: int
-    first_unrefreshed_batch: int
+
+
+class _Batch(NamedTuple):
+    """A micro-batch's validated records, and the first delivery of each trade that is new."""
+
+    number: int
+    delivered: DataFrame
+    new_events: DataFrame
+    read: int
+    rejected: int
 
 
 class TopicConsumer(StreamJob):
-    """Reads topic records into a lake.
+    """Reads topic records into a lake, and logs each of them and each refresh as a JSON line.
 
     The rollup is refreshed at the end of each micro-batch in which the number of processed
-    messages passes a multiple of ``refresh_interval``, for the windows touched since the refresh
-    before. With ``refreshes`` off that is left to a scheduled job. A consumer under a new
-    ``name`` has no position, and reads its source from the beginning.
+    messages passes a multiple of ``refresh_interval``, and when the consumer has caught up. A
+    lake's first refresh covers all its trades, and later ones the windows touched since. With
+    ``refreshes`` off that is left to a scheduled job. A consumer under a new ``name`` has no
+    position, and reads its source from the beginning.
     """
 
     name = "topic_consumer"
@@ -79,70 +93,101 @@ class TopicConsumer(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # Batch numbers start over when a checkpoint is lost, and this id changes with them.
-        run = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        positions = self.lake.journal(f"consumer/{run}")
+        run = self._run()
+        positions = self._positions(run)
         if positions.get(0) is None:
             positions.put(0, asdict(self._starting_position()))
-        before = _Position(**positions.get(batch_id))
-        with (
-            cached(rows) as delivered,
-            cached(deliveries.first_deliveries(delivered)) as offered,
-            cached(not_yet_in(offered, self.lake.events.read(), ["event_id"])) as new_events,
-        ):
-            # The accounts are closed before the trades go in: afterwards none would look new.
-            if positions.get(batch_id + 1) is None:
-                after = self._account(run, batch_id, before, delivered, new_events)
-                positions.put(batch_id + 1, asdict(after))
-            self.lake.events.append(new_events)
-        if _Position(**positions.get(batch_id + 1)).first_unrefreshed_batch > batch_id:
-            touched = self._records("consumer_windows", run)
-            windows = touched.read_batches(before.first_unrefreshed_batch, batch_id)
-            refresh_windows(self.lake, windows.distinct())
+        before = _position(positions.get(batch_id))
+        batch = self._open(rows, batch_id)
+        # The accounts are closed before the trades go in: afterwards none would look new.
+        if positions.get(batch_id + 1) is None:
+            positions.put(batch_id + 1, asdict(self._account(run, batch, before)))
+        self.lake.events.append(batch.new_events)
+        processed = _position(positions.get(batch_id + 1)).processed
+        if processed // self.refresh_interval > before.processed // self.refresh_interval:
+            self._refresh(processed)
+
+    def finish(self) -> None:
+        """Refresh the windows of the messages since the last full interval."""
+        has_run = files.exists(self.lake.spark, self.checkpoint)
+        reached = self._positions(self._run()).latest() if has_run else None
+        with scratch_scope():
+            self._refresh(_position(reached).processed if reached else 0)
+
+    def _run(self) -> str:
+        """The stream's id. Batch numbers start over when a checkpoint is lost, and it changes."""
+        return json.loads(files.read_text(self.lake.spark, f"{self.checkpoint}/metadata"))["id"]
+
+    def _positions(self, run: str) -> Journal:
+        return self.lake.journal(f"consumer/{run}")
 
     def _starting_position(self) -> _Position:
         """A new run counts its messages from 0, and numbers its samples on from earlier runs'."""
-        earlier_runs = self.lake.batches("consumer_metrics", schemas.CONSUMER_METRICS).read()
-        return _Position(0, earlier_runs.agg(F.max("metric_id")).first()[0] or 0, 0)
+        earlier_runs = self.lake.batches("consumer_metrics", schemas.CONSUMER_METRICS)
+        if not files.exists(self.lake.spark, earlier_runs.path):
+            return _Position(0, 0)
+        return _Position(0, earlier_runs.read().agg(F.max("metric_id")).first()[0] or 0)
+
+    def _open(self, rows: DataFrame, batch_id: int) -> _Batch:
+        """Parse a micro-batch once, taking its counts and the size of its ids on the way."""
+        id_bytes = broadcast_size(rows.select("event_id"))
+        delivered, seen = materialize_observing(
+            rows, read=F.count("*"), rejected=F.count("fault"), id_bytes=id_bytes
+        )
+        offered, stored = deliveries.first_deliveries(delivered), self.lake.events.read()
+        ids = deliveries.valid(delivered).select("event_id")
+        known = stored_among(stored, ids, seen["id_bytes"])
+        new_events = materialize(offered.join(known, "event_id", "left_anti"))
+        return _Batch(batch_id, delivered, new_events, seen["read"], seen["rejected"])
 
     def _records(self, table: str, run: str) -> BatchTable:
         return self.lake.batches(f"{table}/run={run}", _RECORDS[table])
 
-    def _account(
-        self,
-        run: str,
-        batch_id: int,
-        before: _Position,
-        delivered: DataFrame,
-        new_events: DataFrame,
-    ) -> _Position:
-        """Write a micro-batch's rejects, samples, progress and touched windows."""
-
-        def keep_rejects() -> tuple[int, int]:
-            read, rejected = deliveries.count_with_faults(delivered)
-            if rejected:
-                quarantine(self.lake, deliveries.rejects(delivered))
-            return read, rejected
+    def _account(self, run: str, batch: _Batch, before: _Position) -> _Position:
+        """Write a micro-batch's rejects, samples, progress and log lines."""
+
+        def keep_rejects() -> None:
+            if batch.rejected:
+                quarantine(self.lake, deliveries.rejects(batch.delivered))
 
         def record_samples() -> None:
-            samples = consumer.metric_samples(delivered, before.processed, before.last_metric_id)
-            self._records("consumer_metrics", run).write(samples, batch_id)
+            samples = consumer.metric_samples(
+                batch.delivered, before.processed, before.last_metric_id, batch.read
+            )
+            self._records("consumer_metrics", run).write(samples, batch.number)
 
-        def record_inserts() -> None:
-            progress = consumer.batch_progress(delivered, new_events)
+        def record_progress() -> None:
+            progress = consumer.batch_progress(batch.delivered, batch.new_events)
             named = progress.withColumn("consumer", F.lit(self.name))
-            self._records("consumer_progress", run).write(named, batch_id)
-            if self.refreshes:
-                touched = rollup.windows_of(new_events)
-                self._records("consumer_windows", run).write(touched, batch_id)
-
-        steps = keep_rejects, record_samples, record_inserts
-        (read, rejected), *_ = concurrently(self.lake.spark, *steps)
-        log.info("batch %d has %d records, of which %d are faulty", batch_id, read, rejected)
-        processed = before.processed + read - rejected
-        is_due = processed // self.refresh_interval > before.processed // self.refresh_interval
+            self._records("consumer_progress", run).write(named, batch.number)
+
+        def log_messages() -> None:
+            lines = consumer.log_records(batch.delivered).select("line_text")
+            folder = self.lake.path(f"consumer_log/messages/run={run}/batch={batch.number}")
+            lines.write.mode("overwrite").text(folder)
+
+        concurrently(self.lake.spark, keep_rejects, record_samples, record_progress, log_messages)
+        log.info(
+            "batch %d has %d records, %d of them faulty", batch.number, batch.read, batch.rejected
+        )
+        processed = batch.read - batch.rejected
         return _Position(
-            processed,
-            before.last_metric_id + consumer.sample_count(read - rejected, rejected),
-            batch_id + 1 if self.refreshes and is_due else before.first_unrefreshed_batch,
+            before.processed + processed,
+            before.last_metric_id + consumer.sample_count(processed, batch.rejected),
         )
+
+    def _refresh(self, processed: int) -> None:
+        """Bring the rollup up to date, and log each increment that changes it, only once."""
+        if not self.refreshes:
+            return
+        for number, changes in refresh_steps(self.lake, END_OF_TIME):
+            path = self.lake.path(f"consumer_log/refreshes/part-{number:08d}.json")
+            line = {
+                "affected_rows": changes.count, "processed": processed, "status": "silver_refreshed"
+            }
+            if changes.count and not files.exists(self.lake.spark, path):
+                files.create_text(self.lake.spark, path, json.dumps(line) + "\n")
+
+
+def _position(note: dict) -> _Position:
+    return _Position(note["processed"], note["last_metric_id"])

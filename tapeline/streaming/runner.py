@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapeline import files
-from tapeline.session import SHUFFLE_PARTITIONS, default_settings, task_count
+from tapeline.session import SHUFFLE_PARTITIONS, changed_settings, default_settings, task_count
 from tapeline.sinks.lake import Lake
-from tapeline.workspace import concurrently, scratch_folder, scratch_scope
+from tapeline.workspace import concurrently, scratch_scope
 
-FEWEST_REPLAY_BATCHES = 2
-ROWS_PER_REPLAY_BATCH = 2_000_000_000
+REPLAY_BATCHES = 2
+
+Feed = tuple[DataFrame, str]
 
 # No event is ever too late, so state outgrows any heap; RocksDB keeps it on disk.
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -40,6 +42,9 @@ class StreamJob(ABC):
     # The job's folder among the lake's checkpoints, and the tables that ``transform`` takes.
     name: str
     reads: tuple[str, ...]
+    # A checkpoint keeps its number of partitions for good. By default it is the session's shuffle
+    # setting, or one per core; set it for the size that the state will grow to.
+    state_partitions: int | None = None
 
     def __init__(self, lake: Lake):
         self.lake = lake
@@ -72,70 +77,104 @@ class StreamJob(ABC):
             .trigger(**trigger)
         )
         spark = self.lake.spark
-        # A checkpoint keeps its number of partitions for good, so Spark's 200 is a poor default.
-        partitions = {SHUFFLE_PARTITIONS: str(task_count(spark))}
-        with default_settings(spark, _STATE_SETTINGS | partitions):
+        chosen = {SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        defaults = _STATE_SETTINGS | {SHUFFLE_PARTITIONS: str(task_count(spark))}
+        with changed_settings(spark, chosen), default_settings(spark, defaults):
             return writer.start()
 
     def _write_and_tidy(self, rows: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             self.write_batch(rows, batch_id)
 
+    def finish(self) -> None:
+        """Do what the micro-batches have put off, now that the job has caught up."""
+
     def catch_up(self, *sources: DataFrame) -> DataFrame:
         """Process all that the sources hold now, and return the result."""
         self.start(*sources).awaitTermination()
+        self.finish()
         return self.result()
 
-    def replay(self, *feeds: tuple[DataFrame, str], batches: int | None = None) -> DataFrame:
-        """Run a new job over stored rows in the order in which they arrived; return the result.
+    def replay(self, *feeds: Feed, batches: int = REPLAY_BATCHES) -> DataFrame:
+        """Run the job over stored rows in the order in which they arrived; return the result.
 
-        A feed is a table and its column of arrival times. All feeds are cut at the same times
-        into slices of about equal size. The slices are released one by one, and for each the job
-        resumes from its checkpoint, as it would under a scheduler.
+        A feed is a table and its column of arrival times. All feeds are cut at the same times into
+        ``batches`` slices of about equal size; rows that arrived together stay together. The slices
+        are kept in the lake and released one by one, and for each the job resumes from its
+        checkpoint, as it would under a scheduler. A replay that was stopped goes on where it was.
+        Other rows than those it began with are refused, as they would count twice.
         """
+        if batches < 1:
+            raise ValueError("a replay needs at least one batch")
         spark = self.lake.spark
-        if files.exists(spark, self.checkpoint):
-            raise FileExistsError(f"{self.name} has run in this lake; a replay would count twice")
-        cuts = _arrival_cuts(feeds, batches)
-        with scratch_folder(spark, "replay") as root:
-            fills = (partial(_Inbox, f"{root}/{n}", *feed, cuts) for n, feed in enumerate(feeds))
-            inboxes = concurrently(spark, *fills)
-            for number in range(len(cuts) + 1):
-                released = [inbox.release(number) for inbox in inboxes]
-                if any(released):
-                    self.start(*(inbox.stream for inbox in inboxes)).awaitTermination()
+        notes = self.lake.journal(f"replays/{self.name}")
+        editions = self.lake.snapshots(f"replays/{self.name}")
+        history, cuts = _survey(feeds, batches)
+        is_resumed = files.exists(spark, self.checkpoint)
+        if not is_resumed:
+            with editions.next_edition() as root:
+                fills = (partial(inbox.fill, cuts) for inbox in _inboxes(root, feeds))
+                concurrently(spark, *fills)
+            notes.append({"history": history, "slices": len(cuts) + 1})
+        note = notes.latest()
+        if note is None or note["history"] != history:
+            raise FileExistsError(f"{self.name} has run on other rows in this lake")
+
+        inboxes = _inboxes(editions.latest(), feeds)
+        streams = [inbox.stream() for inbox in inboxes]
+        if is_resumed:
+            self.start(*streams).awaitTermination()
+        for number in range(note["slices"]):
+            if _release(spark, editions.latest(), number):
+                self.start(*streams).awaitTermination()
+        self.finish()
         return self.result()
 
 
-def _arrival_cuts(feeds: tuple[tuple[DataFrame, str], ...], batches: int | None) -> list[int]:
+def _survey(feeds: Sequence[Feed], batches: int) -> tuple[list[int | None], list[int]]:
+    """The count and range of the arrival times, and the times at which to cut them."""
     arrivals = reduce(
         DataFrame.union, (rows.select(F.unix_micros(time).alias("at")) for rows, time in feeds)
     )
-    if batches is None:
-        batches = max(FEWEST_REPLAY_BATCHES, math.ceil(arrivals.count() / ROWS_PER_REPLAY_BATCH))
-    shares = [part / batches for part in range(1, batches)]
-    if not shares:
-        return []
-    cuts = arrivals.agg(F.percentile_approx("at", shares, 100 * batches)).first()[0]
-    return sorted(set(cuts or []))
-
-
-class _Inbox:
-    """A table held back in slices of arrival time, and the file stream that they go out on."""
-
-    def __init__(self, folder: str, rows: DataFrame, time: str, cuts: list[int]):
-        self._spark = rows.sparkSession
-        self._held, self._released = f"{folder}/held", f"{folder}/released"
-        passed = [f"int(unix_micros({time}) > {cut})" for cut in cuts]
-        sliced = rows.withColumn("slice", F.expr(" + ".join(["0", *passed])))
-        sliced.write.partitionBy("slice").parquet(self._held)
-        files.make_folder(self._spark, self._released)
-        self.stream = self._spark.readStream.schema(rows.schema).parquet(f"{self._released}/*")
-
-    def release(self, number: int) -> bool:
-        """Make a slice visible to the stream, and say whether it has any rows."""
-        held = f"{self._held}/slice={number}"
-        if not files.exists(self._spark, held):
-            return False
-        files.move(self._spark, held, f"{self._released}/{number}")
-        return True
+    shares = [part / batches for part in range(1, batches + 1)]
+    quantiles = F.percentile_approx("at", shares, 100 * batches)
+    *history, cuts = arrivals.agg(F.count("*"), F.min("at"), F.max("at"), quantiles).first()
+    return history, sorted(set(cuts[:-1])) if cuts else []
+
+
+class _Inbox(NamedTuple):
+    """One feed of a replay: held back in slices of arrival time, and streamed as they come out."""
+
+    root: str
+    number: int
+    rows: DataFrame
+    time: str
+
+    def fill(self, cuts: Sequence[int]) -> None:
+        spark, drafts = self.rows.sparkSession, f"{self.root}/drafts/{self.number}"
+        passed = [f"int(unix_micros({self.time}) > {cut})" for cut in cuts]
+        sliced = self.rows.withColumn("slice", F.expr(" + ".join(["0", *passed])))
+        sliced.write.partitionBy("slice").parquet(drafts)
+        for number in range(len(cuts) + 1):
+            if files.exists(spark, f"{drafts}/slice={number}"):
+                held = f"{self.root}/held/{number}"
+                files.make_folder(spark, held)
+                files.move(spark, f"{drafts}/slice={number}", f"{held}/{self.number}")
+
+    def stream(self) -> DataFrame:
+        spark = self.rows.sparkSession
+        files.make_folder(spark, f"{self.root}/released")
+        reader = spark.readStream.schema(self.rows.schema)
+        return reader.parquet(f"{self.root}/released/*/{self.number}")
+
+
+def _inboxes(root: str, feeds: Sequence[Feed]) -> list[_Inbox]:
+    return [_Inbox(root, number, *feed) for number, feed in enumerate(feeds)]
+
+
+def _release(spark: SparkSession, root: str, number: int) -> bool:
+    """Make a slice of all feeds visible in one step, and say whether it was still held."""
+    if not files.exists(spark, f"{root}/held/{number}"):
+        return False
+    files.move(spark, f"{root}/held/{number}", f"{root}/released/{number}")
+    return True

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import MICROS_PER_SECOND
+from tapeline.functions.clock import DAY, utc_date
 from tapeline.operators import alerts, counters, deliveries, load_runs, redelivery
 from tapeline.operators.joins import narrowed_to
 from tapeline.sinks.lake import Lake
@@ -68,13 +72,13 @@ class ErrorAlerts(StreamJob):
         return counters.matching_entries(entries, counters.ERROR_COUNTERS, "received_at")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        with cached(rows.distinct()) as errors:
-            days = list(self.errors.partition_sizes(errors))
-            if not days:
-                return
-            self.errors.insert_absent(errors, same_partition=True)
+        errors = self.errors.stage(rows.distinct())
+        if not errors.count:
+            return
+        self.errors.insert_absent(errors, same_partition=True)
+        of_those_days = self.errors.read(errors.partitions)
         firsts = F.min("logged_at").alias("first_error_at"), F.min("received_at").alias("raised_at")
-        self.alerts.replace_partitions(alerts.error_windows(self.errors.read(days), *firsts))
+        self.alerts.replace_partitions(alerts.error_windows(of_those_days, *firsts))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -85,8 +89,8 @@ class PublishMatcher(StreamJob):
 
     A stream-to-stream outer join would need a limit on lateness, would hold back the newest
     receipts, and would pair every receipt of a hot event with every line. Here both streams are
-    kept as sightings, and each micro-batch decides anew the receipts that it can affect. A receipt
-    reads ``expired`` until a line in time for it has been received.
+    kept as sightings by day, and each micro-batch decides anew the receipts that it can affect,
+    from the days around its own. A receipt reads ``expired`` until a line in time for it has come.
     """
 
     name = "publish_outcomes"
@@ -100,7 +104,9 @@ class PublishMatcher(StreamJob):
     def __init__(self, lake: Lake, retention_seconds: int = load_runs.RETENTION_SECONDS):
         super().__init__(lake)
         self.retention_seconds = retention_seconds
-        self.sightings = lake.batches("publish_sightings", self._SIGHTINGS)
+        self.sightings = lake.table(
+            "publish_sightings", self._SIGHTINGS, ["event_id"], by_day("at")
+        )
         self.outcomes = lake.change_log(self.name, self._OUTCOMES, "receipt_id")
 
     def transform(self, receipts: DataFrame, entries: DataFrame) -> DataFrame:
@@ -111,18 +117,15 @@ class PublishMatcher(StreamJob):
         return published.unionByName(processed, allowMissingColumns=True)
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.sightings.write(rows, batch_id)
-        arrived = self.sightings.read_batches(batch_id)
-        first, last = arrived.agg(F.unix_micros(F.min("at")), F.unix_micros(F.max("at"))).first()
-        if first is None:
-            return
-        reach = self.retention_seconds * MICROS_PER_SECOND
-        start, end, horizon = (
-            F.timestamp_micros(F.lit(micros)) for micros in (first - reach, last, last + reach)
-        )
-        nearby = self.sightings.read().where(F.col("at").between(start, horizon))
-        with cached(narrowed_to(nearby, arrived.select("event_id")).distinct()) as affected:
-            receipts = affected.where(F.isnotnull("receipt_id") & (F.col("at") <= end))
+        # A retry adds its sightings again, which does no harm: they are read as a set.
+        arrived = self.sightings.stage(rows)
+        self.sightings.append(arrived.rows)
+        reach = math.ceil(self.retention_seconds / DAY)
+        nearby = self.sightings.read(_days_around(arrived.partitions, reach, reach))
+        decided = _days_around(arrived.partitions, reach, 0)
+        with cached(narrowed_to(nearby, arrived.rows.select("event_id")).distinct()) as affected:
+            is_decided = utc_date("at").cast("string").isin(decided)
+            receipts = affected.where(F.isnotnull("receipt_id") & is_decided)
             lines = affected.where("receipt_id IS NULL").drop("receipt_id")
             outcomes = load_runs.match_receipts(
                 receipts.withColumnRenamed("at", "published_at"),
@@ -133,3 +136,9 @@ class PublishMatcher(StreamJob):
 
     def result(self) -> DataFrame:
         return self.outcomes.read()
+
+
+def _days_around(days: Iterable[str], before: int, after: int) -> list[str]:
+    numbers = [date.fromisoformat(day).toordinal() for day in days]
+    around = {number + step for number in numbers for step in range(-before, after + 1)}
+    return [str(date.fromordinal(day)) for day in sorted(around) if 0 < day <= date.max.toordinal()]

@@ -76,7 +76,7 @@ class RepeatFilter(StreamJob):
         memory, seconds = self.memory.before(batch_id), self.memory_seconds
         with cached(rows) as records:
             self.output.write(repeats.passing_records(records, memory, seconds), batch_id)
-            passed = self.output.read_batches(batch_id)
+            passed = self.output.read_batch(batch_id)
             self.memory.leave(repeats.remember(memory, passed, records, seconds), batch_id)
 
     def result(self) -> DataFrame:

@@ -10,7 +10,7 @@ from contextvars import ContextVar, copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tapeline.files import OwnFolder
 
@@ -71,6 +71,13 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observing(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and named aggregates of the rows, which take no job of their own."""
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    return materialize(rows.observe(observation, *named)), observation.get
+
+
 def materialize_each(*inputs: DataFrame) -> list[DataFrame]:
     """``materialize`` for several independent inputs, side by side."""
     return concurrently(inputs[0].sparkSession, *(partial(materialize, rows) for rows in inputs))

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import base64
+import io
 import json
+import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -53,6 +56,24 @@ def json_lines_in(folder: str) -> list[dict]:
     return [json.loads(line) for line in lines_in(folder)]
 
 
+def report_in(folder: str) -> dict:
+    """The one JSON document that the lines in a folder make up."""
+    return json.loads("\n".join(lines_in(folder)))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan, with every node's input columns."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def shuffled_columns(result: DataFrame) -> set[str]:
+    """The names of the columns that pass through a shuffle."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_of(result))
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
 class Crash(Exception):
     """Stands for whatever may stop a job."""
 

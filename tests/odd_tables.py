@@ -100,6 +100,12 @@ def build(seed: int = 1) -> dict[str, list[dict]]:
             {"probe_id": n, "symbol": symbol, "embedding": _vector(chance)}
             for n, symbol in enumerate((None, "BTCUSDT", "btcusdt", "😀", "never traded") * 3)
         ],
+        "text_probes": [
+            {"probe_id": n, "query_text": text}
+            for n, text in enumerate(
+                (None, "", " \t", "btcusdt 1", "btcusdt 1", "what?", "9" * 500)
+            )
+        ],
     }
 
 

@@ -9,11 +9,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tapeline.jobs import export, ingest, monitoring, refresh
+from tapeline.journal import Journal
 from tapeline.plans.catalog import named_queries, options_of
 from tapeline.plans.expected_sql import stated_queries
+from tapeline.plans.inputs import lake_over_events
 from tapeline.sinks.lake import Lake
-from tapeline.sinks.versions import Journal
-from tapeline.sources.tables import read_table
+from tapeline.sources.tables import read_table, read_tables
 from tests import builders as make
 from tests.builders import Crash, at, crash, frame, json_lines_in, lines_in, rows_of
 from tests.comparison import assert_matches_sql, assert_same_rows
@@ -52,24 +53,69 @@ def test_push_ingest_records_every_request_once_despite_stops(spark, odd_dir, la
     assert logged == rows_of(QUERIES["worker_log_records"](spark, odd_dir), "request_id")
 
 
-def test_dead_letters_add_up_and_the_retry_set_is_replaced(spark, lake):
-    def route(**failures: int) -> list[tuple]:
-        ids = [message_id for message_id, count in failures.items() for _ in range(count)]
-        requests = [make.request(n, make.envelope("{}", key), n) for n, key in enumerate(ids)]
+def test_a_reopened_lake_still_has_its_adopted_trades(spark, data_folder, tmp_path):
+    data_dir = data_folder(
+        market_events=[make.trade("stored"), make.trade("stored too", 1)],
+        topic_records=[
+            make.record(n, make.message(name)) for n, name in enumerate(("stored", "new"))
+        ],
+    )
+    QUERIES["ingest_to_silver_job"](spark, data_dir, out=str(tmp_path))
+    lake = Lake(spark, str(tmp_path))
+    ingest.ingest_and_refresh(lake, *read_tables(spark, data_dir, "topic_records", "push_requests"))
+
+    events, aggregates = read_tables(spark, lake.root, "market_events", "minute_aggregates")
+    expected = [("new",), ("stored",), ("stored too",)]
+    assert rows_of(lake.events.read(), "event_id") == rows_of(events, "event_id") == expected
+    assert rows_of(aggregates, "event_count") == [(3,)]
+    assert spark.read.parquet(lake.events.path).count() == 1
+
+
+def test_a_lake_with_trades_of_its_own_adopts_only_the_others(spark, data_folder, lake):
+    lake.events.append(frame(spark, "market_events", [make.trade("shared", price="1")]))
+    data_dir = data_folder(market_events=[make.trade(name, price="2") for name in ("shared", "x")])
+    adopted = lake_over_events(spark, data_dir, lake.root).events.read()
+    assert rows_of(adopted, "event_id", "price") == [("shared", 1), ("x", 2)]
+
+
+def test_attempts_add_up_across_runs(spark, lake):
+    def route(**attempts: range) -> tuple[list[tuple], list[tuple]]:
+        requests = [
+            make.request(n, make.envelope("{}", key), n) for key in attempts for n in attempts[key]
+        ]
         dead = ingest.route_dead_letters(lake, frame(spark, "push_requests", requests))
-        return rows_of(dead, "message_id", "attempts")
+        retrying = rows_of(lake.snapshots("retry_set").read(), "message_id", "attempts")
+        return rows_of(dead, "message_id", "attempts", "dead_at"), retrying
 
-    assert route(first=6, second=4) == [("first", 6)]
-    assert rows_of(lake.snapshots("retry_set").read(), "message_id") == [("second",)]
-    assert route(second=5) == [("first", 6), ("second", 5)]
-    assert lake.snapshots("retry_set").read().isEmpty()
+    assert route(a=range(1, 4), b=range(11, 13)) == ([], [("a", 3), ("b", 2)])
+    assert route(a=range(3, 6)) == ([("a", 5, at(5))], [("b", 2)])
+    assert route(a=range(1), b=range(13, 17)) == ([("a", 6, at(4)), ("b", 6, at(15))], [])
+
+
+def test_counters_add_up_across_runs(spark, lake):
+    def count(**seconds: int) -> list[tuple]:
+        entries = [make.worker_line(ord(name), second) for name, second in seconds.items()]
+        points = monitoring.write_counters(lake, frame(spark, "service_logs", entries))
+        return rows_of(points, "bucket_start", "delta")
+
+    assert count(a=0, b=1, c=60) == [(at(0), 2), (at(60), 1)]
+    assert count(c=60, d=2, e=3600) == count() == [(at(0), 3), (at(60), 1), (at(3600), 1)]
+
+
+def test_trades_that_break_the_contract_are_set_aside(spark, data_folder, lake):
+    trades = [make.trade("sound"), make.trade("dust", quantity="0"), make.trade("", symbol="")]
+    sent = QUERIES["publish_events_job"](spark, data_folder(market_events=trades), out=lake.root)
+    withheld = rows_of(lake.snapshots("withheld_events").read(), "event_id", "broken_fields")
+    assert withheld == [("", ["event_id", "symbol"]), ("dust", ["quantity"])]
+    assert rows_of(sent, "event_id") == [("sound",)]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_a_volume_that_overflows_fails_the_refresh_and_changes_nothing(spark, configure, ansi):
     configure({"spark.sql.ansi.enabled": ansi})
     trades = [make.trade(name, quantity="6000000000") for name in "ab"] + [make.trade("c", 86_400)]
-    lake = Lake(spark, archive=frame(spark, "market_events", trades))
+    lake = Lake(spark)
+    lake.events.append(frame(spark, "market_events", trades))
     stored = frame(spark, "minute_aggregates", [make.minute("BTCUSDT", 0)])
     lake.minute_aggregates.append(stored)
     with pytest.raises(PySparkException, match="total_quantity of BTCUSDT"):
@@ -91,7 +137,7 @@ def _stop_before_recording_progress(patch: pytest.MonkeyPatch) -> None:
     append = Journal.append
 
     def append_unless_done(journal: Journal, note: dict) -> None:
-        if note["done"]:
+        if note.get("done"):
             crash()
         append(journal, note)
 
@@ -99,7 +145,7 @@ def _stop_before_recording_progress(patch: pytest.MonkeyPatch) -> None:
 
 
 def test_incremental_refreshes_add_up_to_the_full_rollup(spark, odd_dir, monkeypatch):
-    lake = Lake(spark, archive=read_table(spark, odd_dir, "market_events"))
+    lake = lake_over_events(spark, odd_dir)
     refresh.refresh_incrementally(lake, at(60))
     with monkeypatch.context() as patch, pytest.raises(Crash):
         _stop_before_recording_progress(patch)
@@ -111,7 +157,7 @@ def test_incremental_refreshes_add_up_to_the_full_rollup(spark, odd_dir, monkeyp
 
 def test_an_interrupted_export_doubles_nothing(spark, odd_dir, monkeypatch):
     events = read_table(spark, odd_dir, "market_events")
-    lake = Lake(spark, archive=events)
+    lake = lake_over_events(spark, odd_dir)
     export.export_events(lake, at(60))
     with monkeypatch.context() as patch, pytest.raises(Crash):
         _stop_before_recording_progress(patch)

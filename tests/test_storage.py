@@ -10,14 +10,16 @@ from types import SimpleNamespace
 import pyarrow.parquet as pq
 import pytest
 
-from tapeline import workspace
+from tapeline import files, workspace
+from tapeline.operators import joins
+from tapeline.sinks import batches
 from tapeline.sources import schemas
 from tapeline.sources.jdbc import Database
 from tapeline.sources.json_lines import read_log_export, read_numbered_lines
 from tapeline.sources.kafka import as_topic_records
-from tapeline.sources.tables import as_struct
+from tapeline.sources.tables import as_struct, read_table
 from tests import builders as make
-from tests.builders import Crash, crash, frame, rows_of
+from tests.builders import Crash, crash, frame, rows_of, shuffled_columns
 
 DAY = 86_400
 
@@ -42,23 +44,61 @@ def test_an_upsert_rewrites_only_the_days_that_it_changes(spark, lake):
     table = lake.minute_aggregates
     stored = [make.minute("A", 0), make.minute("B", 0), make.minute("A", DAY)]
     table.append(frame(spark, "minute_aggregates", stored))
-    other_day = set(Path(table.path, "day=2026-03-11").iterdir())
+    before = table.manifest().partitions
     changes = [make.minute("A", 0, count=5), make.minute("C", 0, count=6)]
     assert table.upsert(frame(spark, "minute_aggregates", changes)) == 2
     counts = rows_of(table.read(), "symbol", "event_count")
     assert counts == [("A", 1), ("A", 5), ("B", 1), ("C", 6)]
-    assert set(Path(table.path, "day=2026-03-11").iterdir()) == other_day
+    assert table.manifest().partitions["2026-03-11"] == before["2026-03-11"]
+    assert table.superseded() == [f"{table.path}/{before['2026-03-10']}"]
 
 
-def test_an_upsert_recovers_the_day_that_a_killed_one_was_swapping(spark, lake):
+def test_an_upsert_that_stops_in_its_commit_leaves_exactly_the_old_table(spark, lake, monkeypatch):
+    def both_days(count: int):
+        return frame(spark, "minute_aggregates", [make.minute("A", s, count) for s in (0, DAY)])
+
+    lake.minute_aggregates.upsert(both_days(1))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(files, "move", crash)
+        lake.minute_aggregates.upsert(both_days(2))
+    assert rows_of(read_table(spark, lake.root, "minute_aggregates")) == rows_of(both_days(1))
+    lake.minute_aggregates.upsert(both_days(3))
+    assert rows_of(read_table(spark, lake.root, "minute_aggregates")) == rows_of(both_days(3))
+
+
+def test_an_adopted_rollup_is_written_once_with_its_first_changes(spark, lake, data_folder):
+    data_dir = data_folder(minute_aggregates=[make.minute("A", 0), make.minute("A", -DAY)])
     table = lake.minute_aggregates
-    table.append(frame(spark, "minute_aggregates", [make.minute("A", 0), make.minute("half", DAY)]))
-    for staging, day in (("complete", "day=2026-03-10"), ("unfinished", "day=2026-03-11")):
-        Path(table.path, f".spark-staging-{staging}").mkdir()
-        Path(table.path, day).rename(Path(table.path, f".spark-staging-{staging}", day))
-    Path(table.path, ".spark-staging-complete", "_SUCCESS").touch()
-    table.upsert(frame(spark, "minute_aggregates", [make.minute("B", 0)]))
-    assert rows_of(table.read(), "symbol") == [("A",), ("B",)]
+    table.adopt(f"{data_dir}/minute_aggregates.parquet")
+    assert table.read().count() == 2 and not list(Path(table.path).rglob("*.parquet"))
+    table.upsert(frame(spark, "minute_aggregates", [make.minute("A", 0, count=7)]))
+    assert rows_of(table.read(), "event_count") == [(1,), (7,)]
+    assert sum(pq.read_metadata(part).num_rows for part in Path(table.path).rglob("part-*")) == 2
+
+
+@pytest.mark.parametrize("key_bytes", [1, 2**40])
+def test_a_key_check_narrows_the_stored_keys_without_a_shuffle(spark, key_bytes):
+    stored = spark.range(20_000).selectExpr("string(id) AS key")
+    offered = spark.range(19_900, 20_100).selectExpr("string(id) AS key")
+    known = joins.stored_among(stored, offered, key_bytes)
+    assert 100 <= known.count() <= 110 and "key" not in shuffled_columns(known)
+    absent = joins.not_yet_in(offered, stored, ["key"], key_bytes)
+    assert rows_of(absent) == [(str(n),) for n in range(20_000, 20_100)]
+
+
+def test_a_change_log_merges_its_batches(spark, lake, monkeypatch):
+    monkeypatch.setattr(batches, "FOLDERS_PER_MERGE", 2)
+    log = lake.change_log("states", "id BIGINT, version INT", "id")
+    for batch_id in (0, 1, 2, 3, 3, 4, 5):
+        log.write(
+            spark.range(batch_id, 7, 1, 1).selectExpr("id", f"{batch_id} AS version"), batch_id
+        )
+    assert rows_of(log.read()) == [(n, min(n, 5)) for n in range(7)]
+    assert {Path(part).parent.name for part in log.read().inputFiles()} == {
+        "batches-0-3", "batches-4-5"
+    }
+    assert rows_of(log.look_up(spark.range(6, 7), before_batch=5)) == [(6, 4)]
+    assert len(log.superseded()) == 7
 
 
 def test_a_retried_batch_does_not_see_its_own_changes(spark, lake):

@@ -9,17 +9,16 @@ from pyspark.errors import StreamingQueryException
 
 from tapeline.operators import rollup
 from tapeline.plans import streams
-from tapeline.plans.catalog import named_queries
+from tapeline.plans.catalog import named_queries, options_of
 from tapeline.sinks.lake import Lake
 from tapeline.sources.tables import read_table, stream_table
-from tapeline.streaming import runner
 from tapeline.streaming.aggregates import SymbolBoard
 from tapeline.streaming.consumer import TopicConsumer
 from tapeline.streaming.runner import StreamJob
 from tapeline.streaming.tracking import DeliveryTracker, PublishMatcher
 from tapeline.streaming.trades import LateSplit, RepeatFilter
 from tests import builders as make
-from tests.builders import crash, frame, rows_of
+from tests.builders import crash, frame, json_lines_in, rows_of
 from tests.comparison import assert_matches_sql
 
 STREAMS = {
@@ -29,7 +28,7 @@ STREAMS = {
 
 @pytest.fixture
 def crashing(monkeypatch):
-    """Replays have three micro-batches. Each crashes once after its writes, and is run again."""
+    """Each micro-batch crashes once after its writes, and is run again."""
     write, start, written = StreamJob._write_and_tidy, StreamJob.start, set()
 
     def write_then_crash(job, rows, batch_id):
@@ -43,11 +42,19 @@ def crashing(monkeypatch):
             start(job, *sources).awaitTermination()
         return start(job, *sources)
 
-    monkeypatch.setattr(runner, "FEWEST_REPLAY_BATCHES", 3)
     monkeypatch.setattr(StreamJob, "_write_and_tidy", write_then_crash)
     monkeypatch.setattr(StreamJob, "start", start_twice)
 
 
+@pytest.fixture(scope="module")
+def backlog_dir(data_folder) -> str:
+    """Forty new trades of one minute wait on the topic, and a stored one was never rolled up."""
+    return data_folder(
+        market_events=[make.trade("old", symbol="OLD")],
+        topic_records=[make.record(n, make.message(f"e{n}"), n) for n in range(40)],
+    )
+
+
 @pytest.fixture
 def deliver(spark, tmp_path):
     """Adds rows to a job's input tables, and lets the job catch up."""
@@ -64,7 +71,42 @@ def deliver(spark, tmp_path):
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("name", STREAMS)
 def test_more_batches_and_crashes_change_nothing(spark, odd_dir, crashing, name):
-    assert_matches_sql(STREAMS[name](spark, odd_dir), name, odd_dir)
+    options = {"batches": 3} if "batches" in options_of(STREAMS[name]) else {}
+    assert_matches_sql(STREAMS[name](spark, odd_dir, **options), name, odd_dir)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("batches", "refreshes"), [(1, [(40, 2)]), (2, [(40, 2)]), (4, [(30, 2), (40, 1)])]
+)
+def test_a_catch_up_leaves_the_rollup_fresh_and_logs_once(
+    spark, backlog_dir, crashing, batches, refreshes
+):
+    lake = Lake(spark)
+    streams.topic_ingest_job(spark, backlog_dir, batches=batches, out=lake.root)
+    assert rows_of(lake.minute_aggregates.read(), "symbol", "event_count") == [
+        ("BTCUSDT", 40), ("OLD", 1)
+    ]
+    assert named_queries()["silver_drift_audit"](spark, lake.root).isEmpty()
+    messages, refreshed = (
+        json_lines_in(lake.path(f"consumer_log/{kind}")) for kind in ("messages", "refreshes")
+    )
+    assert sorted(line["offset"] for line in messages) == list(range(40))
+    assert [(line["processed"], line["affected_rows"]) for line in refreshed] == refreshes
+    assert {line["status"] for line in refreshed} == {"silver_refreshed"}
+
+
+def test_a_stopped_replay_goes_on_in_its_lake_but_only_on_the_same_rows(
+    spark, odd_dir, backlog_dir, lake, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Crash"):
+        patch.setattr(SymbolBoard, "write_batch", crash)
+        streams.stream_symbol_state(spark, odd_dir, out=lake.root)
+    assert Path(SymbolBoard(lake).checkpoint).exists()
+    board = streams.stream_symbol_state(spark, odd_dir, out=lake.root)
+    assert_matches_sql(board, "stream_symbol_state", odd_dir)
+    with pytest.raises(FileExistsError):
+        streams.stream_symbol_state(spark, backlog_dir, out=lake.root)
 
 
 @pytest.mark.side_by_side
@@ -99,8 +141,11 @@ def test_the_consumer_completes_every_output_after_a_stop(spark, odd_dir, table,
     assert rows_of(aggregates) == rows_of(rollup.minute_rollup(lake.events.read()))
 
 
-def test_the_consumer_refreshes_when_its_count_passes_the_interval(lake, deliver):
+def test_a_running_consumer_refreshes_when_its_count_passes_the_interval(
+    lake, deliver, monkeypatch
+):
     job = TopicConsumer(lake, refresh_interval=3)
+    monkeypatch.setattr(job, "finish", lambda: None)
     first = [make.record(1, make.message("a", symbol="A")), make.record(2, "{}")]
     deliver(job, topic_records=first)
     assert lake.minute_aggregates.read().isEmpty()
