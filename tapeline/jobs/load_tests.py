@@ -13,12 +13,14 @@ from tapeline.functions.contract import STREAM_TOPIC
 from tapeline.functions.documents import sorted_json
 from tapeline.jobs.ingest import store_deliveries
 from tapeline.jobs.refresh import refresh_all
-from tapeline.operators import deliveries, load_batches, load_runs
+from tapeline.operators import deliveries, load_batches, load_reports, load_runs
+from tapeline.operators.ordering import OrderedScan
 from tapeline.sinks.lake import Lake
+from tapeline.sinks.topics import FileTopic
 from tapeline.sources import schemas
 from tapeline.sources.json_lines import read_numbered_lines
 from tapeline.sources.tables import empty_table
-from tapeline.workspace import cached, concurrently
+from tapeline.workspace import concurrently, materialize, scratch_scope
 
 
 def write_batch_files(lake: Lake, runs: DataFrame) -> str:
@@ -49,36 +51,62 @@ def single_run(
 
 
 def validate_batches(lake: Lake, runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Check every run's file, publish the reports as a table and as JSON, and return them."""
-    with cached(load_batches.check_lines(runs, lines)) as checked:
-        reports = lake.snapshots("batch_verdicts").write(load_batches.reports(runs, checked))
-        documents = load_batches.report_documents(reports, load_batches.violations(checked))
-        lake.snapshots("batch_reports").write_lines(documents)
-    return reports.drop("file_errors")
+    """Check every run's file, and return the verdicts.
+
+    They are published as the tables ``batch_verdicts`` and ``batch_errors``, and in
+    ``batch_reports`` as one JSON file per run.
+    """
+    with scratch_scope():
+        checked = materialize(load_batches.check_lines(runs, lines))
+        verdicts = lake.snapshots("batch_verdicts").write(load_reports.verdicts(runs, checked))
+        errors = lake.snapshots("batch_errors").write(load_reports.errors(verdicts, checked))
+    lake.snapshots("batch_reports").write_lines(
+        load_reports.report_lines(verdicts, errors), "run_id"
+    )
+    return verdicts.drop("file_errors")
+
+
+def publish_batches(lake: Lake, runs: DataFrame, lines: DataFrame, topic: FileTopic) -> None:
+    """Publish each line of the files that pass validation, with a receipt and a summary per run.
+
+    A message's id is its run and position, so publishing a file again adds nothing. Receipts are
+    made only from what is read back from the topic: a send that fails stops the job, and no message
+    is acknowledged that the topic lacks.
+    """
+    passed = validate_batches(lake, runs, lines).where("status = 'ok'").select("run_id")
+    topic.send(load_batches.outgoing_messages(runs.join(passed, "run_id"), lines))
+    with scratch_scope():
+        receipts = lake.publish_receipts
+        sent = load_batches.sent_messages(topic.read())
+        unacknowledged = sent.join(receipts.read().select("message_id"), "message_id", "left_anti")
+        due = receipts.stage(load_batches.with_event_id(unacknowledged).drop("message"))
+        last_id = 0 if receipts.is_blank() else receipts.read().agg(F.max("receipt_id")).first()[0]
+        in_order = OrderedScan.of(due.rows, ["run_id", "position"], row_count=due.count)
+        details = {
+            "receipt_id": F.col("place") + (last_id or 0),
+            "published_at": instant(datetime.now(UTC)),
+            "error_text": F.lit(None).cast("string"),
+        }
+        receipts.append(in_order.number(due.rows, "place").withColumns(details))
+    write_publish_summaries(lake, receipts.read())
 
 
 def run_load_tests(lake: Lake, runs: DataFrame, lines: DataFrame) -> int:
     """Publish the files that pass validation, ingest them and refresh; returns the rows refreshed.
 
-    A run is one partition of the topic and a line number its offset, so publishing a file again
-    adds nothing, and of runs published together the lowest wins an event id that they share.
+    A run is one partition of the topic and a position its offset, so of runs published together the
+    lowest wins an event id that they share.
     """
-    passed = validate_batches(lake, runs, lines).where("status = 'ok'").select("run_id")
-    records = (
-        load_batches.lines_of(passed, lines)
-        .where(load_batches.is_filled())
-        .select(
-            F.col("run_id").alias("partition_id"),
-            F.col("line_no").alias("record_offset"),
-            F.lit(STREAM_TOPIC).alias("topic"),
-            F.lit(None).cast("binary").alias("record_key"),
-            F.col("line_text").cast("binary").alias("payload"),
-            instant(datetime.now(UTC)).alias("arrived_at"),
-        )
+    topic = FileTopic(lake, STREAM_TOPIC)
+    publish_batches(lake, runs, lines, topic)
+    published_at = lake.publish_receipts.read().select("message_id", "published_at")
+    records = load_batches.sent_messages(topic.read()).join(published_at, "message_id").selectExpr(
+        "run_id AS partition_id",
+        "position AS record_offset",
+        "binary(message) AS payload",
+        "published_at AS arrived_at",
     )
-    topic = lake.table("topic_records", schemas.TOPIC_RECORDS, ["partition_id", "record_offset"])
-    topic.insert_absent(records)
-    store_deliveries(lake, deliveries.from_topic(topic.read()))
+    store_deliveries(lake, deliveries.from_topic(records))
     return refresh_all(lake)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import string
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,11 +15,9 @@ from tapeline.functions.documents import (
     evaluate_once,
     is_object,
     member,
-    sorted_json,
     string_member,
     with_document,
 )
-from tapeline.operators.joins import salted_lookup
 from tapeline.operators.messages import apply_contract
 from tapeline.session import task_count
 
@@ -28,23 +27,29 @@ ALLOWED_SIZES = (100, 1000, 5000)
 BASE_PRICES = {"BTCUSDT": 67500, "ETHUSDT": 3200, "SOLUSDT": 150}
 FIRST_TRADE_AT = "2026-01-01T00:00:00Z"
 
-# A report lists the errors of this many lines, twice the largest size; a longer file's report
-# continues on further pages.
-LINES_PER_REPORT_PAGE = 10_000
-
 
 def run_prefix() -> Column:
     """What every event id of a run starts with."""
     return F.expr(f"concat('{ID_STEM}', expected_size, '-', prefix_timestamp, '-') AS prefix")
 
 
+def has_sound_size() -> Column:
+    """Whether a run's ``expected_size`` is one of those allowed."""
+    return F.col("expected_size").isin(*ALLOWED_SIZES)
+
+
+def has_sound_timestamp() -> Column:
+    """Whether a run's ``prefix_timestamp`` is exactly 14 digits."""
+    return F.col("prefix_timestamp").rlike(r"^\d{14}\z")
+
+
 def argument_errors() -> Column:
     """One message for each unsound argument of a run."""
     sizes = " or ".join(map(str, ALLOWED_SIZES))
     return contract.failed_checks(
         {
-            f"expected_size must be {sizes}": F.col("expected_size").isin(*ALLOWED_SIZES),
-            "prefix_timestamp must be 14 digits": F.col("prefix_timestamp").rlike(r"^\d{14}\z"),
+            f"expected_size must be {sizes}": has_sound_size(),
+            "prefix_timestamp must be 14 digits": has_sound_timestamp(),
         }
     )
 
@@ -113,11 +118,6 @@ def is_filled() -> Column:
     return F.col("line_text").rlike(r"\S")
 
 
-def lines_of(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of some runs, with their run's columns."""
-    return salted_lookup(lines, runs, "run_id", salt=_stretch())
-
-
 def _positioned_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines of sound runs with their ``position`` among the non-blank ones; null if blank."""
     piece = ["run_id", "stretch"]
@@ -148,11 +148,34 @@ def _parsed_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def check_lines(runs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every line of the sound runs with ``failed``, the names of the checks that it fails."""
+    """Every line of the sound runs with ``failed``, the names of the checks that it fails.
+
+    A line that fails any has the maps ``expected`` and ``found``, with the values by check.
+    """
     judged = apply_contract(_parsed_lines(runs, lines))
     checked = evaluate_once(judged, failed=_failed_checks())
     allowed_symbol = F.when(F.col("symbol").isin(*BASE_PRICES), F.col("symbol")).alias("symbol")
-    return checked.select("run_id", "line_no", "position", "line_id", allowed_symbol, "failed")
+    where = ("run_id", "line_no", "position")
+    return checked.select(*where, "line_id", allowed_symbol, "failed", *_compared_values())
+
+
+@cache
+def _compared_values() -> list[Column]:
+    def spelled(key: str) -> Column:
+        return member("document", key, "string")
+
+    compared = {
+        "wrong_id": (_expected_id(), F.col("line_id")),
+        "wrong_version": (F.lit(contract.SCHEMA_VERSION), spelled("schema_version")),
+        "wrong_type": (F.lit(contract.EVENT_TYPE), spelled("event_type")),
+        "wrong_symbol": (F.lit(",".join(BASE_PRICES)), spelled("symbol")),
+        "contract": (F.lit(None), F.array_join("broken_fields", ",")),
+    }
+    checks = F.lit(list(compared))
+    return [
+        F.when(F.size("failed") > 0, F.map_from_arrays(checks, F.array(*values))).alias(name)
+        for name, values in zip(("expected", "found"), zip(*compared.values()))
+    ]
 
 
 @cache
@@ -178,66 +201,33 @@ def violations(checked: DataFrame) -> DataFrame:
     return checked.select("run_id", "position", "line_no", F.explode("failed").alias("check_name"))
 
 
-def reports(runs: DataFrame, checked: DataFrame) -> DataFrame:
-    """One verdict per run. ``file_errors`` lists what is wrong with the file as a whole."""
-    findings = checked.groupBy("run_id").agg(
-        F.count("position").alias("observed"),
-        F.min_by("line_id", "position").alias("first_id"),
-        F.max_by("line_id", "position").alias("last_id"),
-        F.count("line_id").alias("ids"),
-        F.count_distinct("line_id").alias("unique_ids"),
-        # Checked lines keep a symbol only if it is one of the three allowed.
-        F.expr("array_join(sort_array(collect_set(symbol)), ',') AS symbols"),
-        F.expr("bool_or(array_contains(failed, 'contract')) AS breaks_contract"),
-        F.expr("sum(size(failed)) AS line_errors"),
-    )
-    of_content = F.expr("""
-        array_compact(array(
-            IF(observed IS NULL, 'there is no file ' || file_name, NULL),
-            IF(observed != expected_size,
-               concat('the file has ', observed, ' non-blank lines, not ', expected_size), NULL),
-            IF(ids > unique_ids, concat(ids - unique_ids, ' lines repeat an event id'), NULL)))""")
-    of_arguments = argument_errors()
-    file_errors = F.when(F.size(of_arguments) > 0, of_arguments).otherwise(of_content)
+def outgoing_messages(runs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The sound runs' non-blank lines, trimmed, each with its run and position as its key."""
     return (
-        runs.join(findings, "run_id", "left")
-        .select("*", run_prefix(), file_errors.alias("file_errors"))
-        .withColumn("error_count", F.expr("size(file_errors) + zeroifnull(line_errors)"))
-        .selectExpr(
-            "run_id",
-            "file_name",
-            "expected_size",
-            "prefix",
-            "zeroifnull(observed) AS observed_count",
-            "coalesce(first_id, '') AS first_event_id",
-            "coalesce(last_id, '') AS last_event_id",
-            "zeroifnull(unique_ids) AS unique_event_ids",
-            "coalesce(symbols, '') AS symbols",
-            "IF(NOT breaks_contract, 'passed', 'failed') AS worker_contract_validation",
-            "error_count",
-            "IF(error_count = 0, 'ok', 'error') AS status",
-            "file_errors",
+        _positioned_lines(runs, lines)
+        .where("position IS NOT NULL")
+        .select(
+            F.concat_ws("/", "run_id", "position").alias("key"),
+            F.btrim("line_text", F.lit(string.whitespace)).alias("value"),
         )
     )
 
 
-def report_documents(run_reports: DataFrame, line_violations: DataFrame) -> DataFrame:
-    """Each report as a JSON line with sorted keys and its complete list of errors."""
-    page = F.expr(f"(position - 1) DIV {LINES_PER_REPORT_PAGE} + 1 AS page")
-    listed = line_violations.groupBy("run_id", page).agg(
-        F.expr("""transform(sort_array(collect_list((position, check_name))),
-                            v -> concat('line ', v.position, ': ', v.check_name)) AS line_errors""")
-    )
-    first_pages = run_reports.selectExpr("run_id", "1L AS page")
-    pages = first_pages.join(listed, ["run_id", "page"], "full").join(run_reports, "run_id")
-    replaced = ("file_name", "symbols", "file_errors", "line_errors")
-    document = sorted_json(
-        **{name: F.col(name) for name in pages.columns if name not in replaced},
-        input=F.col("file_name"),
-        symbols=F.expr("array_remove(split(symbols, ','), '')"),
-        errors=F.expr("IF(page = 1, file_errors, array()) || coalesce(line_errors, array())"),
+def sent_messages(topic_rows: DataFrame) -> DataFrame:
+    """Those of a topic's messages that ``outgoing_messages`` made, with their run and position."""
+    return topic_rows.where(F.col("key").cast("string").rlike(r"^-?\d+/\d+\z")).selectExpr(
+        "bigint(split_part(string(key), '/', 1)) AS run_id",
+        "bigint(split_part(string(key), '/', 2)) AS position",
+        "topic",
+        "string(value) AS message",
+        "string(key) AS message_id",
     )
-    return pages.select(document.alias("report"))
+
+
+def with_event_id(sent: DataFrame) -> DataFrame:
+    """Add the ``event_id`` that each ``message`` holds."""
+    parsed = with_document(sent, "message", "document")
+    return parsed.withColumn("event_id", string_member("document", "event_id")).drop("document")
 
 
 def audit_ids(runs: DataFrame, lines: DataFrame) -> DataFrame:

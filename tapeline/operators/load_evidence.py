@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tapeline.functions.clock import MINUTE, floor_time, shift
 from tapeline.functions.contract import PUSH_TOPIC
 from tapeline.operators import logs, rollup
-from tapeline.operators.joins import salt_of, salted_lookup
+from tapeline.operators.joins import narrowed_to, salt_of, salted_lookup
 from tapeline.operators.load_batches import ID_STEM, run_prefix
 from tapeline.operators.ordering import OrderedScan, total
 from tapeline.workspace import materialize
@@ -20,37 +20,48 @@ SETTLING_SECONDS = 15 * MINUTE
 def read_back(runs: DataFrame, events: DataFrame, aggregates: DataFrame) -> DataFrame:
     """Per run and symbol: the trades stored, and whether readers of the rollup can see them.
 
-    A stored minute reflects a run's trades if it counts at least as many and spans their times.
-    It may hold more, since runs share their minutes.
+    Runs share their minutes with each other and with live trades. A stored minute therefore
+    reflects a run only if it counts all the trades that are stored in it, and spans their times. A
+    run without any stored trade has one row, without a symbol.
     """
     planned = runs.select("run_id", run_prefix())
     minute = F.struct("symbol", rollup.window_start()).alias("minute")
-    traded = (
+    traded = materialize(
         _with_possible_prefixes(events, planned)
         .groupBy("prefix", minute)
         .agg(
             F.count("*").alias("trades"),
             F.count_if(F.col("source_topic") == PUSH_TOPIC).alias("pushed"),
+        )
+    )
+    is_current = F.expr("""
+        event_count >= all_trades
+        AND first_event_timestamp <= first_at AND last_event_timestamp >= last_at""")
+    states = (
+        narrowed_to(events.select(minute, "event_timestamp"), traded.select("minute"))
+        .groupBy("minute")
+        .agg(
+            F.count("*").alias("all_trades"),
             F.min("event_timestamp").alias("first_at"),
             F.max("event_timestamp").alias("last_at"),
         )
+        .join(aggregates.withColumn("minute", F.struct(*rollup.KEYS)), "minute")
+        .select("minute", is_current.alias("is_current"))
     )
-    stored = aggregates.withColumn("minute", F.struct(*rollup.KEYS)).drop(*rollup.KEYS)
-    reflects = """
-        event_count >= trades
-        AND first_event_timestamp <= first_at AND last_event_timestamp >= last_at"""
     symbols = (
-        salted_lookup(materialize(traded), stored, "minute", salt_of("prefix"), "left")
+        salted_lookup(traded, states, "minute", salt_of("prefix"), "left")
         .groupBy("prefix", "minute.symbol")
         .agg(
             F.sum("trades").alias("stored_events"),
             F.sum("pushed").alias("pushed_events"),
             F.count("*").alias("minutes"),
-            F.count_if(F.expr(reflects)).alias("reflected_minutes"),
+            F.count_if("is_current").alias("reflected_minutes"),
         )
     )
-    return planned.join(symbols, "prefix").selectExpr(
-        "* EXCEPT (prefix)", "reflected_minutes = minutes AS rolled_up"
+    return (
+        planned.join(symbols, "prefix", "left")
+        .fillna(0)
+        .selectExpr("* EXCEPT (prefix)", "minutes > 0 AND reflected_minutes = minutes AS rolled_up")
     )
 
 

@@ -105,7 +105,7 @@ def reconcile(receipts: DataFrame, entries: DataFrame, events: DataFrame) -> Dat
     )
 
 
-def _backlog_changes(receipts: DataFrame, entries: DataFrame) -> DataFrame:
+def backlog_changes(receipts: DataFrame, entries: DataFrame) -> DataFrame:
     """One row for each event of a run being published, and one for it being processed."""
     published = (
         acknowledged(receipts)
@@ -133,7 +133,7 @@ def _summed(changes: DataFrame) -> DataFrame:
 
 def backlog_by_minute(receipts: DataFrame, entries: DataFrame) -> DataFrame:
     """Each run's events published, processed and still waiting, for every minute it spans."""
-    changes = _backlog_changes(receipts, entries).withColumn("at", floor_time("at", MINUTE))
+    changes = backlog_changes(receipts, entries).withColumn("at", floor_time("at", MINUTE))
     # A run has one row per minute by now, however many events it has.
     in_run = Window.partitionBy("run_id").orderBy("at")
     active = _summed(changes).withColumns(
@@ -153,7 +153,7 @@ def backlog_by_minute(receipts: DataFrame, entries: DataFrame) -> DataFrame:
 
 def drain_verdicts(receipts: DataFrame, entries: DataFrame) -> DataFrame:
     """Whether each run's backlog ``drained``, stayed ``undrained``, or ``stalled``."""
-    instants = materialize(_summed(_backlog_changes(receipts, entries)))
+    instants = materialize(_summed(backlog_changes(receipts, entries)))
     traced = OrderedScan.of(instants, ["at"], by=["run_id"]).annotate(
         instants.withColumn("change", F.col("published") - F.col("processed")),
         before={"waiting": total("change")},

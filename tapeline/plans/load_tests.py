@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tapeline.functions.contract import PUSH_TOPIC
 from tapeline.jobs import load_tests
-from tapeline.operators import load_batches, load_evidence, load_runs
+from tapeline.operators import load_batches, load_evidence, load_reports, load_runs, load_safety
 from tapeline.sinks.lake import Lake
+from tapeline.sinks.topics import FileTopic
 from tapeline.sources.tables import read_spread, read_table, read_tables
 
 
@@ -40,6 +42,35 @@ def validate_load_batches(
     return load_tests.validate_batches(Lake(spark, out), runs, lines)
 
 
+def load_report_errors(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Write the validation reports, and return each of their errors with the values compared.
+
+    A run's errors are numbered as its report lists them: those of the whole file, the malformed
+    lines, the failed checks of the other lines, and last the ids that repeat.
+    """
+    lake = Lake(spark, out)
+    load_tests.validate_batches(lake, *read_tables(spark, data_dir, "load_runs", "batch_lines"))
+    return load_reports.numbered(lake.snapshots("batch_errors").read())
+
+
+def publish_load_batches(
+    spark: SparkSession, data_dir: str, *, topic: str = PUSH_TOPIC, out: str | None = None
+) -> DataFrame:
+    """Publish the files that pass validation; return each receipt with its message as sent.
+
+    The lake's receipts are a table like ``publish_receipts``, so that a run can be judged by its
+    own evidence. A second run publishes nothing twice.
+    """
+    lake = Lake(spark, out)
+    outbox = FileTopic(lake, topic)
+    runs, lines = read_tables(spark, data_dir, "load_runs", "batch_lines")
+    load_tests.publish_batches(lake, runs, lines, outbox)
+    sent = load_batches.sent_messages(outbox.read()).drop("run_id")
+    published = lake.publish_receipts.read().join(sent, "message_id")
+    receipt = ("receipt_id", "message_id", "published_at")
+    return published.select("run_id", "position", "event_id", "topic", "message", *receipt)
+
+
 def prepare_load_batches(
     spark: SparkSession, data_dir: str, *, out: str | None = None
 ) -> DataFrame:
@@ -111,3 +142,11 @@ def load_run_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's stored trades per symbol, and whether the stored rollup reflects them yet."""
     tables = read_tables(spark, data_dir, "load_runs", "market_events", "minute_aggregates")
     return load_evidence.read_back(*tables)
+
+
+def load_run_safety_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each run had the system to itself, stopped at a failed call and met no errors.
+
+    A run is active from its first call until its last call or the last of its events is processed.
+    """
+    return load_safety.audit(*_receipts_and_logs(spark, data_dir))

@@ -5,7 +5,7 @@ WITH numbered AS (
     FROM batch_lines JOIN runs USING (run_id)
     WHERE bad_arguments = 0 AND NOT regexp_full_match(line_text, '[[:space:]]*')
 )
-SELECT run_id, line_no, position, m.* EXCLUDE (payload, doc),
+SELECT run_id, line_no, position, m.* EXCLUDE (payload),
     CASE WHEN json_type(doc) = 'OBJECT' THEN coalesce(event_id, '') END AS line_id,
     CASE WHEN line_id IS NULL THEN [fault] ELSE [name FOR name IN [
         if(line_id = prefix || printf('%05d', position), NULL, 'wrong_id'),

@@ -5,10 +5,15 @@ from __future__ import annotations
 import json
 from decimal import Decimal
 
+import pytest
+
 from tapeline.jobs import load_tests
-from tapeline.operators import load_batches, load_evidence, rollup
+from tapeline.operators import load_batches, load_evidence, load_safety, rollup
+from tapeline.plans import load_tests as plans
+from tapeline.sinks.topics import FileTopic
+from tapeline.sources.tables import read_table
 from tests import builders as make
-from tests.builders import frame, json_lines_in, lines_in, rows_of
+from tests.builders import Crash, crash, frame, json_lines_in, lines_in, report_in, rows_of
 
 
 def test_two_overlapping_runs_roll_up_to_known_values(spark):
@@ -40,13 +45,29 @@ def test_each_sound_run_gets_its_lines_in_order_and_the_others_a_reason(spark, l
 
 
 def test_a_run_reads_back_as_rolled_up_only_after_a_refresh(spark):
-    trades = [make.trade(make.planned_id(n), 40 * n) for n in (1, 2, 3)] + [make.trade("other", 41)]
-    runs, events = frame(spark, "load_runs", [make.run(1)]), frame(spark, "market_events", trades)
-    outdated = frame(spark, "minute_aggregates", [make.minute("BTCUSDT", s) for s in (0, 120)])
-    before = load_evidence.read_back(runs, events, outdated)
-    after = load_evidence.read_back(runs, events, rollup.minute_rollup(events))
-    assert rows_of(before) == [(1, "BTCUSDT", 3, 3, 3, 1, False)]
-    assert rows_of(after) == [(1, "BTCUSDT", 3, 3, 3, 3, True)]
+    stamps = [f"2026031012000{n}" for n in range(3)]
+    runs = frame(spark, "load_runs", [make.run(n, stamp=stamp) for n, stamp in enumerate(stamps)])
+    first, second = (
+        frame(
+            spark,
+            "market_events",
+            [make.trade(make.planned_id(n, stamp=stamp), 60 * n) for n in minutes],
+        )
+        for stamp, minutes in zip(stamps, ((1, 2, 3), (1, 2)))
+    )
+
+    def read_back(refreshed) -> list[tuple]:
+        return rows_of(
+            load_evidence.read_back(runs, first.union(second), rollup.minute_rollup(refreshed))
+        )
+
+    nothing_stored = (2, None, 0, 0, 0, 0, False)
+    assert read_back(first) == [
+        (0, "BTCUSDT", 3, 3, 3, 1, False), (1, "BTCUSDT", 2, 2, 2, 0, False), nothing_stored
+    ]
+    assert read_back(first.union(second)) == [
+        (0, "BTCUSDT", 3, 3, 3, 3, True), (1, "BTCUSDT", 2, 2, 2, 2, True), nothing_stored
+    ]
 
 
 def test_positions_run_on_through_a_long_file_with_blank_lines(spark):
@@ -58,19 +79,109 @@ def test_positions_run_on_through_a_long_file_with_blank_lines(spark):
     assert found == list(enumerate(filled, 1))
 
 
-def test_a_long_list_of_errors_continues_on_further_pages(spark, lake, monkeypatch):
-    monkeypatch.setattr(load_batches, "LINES_PER_REPORT_PAGE", 2)
-    # The damaged lines are made up.
-    texts = ["{", make.message(make.planned_id(2)), "", make.message(make.planned_id(2)), "7"]
+def _report(spark, lake, texts) -> dict:
     lines = frame(spark, "batch_lines", make.file_lines(1, texts))
     load_tests.validate_batches(lake, frame(spark, "load_runs", [make.run(1)]), lines)
-    pages = json_lines_in(lake.snapshots("batch_reports").latest())
-    assert all(list(page) == sorted(page) and page["error_count"] == 5 for page in pages)
-    assert {page["page"]: page["errors"] for page in pages} == {
-        1: [
-            "the file has 4 non-blank lines, not 100",
-            "1 lines repeat an event id",
-            "line 1: bad_json",
-        ],
-        2: ["line 3: wrong_id", "line 4: not_object"],
-    }
+    return report_in(f"{lake.snapshots('batch_reports').latest()}/run_id=1")
+
+
+def test_errors_say_what_was_expected_and_what_was_found(spark, lake):
+    second = make.planned_id(2)
+    # The damaged lines are made up.
+    texts = ["{", make.message(second), "", make.message(second, symbol=[7], price=0), "7"]
+    report = _report(spark, lake, texts)
+    assert list(report) == sorted(report) and report["error_count"] == 7
+    assert report["errors"] == [
+        'wrong_count: expected "100", found "4"',
+        "line 1: bad_json",
+        "line 4: not_object",
+        f'line 3: wrong_id: expected "{make.planned_id(3)}", found "{second}"',
+        'line 3: wrong_symbol: expected "BTCUSDT,ETHUSDT,SOLUSDT", found "[7]"',
+        'line 3: contract: found "price,symbol"',
+        f'duplicate_ids: found "{second}"',
+    ]
+
+
+def test_one_report_lists_any_number_of_errors(spark, lake):
+    report = _report(spark, lake, ["7"] * 10_001)
+    assert report["error_count"] == len(report["errors"]) == 10_002
+    assert report["errors"][1:] == [f"line {n}: not_object" for n in range(1, 10_002)]
+
+
+def test_only_messages_that_reached_the_topic_get_receipts(spark, lake, monkeypatch):
+    texts = [make.message(make.planned_id(n)) for n in range(1, 101)]
+    files = (
+        make.file_lines(1, ["", *(f" {text}\r" for text in texts)]) + make.file_lines(2, texts[1:])
+    )
+    tables = (
+        frame(spark, "load_runs", [make.run(1), make.run(2)]), frame(spark, "batch_lines", files)
+    )
+    topic = FileTopic(lake, "trades")
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(topic, "send", crash)
+        load_tests.publish_batches(lake, *tables, topic)
+    assert lake.publish_receipts.read().isEmpty()
+
+    for _ in range(2):
+        load_tests.publish_batches(lake, *tables, topic)
+    sent = load_batches.sent_messages(topic.read()).drop("run_id")
+    receipts = read_table(spark, lake.root, "publish_receipts").join(sent, "message_id", "full")
+    found = rows_of(receipts, "run_id", "position", "receipt_id", "event_id", "message")
+    assert found == [(1, n, n, make.planned_id(n), text) for n, text in enumerate(texts, 1)]
+    (summary,) = json_lines_in(lake.snapshots("publish_summaries").latest())
+    assert (
+        summary["run_id"], summary["published_count"], summary["last_message_id"]
+    ) == (1, 100, "1/100")
+
+
+def test_published_runs_can_be_judged_by_their_own_receipts(spark, sample_dir, lake):
+    passed = plans.validate_load_batches(spark, sample_dir).where("status = 'ok'")
+    expected = rows_of(passed, "run_id", "expected_size")
+    assert (
+        rows_of(plans.publish_load_batches(spark, sample_dir).groupBy("run_id").count()) == expected
+    )
+    plans.load_test_round_trip(spark, sample_dir, out=lake.root)
+    assert (
+        rows_of(plans.publish_throughput(spark, lake.root), "run_id", "published_count") == expected
+    )
+
+
+def test_a_summary_is_written_for_each_run(spark, lake):
+    receipts = [
+        make.receipt(1, "a"), make.receipt(2, "b", 4), make.receipt(3, "c", 8, message_id=None)
+    ]
+    load_tests.write_publish_summaries(lake, frame(spark, "publish_receipts", receipts))
+    assert json_lines_in(lake.snapshots("publish_summaries").latest()) == [
+        {
+            "call_count": 3,
+            "elapsed_seconds": 8,
+            "error_count": 1,
+            "first_message_id": "m1",
+            "last_message_id": "m2",
+            "message_id_count": 2,
+            "messages_per_second": 0.25,
+            "published_count": 2,
+            "run_id": 1,
+        }
+    ]
+
+
+def test_runs_overlap_and_meet_errors_at_both_ends_of_their_span(spark):
+    receipts = [
+        *(
+            make.receipt(1, "a", 0),
+            make.receipt(2, "b", 1, message_id=None),
+            make.receipt(3, "b", 1),
+        ),
+        *(make.receipt(4, "c", 10, run_id=2), make.receipt(5, "d", 11, run_id=3)),
+    ]
+    entries = [make.worker_line(1, 10, event_id="a"), make.worker_line(2, 99, event_id="a")]
+    entries += [make.worker_line(3 + second, second, status="error") for second in (0, 0, 10, 12)]
+    audit = load_safety.audit(
+        frame(spark, "publish_receipts", receipts), frame(spark, "service_logs", entries)
+    )
+    assert rows_of(audit) == [
+        (1, make.at(0), make.at(10), 1, 1, 1, 2, 0, False),
+        (2, make.at(10), make.at(10), 1, 0, 0, 1, 0, False),
+        (3, make.at(11), make.at(11), 0, 0, 0, 0, 0, True),
+    ]
