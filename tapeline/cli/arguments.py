@@ -55,6 +55,7 @@ def _with_data_or(parser: ArgumentParser, flag: str, metavar: str, what: str) ->
 def _with_trigger(parser: ArgumentParser) -> ArgumentParser:
     parser.add_argument("--every", help="such as '10 seconds'; without it, catch up and stop")
     parser.add_argument("--max-files", type=int, help="most input files per micro-batch")
+    parser.add_argument("--state-partitions", type=int, help="fixed at the first start")
     return parser
 
 
@@ -91,6 +92,8 @@ def _maintaining(command: AddCommand) -> None:
     refresh = command("refresh", commands.refresh_rollup)
     refresh.add_argument("--incremental", action="store_true", help="only touched windows")
     refresh.add_argument("--at", help="the run time in ISO-8601; by default now")
+    refresh.add_argument("--until", help="ingest time to stop before; implies --incremental")
+    command("superseded", commands.superseded)
 
     command("summarize", commands.summarize)
     export = command("export", commands.export_trades)

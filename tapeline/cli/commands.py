@@ -23,6 +23,7 @@ from tapeline.sources.schemas import MARKET_EVENTS, MINUTE_AGGREGATES
 from tapeline.sources.tables import read_spread, read_table, stream_table, table_path
 from tapeline.streaming.catalog import STREAM_JOBS
 from tapeline.streaming.consumer import TopicConsumer
+from tapeline.streaming.runner import StreamJob
 
 LAKE_VARIABLE = "TAPELINE_LAKE"
 REFRESH_VARIABLE = "TAPELINE_REFRESH_EVERY"
@@ -46,6 +47,14 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _run_stream(job: StreamJob, sources: list[DataFrame], args: Namespace) -> None:
+    job.state_partitions = args.state_partitions
+    if args.every:
+        job.start(*sources, every=args.every).awaitTermination()
+    else:
+        job.catch_up(*sources)
+
+
 def adopt(spark: SparkSession, args: Namespace) -> None:
     """Fill a lake with the trades and minute aggregates of a data folder or a database."""
     lake = _open_lake(spark, args)
@@ -69,7 +78,7 @@ def consume(spark: SparkSession, args: Namespace) -> None:
     else:
         records = stream_table(spark, args.data, "topic_records", args.max_files)
     job = TopicConsumer(_open_lake(spark, args), args.name, args.refresh_every)
-    job.start(records, every=args.every).awaitTermination()
+    _run_stream(job, [records], args)
 
 
 def push(spark: SparkSession, args: Namespace) -> None:
@@ -94,8 +103,9 @@ def refresh_rollup(spark: SparkSession, args: Namespace) -> int:
             lake = _open_lake(spark, args)
             if not files.exists(spark, lake.events.path):
                 raise FileNotFoundError(f"there is no event table at {lake.events.path}")
-            if args.incremental:
-                record["affected_rows"] = refresh.refresh_incrementally(lake, args.at).count()
+            if args.incremental or args.until:
+                written = refresh.refresh_incrementally(lake, args.until, args.at)
+                record["affected_rows"] = written.count()
             else:
                 record["affected_rows"] = refresh.refresh_all(lake, args.at)
     except Exception:
@@ -104,6 +114,12 @@ def refresh_rollup(spark: SparkSession, args: Namespace) -> int:
     return 0
 
 
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of the minute aggregates that refreshes have replaced."""
+    for folder in _open_lake(spark, args).minute_aggregates.superseded():
+        print(folder)
+
+
 def summarize(spark: SparkSession, args: Namespace) -> None:
     """Write the daily and weekly summaries of the minute aggregates."""
     lake = _open_lake(spark, args)
@@ -160,8 +176,8 @@ def validate_file(spark: SparkSession, args: Namespace) -> int:
     lake = Lake(spark, args.lake)
     runs, lines = load_tests.single_run(spark, args.file, args.size, args.prefix_timestamp)
     verdict = load_tests.validate_batches(lake, runs, lines).first()
-    for page in spark.read.text(lake.snapshots("batch_reports").latest()).toLocalIterator():
-        print(page.value)
+    for line in spark.read.text(lake.snapshots("batch_reports").latest()).toLocalIterator():
+        print(line.value)
     return int(verdict.status != "ok")
 
 
@@ -175,11 +191,11 @@ def embed(spark: SparkSession, args: Namespace) -> None:
 
 
 def index(spark: SparkSession, args: Namespace) -> None:
-    """Build a new edition of the search index over the embedding store."""
+    """Build the search index over the embedding store, unless it is up to date."""
     lake = _open_lake(spark, args)
     vectors = with_content_and_vector(lake.embeddings.read()).select(*VECTOR_COLUMNS)
-    built = VectorIndex.build_for_search(lake.search_index, vectors)
-    _print_json({"folder": built.folder, "lists": len(built.centres)})
+    built = VectorIndex.of(lake.search_index, vectors)
+    _print_json({"folder": built.folder, "lists": built.centres.list_count})
 
 
 def search(spark: SparkSession, args: Namespace) -> None:
@@ -193,7 +209,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files of a data folder, as they are added."""
     job = STREAM_JOBS[args.name](_open_lake(spark, args))
     sources = [stream_table(spark, args.data, table, args.max_files) for table in job.reads]
-    job.start(*sources, every=args.every).awaitTermination()
+    _run_stream(job, sources, args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +34,42 @@ class Search(NamedTuple):
     different: str | None = None
 
 
+class TwoLevelCentres(NamedTuple):
+    """The centres of very many lists, as each of a few ``groups`` plus each of a few ``offsets``.
+
+    List ``g * len(offsets) + o`` has the centre ``groups[g] + offsets[o]``. A vector is compared
+    with both small sets, never with all the centres (Babenko and Lempitsky, 2016).
+    """
+
+    groups: np.ndarray
+    offsets: np.ndarray
+
+    @property
+    def list_count(self) -> int:
+        """The number of lists, some of which may have no members."""
+        return len(self.groups) * len(self.offsets)
+
+    def nearest_lists(
+        self, vectors: np.ndarray, width: int, earlier_widths: Sequence[int] = ()
+    ) -> list[np.ndarray]:
+        """Each vector's ``width`` nearest lists among those of as many nearest groups, in order.
+
+        The lists that one of the smaller ``earlier_widths`` gives are left out.
+        """
+        _, groups, distances = nearest(vectors, self.groups, width)
+        groups, distances = groups.reshape(len(vectors), -1), distances.reshape(len(vectors), -1)
+        fixed = 2 * self.groups @ self.offsets.T + np.square(self.offsets).sum(axis=1)
+        per_group, found = len(self.offsets), []
+        for vector, near, lengths in zip(vectors, groups, distances):
+            squares = np.square(lengths)[:, None] + fixed[near] - 2 * self.offsets @ vector
+            order = np.argsort(squares, axis=None, kind="stable")
+            cells = order[:width]
+            for earlier in earlier_widths:
+                cells = cells[~np.isin(cells, order[order < earlier * per_group][:earlier])]
+            found.append(near[cells // per_group] * per_group + cells % per_group)
+        return found
+
+
 def as_matrix(rows: pa.Table | pa.RecordBatch, column: str = "embedding") -> np.ndarray:
     """A non-empty column of equally long vectors as a matrix of doubles."""
     values = pc.list_flatten(rows[column]).to_numpy(zero_copy_only=False)

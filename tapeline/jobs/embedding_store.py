@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.operators import embeddings
+from tapeline.operators import embeddings, text_vectors
 from tapeline.operators.ordering import OrderedScan
 from tapeline.session import task_count
 from tapeline.sinks.lake import Lake
@@ -41,12 +41,12 @@ def write_work_list(lake: Lake, feed: DataFrame) -> DataFrame:
 
 
 def embed_pending(
-    lake: Lake, encode: Callable[[DataFrame], DataFrame] = embeddings.hash_encode
+    lake: Lake, encode: Callable[[DataFrame], DataFrame] = text_vectors.encode
 ) -> None:
     """Give each trade without a searchable vector one, numbered on from the store's highest id.
 
     ``encode`` adds the column ``embedding`` from the column ``content``; pass one that calls a
-    language model to replace the built-in feature hashing. ``created_at`` is the trade's ingest
+    language model to replace the built-in encoder. ``created_at`` is the trade's ingest
     time, so that a rebuilt store equals the first.
     """
     events, stored = lake.events.read(), lake.embeddings.read()
@@ -58,7 +58,7 @@ def embed_pending(
         described = numbered.repartition(tasks, "place").select(
             (F.col("place") + last_id).alias("embedding_id"),
             "event_id",
-            embeddings.description().alias("content"),
+            text_vectors.description().alias("content"),
             F.col("ingested_at").alias("created_at"),
         )
         lake.embeddings.append(encode(described))

@@ -1,44 +1,45 @@
 """A stored inverted-file index: vectors in lists around centres, searched a few lists at a time.
 
+One rule holds at every size. For n vectors there are 2 n^(1/3) groups of n^(1/3) / 16 lists each,
+and both levels of centres are fitted to all vectors. The work per vector and the centres that are
+broadcast thus grow as the cube root: for a hundred billion vectors those take 30 MB.
+
 How many lists a search has to open depends on the data and on the queries, so it is measured.
-Whatever is gathered or broadcast here has one row per list, of which there are at most
-``clustering.MOST_LISTS``.
 """
 
 from __future__ import annotations
 
+import json
 import math
-from functools import cached_property, reduce
+from functools import cached_property
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapeline.functions.vectors import Search, as_matrix
+from tapeline import files
+from tapeline.functions.vectors import Search, TwoLevelCentres
+from tapeline.jobs.vector_lists import NO_CENTRES, read_centres, write_centres
 from tapeline.operators import clustering, neighbors
+from tapeline.operators.embeddings import VECTOR_COLUMNS
+from tapeline.operators.joins import measured
+from tapeline.operators.ordering import top_per_key
 from tapeline.sinks.versions import Snapshots
-from tapeline.sources.tables import read_parquet
-from tapeline.workspace import cached, concurrently, materialize
+from tapeline.sources.tables import empty_table, read_parquet
+from tapeline.workspace import concurrently, materialize, materialize_observing
 
-MEMBERS = """
-    embedding_id BIGINT, event_id STRING, embedding ARRAY<FLOAT>, distance DOUBLE, list_no INT
+_MEMBERS = """
+    embedding_id BIGINT, event_id STRING, embedding ARRAY<FLOAT>, list_no BIGINT, group_no INT
 """
-CENTRES = "list_no INT, centre ARRAY<DOUBLE>"
-
-TRIAL_QUERIES = 400
+_MATCHES = "probe_id BIGINT, match_rank INT, embedding_id BIGINT, distance DOUBLE"
 
-# Sending a query to a list costs about as much as comparing it with this many members.
-_WORTHWHILE_LIST = 1024
-_LISTS_OF_A_SMALL_STORE = 32
 # Search lists need not be stable, only compact, so their training stops early.
-_SEARCH_TOLERANCE = 0.03
-_NO_CENTRES = np.empty((0, 0))
+_TOLERANCE = 0.03
+_WIDENING = 3
 
 
-def _check_share(recall: float) -> None:
-    if not 0 < recall <= 1:
-        raise ValueError("recall must be above 0 and at most 1")
+def _contents(vectors: DataFrame) -> list[int]:
+    """The number and a checksum of some vectors, by which an index of them is known again."""
+    return list(vectors.agg(F.count("*"), F.bit_xor(F.xxhash64(*VECTOR_COLUMNS))).first())
 
 
 class VectorIndex:
@@ -47,7 +48,7 @@ class VectorIndex:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.members = read_parquet(spark, f"{folder}/members", MEMBERS)
+        self.members = read_parquet(spark, f"{folder}/members", _MEMBERS)
 
     @classmethod
     def open(cls, editions: Snapshots) -> VectorIndex:
@@ -55,129 +56,123 @@ class VectorIndex:
         return cls(editions.spark, editions.latest())
 
     @classmethod
-    def build_stable(cls, editions: Snapshots, vectors: DataFrame, lists: int) -> VectorIndex:
-        """Group all vectors into ``lists`` lists, refined until stable around their own means."""
-        vectors = materialize(vectors)
-        centres = means = _NO_CENTRES
-        if row_count := vectors.count():
-            grouping = clustering.stable_clustering(vectors, row_count, lists)
-            centres, means = grouping.centres, grouping.means
-        return cls._write(editions, clustering.assign(vectors, centres, means), means)
-
-    @classmethod
-    def build_for_search(cls, editions: Snapshots, vectors: DataFrame) -> VectorIndex:
-        """Group n vectors into up to sqrt(n) lists, around centres trained on a sample."""
-        vectors = materialize(vectors)
-        centres = _NO_CENTRES
-        if count := vectors.count():
-            worthwhile = max(count // _WORTHWHILE_LIST, _LISTS_OF_A_SMALL_STORE)
-            lists = min(math.isqrt(count), worthwhile, clustering.MOST_LISTS)
-            centres = clustering.train_on_sample(vectors, count, lists, _SEARCH_TOLERANCE).means
-        return cls._write(editions, clustering.assign(vectors, centres), centres)
+    def of(
+        cls, editions: Snapshots, vectors: DataFrame, shape: tuple[int, int] | None = None
+    ) -> VectorIndex:
+        """The newest edition if it holds just these vectors, and else a new one.
 
-    @classmethod
-    def _write(cls, editions: Snapshots, members: DataFrame, centres: np.ndarray) -> VectorIndex:
-        spark = editions.spark
-        columns = {
-            "list_no": pa.array(range(len(centres)), pa.int32()),
-            "centre": pa.array(list(centres), pa.list_(pa.float64())),
-        }
-        numbered = spark.createDataFrame(pa.table(columns)).coalesce(1)
-        by_list = members.hint("rebalance", "list_no").write.partitionBy("list_no")
+        ``shape`` is the number of groups and of lists in each, if the rule is not to decide.
+        """
+        spark, contents = editions.spark, _contents(vectors)
+        root = math.cbrt(contents[0])
+        shape = shape or (math.ceil(2 * root), math.ceil(root / 16))
+        label = json.dumps({"contents": contents, "shape": shape})
+        if folder := editions.find_latest():
+            stored = f"{folder}/_label.json"
+            if files.exists(spark, stored) and files.read_text(spark, stored) == label:
+                return cls(spark, folder)
+
+        centres = TwoLevelCentres(NO_CENTRES, NO_CENTRES)
+        if contents[0]:
+            vectors = materialize(vectors)
+            centres = clustering.two_level_centres(vectors, *shape, _TOLERANCE)
+        members = (
+            clustering.with_nearest_lists(vectors, centres, 1)
+            .selectExpr(*VECTOR_COLUMNS, "nearest_lists[0] AS list_no")
+            .withColumn("group_no", F.expr(f"int(list_no DIV {max(len(centres.offsets), 1)})"))
+            .hint("rebalance", "group_no")
+            .sortWithinPartitions("group_no", "list_no")
+        )
         with editions.next_edition() as folder:
             concurrently(
                 spark,
-                lambda: by_list.parquet(f"{folder}/members"),
-                lambda: numbered.write.parquet(f"{folder}/centres"),
+                lambda: members.write.partitionBy("group_no").parquet(f"{folder}/members"),
+                lambda: write_centres(spark, centres.groups, f"{folder}/groups"),
+                lambda: write_centres(spark, centres.offsets, f"{folder}/offsets"),
             )
+            files.create_text(spark, f"{folder}/_label.json", label)
         return cls(spark, folder)
 
     @cached_property
-    def centres(self) -> np.ndarray:
-        """The lists' centres, one per row, in the order of their numbers."""
-        stored = read_parquet(self.spark, f"{self.folder}/centres", CENTRES).toArrow()
-        return as_matrix(stored.sort_by("list_no"), "centre") if stored.num_rows else _NO_CENTRES
-
-    def memberships(self) -> DataFrame:
-        """Each vector's list, that list's size, and its distance from the list's centre."""
-        sizes = self.members.groupBy("list_no").agg(F.count("*").alias("list_size"))
-        sized = self.members.join(F.broadcast(sizes), "list_no")
-        return sized.select("embedding_id", "list_no", "list_size", "distance")
+    def centres(self) -> TwoLevelCentres:
+        """The lists' centres."""
+        levels = (
+            read_centres(self.spark, f"{self.folder}/{name}") for name in ("groups", "offsets")
+        )
+        return TwoLevelCentres(*levels)
 
     def nearest(self, probes: DataFrame, k: int, recall: float) -> DataFrame:
-        """Each probe's ``k`` nearest members; a ``recall`` of 1 makes the search exact.
-
-        Probes need not resemble the members, so the search checks itself. It widens until the
-        nearer half of the lists it opens holds the share ``recall`` of the matches, which leaves
-        few to be expected from those it does not open.
-        """
-        _check_share(recall)
+        """Each probe's ``k`` nearest members; a ``recall`` of 1 makes the search exact."""
         search = Search(k, query="probe_id", candidate="embedding_id")
-        items, lists = self._items().drop("event_id"), len(self.centres)
-        width = max(1, lists if recall == 1 else 2 * math.isqrt(lists))
-        while True:
-            matches = self._search(probes, items, search, width)
-            if width >= lists or 2 * self._lists_holding(recall, matches, probes, width) <= width:
-                return matches.select("probe_id", "match_rank", "embedding_id", "distance")
-            width *= 3
+        # Probes need not lie near any centre, so they start wider than members do.
+        width = 2 * math.isqrt(len(self.centres.groups))
+        return self._search(probes, self.members.drop("event_id"), search, recall, width)
 
     def related(self, k: int, recall: float) -> DataFrame:
-        """For every member, its ``k`` nearest members of other trades.
-
-        An exact search for a sample of the members shows how many lists hold the share ``recall``
-        of their true neighbours, and that many are opened for all.
-        """
-        _check_share(recall)
+        """For every member, its ``k`` nearest members of other trades."""
         queries = self.members.selectExpr("embedding_id AS probe_id", "event_id", "embedding")
         search = Search(k, "probe_id", "embedding_id", different="event_id")
         surplus = materialize(neighbors.surplus_copies(self.members, k))
-        items = self._items().join(surplus, "embedding_id", "left_anti")
-        width = self._width_by_trial(queries, items, search, recall)
-        return self._search(queries, items, search, width).selectExpr(
+        items = self.members.join(measured(surplus), "embedding_id", "left_anti")
+        return self._search(queries, items, search, recall, width=2).selectExpr(
             "probe_id AS embedding_id", "match_rank", "embedding_id AS neighbor_id", "distance"
         )
 
-    def _items(self) -> DataFrame:
-        return self.members.drop("distance").withColumn("found_in", F.col("list_no"))
-
-    def _width_by_trial(
-        self, queries: DataFrame, items: DataFrame, search: Search, recall: float
-    ) -> int:
-        lists = max(1, len(self.centres))
-        if recall == 1 or lists == 1:
-            return lists
-        share = min(1.0, TRIAL_QUERIES / queries.count())
-        sample = materialize(queries.sample(share, seed=0).hint("rebalance"))
-        truth = neighbors.exact_neighbors(sample, items, search)
-        return self._lists_holding(recall, truth, sample, lists)
-
-    def _lists_holding(self, share: float, matches: DataFrame, probes: DataFrame, most: int) -> int:
-        """How many of their probes' nearest lists it takes to hold a share of the matches."""
-        orders = clustering.with_nearest_lists(probes, self.centres, most)
-        place = F.array_position("nearest_lists", F.col("found_in"))
-        place = F.when(place > 0, place).otherwise(most)
-        needed = F.ceil(F.percentile(place, share))
-        return matches.join(orders, "probe_id").agg(needed).first()[0] or most
-
     def _search(
-        self, queries: DataFrame, items: DataFrame, search: Search, width: int
+        self, queries: DataFrame, items: DataFrame, search: Search, recall: float, width: int
     ) -> DataFrame:
-        """Open ``width`` lists per query, then more for those still short of ``k`` matches."""
-        answers = []
-        while True:
-            matches = self._search_lists(queries, items, search, width)
-            complete = matches.where(F.col("match_rank") == search.k).select(search.query)
-            if width >= len(self.centres) or complete.count() == queries.count():
-                return reduce(DataFrame.unionByName, answers, matches)
-            answers.append(matches.join(complete, search.query, "left_semi"))
-            queries = materialize(queries.join(complete, search.query, "left_anti"))
-            width *= 4
+        """Open each query's nearest lists, and then further ones, but none of them twice.
+
+        All queries go on while the farther lists that were opened last hold more of the matches
+        than ``recall`` allows to miss. After that only those go on that are still short of ``k``.
+        """
+        if not 0 < recall <= 1:
+            raise ValueError("recall must be above 0 and at most 1")
+        lists, widths = self.centres.list_count, []
+        width = lists if recall == 1 else width
+        best = empty_table(self.spark, _MATCHES)
+        while lists:
+            found, asked = self._search_lists(queries, items, search, width, widths)
+            merged = found.unionByName(best, allowMissingColumns=True)
+            order = ["distance", search.candidate]
+            best, seen = materialize_observing(
+                top_per_key(merged, [search.query], order, search.k, "match_rank"),
+                matches=F.count("*"),
+                farther=F.count_if("is_farther"),
+                complete=F.count_if(F.col("match_rank") == search.k),
+            )
+            best = best.drop("is_farther")
+            if not widths:
+                query_count = asked
+            is_settled = seen["farther"] <= (1 - recall) * seen["matches"]
+            if width >= lists or (is_settled and seen["complete"] == query_count):
+                break
+            if is_settled:
+                complete = best.where(F.col("match_rank") == search.k)
+                queries = materialize(queries.join(complete, search.query, "left_anti"))
+            widths, width = [*widths, width], width * _WIDENING
+        return best.select("probe_id", "match_rank", "embedding_id", "distance")
 
     def _search_lists(
-        self, queries: DataFrame, items: DataFrame, search: Search, width: int
-    ) -> DataFrame:
-        with cached(clustering.with_nearest_lists(queries, self.centres, width)) as routed:
-            visits = routed.select(*queries.columns, F.explode("nearest_lists").alias("list_no"))
-            opened = visits.agg(F.collect_set("list_no")).first()[0]
-            nearby = items.where(f"list_no IN ({', '.join(map(str, opened)) or 'NULL'})")
-            return materialize(neighbors.neighbors_within_lists(visits, nearby, search))
+        self, queries: DataFrame, items: DataFrame, search: Search, width: int, earlier: list[int]
+    ) -> tuple[DataFrame, int]:
+        """The matches in the lists that ``width`` adds, and the number of queries.
+
+        A match ``is_farther`` unless it is from the nearer half of the very first lists opened.
+        """
+        routed, seen = materialize_observing(
+            clustering.with_nearest_lists(queries, self.centres, width, earlier), asked=F.count("*")
+        )
+        visits = routed.selectExpr(
+            *queries.columns, "posexplode(nearest_lists) AS (place, list_no)"
+        )
+        group = F.expr(f"list_no DIV {len(self.centres.offsets)}")
+        opened = ", ".join(map(str, visits.agg(F.collect_set(group)).first()[0]))
+        nearby = items.where(f"group_no IN ({opened or 'NULL'})").withColumn(
+            "found_in", F.col("list_no")
+        )
+        matches = neighbors.neighbors_within_lists(visits.drop("place"), nearby, search)
+        places = visits.selectExpr("probe_id", "list_no AS found_in", "place")
+        is_farther = (2 * F.col("place") >= (0 if earlier else width)).alias("is_farther")
+        placed = matches.join(places, ["probe_id", "found_in"])
+        return placed.select("probe_id", "embedding_id", "distance", is_farther), seen["asked"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -10,12 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.vectors import as_matrix, nearest
-from tapeline.workspace import cached
+from tapeline.functions.vectors import TwoLevelCentres, as_matrix, nearest
 
-# The centres are broadcast: at 384 dimensions this many take 50 MB.
-MOST_LISTS = 16_384
-TRAINING_ROWS_PER_LIST = 64
 DEFAULT_TOLERANCE = 0.005
 
 
@@ -32,39 +28,27 @@ class Clustering:
         return Clustering(self.centres[filled], self.means[filled], self.sizes[filled])
 
 
-def train_on_sample(
-    vectors: DataFrame, row_count: int, lists: int, tolerance: float = DEFAULT_TOLERANCE
-) -> Clustering:
-    """Cluster a sample of ``row_count`` vectors whose size depends only on the number of lists."""
-    if not 1 <= lists <= MOST_LISTS:
-        raise ValueError(f"the number of lists must be from 1 to {MOST_LISTS}")
-    share = min(1.0, lists * TRAINING_ROWS_PER_LIST / row_count)
-    with cached(vectors.select("embedding").sample(share, seed=0)) as sample:
-        return _refine(sample, _scattered_seeds(sample, lists), lists, tolerance)
-
-
 def stable_clustering(
-    vectors: DataFrame, row_count: int, lists: int, tolerance: float = DEFAULT_TOLERANCE
+    vectors: DataFrame, lists: int, tolerance: float = DEFAULT_TOLERANCE
 ) -> Clustering:
-    """Cluster all of ``row_count`` vectors, one at least, until the grouping is stable.
+    """Cluster all vectors, one at least, until the grouping is stable.
 
     Stable means that moving every vector to its nearest list mean would lower the sum of squared
     distances by no more than ``tolerance``. No list is empty, so there are fewer than asked for
-    only if there are fewer distinct vectors.
+    only if there are fewer distinct vectors. The centres are broadcast.
     """
+    if lists < 1:
+        raise ValueError("there must be at least one list")
     vectors = vectors.select("embedding")
-    if row_count > 100 * lists * TRAINING_ROWS_PER_LIST:
-        seeds = train_on_sample(vectors, row_count, lists, tolerance).means
-    else:
-        seeds = _scattered_seeds(vectors, lists)
-    return _refine(vectors, seeds, lists, tolerance)
+    return _refine(vectors, _scattered_seeds(vectors, lists), lists, tolerance)
 
 
 def _scattered_seeds(vectors: DataFrame, count: int) -> np.ndarray:
     """Distinct vectors picked by their hash, so that every run starts from the same ones."""
-    fingerprint = F.xxhash64("embedding").alias("fingerprint")
-    distinct = vectors.groupBy(fingerprint).agg(F.first("embedding").alias("embedding"))
-    return as_matrix(distinct.orderBy("fingerprint").limit(count).toArrow())
+    marked = vectors.withColumn("fingerprint", F.xxhash64("embedding"))
+    least = marked.select("fingerprint").distinct().orderBy("fingerprint").limit(count)
+    picked = marked.join(F.broadcast(least), "fingerprint").dropDuplicates(["fingerprint"])
+    return as_matrix(picked.toArrow().sort_by("fingerprint"))
 
 
 def _refine(vectors: DataFrame, centres: np.ndarray, lists: int, tolerance: float) -> Clustering:
@@ -141,15 +125,40 @@ def assign(vectors: DataFrame, centres: np.ndarray, means: np.ndarray | None = N
     return vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, list_no INT, distance DOUBLE")
 
 
-def with_nearest_lists(vectors: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
-    """Add ``nearest_lists``: the lists of each vector's ``count`` nearest centres, in order."""
+def two_level_centres(
+    vectors: DataFrame, groups: int, lists_per_group: int, tolerance: float
+) -> TwoLevelCentres:
+    """Cluster all vectors into groups, and then their differences from their group's centre."""
+    centres = stable_clustering(vectors, groups, tolerance).means
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
+    def subtract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = as_matrix(batch)
+            residuals = matrix - shared.value[nearest(matrix, shared.value, 1)[1]]
+            bounds = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+            yield pa.record_batch(
+                {"embedding": pa.ListArray.from_arrays(bounds, residuals.ravel())}
+            )
+
+    # The differences average zero, which makes that the centre of a single cluster of them.
+    offsets = np.zeros((1, centres.shape[1]))
+    if lists_per_group > 1:
+        differences = vectors.select("embedding").mapInArrow(subtract, "embedding ARRAY<DOUBLE>")
+        offsets = stable_clustering(differences, lists_per_group, tolerance).means
+    return TwoLevelCentres(centres, offsets)
+
+
+def with_nearest_lists(
+    vectors: DataFrame, centres: TwoLevelCentres, width: int, earlier_widths: Sequence[int] = ()
+) -> DataFrame:
+    """Add each vector's ``width`` ``nearest_lists``, less those of the ``earlier_widths``."""
+    shared = vectors.sparkSession.sparkContext.broadcast((centres.groups, centres.offsets))
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task_centres = TwoLevelCentres(*shared.value)
         for batch in batches:
-            rows, lists, _ = nearest(as_matrix(batch), shared.value, count)
-            bounds = np.searchsorted(rows, np.arange(batch.num_rows + 1)).astype(np.int32)
-            nearby = pa.ListArray.from_arrays(bounds, lists.astype(np.int32))
-            yield batch.append_column("nearest_lists", nearby)
+            lists = task_centres.nearest_lists(as_matrix(batch), width, earlier_widths)
+            yield batch.append_column("nearest_lists", pa.array(lists, pa.list_(pa.int64())))
 
-    return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, nearest_lists ARRAY<INT>")
+    return vectors.mapInArrow(route, f"{vectors.schema.toDDL()}, nearest_lists ARRAY<BIGINT>")

@@ -1,16 +1,13 @@
-"""The embedding store: which vectors it takes, which trades it lacks, and how to make theirs."""
+"""The embedding store: which vectors it takes, which can be searched, and which trades lack one."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.functions.clock import iso_text, utc_date
-from tapeline.operators.joins import salt_of, salted_lookup
+from tapeline.functions.clock import utc_date
+from tapeline.operators.joins import broadcast_size, measured, salt_of, salted_lookup
+from tapeline.workspace import materialize_observing
 
 DIMENSIONS = 384
 VECTOR_COLUMNS = ("embedding_id", "event_id", "embedding")
@@ -29,10 +26,6 @@ def is_usable(dimensions: int = DIMENSIONS) -> Column:
     return (F.size("embedding") == dimensions) & _all_finite()
 
 
-def _with_trades(feed: DataFrame, trades: DataFrame, how: str) -> DataFrame:
-    return salted_lookup(feed, trades, "event_id", salt_of("embedding_id"), how)
-
-
 def admission(feed: DataFrame, events: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
     """Add the ``outcome`` of offering each row to the store, and whether it is ``searchable``."""
     outcome = (
@@ -42,8 +35,9 @@ def admission(feed: DataFrame, events: DataFrame, dimensions: int = DIMENSIONS)
         .when(F.size("embedding") != dimensions, "bad_length")
         .otherwise("bad_element")
     )
+    trades = events.selectExpr("event_id", "true AS is_known")
     return (
-        _with_trades(feed, events.selectExpr("event_id", "true AS is_known"), "left")
+        salted_lookup(feed, trades, "event_id", salt_of("embedding_id"), "left")
         .select(*feed.columns, outcome.alias("outcome"))
         .withColumn("searchable", F.expr("outcome = 'stored' AND embedding IS NOT NULL"))
     )
@@ -54,10 +48,17 @@ def with_content_and_vector(rows: DataFrame) -> DataFrame:
     return rows.where(F.isnotnull("content") & is_usable())
 
 
-def searchable(feed: DataFrame, events: DataFrame, *trade_columns: str) -> DataFrame:
-    """The rows with content, a usable vector and a stored trade, and some columns of that trade."""
-    linked = _with_trades(feed, events.select("event_id", *trade_columns), "inner")
-    return with_content_and_vector(linked).select(*VECTOR_COLUMNS, *trade_columns)
+def searchable(feed: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows with content, a usable vector and a stored trade.
+
+    The trades that are not stored are found from the ids alone. They are usually few, and then no
+    vector leaves the task that reads it.
+    """
+    linked = feed.where("event_id IS NOT NULL")
+    unknown = linked.select("event_id").distinct().join(events, "event_id", "left_anti")
+    orphans, seen = materialize_observing(unknown, size=broadcast_size(unknown))
+    stored = linked.join(measured(orphans, seen["size"]), "event_id", "left_anti")
+    return with_content_and_vector(stored).select(*VECTOR_COLUMNS)
 
 
 def with_embedded_flag(events: DataFrame, feed: DataFrame) -> DataFrame:
@@ -75,44 +76,3 @@ def coverage(flagged: DataFrame) -> DataFrame:
         F.expr("count_if(NOT is_embedded) AS pending_count"),
         F.expr("min(IF(is_embedded, NULL, ingested_at)) AS oldest_pending_at"),
     )
-
-
-def description() -> Column:
-    """A trade in words, such as ``BTCUSDT trade of 0.5 at 67500.0 on 2026-01-01T00:00:00Z``."""
-    quantity, price = (F.col(name).cast("double") for name in ("quantity", "price"))
-    words = ("symbol", "event_type", F.lit("of"), quantity, F.lit("at"), price, F.lit("on"))
-    return F.concat_ws(" ", *words, iso_text("event_timestamp"))
-
-
-def hash_encode(rows: DataFrame, text: str = "content", dimensions: int = DIMENSIONS) -> DataFrame:
-    """Add a unit-length ``embedding`` of a text column by signed feature hashing; needs no model.
-
-    Every token gives three features, from coarse to fine. A number, tied to the word before it,
-    gives its logarithm to 0, 1 and 2 places, and a time gives its day, hour and minute, so near
-    values share the coarse ones. A word is the same at all three. An empty text gives zeros.
-    """
-    features = r"""
-        flatten(transform(_tokens, (token, place) -> transform(array(0, 1, 2), detail -> CASE
-            WHEN substr(token, 1, 1) NOT BETWEEN '0' AND '9' THEN xxhash64(detail, token)
-            WHEN substr(token, 5, 1) = '-' AND substr(token, 8, 1) = '-'
-                THEN xxhash64(detail, substr(token, 1, 10 + 3 * detail))
-            ELSE xxhash64(detail, get(_tokens, place - 1), coalesce(
-                string(floor(log10(try_cast(token AS DOUBLE)) * pow(10, detail))), token))
-            END)))"""
-    tokens = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\s+"), "")
-    hashed = rows.withColumn("_tokens", tokens).withColumn("_features", F.expr(features))
-
-    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hashes = batch["_features"].flatten().to_numpy()
-            owners = np.repeat(np.arange(batch.num_rows), batch["_features"].value_lengths())
-            cells = owners * dimensions + hashes % dimensions
-            sums = np.bincount(cells, np.sign(hashes), batch.num_rows * dimensions)
-            matrix = sums.astype(np.float32).reshape(-1, dimensions)
-            matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1)
-            bounds = np.arange(batch.num_rows + 1, dtype=np.int32) * dimensions
-            vectors = pa.ListArray.from_arrays(bounds, matrix.ravel())
-            yield batch.drop_columns("_features").append_column("embedding", vectors)
-
-    schema = f"{rows.schema.toDDL()}, embedding ARRAY<FLOAT>"
-    return hashed.drop("_tokens").mapInArrow(scatter, schema)

@@ -11,7 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tapeline.functions.vectors import Search, match_batch
+from tapeline.operators.joins import broadcast_size, measured
 from tapeline.operators.ordering import first_per_key, top_per_key
+from tapeline.workspace import materialize_observing
 
 # At 384 dimensions, this many queries make a broadcast of 12 MB.
 MOST_BROADCAST_QUERIES = 8192
@@ -60,14 +62,15 @@ def neighbors_within_lists(
         shards = F.ceil(F.count("*") / tile_rows).cast("int").alias(f"{side}_shards")
         return rows.groupBy("list_no").agg(shards)
 
-    # One row per list, and the number of lists is bounded.
-    layout = shard_counts(queries, "query").join(shard_counts(items, "item"), "list_no")
+    counts = shard_counts(queries, "query").join(shard_counts(items, "item"), "list_no")
+    counts, seen = materialize_observing(counts, size=broadcast_size(counts))
+    layout = measured(counts, seen["size"])
 
     def tiled(rows: DataFrame, side: str, other: str) -> GroupedData:
         identity = F.hash(*(name for name in rows.columns if name != "embedding"))
         own_shard = F.pmod(identity, F.col(f"{side}_shards")).alias(f"{side}_shard")
         other_shard = F.expr(f"explode(sequence(0, {other}_shards - 1)) AS {other}_shard")
-        placed = rows.join(F.broadcast(layout), "list_no").select("*", own_shard, other_shard)
+        placed = rows.join(layout, "list_no").select("*", own_shard, other_shard)
         tile = F.expr("(list_no, query_shard, item_shard) AS tile")
         carried = [F.col(name).alias(name) for name in rows.columns if name != "list_no"]
         return placed.select(*carried, tile).groupBy("tile")

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tapeline.functions.vectors import Search
-from tapeline.operators.embeddings import is_usable, searchable
+from tapeline.operators import text_vectors
+from tapeline.operators.embeddings import is_usable, searchable, with_content_and_vector
+from tapeline.operators.joins import having_keys, look_up, measured, salt_of
 from tapeline.operators.neighbors import exact_neighbors
+from tapeline.workspace import materialize
 
 
 def usable_probes(probes: DataFrame, *columns: str) -> DataFrame:
@@ -28,8 +31,27 @@ def similar_trades(probes: DataFrame, feed: DataFrame, events: DataFrame, k: int
 
     The filter applies before the ranking, and a trade with several vectors counts once.
     """
-    details = ("symbol", "price", "event_timestamp")
+    wanted = usable_probes(probes, "symbol")
+    embedded = events.join(feed.select("event_id").distinct(), "event_id")
+    symbols = materialize(
+        having_keys(embedded.select("event_id", "symbol"), wanted.select("symbol"))
+    )
+    items = look_up(searchable(feed, events), symbols, "event_id", salt_of("embedding_id"), "left")
     search = Search(k, query="probe_id", candidate="event_id", same="symbol")
-    items = searchable(feed, events, *details)
-    matches = exact_neighbors(usable_probes(probes, "symbol"), items, search)
-    return matches.select("probe_id", "match_rank", "event_id", "distance", *details)
+    return _with_details(exact_neighbors(wanted, items, search), events)
+
+
+def trades_by_text(
+    probes: DataFrame, store: DataFrame, events: DataFrame, k: int = 10
+) -> DataFrame:
+    """The ``k`` trades whose vectors in the store are nearest to that of each probe's text."""
+    queries = text_vectors.encode(text_vectors.search_texts(probes, events)).drop("content")
+    items = with_content_and_vector(store).select("event_id", "embedding")
+    search = Search(k, query="probe_id", candidate="event_id")
+    return _with_details(exact_neighbors(materialize(queries), items, search), events)
+
+
+def _with_details(matches: DataFrame, events: DataFrame) -> DataFrame:
+    ranked = materialize(matches.select("probe_id", "match_rank", "event_id", "distance"))
+    details = ("symbol", "price", "event_timestamp")
+    return events.join(measured(ranked), "event_id").select(*ranked.columns, *details)

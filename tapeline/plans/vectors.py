@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tapeline.jobs import embedding_store
+from tapeline.jobs import embedding_store, vector_lists
 from tapeline.jobs.vector_index import VectorIndex
 from tapeline.operators import embeddings, search
 from tapeline.plans.inputs import lake_over_events
@@ -19,7 +19,7 @@ def _searchable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _search_index(spark: SparkSession, data_dir: str, out: str | None) -> VectorIndex:
-    return VectorIndex.build_for_search(Lake(spark, out).search_index, _searchable(spark, data_dir))
+    return VectorIndex.of(Lake(spark, out).search_index, _searchable(spark, data_dir))
 
 
 def embedding_store_load(
@@ -43,14 +43,28 @@ def embedding_backlog(spark: SparkSession, data_dir: str, *, out: str | None = N
 def embed_events(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Describe each trade in words, store a 384-dimensional vector of that; return the store.
 
-    The vectors come from feature hashing and need no model. Trades of one symbol, with like prices,
-    sizes and times, lie near each other. Trades that have a vector already are skipped.
+    The vectors need no model. Trades of one symbol and day, with like prices, sizes and times, lie
+    near each other. Trades that have a vector already are skipped.
     """
     lake = lake_over_events(spark, data_dir, out)
     embedding_store.embed_pending(lake)
     return lake.embeddings.read()
 
 
+def search_trades_by_text(
+    spark: SparkSession, data_dir: str, *, k: int = 10, out: str | None = None
+) -> DataFrame:
+    """Embed the trades that lack a vector, and find the trades nearest to each typed text.
+
+    A text may name symbols, prices and dates in any order and case. Matches are chosen and ranked
+    by their vectors alone, so a text that no trade fits still gets the nearest ones.
+    """
+    lake = lake_over_events(spark, data_dir, out)
+    embedding_store.embed_pending(lake)
+    probes = read_table(spark, data_dir, "text_probes")
+    return search.trades_by_text(probes, lake.embeddings.read(), lake.events.read(), k)
+
+
 def vector_search(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """The stored vectors nearest to each probe, found exactly."""
     return search.nearest_embeddings(*read_tables(spark, data_dir, *_SEARCH_TABLES), k)
@@ -64,10 +78,10 @@ def vector_search_filtered(spark: SparkSession, data_dir: str, *, k: int = 5) ->
 def vector_search_approx(
     spark: SparkSession, data_dir: str, *, k: int = 10, recall: float = 0.95, out: str | None = None
 ) -> DataFrame:
-    """Build a stored index, and find each probe's nearest vectors in a few of its lists.
+    """Find each probe's nearest vectors in a few lists of a stored index.
 
-    More lists are opened until the nearer half of them holds the share ``recall`` of the matches.
-    The distances returned are exact.
+    The index is built unless the lake has one of the same vectors. More lists are opened until the
+    nearer ones hold the share ``recall`` of the matches. The distances returned are exact.
     """
     probes = search.usable_probes(read_table(spark, data_dir, "search_probes"))
     return _search_index(spark, data_dir, out).nearest(probes, k, recall)
@@ -85,4 +99,4 @@ def vector_index_build(
 ) -> DataFrame:
     """Group the vectors into stable lists, write them with their centres; return the grouping."""
     editions = Lake(spark, out).snapshots("coarse_index")
-    return VectorIndex.build_stable(editions, _searchable(spark, data_dir), lists).memberships()
+    return vector_lists.write_stable_lists(editions, _searchable(spark, data_dir), lists)

@@ -47,6 +47,16 @@ def test_a_refresh_without_tables_logs_one_error_and_fails(run, monkeypatch):
     assert "no table location" in json.loads(run("refresh", status=1))["error_message"]
 
 
+def test_a_refresh_takes_its_run_time_and_its_cut_off_apart(spark, run, lake):
+    trades = [make.trade("early"), make.trade("late", lag=100)]
+    lake.events.append(make.frame(spark, "market_events", trades))
+    for arguments, count in ((("--until", make.at(50)), 1), (("--incremental",), 2)):
+        run("refresh", *arguments, "--at", make.at(-count))
+        stored = rows_of(lake.minute_aggregates.read(), "event_count", "updated_at")
+        assert stored == [(count, make.at(-count))]
+    assert len(run("superseded").splitlines()) == 1
+
+
 def test_trades_go_from_both_paths_to_every_output(spark, run, lake, data_folder):
     data_dir = data_folder(
         market_events=[make.trade("stored")],
@@ -97,7 +107,7 @@ def test_generated_files_pass_validation_and_missing_ones_fail(run, data_folder)
 def test_a_single_file_is_reported_on(run, tmp_path):
     path = tmp_path / "events.jsonl"
     check = ("validate-file", path, "--size", 100, "--prefix-timestamp", "20260310120000")
-    assert json.loads(run(*check, status=1))["errors"] == [f"there is no file {path}"]
+    assert json.loads(run(*check, status=1))["errors"] == [f'no_file: expected "{path}"']
     path.write_text("\n\n".join(make.message(make.planned_id(n)) for n in range(1, 101)))
     report = json.loads(run(*check))
     assert (report["status"], report["last_event_id"]) == ("ok", make.planned_id(100))

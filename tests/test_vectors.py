@@ -9,16 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.functions.vectors import Search, nearest
+from tapeline.functions.vectors import Search, TwoLevelCentres, nearest
 from tapeline.jobs import embedding_store
 from tapeline.jobs.vector_index import VectorIndex
 from tapeline.operators import embeddings, neighbors, search
 from tapeline.operators.embeddings import DIMENSIONS
 from tapeline.plans import vectors
-from tapeline.sinks.lake import Lake
-from tapeline.sources.tables import read_tables
+from tapeline.plans.inputs import lake_over_events
+from tapeline.sources.tables import read_table, read_tables
 from tests import builders as make
-from tests.builders import frame, rows_of
+from tests.builders import frame, rows_of, shuffled_columns
 from tests.comparison import assert_matches_sql
 
 
@@ -119,10 +119,39 @@ def test_the_index_finds_the_neighbours_of_held_out_probes(spark, tables, data_d
     assert store.recall(rows_of(matches), probes, k=10) >= 0.9
 
     index = VectorIndex.open(lake.search_index)
+    assert rows_of(vectors.vector_search_approx(spark, data_dir, out=lake.root)) == rows_of(matches)
+    assert lake.search_index.latest() == index.folder
     everywhere = index.nearest(frame(spark, "search_probes", probes.values()), 10, recall=1)
     assert store.recall(rows_of(everywhere), probes, k=10) == 1
 
 
+def test_an_index_of_two_levels_keeps_its_recall(spark, tables, data_dir, store, lake):
+    stored = embeddings.searchable(*read_tables(spark, data_dir, "embedding_feed", "market_events"))
+    outdated = VectorIndex.of(lake.search_index, stored.where("embedding_id < 9"), shape=(12, 4))
+    index = VectorIndex.of(lake.search_index, stored, shape=(12, 4))
+    assert index.folder != outdated.folder and index.centres.list_count == 48
+    probes = {row["probe_id"]: row for row in tables["search_probes"] if _is_usable(row)}
+    matches = index.nearest(frame(spark, "search_probes", probes.values()), 10, recall=0.95)
+    assert store.recall(rows_of(matches), probes, k=10) >= 0.9
+
+
+def test_widening_reaches_every_list_exactly_once():
+    chance = np.random.default_rng(2)
+    centres = TwoLevelCentres(chance.normal(size=(9, 5)), chance.normal(size=(4, 5)))
+    points, widths = chance.normal(size=(20, 5)), [2, 6, 18, 54]
+    steps = [centres.nearest_lists(points, width, widths[:n]) for n, width in enumerate(widths)]
+    assert all(sorted(np.concatenate(opened)) == list(range(36)) for opened in zip(*steps))
+    every_centre = (centres.groups[:, None] + centres.offsets).reshape(36, 5)
+    in_order = np.linalg.norm(points[:, None] - every_centre, axis=2).argsort(axis=1)
+    assert np.array_equal(centres.nearest_lists(points, 36), in_order)
+
+
+def test_an_exact_search_shuffles_no_vector(spark, odd_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffled = shuffled_columns(vectors.vector_search(spark, odd_dir))
+    assert "probe_id" in shuffled and "embedding" not in shuffled
+
+
 def test_near_copies_in_the_store_do_not_narrow_the_search(spark, data_folder):
     chance = np.random.default_rng(1)
     probes, originals = np.split(chance.normal(size=(150, DIMENSIONS)).astype(np.float32), [30])
@@ -141,9 +170,9 @@ def test_near_copies_in_the_store_do_not_narrow_the_search(spark, data_folder):
 def test_related_vectors_are_found_in_a_few_lists(spark, data_dir, store, monkeypatch):
     search_lists, opened = VectorIndex._search_lists, []
 
-    def recording(index, queries, items, wanted, width):
-        opened.append(width / len(index.centres))
-        return search_lists(index, queries, items, wanted, width)
+    def recording(index, queries, items, wanted, width, earlier):
+        opened.append(width / index.centres.list_count)
+        return search_lists(index, queries, items, wanted, width, earlier)
 
     monkeypatch.setattr(VectorIndex, "_search_lists", recording)
     members = {row["embedding_id"]: row for row in store.rows}
@@ -182,8 +211,7 @@ def test_there_are_no_more_lists_than_distinct_vectors(spark, data_folder):
 
 
 def test_each_offered_vector_is_stored_or_quarantined(spark, odd_dir):
-    feed, events = read_tables(spark, odd_dir, "embedding_feed", "market_events")
-    lake = Lake(spark, archive=events)
+    feed, lake = read_table(spark, odd_dir, "embedding_feed"), lake_over_events(spark, odd_dir)
     outcomes = embedding_store.load_feed(lake, feed)
     admitted = feed.join(outcomes.where("outcome = 'stored'"), "embedding_id", "left_semi")
     assert rows_of(lake.embeddings.read()) == rows_of(admitted)
@@ -192,6 +220,15 @@ def test_each_offered_vector_is_stored_or_quarantined(spark, odd_dir):
     assert rows_of(quarantine, "embedding_id", "outcome") == refused
 
 
+def test_the_work_list_names_the_trades_without_a_searchable_vector(spark, data_folder, lake):
+    feed = [make.vector_row(1, "done", [1.0] * DIMENSIONS), make.vector_row(2, "short", [1.0])]
+    trades = [make.trade(name) for name in ("done", "short", "none")]
+    vectors.embedding_backlog(
+        spark, data_folder(embedding_feed=feed, market_events=trades), out=lake.root
+    )
+    assert rows_of(lake.snapshots("embedding_work_list").read()) == [("none",), ("short",)]
+
+
 def test_every_trade_gets_one_unit_vector_and_like_trades_near_ones(spark, odd_rows, odd_dir, lake):
     earlier = rows_of(vectors.embed_events(spark, odd_dir, out=lake.root))
     traded = [trade["event_id"] for trade in odd_rows["market_events"]]
