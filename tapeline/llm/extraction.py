@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapeline.llm.arrays import let, running
+from tapeline.functions.arrays import let, running
 from tapeline.llm.corpus import whole_text
 from tapeline.llm.markup import strip_markup
 from tapeline.llm.workers import column_function

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline import files
+from tapeline.functions.arrays import running_total
 from tapeline.llm import spans
-from tapeline.llm.arrays import running_total
 from tapeline.llm.corpus import whole_text
 from tapeline.llm.staging import stage
 from tapeline.operators.joins import look_up, narrowed_to, salt_of

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapeline.functions.arrays import let, running
 from tapeline.llm import ragged
-from tapeline.llm.arrays import let, running
 
 SPANS_TYPE = "ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 
