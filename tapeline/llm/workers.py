@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 from threading import Lock
+from uuid import uuid4
 from weakref import WeakSet
 
 import numpy as np
@@ -40,7 +41,7 @@ def supply_package(spark: SparkSession) -> None:
             with zipfile.ZipFile(archive, "w") as sources:
                 for path in package.rglob("*.py"):
                     sources.writestr(path.relative_to(package.parent).as_posix(), path.read_bytes())
-            location = f"{scratch_folder(spark, 'code').path}/{package.name}-sources.zip"
+            location = f"{scratch_folder(spark, 'code').path}/{package.name}-{uuid4().hex}.zip"
             files.create_file(spark, location, archive.getvalue())
             spark.sparkContext.addPyFile(location)
         _supplied.add(spark.sparkContext)
