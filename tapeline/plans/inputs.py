@@ -18,5 +18,6 @@ def lake_over_events(spark: SparkSession, data_dir: str, out: str | None = None)
 def lake_over_rollup(spark: SparkSession, data_dir: str, out: str | None = None) -> Lake:
     """As ``lake_over_events``, with a rollup that starts as the folder's ``minute_aggregates``."""
     lake = lake_over_events(spark, data_dir, out)
-    lake.minute_aggregates.adopt(table_path(spark, data_dir, "minute_aggregates"))
+    if lake.minute_aggregates.is_blank():
+        lake.minute_aggregates.adopt(table_path(spark, data_dir, "minute_aggregates"))
     return lake

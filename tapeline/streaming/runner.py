@@ -109,7 +109,7 @@ class StreamJob(ABC):
         spark = self.lake.spark
         notes = self.lake.journal(f"replays/{self.name}")
         editions = self.lake.snapshots(f"replays/{self.name}")
-        history, cuts = _survey(feeds, batches)
+        history, cuts = _arrival_summary(feeds, batches)
         is_resumed = files.exists(spark, self.checkpoint)
         if not is_resumed:
             with editions.next_edition() as root:
@@ -131,7 +131,7 @@ class StreamJob(ABC):
         return self.result()
 
 
-def _survey(feeds: Sequence[Feed], batches: int) -> tuple[list[int | None], list[int]]:
+def _arrival_summary(feeds: Sequence[Feed], batches: int) -> tuple[list[int | None], list[int]]:
     """The count and range of the arrival times, and the times at which to cut them."""
     arrivals = reduce(
         DataFrame.union, (rows.select(F.unix_micros(time).alias("at")) for rows, time in feeds)
