@@ -18,11 +18,11 @@ LINK = "node BIGINT, root BIGINT"
 
 def connect(links: DataFrame) -> DataFrame:
     """Each ``node`` with the smallest that it can reach, its ``root``. Roots have no row."""
-    rounds = Iteration()
+    steps = Iteration()
     ordered = links.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
-    stars = rounds.advance(ordered.where("node > root").distinct())
+    stars = steps.advance(ordered.where("node > root").distinct())
     while not _are_stars(stars):
-        stars = rounds.advance(_small_star(rounds.advance(_large_star(stars))))
+        stars = steps.advance(_small_star(steps.advance(_large_star(stars))))
     return stars
 
 

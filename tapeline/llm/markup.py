@@ -72,9 +72,17 @@ _BLANK = Line("", 0)
 def strip_markup(page: str, window: int) -> list[Line]:
     """The page's lines, with ``window`` blank ones at both ends and around each marked article.
 
-    If the page marks any text as its article, the lines outside count for nothing.
+    If the page marks any text as its article, the lines outside count for nothing. An article
+    inside furniture is a teaser or a comment, unless the page has no other text: then the furniture
+    was a mere wrapper, such as a form around the whole page.
     """
-    layout = _Layout(window)
+    lines = _lay_out(page, _Layout(window, escapes={"main"}))
+    if any(line.length for line in lines):
+        return lines
+    return _lay_out(page, _Layout(window, escapes=_MAIN))
+
+
+def _lay_out(page: str, layout: _Layout) -> list[Line]:
     parts = iter(_MARKUP.split(page))
     layout.add_text(next(parts))
     for _, closes, name, attributes, text in zip(*[parts] * 5):
@@ -88,10 +96,13 @@ def strip_markup(page: str, window: int) -> list[Line]:
 
 
 class _Layout:
-    """Follows the open elements, forgiving those that are never closed."""
+    """Follows the open elements, forgiving those that are never closed.
+
+    Elements named in ``escapes`` are no furniture, whatever they lie in.
+    """
 
-    def __init__(self, window: int):
-        self._window, self._gap = window, window
+    def __init__(self, window: int, escapes: set[str]):
+        self._window, self._gap, self._escapes = window, window, escapes
         self._open, self._open_names = [_Element("")], Counter()
         self._pieces: list[str] = []
         self._linked, self._last_edge = 0, ""
@@ -110,7 +121,7 @@ class _Layout:
         parent = self._open[-1]
         is_furniture = parent.in_furniture or _is_furniture(name, attributes, parent.in_main)
         in_main = parent.in_main or name in _MAIN
-        self._open.append(_Element(name, in_main, is_furniture and name != "main"))
+        self._open.append(_Element(name, in_main, is_furniture and name not in self._escapes))
         self._open_names[name] += 1
 
     def close(self, name: str) -> None:

@@ -41,6 +41,7 @@ PAGES = [
         <p style='display: none'>no<p>four<br>five<aside>{COMMENT}</aside></article>""",
         "Title\nOne\ntwo\nthree\nfour\nfive",
     ),
+    ("<form><div class=sidebar-left><p>Log in<article><p>Wrapped.</article>", "Wrapped."),
     # Markup at its oddest.
     (
         """<TITLE>no</TITLE><SCRIPT>a='</p><p>no'</SCRIPT><style>p{}</style><!-- <p>no</p> -->
