@@ -3,8 +3,8 @@
 The method follows Ugander and Backstrom (2013). Linked documents start evenly spread. In each step
 they count their neighbours' shards by a join and ask to move where they would cut fewer links; each
 shard admits the best requests that fit its free capacity. Documents without links cut none wherever
-they go, so they are added last, to level the shards. All of it is Spark SQL, and only figures per
-shard are collected.
+they go, so they are added last, to level the shards. All of it is Spark SQL, and at most a hundred
+numbers per shard are collected.
 """
 
 from __future__ import annotations
@@ -69,10 +69,8 @@ def assign_shards(rows: DataFrame, links: DataFrame, size: Column, balance: Bala
     )
     share = (sized.agg(F.sum("size")).first()[0] or 0) / balance.shards
     labels = _propagate(sized.drop("row"), links, share, balance)
-    known = salted_lookup(
-        sized, labels.select("doc_id", "shard"), "doc_id", salt_of("size"), "left"
-    )
-    known = stage(known)
+    shards = labels.select("doc_id", "shard")
+    known = stage(salted_lookup(sized, shards, "doc_id", salt_of("size"), "left"))
     unlinked = _level(known.where("shard IS NULL"), _loads(labels, balance.shards), share)
     placed = stage(known.where("shard IS NOT NULL").unionByName(unlinked))
     slots = OrderedScan.of(placed, ["doc_id", "size"], by=["shard"])

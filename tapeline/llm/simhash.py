@@ -73,14 +73,9 @@ def near_duplicates(documents: DataFrame, simhash: SimHash = SimHash()) -> DataF
     def fingerprints_of(texts: pa.Array) -> list[int]:
         return [simhash.fingerprint(text) for text in texts.cast(pa.large_binary()).to_pylist()]
 
-    fingerprint = column_function(documents.sparkSession, fingerprints_of, "BIGINT")
-    rows = stage(
-        documents.select(
-            F.col("doc_id").cast("long"), text_digest(), fingerprint(whole_text()).alias(
-                "fingerprint"
-            )
-        )
-    )
+    fingerprint = column_function(documents.sparkSession, fingerprints_of, "BIGINT")(whole_text())
+    row_key = (F.col("doc_id").cast("long"), text_digest())
+    rows = stage(documents.select(*row_key, fingerprint.alias("fingerprint")))
     distinct = stage(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = components.connect(close_links(distinct.select("fingerprint"), simhash))
     clustered = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
@@ -102,9 +97,8 @@ def keep_one_per_group(documents: DataFrame, simhash: SimHash = SimHash()) -> Da
     counted = stage(near_duplicates(documents, simhash).groupBy("cluster", *ROW_KEY).count())
     ranked = counted.withColumn("lacks_id", F.col("doc_id").isNull())
     keepers = stage(first_per_key(ranked, ["cluster"], ["lacks_id", *ROW_KEY]))
-    others = stage(
-        join_on(counted, keepers.where("count = 1"), ROW_KEY, "left_anti").select(*ROW_KEY)
-    )
+    single = keepers.where("count = 1")
+    others = stage(join_on(counted, single, ROW_KEY, "left_anti").select(*ROW_KEY))
     rows = boxed(documents)
     kept = join_on(rows, measured(others), ROW_KEY, "left_anti").select("row.*")
 
@@ -124,6 +118,7 @@ def close_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     crowded = fingerprints.select("fingerprint", F.lit(0).alias("bucket"), blocks.alias("blocks"))
     verify = partial(_verified_links, max_distance=simhash.max_distance)
     varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
+    finer_blocks = F.when(F.col("size") > simhash.bucket_size, _blocks(F.col("varying"), count))
     depths, links = Iteration(), []
     while not links or not crowded.isEmpty():
         members = crowded.select("*", F.posexplode("blocks").alias("place", "block")).selectExpr(
@@ -133,12 +128,7 @@ def close_links(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
             members.groupBy("bucket")
             .agg(F.count("*").alias("size"), varying.alias("varying"))
             .where("size > 1")
-            .select(
-                "bucket",
-                F.when(
-                    F.col("size") > simhash.bucket_size, _blocks(F.col("varying"), count)
-                ).alias("blocks"),
-            )
+            .select("bucket", finer_blocks.alias("blocks"))
         )
         met = depths.advance(salted_lookup(members, buckets, "bucket", salt_of("fingerprint")))
         gathered = (

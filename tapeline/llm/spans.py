@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import codecs
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -35,24 +36,22 @@ def total_length(spans: Column) -> Column:
 def merge(spans: Column) -> Column:
     """The same places as the fewest spans, in order; spans that overlap or touch become one."""
 
-    def merged(ordered: Column, reach: Column) -> Column:
-        starts = F.filter(
-            ordered["start"], lambda start, place: (place == 0) | (start > F.get(reach, place - 1))
-        )
-        ends = F.filter(
-            reach, lambda end, place: F.coalesce(
-                F.get(ordered, place + 1)["start"] > end, F.lit(True)
-            )
-        )
-        return F.arrays_zip(starts, ends).cast(SPANS_TYPE)
+    def merged(ordered: Column) -> Column:
+        return let(running(ordered["end"], F.greatest), partial(_between_gaps, ordered))
 
     plain = F.transform(spans, lambda span: F.struct(span["start"], span["end"])).cast(SPANS_TYPE)
-    return let(
-        F.sort_array(plain),
-        lambda ordered: let(
-            running(ordered["end"], F.greatest), lambda reach: merged(ordered, reach)
-        ),
-    )
+    return let(F.sort_array(plain), merged)
+
+
+def _between_gaps(ordered: Column, reach: Column) -> Column:
+    """Merged spans, from sorted ones and the farthest end up to each of them."""
+
+    def follows_gap(place: Column) -> Column:
+        return F.coalesce(F.get(ordered, place)["start"] > F.get(reach, place - 1), F.lit(True))
+
+    starts = F.filter(ordered["start"], lambda _, place: follows_gap(place))
+    ends = F.filter(reach, lambda _, place: follows_gap(place + 1))
+    return F.arrays_zip(starts, ends).cast(SPANS_TYPE)
 
 
 def replace(text: Column, spans: Column, replacement: str) -> Column:
