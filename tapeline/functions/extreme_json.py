@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,39 +23,40 @@ def within_limits(text: Column) -> Column:
     Whatever lies more than 64 levels deep is checked and then left out, and an overlong key is
     replaced by its SHA-256.
     """
+    tokens = let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _with_short_keys)
+    return let(tokens, lambda bound: let(_depths_after(bound), partial(_trimmed, bound)))
 
-    def trimmed(tokens: Column, depths: Column) -> Column:
-        def level(token: Column, place: Column) -> Column:
-            return F.get(depths, place) + _closes(token).cast("int")
-
-        def is_kept(token: Column, place: Column) -> Column:
-            return F.get(depths, place) - _opens(token).cast("int") <= _KEPT_LEVELS
-
-        # Sorted by level, every container stands alone, with a null for each one that it holds.
-        def unnested(token: Column, place: Column) -> Column:
-            def entry(at_level: Column, spelling: Column) -> Column:
-                return F.struct(
-                    at_level.alias("level"), place.alias("place"), spelling.alias("text")
-                )
-
-            own = level(token, place)
-            opening = F.array(
-                entry(own - 1, F.lit(" null ")), entry(own, F.concat(F.lit(","), token))
-            )
-            return F.when(_opens(token), opening).otherwise(F.array(entry(own, token)))
-
-        flat = F.array_join(F.sort_array(F.flatten(F.transform(tokens, unnested)))["text"], "")
-        is_balanced = (F.array_min(depths) == 0) & (F.element_at(depths, -1) == 0)
-        is_sound = F.try_parse_json(F.concat(F.lit("["), flat, F.lit("]"))).isNotNull()
-        return F.when(is_balanced & is_sound, F.array_join(F.filter(tokens, is_kept), ""))
-
-    def with_depths(tokens: Column) -> Column:
-        steps = F.transform(
-            tokens, lambda token: _opens(token).cast("int") - _closes(token).cast("int")
-        )
-        return let(running_total(steps), lambda depths: trimmed(tokens, depths))
 
-    return let(let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _with_short_keys), with_depths)
+def _depths_after(tokens: Column) -> Column:
+    def step(token: Column) -> Column:
+        return _opens(token).cast("int") - _closes(token).cast("int")
+
+    return running_total(F.transform(tokens, step))
+
+
+def _trimmed(tokens: Column, depths: Column) -> Column:
+    def is_kept(token: Column, place: Column) -> Column:
+        return F.get(depths, place) - _opens(token).cast("int") <= _KEPT_LEVELS
+
+    is_balanced = (F.array_min(depths) == 0) & (F.element_at(depths, -1) == 0)
+    is_sound = F.try_parse_json(_unnested(tokens, depths)).isNotNull()
+    return F.when(is_balanced & is_sound, F.array_join(F.filter(tokens, is_kept), ""))
+
+
+def _unnested(tokens: Column, depths: Column) -> Column:
+    """A JSON array of all the containers side by side, each with a null for those that it held."""
+
+    def entries(token: Column, place: Column) -> Column:
+        def entry(level: Column, text: Column) -> Column:
+            return F.struct(level.alias("level"), place.alias("place"), text.alias("text"))
+
+        level = F.get(depths, place) + _closes(token).cast("int")
+        stand_in = entry(level - 1, F.lit(" null "))
+        opening = F.array(stand_in, entry(level, F.concat(F.lit(","), token)))
+        return F.when(_opens(token), opening).otherwise(F.array(entry(level, token)))
+
+    by_level = F.sort_array(F.flatten(F.transform(tokens, entries)))
+    return F.concat(F.lit("["), F.array_join(by_level["text"], ""), F.lit("]"))
 
 
 def _opens(token: Column) -> Column:

@@ -60,9 +60,8 @@ def validate_batches(lake: Lake, runs: DataFrame, lines: DataFrame) -> DataFrame
         checked = materialize(load_batches.check_lines(runs, lines))
         verdicts = lake.snapshots("batch_verdicts").write(load_reports.verdicts(runs, checked))
         errors = lake.snapshots("batch_errors").write(load_reports.errors(verdicts, checked))
-    lake.snapshots("batch_reports").write_lines(
-        load_reports.report_lines(verdicts, errors), "run_id"
-    )
+    reports = load_reports.report_lines(verdicts, errors)
+    lake.snapshots("batch_reports").write_lines(reports, "run_id")
     return verdicts.drop("file_errors")
 
 

@@ -130,9 +130,9 @@ class VectorIndex:
             raise ValueError("recall must be above 0 and at most 1")
         lists, widths = self.centres.list_count, []
         width = lists if recall == 1 else width
-        best = empty_table(self.spark, _MATCHES)
+        best, query_count = empty_table(self.spark, _MATCHES), queries.count()
         while lists:
-            found, asked = self._search_lists(queries, items, search, width, widths)
+            found = self._search_lists(queries, items, search, width, widths)
             merged = found.unionByName(best, allowMissingColumns=True)
             order = ["distance", search.candidate]
             best, seen = materialize_observing(
@@ -142,8 +142,6 @@ class VectorIndex:
                 complete=F.count_if(F.col("match_rank") == search.k),
             )
             best = best.drop("is_farther")
-            if not widths:
-                query_count = asked
             is_settled = seen["farther"] <= (1 - recall) * seen["matches"]
             if width >= lists or (is_settled and seen["complete"] == query_count):
                 break
@@ -155,24 +153,19 @@ class VectorIndex:
 
     def _search_lists(
         self, queries: DataFrame, items: DataFrame, search: Search, width: int, earlier: list[int]
-    ) -> tuple[DataFrame, int]:
-        """The matches in the lists that ``width`` adds, and the number of queries.
+    ) -> DataFrame:
+        """The matches in the lists that ``width`` adds to the ``earlier`` widths.
 
         A match ``is_farther`` unless it is from the nearer half of the very first lists opened.
         """
-        routed, seen = materialize_observing(
-            clustering.with_nearest_lists(queries, self.centres, width, earlier), asked=F.count("*")
-        )
-        visits = routed.selectExpr(
-            *queries.columns, "posexplode(nearest_lists) AS (place, list_no)"
-        )
+        routed = materialize(clustering.with_nearest_lists(queries, self.centres, width, earlier))
+        each_list = F.posexplode("nearest_lists").alias("place", "list_no")
+        visits = routed.select(*queries.columns, each_list)
         group = F.expr(f"list_no DIV {len(self.centres.offsets)}")
-        opened = ", ".join(map(str, visits.agg(F.collect_set(group)).first()[0]))
-        nearby = items.where(f"group_no IN ({opened or 'NULL'})").withColumn(
-            "found_in", F.col("list_no")
-        )
+        opened = ", ".join(map(str, visits.agg(F.collect_set(group)).first()[0])) or "NULL"
+        nearby = items.where(f"group_no IN ({opened})").withColumn("found_in", F.col("list_no"))
         matches = neighbors.neighbors_within_lists(visits.drop("place"), nearby, search)
         places = visits.selectExpr("probe_id", "list_no AS found_in", "place")
         is_farther = (2 * F.col("place") >= (0 if earlier else width)).alias("is_farther")
         placed = matches.join(places, ["probe_id", "found_in"])
-        return placed.select("probe_id", "embedding_id", "distance", is_farther), seen["asked"]
+        return placed.select("probe_id", "embedding_id", "distance", is_farther)

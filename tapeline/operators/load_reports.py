@@ -113,24 +113,16 @@ def report_lines(run_verdicts: DataFrame, run_errors: DataFrame) -> DataFrame:
 
     Every error has a line of its own, so that no row holds a list which may be of any length.
     """
+    plain = run_verdicts.drop("error_count", "file_errors", "file_name", "symbols")
     later_keys = sorted_json(
-        **{
-            name: F.col(name)
-            for name in run_verdicts.drop(
-                "error_count", "file_errors", "file_name", "symbols"
-            ).columns
-        },
+        **{name: F.col(name) for name in plain.columns},
         input=F.col("file_name"),
         symbols=F.expr("array_remove(split(symbols, ','), '')"),
     )
     opening = F.format_string('{"error_count":%d,"errors":[', "error_count")
     closing = F.concat(F.lit("],"), F.substr(later_keys, F.lit(2)))
-    frame = run_verdicts.select(
-        "run_id",
-        F.stack(
-            F.lit(2), F.lit(_FILE - 1), opening, F.lit(_REPEATS + 1), closing
-        ).alias("section", "line"),
-    )
+    ends = F.stack(F.lit(2), F.lit(_FILE - 1), opening, F.lit(_REPEATS + 1), closing)
+    frame = run_verdicts.select("run_id", ends.alias("section", "line"))
     items = run_errors.select(
         "run_id", *_ERROR_ORDER, F.btrim(F.to_json(F.array("message")), F.lit("[]")).alias("item")
     )

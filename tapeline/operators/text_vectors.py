@@ -64,9 +64,8 @@ def encode(rows: DataFrame, text: str = "content") -> DataFrame:
                 phases = phases.astype(np.float32)
                 block = np.zeros((batch.num_rows, 2 * len(frequencies)), np.float32)
                 holders, firsts = np.unique(owners[numbers == number], return_index=True)
-                block[holders] = np.add.reduceat(
-                    np.hstack([np.cos(phases), np.sin(phases)]), firsts
-                )
+                waves = np.hstack([np.cos(phases), np.sin(phases)])
+                block[holders] = np.add.reduceat(waves, firsts)
                 blocks.append(amplitude * block)
             matrix = np.hstack(blocks)
             matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-6)

@@ -246,12 +246,10 @@ class VersionedTable(AdoptingTable):
         """The folders that no current row lies in, which may go once no reader is at them."""
         in_use = set(self.manifest().own_folders(self.path))
         names = files.child_names(self.spark, self.path)
-        parents = [
-            self.path, *(f"{self.path}/{name}" for name in names if name.startswith("write-"))
-        ]
+        writes = [f"{self.path}/{name}" for name in names if name.startswith("write-")]
         written = (
             f"{parent}/{name}"
-            for parent in parents
+            for parent in (self.path, *writes)
             for name in self._partitions_in(parent).values()
         )
         return sorted(set(written) - in_use)
