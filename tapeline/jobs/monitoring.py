@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from tapeline.operators import counters, logs, metric_history
 from tapeline.sinks.lake import Lake
 from tapeline.sinks.tables import by_day
-from tapeline.workspace import materialize, scratch_scope
+from tapeline.workspace import materialize
 
 
 def write_typed_logs(lake: Lake, entries: DataFrame) -> DataFrame:
@@ -26,10 +26,8 @@ def write_counters(lake: Lake, entries: DataFrame) -> DataFrame:
     """
     counted = counters.counted_entries(entries, counters.ALL_COUNTERS)
     seen = lake.table("counted_entries", counted.schema, ["log_id"], by_day("logged_at"))
-    with scratch_scope():
-        offered = seen.stage(counted)
-        seen.insert_absent(offered, same_partition=True)
-    points = counters.points_of(seen.read(offered.partitions))
+    days = seen.insert_absent(counted, same_partition=True)
+    points = counters.points_of(seen.read(days))
     keys = ["metric", "bucket_start"]
     table = lake.table("counter_points", points.schema, keys, by_day("bucket_start"))
     table.replace_partitions(points)

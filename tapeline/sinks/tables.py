@@ -126,19 +126,23 @@ class Table:
         """Add rows whose keys are known to be new."""
         appending(self._writer(rows)).parquet(self.path)
 
-    def insert_absent(self, rows: DataFrame | Staged, same_partition: bool = False) -> None:
+    def insert_absent(
+        self, rows: DataFrame | Staged, same_partition: bool = False
+    ) -> list[str] | None:
         """Append those of the uniquely keyed ``rows`` whose key the table lacks.
 
         ``same_partition`` promises that a key always falls in the same partition, so that the
-        others need not be searched.
+        others need not be searched. Returns the rows' partitions, or None if they are all there
+        are.
         """
         if self.is_blank():
             self.append(rows.rows if isinstance(rows, Staged) else rows)
-            return
+            return None
         with scratch_scope():
             offered = self._staged(rows)
             stored = self.read(offered.partitions if same_partition else None)
             self.append(not_yet_in(offered.rows, stored, self.keys, offered.key_bytes))
+        return offered.partitions
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the partitions they fall in; leave the others."""

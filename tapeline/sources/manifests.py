@@ -7,6 +7,7 @@ from dataclasses import asdict, dataclass
 
 from pyspark.sql import SparkSession
 
+from tapeline import files
 from tapeline.journal import Journal
 
 
@@ -25,6 +26,8 @@ class Manifest:
     @classmethod
     def of(cls, spark: SparkSession, path: str) -> Manifest:
         """The current manifest of the table at ``path``; a plain table has the empty one."""
+        if files.lone_file_size(spark, path) is not None:
+            return cls()
         return cls(**_journal(spark, path).latest() or {})
 
     def publish(self, spark: SparkSession, path: str) -> None:
