@@ -7,10 +7,11 @@ levels are 9, 18, 35, 70 and so on; at 35 the halves share a word.
 
 The first level need not count every window. Each passage of the wanted length takes its window of
 least name as its *anchor*. Equal passages take equal anchors, so no repeat is lost, and only about
-one window in fourteen is shuffled.
+one window in fourteen is shuffled. The stretches of text around repeated anchors are *suspects*.
+Equal suspects, such as the copies of a document, go through the further levels as one.
 
 Counts are summed before each shuffle, and only the windows that occur *once* are sent back to their
-documents. However many documents share a passage, it is never a key of a join.
+documents. However many documents share a window, it is never the key of a join.
 
 Names are 64-bit hashes. A collision can make a window seem repeated only if both its halves are.
 """
@@ -32,12 +33,17 @@ from tapeline.llm.corpus import ROW_KEY, join_on, text_digest, texts_of
 from tapeline.llm.staging import Iteration, stage
 from tapeline.llm.words import Words
 from tapeline.llm.workers import Columns, map_slices
+from tapeline.operators.joins import salt_of, salted_lookup
 
 _LONGEST_ANCHOR = 12
 _KEY = "doc_id BIGINT, text_digest BIGINT"
-# Words ``start`` to ``end`` of a document, in which every window of ``repeated`` words recurs.
+_SUSPECT = f"{_KEY}, offset BIGINT, names ARRAY<BIGINT>"
+# Words ``start`` to ``end`` of a suspect, in which every window of ``repeated`` words recurs.
 # ``names`` are those of the next level's windows in it, if any fit.
-_RUN = f"{_KEY}, start BIGINT, end BIGINT, repeated BIGINT, names ARRAY<BIGINT>"
+_RUN = """
+    suspect ARRAY<BIGINT>, copies BIGINT,
+    start BIGINT, end BIGINT, repeated BIGINT, names ARRAY<BIGINT>
+"""
 _RESULT = (
     "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, text STRING, "
     f"word_spans {spans.SPANS_TYPE}, longest_window BIGINT"
@@ -91,28 +97,48 @@ def repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
     anchors = map_slices(texts, anchoring.names, f"{_KEY}, names ARRAY<BIGINT>")
 
     levels = Iteration()
-    checked = join_on(texts, levels.advance(_lone_windows(anchors, ROW_KEY)), ROW_KEY, "left")
-    runs = map_slices(checked, partial(anchoring.runs, length=length), _RUN)
+    lone = levels.advance(_lone_windows(anchors.withColumn("copies", F.lit(1)), ROW_KEY))
+    checked = join_on(texts, lone, ROW_KEY, "left")
+    suspects = map_slices(checked, partial(anchoring.suspects, length=length), _SUSPECT)
+    suspects = levels.advance(
+        suspects.selectExpr("*", "array(xxhash64(names), names[0]) AS suspect")
+    )
+    places = stage(suspects.drop("names"))
+    runs = (
+        suspects.groupBy("suspect")
+        .agg(F.count("*").alias("copies"), F.first("names").alias("names"))
+        .selectExpr("*", "0L AS start", f"size(names) + {length - 1}L AS end", "0L AS repeated")
+    )
     while True:
         runs = levels.advance(runs.withColumn("run", F.monotonically_increasing_id()))
         settled = runs.where(F.col("repeated") >= min_words).drop("names", "run")
         candidates = runs.where(F.col("end") - F.col("start") >= length)
         if candidates.isEmpty():
-            return settled
+            break
         checked = candidates.join(_lone_windows(candidates, ["run"]), "run", "left")
         longer = next(lengths)
         extended = map_slices(checked, partial(_extend, length=length, longer=longer), _RUN)
         runs, length = extended.unionByName(settled, allowMissingColumns=True), longer
 
+    found = settled.groupBy("suspect").agg(F.expr("collect_list((start, end, repeated)) AS runs"))
+    return (
+        salted_lookup(places, found, "suspect", salt_of("doc_id"))
+        .select(*ROW_KEY, "offset", F.inline("runs"))
+        .selectExpr(*ROW_KEY, "offset + start AS start", "offset + end AS end", "repeated")
+    )
+
 
 def _lone_windows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per key, the places in its ``names`` of those that occur nowhere else, as ``lone``."""
+    """Per key, the places in its ``names`` of those that occur nowhere else, as ``lone``.
+
+    Each row stands for so many ``copies``.
+    """
     whereabouts = [*keys, "place"]
     return (
-        rows.select(*keys, F.posexplode("names").alias("place", "name"))
+        rows.select(*keys, "copies", F.posexplode("names").alias("place", "name"))
         .groupBy("name")
-        .agg(F.count("*").alias("occurrences"), *(F.min(name).alias(name) for name in whereabouts))
-        .where("occurrences = 1")
+        .agg(F.sum("copies").alias("copies"), *(F.min(name).alias(name) for name in whereabouts))
+        .where("copies = 1")
         .select(*whereabouts)
         # Names scatter a key's windows, so gathering lists before this shuffle would gain nothing.
         .repartition(*keys)
@@ -141,17 +167,10 @@ def _lengthen(names: np.ndarray, length: int, longer: int) -> np.ndarray:
     return names
 
 
-def _runs(
-    batch: pa.RecordBatch,
-    owners: np.ndarray,
-    names: np.ndarray,
-    firsts: np.ndarray,
-    counts: np.ndarray,
-) -> Columns:
-    """The key of each run's row, and its ``counts`` of the ``names`` from ``firsts``."""
+def _name_lists(names: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """For each of ``firsts``, a list of as many ``names`` from there on as ``counts`` says."""
     chosen = names[ragged.ranges(firsts, counts)].view(np.int64)
-    keys = {name: batch[name].take(owners) for name in ROW_KEY}
-    return {**keys, "names": ragged.to_lists(chosen, ragged.bounds_of(counts))}
+    return ragged.to_lists(chosen, ragged.bounds_of(counts))
 
 
 @dataclass(frozen=True)
@@ -169,7 +188,7 @@ class _Anchoring:
         keys = {name: batch[name] for name in ROW_KEY}
         return {**keys, "names": ragged.to_lists(names[distinct].view(np.int64), bounds)}
 
-    def runs(self, batch: pa.RecordBatch, length: int) -> Columns:
+    def suspects(self, batch: pa.RecordBatch, length: int) -> Columns:
         """The windows of ``length`` words in passages whose anchor is not ``lone``."""
         words, names, passages, anchors = self._choose(batch["text"])
         is_new = ragged.first_of_each(anchors)
@@ -180,10 +199,9 @@ class _Anchoring:
         owners = ragged.owner_at(words.bounds, firsts)
         names = _lengthen(names, self.anchor_words, length)
         return {
-            **_runs(batch, owners, names, firsts, stops - firsts),
-            "start": firsts - words.bounds[owners],
-            "end": stops - words.bounds[owners] + length - 1,
-            "repeated": np.zeros_like(firsts),
+            **{name: batch[name].take(owners) for name in ROW_KEY},
+            "offset": firsts - words.bounds[owners],
+            "names": _name_lists(names, firsts, stops - firsts),
         }
 
     def _choose(self, texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
@@ -213,7 +231,8 @@ def _extend(batch: pa.RecordBatch, length: int, longer: int) -> Columns:
     sizes = stops - firsts + length - 1
     names = _lengthen(names.view(np.uint64), length, longer)
     return {
-        **_runs(batch, owners, names, firsts, np.maximum(sizes - longer + 1, 0)),
+        **{name: batch[name].take(owners) for name in ("suspect", "copies")},
+        "names": _name_lists(names, firsts, np.maximum(sizes - longer + 1, 0)),
         "start": starts,
         "end": starts + sizes,
         "repeated": np.full(len(starts), length),

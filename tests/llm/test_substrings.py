@@ -47,6 +47,7 @@ def test_odd_rows(spark):
         (40, " ".join(shared)),
         (41, " ".join(["just", *shared[:34], "short"])),
         (42, "\n".join(["exactly", *shared[40:75], "enough"])),
+        (46, f"{prose(46, 60)} {prose(5, 90)} {prose(47, 60)}"),
         (43, " ".join(shared[:20])),
         (44, " ".join(shared[20:40])),
         (None, f"{prose(45, 36)} and again {prose(45, 36)}"),
