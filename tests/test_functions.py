@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
+from itertools import accumulate
 from random import Random
 
 import pytest
 
-from tapeline.functions import clock, decimals
+from tapeline.functions import arrays, clock, decimals
 from tests.builders import frame, rows_of
 
 MOMENTS = [
@@ -65,3 +66,10 @@ def test_means_are_rounded_once_and_half_away_from_zero(spark):
     totals = frame(spark, "case_no INT, total DECIMAL(38,8), n BIGINT", rows)
     means = totals.select("case_no", decimals.exact_mean("total", "n").alias("mean"))
     assert [mean for _, mean in rows_of(means)] == [_rounded_mean(*case) for case in cases]
+
+
+def test_running_totals_of_arrays_of_every_small_length(spark):
+    lists = [[Random(n).randrange(-9, 9) for n in range(length)] for length in range(19)]
+    table = frame(spark, "numbers ARRAY<INT>", [{"numbers": numbers} for numbers in lists])
+    totals = table.select(arrays.running_total(table.numbers)).collect()
+    assert [row[0] for row in totals] == [list(accumulate(numbers)) for numbers in lists]

@@ -158,6 +158,16 @@ def test_a_running_consumer_refreshes_when_its_count_passes_the_interval(
     assert rows_of(totals, "metric_id", "metric_value") == [(1, 1), (5, 2), (8, 3)]
 
 
+def test_an_aggregate_writes_only_changed_rows_and_keeps_its_partitions(spark, lake, deliver):
+    job = SymbolBoard(lake)
+    job.state_partitions = 2
+    deliver(job, market_events=[make.trade(symbol, symbol=symbol) for symbol in "ABC"])
+    board = deliver(job, market_events=[make.trade("later", symbol="B")])
+    assert rows_of(board, "symbol", "event_count") == [("A", 1), ("B", 2), ("C", 1)]
+    assert rows_of(spark.read.parquet(f"{job.table.path}/batches-1-1"), "symbol") == [("B",)]
+    assert {part.name for part in Path(job.checkpoint, "state/0").glob("[0-9]*")} == {"0", "1"}
+
+
 def test_a_message_is_dead_lettered_once_when_it_dies(lake, deliver):
     job = DeliveryTracker(lake)
     attempts = [make.request(n, make.envelope("{}"), n) for n in range(6)]
