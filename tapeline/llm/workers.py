@@ -25,13 +25,23 @@ from tapeline.workspace import scratch_folder
 SLICE_BYTES = 3 * 1024 * 1024
 MEMO_BYTES = 48 * 1024 * 1024
 
+# Spark holds a batch several times over, outside its heap, and by default lets it grow to 64 MB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 * 1024 * 1024
+
 Columns = Mapping[str, object]
 
 _supplied: WeakSet = WeakSet()
 _supplying = Lock()
 
 
-def supply_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Have tasks find the library, and get small batches unless the session says otherwise."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _supply_package(spark)
+
+
+def _supply_package(spark: SparkSession) -> None:
     """Make the library importable on executors that do not have it installed."""
     with _supplying:
         if spark.sparkContext in _supplied:
@@ -72,13 +82,14 @@ def map_slices(
     max_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """The rows that ``function`` makes, as columns by name, from each slice of ``rows``."""
-    supply_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(as_struct(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, max_bytes):
                 yield record_batch(function(part), arrow_schema)
+        _release_memory()
 
     return rows.mapInArrow(apply, as_struct(schema))
 
@@ -87,16 +98,24 @@ def column_function(
     spark: SparkSession, function: Callable[[pa.Array], object], data_type: str
 ) -> Callable[[Column | str], Column]:
     """A Spark function of one column, from one that gives a value for each row of a slice."""
-    supply_package(spark)
+    prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(data_type))
 
-    def apply(values: pa.Array) -> pa.Array:
-        parts = [_typed(function(part), arrow_type) for part in slices(values)]
-        return pa.chunked_array(parts, arrow_type).combine_chunks()
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for values in batches:
+            for part in slices(values):
+                yield _typed(function(part), arrow_type)
+        _release_memory()
 
     return F.arrow_udf(apply, data_type)
 
 
+def _release_memory() -> None:
+    """Give back what a task has freed. Its worker lives on, and may long stand idle."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 class Memo:
     """Remembers a costly function of words, in Arrow arrays of at most ``max_bytes``.
 
