@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -11,6 +11,7 @@ Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _MOST_STEPS = 50
 _INTERCEPT_PENALTY = 1e-3
+_ROWS_AT_ONCE = 1024
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -32,20 +33,27 @@ def logistic(margins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def fit(features: np.ndarray, is_positive: np.ndarray, costs: np.ndarray, loss: Loss) -> np.ndarray:
     """The weights, and last the intercept, that minimise the costs under an L2 penalty."""
-    signed = np.column_stack([features, np.ones(len(features))])
-    signed[~is_positive] *= -1
+    signs = np.where(is_positive, 1.0, -1.0)[:, None]
     penalty = np.append(np.ones(features.shape[1]), _INTERCEPT_PENALTY)
 
+    def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for first in range(0, len(features), _ROWS_AT_ONCE):
+            rows = slice(first, first + _ROWS_AT_ONCE)
+            yield np.hstack([features[rows] * signs[rows], signs[rows]]), costs[rows]
+
     def objective(weights: np.ndarray) -> float:
-        return costs @ loss(signed @ weights)[0] + penalty @ weights**2 / 2
+        losses = (own_costs @ loss(signed @ weights)[0] for signed, own_costs in blocks())
+        return sum(losses) + penalty @ weights**2 / 2
 
-    weights = np.zeros(signed.shape[1])
+    weights = np.zeros(len(penalty))
     for _ in range(_MOST_STEPS):
-        _, slopes, curvatures = loss(signed @ weights)
-        gradient = signed.T @ (costs * slopes) + penalty * weights
-        curved = signed[curvatures > 0]
-        curved *= np.sqrt(costs * curvatures)[curvatures > 0, None]
-        step = np.linalg.solve(curved.T @ curved + np.diag(penalty), gradient)
+        gradient, hessian = penalty * weights, np.diag(penalty)
+        for signed, own_costs in blocks():
+            _, slopes, curvatures = loss(signed @ weights)
+            gradient += signed.T @ (own_costs * slopes)
+            curved = (signed * np.sqrt(own_costs * curvatures)[:, None])[curvatures > 0]
+            hessian += curved.T @ curved
+        step = np.linalg.solve(hessian, gradient)
         if gradient @ step < 1e-6:
             break
         current = objective(weights)

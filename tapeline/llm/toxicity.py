@@ -255,20 +255,20 @@ def _fit_machine(
     schema = "doc_id BIGINT, rank BIGINT, label INT, values ARRAY<FLOAT>"
     rows = map_slices(sample, choose, schema, _TRAINING_SLICE_BYTES).toArrow()
     rows = rows.sort_by([("doc_id", "ascending"), ("rank", "ascending")])
-    whitening = landmarks.whitening()
+    whitening = landmarks.whitening().astype(np.float32)
     features = _matrix(rows["values"], len(landmarks.words)) @ whitening
     in_toxic_text, is_first = rows["label"].to_numpy() == 1, rows["rank"].to_numpy() == 0
 
     is_toxic, disguised = in_toxic_text & is_first, features[:0]
     for _ in range(_RELABELLINGS):
-        clean = features[~in_toxic_text]
-        examples = np.concatenate([clean, features[is_toxic], disguised])
-        targets = np.arange(len(examples)) >= len(clean)
-        costs = np.full(len(examples), training.cost)
+        examples = np.concatenate([features, disguised])
+        targets = np.append(is_toxic, np.ones(len(disguised), bool))
+        # The other sentences of toxic texts are of unknown kind, and cost nothing either way.
+        costs = training.cost * np.append(is_toxic | ~in_toxic_text, np.ones(len(disguised)))
         *direction, intercept = linear_models.fit(
             examples, targets, costs, linear_models.squared_hinge
         )
-        margins, weights = features @ direction + intercept, whitening @ direction
+        margins, weights = features @ np.float32(direction) + intercept, whitening @ direction
         highest = np.maximum.reduceat(margins, np.flatnonzero(is_first))[np.cumsum(is_first) - 1]
         is_toxic = in_toxic_text & ((margins > 0) | (margins == highest))
         disguised = landmarks.matrix(_disguised_insults(landmarks, weights, intercept)) @ whitening
