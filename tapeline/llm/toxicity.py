@@ -176,13 +176,11 @@ def _choose_landmarks(
     words = F.array_distinct(column_function(spark, words_of, "ARRAY<STRING>")("text"))
     mentions = stage(sample.select("doc_id", "label", F.explode_outer(words).alias("word")))
     toxic_share = float(sampled[1] / sampled.sum())
-    toxic, clean = F.sum("label"), F.sum(1 - F.col("label"))
-    ratio = (toxic / toxic_share + _SMOOTHING_TEXTS) / (
-        clean / (1 - toxic_share) + _SMOOTHING_TEXTS
-    )
-    counts = stage(
-        mentions.dropna().groupBy("word").agg(clean.alias("clean"), ratio.alias("ratio"))
-    )
+    clean = F.sum(1 - F.col("label"))
+    if_toxic = F.sum("label") / toxic_share + _SMOOTHING_TEXTS
+    if_clean = clean / (1 - toxic_share) + _SMOOTHING_TEXTS
+    by_word = mentions.dropna().groupBy("word")
+    counts = stage(by_word.agg(clean.alias("clean"), (if_toxic / if_clean).alias("ratio")))
 
     typical = _typical_words(mentions.where("label = 1"), counts, training.landmarks // 2)
     ties = np.log([*typical.values()])
@@ -224,10 +222,8 @@ def _suspect_sentences(
     """The kernel values of the ``count`` sentences of each text that most resemble toxic words."""
     sentences = Sentences.of(batch["text"])
     encoded = sentences.words.dictionary_encode()
-    word_suspicion = landmarks.weighted_sums(encoded.dictionary, suspicion)[
-        encoded.indices.to_numpy()
-    ]
-    highest = np.maximum.reduceat(word_suspicion, sentences.bounds[:-1])
+    by_code = landmarks.weighted_sums(encoded.dictionary, suspicion)
+    highest = np.maximum.reduceat(by_code[encoded.indices.to_numpy()], sentences.bounds[:-1])
     owners = ragged.owners_of(sentences.text_bounds)
     ranks = np.arange(len(owners)) - sentences.text_bounds[owners]
     chosen = np.lexsort([-highest, owners])[ranks < count]
