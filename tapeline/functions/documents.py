@@ -32,15 +32,16 @@ def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def with_document(rows: DataFrame, text: str, into: str) -> DataFrame:
     """Add the document parsed from the column ``text``; null unless it is strict JSON."""
-    first_try, second_try, intact = _parsing_steps(text)
-    parsed = rows.withColumn("_sealed", first_try).withColumn("_sealed", second_try)
-    return evaluate_once(parsed, **{into: intact}).drop("_sealed")
+    first_try, second_try, intact = _parsing_steps()
+    named = rows.withColumn("_json", F.col(text))
+    parsed = named.withColumn("_sealed", first_try).withColumn("_sealed", second_try)
+    return evaluate_once(parsed, **{into: intact}).drop("_json", "_sealed")
 
 
 @cache
-def _parsing_steps(text: str) -> tuple[Column, Column, Column]:
+def _parsing_steps() -> tuple[Column, Column, Column]:
     """The second try costs more, and is made only for long texts that the first has refused."""
-    seal, sealed = F.xxhash64(text), F.col("_sealed")
+    text, seal, sealed = F.col("_json"), F.xxhash64("_json"), F.col("_sealed")
 
     def parse(spelling: Column) -> Column:
         return F.try_parse_json(
@@ -49,8 +50,8 @@ def _parsing_steps(text: str) -> tuple[Column, Column, Column]:
 
     may_be_extreme = sealed.isNull() & (F.octet_length(text) >= SHORTEST_EXTREME_TEXT)
     return (
-        parse(F.col(text)),
-        F.when(may_be_extreme, parse(within_limits(F.col(text)))).otherwise(sealed),
+        parse(text),
+        F.when(may_be_extreme, parse(within_limits(text))).otherwise(sealed),
         F.when(F.try_variant_get(sealed, "$[1]", "bigint") == seal, sealed),
     )
 

@@ -13,6 +13,7 @@ from tapeline.operators.load_batches import (
     run_prefix,
 )
 from tapeline.operators.ordering import OrderedScan
+from tapeline.session import task_count
 
 # A report lists the errors of the file, the malformed lines, the other lines and the repeated ids.
 _FILE, _MALFORMED, _FIELDS, _REPEATS = range(4)
@@ -130,6 +131,7 @@ def report_lines(run_verdicts: DataFrame, run_errors: DataFrame) -> DataFrame:
     item_line = F.concat("item", F.when(is_last, "").otherwise(","))
     return (
         frame.unionByName(items, allowMissingColumns=True)
+        .repartition(task_count(items.sparkSession), "run_id")
         .withColumn("line", F.coalesce("line", item_line))
         .sortWithinPartitions("run_id", *_ERROR_ORDER)
         .select("run_id", "line")
