@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import string
 from collections.abc import Callable
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -16,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tapeline.llm import ragged
 from tapeline.llm.words import is_one_of
-from tapeline.llm.workers import Memo
+from tapeline.llm.workers import Memo, resident
 
 ID_TYPE = np.dtype("<u4")
 
@@ -98,7 +97,6 @@ def unpack_ids(blobs: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data.view(ID_TYPE), bounds // ID_TYPE.itemsize
 
 
-@lru_cache(maxsize=1)
 def _worker_encoder(definition: str) -> Encoder:
     # Spark runs a worker for every core already.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -113,7 +111,7 @@ def document_encoder(spark: SparkSession, path: str, end_id: int) -> Encode:
     definition = spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
     def encode(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids, bounds = _worker_encoder(definition.value).encode(texts)
+        ids, bounds = resident(_worker_encoder, definition.value).encode(texts)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
     return encode

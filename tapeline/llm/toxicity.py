@@ -15,7 +15,7 @@ It shuffles nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from tapeline.llm.corpus import agreed_labels, texts_of, whole_text
 from tapeline.llm.sentences import Sentences
 from tapeline.llm.staging import stage
 from tapeline.llm.string_kernel import Landmarks, SubsequenceKernel
-from tapeline.llm.workers import Columns, Memo, column_function, map_slices
+from tapeline.llm.workers import Columns, Memo, column_function, map_slices, resident
 from tapeline.session import task_count
 from tapeline.workspace import scratch_scope
 
@@ -70,7 +70,7 @@ class SentenceMachine:
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text: its highest margin, and the amount and density of suspect words."""
         sentences = Sentences.of(texts)
-        weights = _word_weights(self)(sentences.words).to_numpy()
+        weights = resident(_word_weights, self)(sentences.words).to_numpy()
         margins = sentences.sums(weights) + self.intercept
         highest = np.full(len(texts), -1.0)
         np.maximum.at(highest, ragged.owners_of(sentences.text_bounds), margins)
@@ -81,7 +81,6 @@ class SentenceMachine:
         return np.column_stack([np.minimum(highest, 1), np.log1p(amount), np.log1p(percent)])
 
 
-@lru_cache(maxsize=1)
 def _word_weights(machine: SentenceMachine) -> Memo:
     weights = np.array(machine.weights, np.float32)
     return Memo(lambda words: pa.array(machine.landmarks.weighted_sums(words, weights)))

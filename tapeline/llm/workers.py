@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from functools import lru_cache
 from pathlib import Path
 from threading import Lock
+from typing import TypeVar
 from uuid import uuid4
 from weakref import WeakSet
 
@@ -22,13 +24,14 @@ from tapeline import files
 from tapeline.sources.tables import as_struct
 from tapeline.workspace import scratch_folder
 
-SLICE_BYTES = 3 * 1024 * 1024
-MEMO_BYTES = 48 * 1024 * 1024
+SLICE_BYTES = 2 * 1024 * 1024
+MEMO_BYTES = 32 * 1024 * 1024
 
 # Spark holds a batch several times over, outside its heap, and by default lets it grow to 64 MB.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 5 * 1024 * 1024
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 3584 * 1024
 
 Columns = Mapping[str, object]
+Helper = TypeVar("Helper")
 
 _supplied: WeakSet = WeakSet()
 _supplying = Lock()
@@ -116,6 +119,12 @@ def _release_memory() -> None:
     pa.system_memory_pool().release_unused()
 
 
+@lru_cache(maxsize=1)
+def resident(build: Callable[[Hashable], Helper], key: Hashable) -> Helper:
+    """``build(key)``, kept for the worker's next tasks until another helper takes its place."""
+    return build(key)
+
+
 class Memo:
     """Remembers a costly function of words, in Arrow arrays of at most ``max_bytes``.
 
