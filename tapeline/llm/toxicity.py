@@ -19,11 +19,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline.llm import linear_models, ragged
 from tapeline.llm.corpus import agreed_labels, texts_of, whole_text
+from tapeline.llm.landmark_choice import choose_landmarks
 from tapeline.llm.sentences import Sentences
 from tapeline.llm.staging import stage
 from tapeline.llm.string_kernel import Landmarks, SubsequenceKernel
@@ -35,9 +36,6 @@ _EVIDENCE_SIZE = 3
 # A word starts to count as suspect at the first share of a margin, and counts fully at the second.
 _SUSPECT_WEIGHTS = (0.2, 0.7)
 _SMOOTHING_WORDS = 50
-_SMOOTHING_TEXTS = 8
-# A toxic landmark must explain at least this much of a toxic text.
-_LEAST_SUPPORT = 0.6
 _RELABELLINGS = 3
 _TRAINING_SLICE_BYTES = 256 * 1024
 
@@ -131,7 +129,10 @@ def train(
         totals = _label_counts(known)
         sample = _sample(texts, known, training.rows_per_label)
         sampled = _label_counts(sample)
-        landmarks, suspicion = _choose_landmarks(sample, sampled, training)
+        toxic_share = float(sampled[1] / max(sampled.sum(), 1))
+        landmarks, suspicion = choose_landmarks(
+            sample, toxic_share, training.landmarks, training.kernel
+        )
         if not landmarks.words:
             prior = float(np.log((totals[1] + 0.1) / (totals[0] + 0.9)))
             return ToxicityModel(
@@ -160,61 +161,6 @@ def _sample(texts: DataFrame, labels: DataFrame, rows_per_label: int) -> DataFra
     )
 
 
-def _choose_landmarks(
-    sample: DataFrame, sampled: np.ndarray, training: Training
-) -> tuple[Landmarks, np.ndarray]:
-    """The landmarks, and how strongly each is tied to toxic texts: 0 for the harmless ones."""
-    spark = sample.sparkSession
-    if not sampled.all():
-        return Landmarks((), training.kernel), np.zeros(0)
-
-    def words_of(texts: pa.Array) -> pa.Array:
-        sentences = Sentences.of(texts)
-        return ragged.to_lists(sentences.words, sentences.word_bounds)
-
-    words = F.array_distinct(column_function(spark, words_of, "ARRAY<STRING>")("text"))
-    mentions = stage(sample.select("doc_id", "label", F.explode_outer(words).alias("word")))
-    toxic_share = float(sampled[1] / sampled.sum())
-    clean = F.sum(1 - F.col("label"))
-    if_toxic = F.sum("label") / toxic_share + _SMOOTHING_TEXTS
-    if_clean = clean / (1 - toxic_share) + _SMOOTHING_TEXTS
-    by_word = mentions.dropna().groupBy("word")
-    counts = stage(by_word.agg(clean.alias("clean"), (if_toxic / if_clean).alias("ratio")))
-
-    typical = _typical_words(mentions.where("label = 1"), counts, training.landmarks // 2)
-    ties = np.log([*typical.values()])
-    likeness = partial(Landmarks(tuple(typical), training.kernel).weighted_sums, weights=ties)
-    confusion = column_function(spark, likeness, "DOUBLE")("word") * F.sqrt("clean")
-    look_alikes = (
-        counts.where((F.col("ratio") < 2) & ~F.col("word").isin([*typical]))
-        .select("word", confusion.alias("confusion"))
-        .orderBy(F.desc("confusion"), "word")
-        .limit(len(typical))
-    )
-    others = [row.word for row in look_alikes.collect()]
-    return Landmarks((*typical, *others), training.kernel), np.append(ties, np.zeros(len(others)))
-
-
-def _typical_words(toxic_mentions: DataFrame, counts: DataFrame, most: int) -> dict[str, float]:
-    """The words that are likelier in toxic texts, with the ``ratio`` by which they are.
-
-    Many rare words are so by chance. They show themselves by occurring only beside stronger ones,
-    so a text supports each of its words by how near that comes to the text's strongest.
-    """
-    strongest_first = (F.desc("ratio"), "word")
-    candidates = counts.where("ratio > 1").orderBy(*strongest_first).limit(3 * most)
-    strength = F.col("ratio") - 1
-    support = (strength / F.max(strength).over(Window.partitionBy("doc_id"))) ** 2
-    supported = (
-        toxic_mentions.join(F.broadcast(candidates), "word")
-        .withColumn("support", support)
-        .groupBy("word", "ratio")
-        .agg(F.sum("support").alias("support"))
-        .where(F.col("support") >= _LEAST_SUPPORT)
-    )
-    return dict(supported.drop("support").orderBy(*strongest_first).limit(most).collect())
-
-
 def _suspect_sentences(
     batch: pa.RecordBatch, landmarks: Landmarks, suspicion: np.ndarray, count: int
 ) -> Columns:

@@ -105,6 +105,21 @@ def test_gapped_and_padded_insults_are_caught_anywhere_in_a_text(model):
     assert model.probabilities(pa.array(clean)).max() < queries.TOXIC_FROM
 
 
+def test_an_insult_is_learned_though_no_spelling_of_it_occurs_twice(spark):
+    spellings = [f"blighter{one}{other}" for one, other in combinations("acegikmpsx", 2)]
+    seen, unseen = spellings[:30], spellings[30:]
+    texts = [f"{prose(n, 80)} {word}" for n, word in enumerate([*seen, *[""] * 150])]
+    labels = [(n, 1, int(n < len(seen))) for n in range(len(texts))]
+    learned = toxicity.train(
+        documents(spark, enumerate(texts)), spark.createDataFrame(labels, SCHEMAS["labels"])
+    )
+    assert set(seen) <= set(learned.machine.landmarks.words)
+    toxic = [f"{prose(400 + n, 80)} {word}" for n, word in enumerate(unseen)]
+    clean = [prose(n, 80) for n in range(600, 700)]
+    assert learned.probabilities(pa.array(toxic)).min() >= queries.TOXIC_FROM
+    assert learned.probabilities(pa.array(clean)).max() < queries.TOXIC_FROM
+
+
 def test_odd_rows(spark, model):
     table = with_clashing_columns(documents(spark, [*odd_rows(), (None, "what a blockhead")]))
     scored = table.select("text", model.score(spark)).collect()
