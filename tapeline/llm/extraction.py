@@ -55,15 +55,7 @@ def extract_main_text(pages: DataFrame, blocks: LineBlocks = LineBlocks()) -> Da
 def _between_surge_and_dive(lines: Column, blocks: LineBlocks) -> Column:
     sums = let(lines["length"], lambda lengths: _block_sums(lengths, blocks.window))
     points = let(sums, lambda heights: _turning_points(heights, blocks))
-    # Reading upwards as well adds the foot of each hill, such as a title and a short first line.
-    on_hill = let(
-        points,
-        lambda found: F.zip_with(
-            _after_surge(found), F.reverse(
-                _after_surge(F.reverse(found))
-            ), lambda down, up: down | up
-        ),
-    )
+    on_hill = let(points, _on_a_hill)
     kept = F.zip_with(lines["text"], on_hill, lambda text, keep: F.when(keep & (text != ""), text))
     return F.array_join(kept, "\n")
 
@@ -93,6 +85,15 @@ def _turning_points(sums: Column, blocks: LineBlocks) -> Column:
     )
 
 
+def _on_a_hill(points: Column) -> Column:
+    """For each line, whether it reaches a surge without passing a dive.
+
+    Reading upwards as well adds the foot of each hill, such as a title and a short first line.
+    """
+    upwards = F.reverse(_after_surge(F.reverse(points)))
+    return F.zip_with(_after_surge(points), upwards, lambda down, up: down | up)
+
+
 def _after_surge(points: Column) -> Column:
     """For each line, whether the latest turning point is a surge."""
     latest = running(points, lambda earlier, own: F.coalesce(own, earlier))
