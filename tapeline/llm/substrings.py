@@ -33,7 +33,7 @@ from tapeline.llm.corpus import ROW_KEY, join_on, text_digest, texts_of
 from tapeline.llm.staging import Iteration, stage
 from tapeline.llm.words import Words
 from tapeline.llm.workers import Columns, map_slices
-from tapeline.operators.joins import salt_of, salted_lookup
+from tapeline.operators.joins import measured, salt_of, salted_lookup
 
 _LONGEST_ANCHOR = 12
 _KEY = "doc_id BIGINT, text_digest BIGINT"
@@ -73,7 +73,7 @@ def remove_repeats(documents: DataFrame, min_words: int) -> DataFrame:
             F.max("repeated").alias("longest_window"),
         )
     )
-    return map_slices(join_on(texts, found, ROW_KEY, "left"), _cut_words, _RESULT)
+    return map_slices(join_on(texts, measured(found), ROW_KEY, "left"), _cut_words, _RESULT)
 
 
 def level_lengths(min_words: int) -> Iterator[int]:
@@ -115,8 +115,7 @@ def repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
         candidates = runs.where(F.col("end") - F.col("start") >= length)
         if candidates.isEmpty():
             break
-        checked = candidates.join(_lone_windows(candidates, ["run"]), "run", "left")
-        longer = next(lengths)
+        checked, longer = _with_lone_windows(candidates), next(lengths)
         extended = map_slices(checked, partial(_extend, length=length, longer=longer), _RUN)
         runs, length = extended.unionByName(settled, allowMissingColumns=True), longer
 
@@ -128,17 +127,28 @@ def repeated_runs(texts: DataFrame, min_words: int) -> DataFrame:
     )
 
 
+def _with_lone_windows(candidates: DataFrame) -> DataFrame:
+    """The runs with their ``lone`` windows. A run with copies has none, and stays where it is."""
+    single, copied = candidates.where("copies = 1"), candidates.where("copies > 1")
+    if single.isEmpty():
+        return copied.withColumn("lone", F.lit(None).cast("array<int>"))
+    checked = single.join(_lone_windows(candidates, ["run"]), "run", "left")
+    return checked.unionByName(copied, allowMissingColumns=True)
+
+
 def _lone_windows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per key, the places in its ``names`` of those that occur nowhere else, as ``lone``.
 
-    Each row stands for so many ``copies``.
+    Each row stands for so many ``copies``. Of one that has several, only the names are shuffled.
     """
     whereabouts = [*keys, "place"]
+    if_single = {name: F.when(F.col("copies") == 1, F.col(name)) for name in whereabouts}
     return (
         rows.select(*keys, "copies", F.posexplode("names").alias("place", "name"))
+        .withColumns(if_single)
         .groupBy("name")
-        .agg(F.sum("copies").alias("copies"), *(F.min(name).alias(name) for name in whereabouts))
-        .where("copies = 1")
+        .agg(F.count("*").alias("seen"), *(F.min(name).alias(name) for name in whereabouts))
+        .where("seen = 1 AND place IS NOT NULL")
         .select(*whereabouts)
         # Names scatter a key's windows, so gathering lists before this shuffle would gain nothing.
         .repartition(*keys)

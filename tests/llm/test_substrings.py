@@ -12,6 +12,7 @@ import pytest
 
 from tapeline.llm import queries, substrings
 from tapeline.llm.corpus import read_corpus
+from tapeline.operators import joins
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -73,6 +74,14 @@ def test_the_rest_keeps_its_layout_and_the_longest_level_is_reported(spark):
     assert [row.longest_window for row in cleaned] == [4, 4, 2, 0]
 
 
+def test_a_text_with_copies_vouches_for_a_passage_even_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    rows = [(1, "a b c d e f g"), (2, "a b c d e f g"), (3, "x c d e y f g z")]
+    cleaned = substrings.remove_repeats(documents(spark, rows), 3).orderBy("doc_id").collect()
+    assert [row.text for row in cleaned] == ["", "", "x y f g z"]
+    assert [row.longest_window for row in cleaned] == [6, 6, 3]
+
+
 def test_no_rows(spark):
     assert substrings.remove_repeats(documents(spark, []), 35).count() == 0
 
