@@ -8,7 +8,7 @@ documents share is one range of the index, and is searched once.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -100,22 +100,12 @@ def _is_contaminated(found: Column, policy: Policy) -> Column:
 def _findings(benchmark: DataFrame, policy: Policy) -> Column:
     """What all blocks of the benchmark find in a row's ``text``, as a value of ``_FINDINGS``."""
     spark = benchmark.sparkSession
-
-    def searched_for(items: pa.Table) -> Column:
-        windows = spark.sparkContext.broadcast(_Windows.of(items, policy.window_words))
-        search = partial(_search_shard, windows=windows, sample_every=policy.sample_every)
-        return column_function(spark, search, _FINDINGS)(whole_text())
-
-    def combined(one: Column, other: Column) -> Column:
-        return F.struct(
-            one["n_words"].alias("n_words"),
-            F.concat(one["item_ids"], other["item_ids"]).alias("item_ids"),
-            spans.merge(F.concat(one["word_spans"], other["word_spans"])).alias("word_spans"),
-            spans.merge(F.concat(one["spans"], other["spans"])).alias("spans"),
-        ).cast(_FINDINGS)
-
-    first, *others = map(searched_for, _blocks(benchmark, policy.block_bytes))
-    return F.aggregate(F.array(*others), first, combined) if others else first
+    blocks = [
+        spark.sparkContext.broadcast(_Windows.of(items, policy.window_words))
+        for items in _blocks(benchmark, policy.block_bytes)
+    ]
+    search = partial(_search_shard, blocks=blocks, sample_every=policy.sample_every)
+    return column_function(spark, search, _FINDINGS)(whole_text())
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
@@ -160,53 +150,64 @@ class _Windows:
         return cls(vocabulary, codes, starts, lengths[owners], owners, item_ids)
 
 
-def _search_shard(texts: pa.Array, windows: Broadcast, sample_every: int) -> pa.Array:
-    """Index one shard and search it for a block of windows."""
-    block: _Windows = windows.value
-    words = _words(texts)
-    codes, vocabulary = words.coded()
-    index = FMIndex(
-        np.insert(codes + _FIRST_WORD, words.bounds[1:], _END_OF_DOCUMENT), sample_every
-    )
-    symbols = pc.add(pc.index_in(block.vocabulary, vocabulary), _FIRST_WORD).fill_null(-1)
-    first_rows, counts = index.search(symbols.to_numpy()[block.codes], block.starts, block.lengths)
-
-    # Windows that are the same phrase have the same rows, which are located once.
-    found = np.flatnonzero(counts)
-    phrases = np.stack([first_rows[found], counts[found], block.lengths[found]])
-    (first_rows, counts, lengths), phrase_of_window = np.unique(
-        phrases, axis=1, return_inverse=True
-    )
-    phrase_of_hit = ragged.owners_of(ragged.bounds_of(counts))
-    positions = index.locate(ragged.ranges(first_rows, counts))
-    documents = ragged.owner_at(words.bounds + np.arange(len(words.bounds)), positions)
-    starts = positions - documents
-
-    is_hit = ragged.covered(len(words), starts, starts + lengths[phrase_of_hit])
-    occurring = pa.table({"phrase": phrase_of_hit, "document": documents})
-    sought = pa.table({"phrase": phrase_of_window.ravel(), "item": block.items[found]})
+class _Shard:
+    """The ``words`` of some documents, and their FM-index."""
+
+    def __init__(self, texts: pa.Array, sample_every: int):
+        self.words = _words(texts)
+        codes, self._vocabulary = self.words.coded()
+        symbols = np.insert(codes + _FIRST_WORD, self.words.bounds[1:], _END_OF_DOCUMENT)
+        self._index = FMIndex(symbols, sample_every)
+
+    def search(self, block: _Windows) -> tuple[np.ndarray, pa.Table]:
+        """Which words the block's windows hit, and each ``document`` and ``item_id`` that met."""
+        known = pc.add(pc.index_in(block.vocabulary, self._vocabulary), _FIRST_WORD).fill_null(-1)
+        symbols = known.to_numpy()[block.codes]
+        first_rows, counts = self._index.search(symbols, block.starts, block.lengths)
+
+        # Windows that are the same phrase have the same rows, which are located once.
+        found = np.flatnonzero(counts)
+        phrases = np.stack([first_rows[found], counts[found], block.lengths[found]])
+        (first_rows, counts, lengths), phrase_of_window = np.unique(
+            phrases, axis=1, return_inverse=True
+        )
+        phrase_of_hit = ragged.owners_of(ragged.bounds_of(counts))
+        positions, bounds = self._index.locate(ragged.ranges(first_rows, counts)), self.words.bounds
+        documents = ragged.owner_at(bounds + np.arange(len(bounds)), positions)
+        starts = positions - documents
+        is_hit = ragged.covered(len(self.words), starts, starts + lengths[phrase_of_hit])
+
+        occurring = _distinct(pa.table({"phrase": phrase_of_hit, "document": documents}))
+        sought = pa.table({"phrase": phrase_of_window.ravel(), "item": block.items[found]})
+        met = occurring.join(_distinct(sought), "phrase", use_threads=False)
+        met = _distinct(met.drop_columns("phrase"))
+        return is_hit, met.append_column("item_id", block.item_ids.take(met["item"].to_numpy()))
+
+
+def _distinct(rows: pa.Table) -> pa.Table:
+    return rows.group_by(rows.column_names, use_threads=False).aggregate([])
+
+
+def _search_shard(texts: pa.Array, blocks: Sequence[Broadcast], sample_every: int) -> pa.Array:
+    """Index one shard, and search it for one block of windows after the other."""
+    shard = _Shard(texts, sample_every)
+    is_hit, meetings = np.zeros(len(shard.words), bool), []
+    for block in blocks:
+        hit_by_block, met = shard.search(block.value)
+        is_hit |= hit_by_block
+        meetings.append(met)
+    items = pa.concat_tables(meetings).sort_by("document")
+    bounds = np.searchsorted(items["document"].to_numpy(), np.arange(len(texts) + 1))
     return pa.StructArray.from_arrays(
         [
-            pa.array(words.counts),
-            _items_per_document(occurring, sought, block.item_ids, len(texts)),
-            *_removal_spans(texts, words, is_hit),
+            pa.array(shard.words.counts),
+            ragged.to_lists(items["item_id"].combine_chunks(), bounds),
+            *_removal_spans(texts, shard.words, is_hit),
         ],
         ["n_words", "item_ids", "word_spans", "spans"],
     )
 
 
-def _items_per_document(
-    occurring: pa.Table, sought: pa.Table, item_ids: pa.Array, documents: int
-) -> pa.Array:
-    def distinct(rows: pa.Table) -> pa.Table:
-        return rows.group_by(rows.column_names, use_threads=False).aggregate([])
-
-    pairs = distinct(occurring).join(distinct(sought), "phrase", use_threads=False)
-    pairs = distinct(pairs.drop_columns("phrase")).sort_by("document")
-    bounds = np.searchsorted(pairs["document"].to_numpy(), np.arange(documents + 1))
-    return ragged.to_lists(item_ids.take(pairs["item"].to_numpy()), bounds)
-
-
 def _removal_spans(texts: pa.Array, words: Words, is_hit: np.ndarray) -> tuple[pa.Array, pa.Array]:
     """Each text's stretches of hit words, counted in words and in code points."""
     starts, ends = ragged.stretches(is_hit, words.bounds)
