@@ -2,9 +2,10 @@
 
 The method follows Ugander and Backstrom (2013). Linked documents start evenly spread. In each step
 they count their neighbours' shards by a join and ask to move where they would cut fewer links; each
-shard admits the best requests that fit its free capacity. Documents without links cut none wherever
-they go, so they are added last, to level the shards. All of it is Spark SQL, and at most a hundred
-numbers per shard are collected.
+shard admits the best requests that fit its free capacity. Two documents of like size that want each
+other's shards trade places, which takes room only for their difference, so full shards go on
+improving. Documents without links cut none wherever they go, so they are added last, to level the
+shards. All of it is Spark SQL, and at most a hundred numbers per shard are collected.
 """
 
 from __future__ import annotations
@@ -21,10 +22,14 @@ from pyspark.sql import functions as F
 from tapeline.llm.staging import Iteration, stage
 from tapeline.operators.joins import salt_of, salted_lookup
 from tapeline.operators.ordering import OrderedScan, count_up_to, tally, total
+from tapeline.workspace import scratch_scope
 
 # Documents above this share of a shard are placed one by one, so there are at most 100 to a shard.
 _HEAVY_SHARE = 0.01
 _BYTES_PER_ID = 8
+# Documents trade places within a class of sizes, which then differ by less than a tenth.
+_CLASSES_PER_DOUBLING = 8
+_BEST_FIRST = ("cut_change", "leader", "doc_id")
 
 
 @dataclass(frozen=True)
@@ -96,21 +101,22 @@ def _propagate(sized: DataFrame, links: DataFrame, share: float, balance: Balanc
         sizes.join(degrees, "doc_id").select("doc_id", "size", standing.alias("standing"))
     )
 
-    states, requests, idle_steps = Iteration(), Iteration(), 0
+    states, idle_steps = Iteration(), 0
     labels = states.advance(_level(nodes, [0] * balance.shards, share))
     capacity = int(share * (1 + balance.slack))
     for step in range(balance.steps):
-        free = _constants([capacity - load for load in _loads(labels, balance.shards)])
-        room = F.get(free, F.col("target"))
-        wishes = requests.advance(_wishes(edges, labels, room, upwards=step % 2 == 0))
-        idle_steps = idle_steps + 1 if wishes.isEmpty() else 0
-        if idle_steps == 2:
-            break
-        if not idle_steps:
-            moved = labels.join(_admitted(wishes, room), "doc_id", "left")
-            labels = states.advance(
-                moved.withColumn("shard", F.coalesce("target", "shard")).drop("target")
-            )
+        free = _constants([max(capacity - load, 0) for load in _loads(labels, balance.shards)])
+        with scratch_scope():
+            wishes = stage(_wishes(edges, labels, free, upwards=step % 2 == 0))
+            requests = stage(_requests(wishes, free))
+            idle_steps = idle_steps + 1 if requests.isEmpty() else 0
+            if idle_steps == 2:
+                break
+            if not idle_steps:
+                moved = labels.join(_admitted(requests), "doc_id", "left")
+                labels = states.advance(
+                    moved.withColumn("shard", F.coalesce("target", "shard")).drop("target")
+                )
     return labels
 
 
@@ -129,8 +135,8 @@ def _edges(links: DataFrame, ids: DataFrame) -> DataFrame:
     return pairs.selectExpr("stack(2, doc_id, other_id, other_id, doc_id) AS (doc_id, other_id)")
 
 
-def _wishes(edges: DataFrame, labels: DataFrame, room: Column, upwards: bool) -> DataFrame:
-    """For each document that would gain by a move, its best ``target`` with room for it.
+def _wishes(edges: DataFrame, labels: DataFrame, free: Column, upwards: bool) -> DataFrame:
+    """For each document that would gain by a move: its ``best``, and its best ``fitting`` one.
 
     Two neighbours would swap shards for ever if both could follow each other. So in turn, documents
     follow only neighbours that stand higher than they do, and only those that stand lower.
@@ -142,27 +148,72 @@ def _wishes(edges: DataFrame, labels: DataFrame, room: Column, upwards: bool) ->
         .agg(F.count("*").alias("votes"), (F.max if upwards else F.min)("theirs").alias("leader"))
     )
     is_home = F.col("target") == F.col("shard")
-    may_follow = F.expr("leader > standing" if upwards else "leader < standing")
-    is_open = ~is_home & may_follow & (F.col("size") <= room)
+    is_open = ~is_home & F.expr("leader > standing" if upwards else "leader < standing")
+    fits = F.col("size") <= F.get(free, F.col("target"))
+    move = F.struct("votes", "leader", "target")
     return (
         votes.join(labels, "doc_id")
-        .groupBy("doc_id", "size")
+        .groupBy("doc_id", "size", "shard")
         .agg(
             F.zeroifnull(F.max(F.when(is_home, F.col("votes")))).alias("at_home"),
-            F.max(F.when(is_open, F.struct("votes", "leader", "target"))).alias("best"),
+            F.max(F.when(is_open, move)).alias("best"),
+            F.max(F.when(is_open & fits, move)).alias("fitting"),
         )
-        .selectExpr(
-            "doc_id", "size", "best.target", "best.leader", "at_home - best.votes AS cut_change"
-        )
-        .where("cut_change < 0")
+        .where("best.votes > at_home")
+    )
+
+
+def _requests(wishes: DataFrame, free: Column) -> DataFrame:
+    """``moves`` that are made together or not at all, and the ``size`` they add to ``target``.
+
+    The wishes between two shards are ranked in each direction and class of sizes, and equal ranks
+    trade places. A document without a partner asks for its best fitting move.
+    """
+    keyed = wishes.selectExpr(
+        "*",
+        "best.target",
+        "best.leader",
+        "at_home - best.votes AS cut_change",
+        f"floor(log2(size + 1) * {_CLASSES_PER_DOUBLING}) AS size_class",
+    )
+    lanes = OrderedScan.of(
+        keyed, _BEST_FIRST, by=["shard", "target", "size_class"], row_count=wishes.count()
+    )
+    wish = F.struct("size", "doc_id", "target", "leader", "cut_change", "at_home", "fitting")
+    met = (
+        lanes.number(keyed, "rank")
+        .groupBy(F.least("shard", "target"), F.greatest("shard", "target"), "size_class", "rank")
+        .agg(F.max(wish).alias("larger"), F.min(wish).alias("smaller"))
+    )
+    trade = """struct(
+        larger.target,
+        larger.leader,
+        larger.size - smaller.size AS size,
+        larger.cut_change + smaller.cut_change AS cut_change,
+        array((larger.doc_id, larger.target), (smaller.doc_id, smaller.target)) AS moves
+    )"""
+    alone = """struct(
+        larger.fitting.target,
+        larger.fitting.leader,
+        larger.size,
+        larger.at_home - larger.fitting.votes AS cut_change,
+        array((larger.doc_id, larger.fitting.target)) AS moves
+    )"""
+    request = F.when(F.expr("larger.doc_id = smaller.doc_id"), F.expr(alone))
+    return (
+        met.select("larger.doc_id", request.otherwise(F.expr(trade)).alias("request"))
+        .select("doc_id", "request.*", F.get(free, F.col("request.target")).alias("room"))
+        .where("cut_change < 0 AND size <= room")
     )
 
 
-def _admitted(wishes: DataFrame, room: Column) -> DataFrame:
-    """The wishes that fit their target's quota: greatest gain first, then small groups, whole."""
-    queues = OrderedScan.of(wishes, ["cut_change", "leader", "doc_id"], by=["target"])
-    queued = queues.annotate(wishes, {"ahead": total("size")})
-    return queued.where(F.col("ahead") + F.col("size") <= room).select("doc_id", "target")
+def _admitted(requests: DataFrame) -> DataFrame:
+    """The moves that fit their quota: trades first, then by gain, and small groups whole."""
+    keyed = requests.withColumn("is_alone", F.size("moves") == 1)
+    order = ["is_alone", *_BEST_FIRST]
+    queues = OrderedScan.of(keyed, order, by=["target"], row_count=requests.count())
+    queued = queues.annotate(keyed, {"ahead": total("size")})
+    return queued.where("ahead + size <= room").select(F.inline("moves"))
 
 
 def _loads(labels: DataFrame, shards: int) -> list[int]:

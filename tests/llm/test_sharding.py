@@ -6,6 +6,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tapeline.llm import queries, sharding
@@ -42,6 +43,21 @@ def test_propagation_finds_communities_within_the_quotas(spark):
     assert sum(shards[one] != shards[other] for one, other in links) < 0.25 * len(links)
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(("size", "slack"), [("100", 0.0), ("100 + pmod(hash(id), 200)", 0.01)])
+def test_documents_trade_places_when_all_are_linked_and_the_shards_are_full(spark, size, slack):
+    chance = random.Random(5)
+    links = [(n, n // 8 * 8 + chance.randrange(8)) for n in range(4000) for _ in range(4)]
+    nodes = spark.range(4000).selectExpr("id AS doc_id", f"{size} AS size")
+    placed = sharding.assign_shards(
+        nodes, spark.createDataFrame(links, LINKS), F.col("size"), Balance(4, slack, steps=6)
+    ).collect()
+    sizes = shard_sizes(placed, lambda row: row.size)
+    assert len(placed) == 4000 and max(sizes) <= (1 + slack) * sum(sizes) / 4
+    shards = {row.doc_id: row.shard for row in placed}
+    assert sum(shards[one] != shards[other] for one, other in links) / len(links) < 0.25
+
+
 def test_a_group_with_a_third_of_the_rows_is_split_and_small_groups_are_not(spark):
     texts = ["copy"] * 200 + [f"p{n % 40:03}" for n in range(120)] + [
         f"u{n:03}" for n in range(280)
