@@ -176,9 +176,7 @@ def _requests(wishes: DataFrame, free: Column) -> DataFrame:
         "at_home - best.votes AS cut_change",
         f"floor(log2(size + 1) * {_CLASSES_PER_DOUBLING}) AS size_class",
     )
-    lanes = OrderedScan.of(
-        keyed, _BEST_FIRST, by=["shard", "target", "size_class"], row_count=wishes.count()
-    )
+    lanes = OrderedScan.of(keyed, _BEST_FIRST, by=["shard", "target", "size_class"])
     wish = F.struct("size", "doc_id", "target", "leader", "cut_change", "at_home", "fitting")
     met = (
         lanes.number(keyed, "rank")
@@ -210,8 +208,7 @@ def _requests(wishes: DataFrame, free: Column) -> DataFrame:
 def _admitted(requests: DataFrame) -> DataFrame:
     """The moves that fit their quota: trades first, then by gain, and small groups whole."""
     keyed = requests.withColumn("is_alone", F.size("moves") == 1)
-    order = ["is_alone", *_BEST_FIRST]
-    queues = OrderedScan.of(keyed, order, by=["target"], row_count=requests.count())
+    queues = OrderedScan.of(keyed, ["is_alone", *_BEST_FIRST], by=["target"])
     queued = queues.annotate(keyed, {"ahead": total("size")})
     return queued.where("ahead + size <= room").select(F.inline("moves"))
 
