@@ -120,10 +120,12 @@ def stored_tokens(spark: SparkSession, data_dir: str, *, out: str | None = None)
 
 
 def secret_findings(spark: SparkSession, data_dir: str, *, ledger: str | None = None) -> DataFrame:
-    """The secrets in each document. With an earlier ``ledger``, only new texts are scanned."""
-    found = secret_scan.Ledger(spark, ledger or new_ledger_path(spark)).find_secrets(
-        read_corpus(spark, data_dir, "documents")
-    )
+    """The secrets in each document. With an earlier ``ledger``, only new texts are scanned.
+
+    The span of an assignment runs from its name to the end of its value.
+    """
+    scans = secret_scan.Ledger(spark, ledger or new_ledger_path(spark), secret_scan.REPORT_RULES)
+    found = scans.find_secrets(read_corpus(spark, data_dir, "documents"))
     base_kinds = [rule.kind for rule in secret_scan.BASE_RULES]
 
     def of_kinds(*kinds: str) -> Column:

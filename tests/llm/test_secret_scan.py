@@ -37,9 +37,9 @@ PLAIN_RULES = [
 ]
 
 
-def plain_scan(text):
+def plain_scan(text, whole_match=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_match else group))
         for kind, pattern, group, least in PLAIN_RULES
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -108,6 +108,18 @@ def test_redaction_replaces_every_kind_and_nothing_else(spark, ledger):
     assert set(bag(kinds)) == {(rule.kind,) for rule in secret_scan.RULES}
 
 
+def test_a_report_spans_whole_assignments_and_redaction_only_values(spark, ledger, tmp_path):
+    table = documents(spark, [(1, f'😀 Token = "{HEX}" password=short {ACCESS}')])
+    table.write.parquet(str(tmp_path / "documents.parquet"))
+    redacted = bag([('😀 Token = "#" password=short #',)])
+    assert bag(ledger.redact(table, "#"), "text") == redacted
+
+    spans = "assign:2:43,hex:11:43,access:60:76"
+    report = queries.secret_findings(spark, str(tmp_path), ledger=ledger.path)
+    assert bag(report) == bag([(1, 1, 1, 1, hashlib.sha256(spans.encode()).hexdigest(), spans)])
+    assert bag(ledger.redact(table, "#"), "text") == redacted
+
+
 def test_no_rows(spark, ledger):
     assert ledger.find_secrets(documents(spark, [])).count() == 0
     assert ledger.redact(documents(spark, [])).count() == 0
@@ -116,7 +128,7 @@ def test_no_rows(spark, ledger):
 def test_sample_data(spark, sample_dir):
     expected = []
     for row in read_corpus(spark, sample_dir, "documents").collect():
-        found = plain_scan(row.text)
+        found = plain_scan(row.text, whole_match=True)
         spans = ",".join(":".join(map(str, secret)) for secret in found)
         counts = [sum(secret[0] == rule[0] for secret in found) for rule in PLAIN_RULES]
         expected.append((row.doc_id, *counts, hashlib.sha256(spans.encode()).hexdigest(), spans))
