@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +18,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SCORES_PER_BLOCK = 1 << 20
 _PAIRS_PER_BLOCK = 1 << 10
 _RELATIVE_SLACK = 1e-11
+_LINKS_PER_GROUP = 64
 
 
 class Search(NamedTuple):
@@ -70,6 +72,18 @@ class TwoLevelCentres(NamedTuple):
         return found
 
 
+def bundle_groups(centres: np.ndarray, sizes: np.ndarray, most_rows: int) -> np.ndarray:
+    """A bundle number for each group. The nearest groups join first, while ``most_rows`` allows."""
+    bundles, rows = np.arange(len(centres)), sizes.copy()
+    starts, ends, distances = nearest(centres, centres, _LINKS_PER_GROUP)
+    for link in np.argsort(distances, kind="stable"):
+        one, other = bundles[starts[link]], bundles[ends[link]]
+        if one != other and rows[one] + rows[other] <= most_rows:
+            bundles[bundles == other] = one
+            rows[one] += rows[other]
+    return bundles
+
+
 def as_matrix(rows: pa.Table | pa.RecordBatch, column: str = "embedding") -> np.ndarray:
     """A non-empty column of equally long vectors as a matrix of doubles."""
     values = pc.list_flatten(rows[column]).to_numpy(zero_copy_only=False)
@@ -146,7 +160,7 @@ def match_batch(queries: pa.Table, items: pa.Table, search: Search) -> pa.Table:
         as_matrix(queries),
         as_matrix(items),
         search.k,
-        pc.rank(items[search.candidate], tiebreaker="dense").to_numpy().astype(np.int64),
+        _dense_ranks(items[search.candidate]),
         (lambda part: np.any([rule(part) for rule in rules], axis=0)) if rules else None,
     )
     return (
@@ -157,6 +171,52 @@ def match_batch(queries: pa.Table, items: pa.Table, search: Search) -> pa.Table:
     )
 
 
+def match_tiles(batches: Iterator[pa.RecordBatch], search: Search) -> Iterator[pa.RecordBatch]:
+    """Each ``query``'s best matches in its ``tile``, from rows that bring every ``item`` first.
+
+    Only one tile's items are held. Its queries pass by them a batch at a time.
+    """
+    for _, runs in groupby(_runs(batches), lambda run: run["tile"][0].as_py()):
+        held = []
+        for run in runs:
+            if run["item"][0].is_valid:
+                held.append(pa.Table.from_struct_array(run["item"]))
+            elif held:
+                held = [pa.concat_tables(held).combine_chunks()]
+                yield from _match_lists(pa.Table.from_struct_array(run["query"]), held[0], search)
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut wherever the tile changes or its queries begin."""
+    for batch in filter(len, batches):
+        is_item = batch["item"].is_valid().to_numpy(zero_copy_only=False)
+        keys = np.column_stack([*(part.to_numpy() for part in batch["tile"].flatten()), is_item])
+        cuts = np.flatnonzero(np.diff(keys, axis=0).any(axis=1)) + 1
+        for first, end in pairwise([0, *cuts, len(keys)]):
+            yield batch.slice(first, end - first)
+
+
+def _match_lists(queries: pa.Table, items: pa.Table, search: Search) -> list[pa.RecordBatch]:
+    """Each query's best items among those of the lists that its array ``list_no`` names."""
+    wanted, offered = pc.list_flatten(queries["list_no"]).to_numpy(), items["list_no"].to_numpy()
+    askers = np.repeat(np.arange(len(queries)), pc.list_value_length(queries["list_no"]))
+    items = items.drop_columns("list_no")
+    found = [
+        match_batch(queries.take(askers[wanted == number]), items.filter(offered == number), search)
+        for number in np.intersect1d(wanted, offered)
+    ]
+    if not found:
+        return []
+    matches = pa.concat_tables(found)
+    rows, candidates = (_dense_ranks(matches[name]) for name in (search.query, search.candidate))
+    best = _best_pairs(rows, candidates, matches["distance"].to_numpy(), search.k)
+    return matches.take(best).to_batches()
+
+
+def _dense_ranks(values: pa.ChunkedArray) -> np.ndarray:
+    return pc.rank(values, tiebreaker="dense").to_numpy().astype(np.int64)
+
+
 def _shared_codes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Integers that are equal where the values are. Left nulls are negative and equal nothing."""
     known = pc.unique(left).drop_null()

@@ -5,19 +5,23 @@ and both levels of centres are fitted to all vectors. The work per vector and th
 broadcast thus grow as the cube root: for a hundred billion vectors those take 30 MB.
 
 How many lists a search has to open depends on the data and on the queries, so it is measured.
+Lists that lie near each other are searched as one bundle, so a query's vector is shuffled once per
+bundle and not once per list.
 """
 
 from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapeline import files
-from tapeline.functions.vectors import Search, TwoLevelCentres
+from tapeline.functions.vectors import Search, TwoLevelCentres, bundle_groups
 from tapeline.jobs.vector_lists import NO_CENTRES, read_centres, write_centres
 from tapeline.operators import clustering, neighbors
 from tapeline.operators.embeddings import VECTOR_COLUMNS
@@ -35,6 +39,8 @@ _MATCHES = "probe_id BIGINT, match_rank INT, embedding_id BIGINT, distance DOUBL
 # Search lists need not be stable, only compact, so their training stops early.
 _TOLERANCE = 0.03
 _WIDENING = 3
+# At 384 dimensions, a task holds 50 MB of members.
+_BUNDLE_ROWS = 32_768
 
 
 def _contents(vectors: DataFrame) -> list[int]:
@@ -101,6 +107,25 @@ class VectorIndex:
         )
         return TwoLevelCentres(*levels)
 
+    @cached_property
+    def _bundle_of(self) -> Callable[[Column], Column]:
+        """Each list's bundle: that of its group, or its own if the group is too large for one.
+
+        The bundles of a small index are smaller, so that every core has one.
+        """
+        groups, per_group = self.centres.groups, len(self.centres.offsets)
+        counts = dict(self.members.groupBy("group_no").count().collect())
+        sizes = np.array([counts.get(number, 0) for number in range(len(groups))])
+        share = sizes.sum() // self.spark.sparkContext.defaultParallelism
+        bundles = bundle_groups(groups, sizes, min(share, _BUNDLE_ROWS))
+        by_group = F.lit(np.where(sizes > _BUNDLE_ROWS, None, bundles).tolist())
+
+        def bundle_of(list_no: Column) -> Column:
+            shared = F.get(by_group.cast("array<bigint>"), (list_no / per_group).cast("int"))
+            return F.coalesce(shared, len(groups) + list_no)
+
+        return bundle_of
+
     def nearest(self, probes: DataFrame, k: int, recall: float) -> DataFrame:
         """Each probe's ``k`` nearest members; a ``recall`` of 1 makes the search exact."""
         search = Search(k, query="probe_id", candidate="embedding_id")
@@ -160,11 +185,14 @@ class VectorIndex:
         """
         routed = materialize(clustering.with_nearest_lists(queries, self.centres, width, earlier))
         each_list = F.posexplode("nearest_lists").alias("place", "list_no")
-        visits = routed.select(*queries.columns, each_list)
+        visits = routed.select("probe_id", each_list)
         group = F.expr(f"list_no DIV {len(self.centres.offsets)}")
         opened = ", ".join(map(str, visits.agg(F.collect_set(group)).first()[0])) or "NULL"
         nearby = items.where(f"group_no IN ({opened})").withColumn("found_in", F.col("list_no"))
-        matches = neighbors.neighbors_within_lists(visits.drop("place"), nearby, search)
+        asking = routed.withColumnRenamed("nearest_lists", "list_no")
+        matches = neighbors.neighbors_within_lists(
+            asking, nearby, search, _BUNDLE_ROWS, self._bundle_of
+        )
         places = visits.selectExpr("probe_id", "list_no AS found_in", "place")
         is_farther = (2 * F.col("place") >= (0 if earlier else width)).alias("is_farther")
         placed = matches.join(places, ["probe_id", "found_in"])

@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from tapeline.functions.vectors import Search, match_batch
-from tapeline.operators.joins import broadcast_size, measured
+from tapeline.functions.vectors import Search, match_batch, match_tiles
+from tapeline.operators.joins import broadcast_size, having_keys, measured
 from tapeline.operators.ordering import first_per_key, top_per_key
-from tapeline.workspace import materialize_observing
+from tapeline.session import task_count
+from tapeline.workspace import materialize, materialize_observing
 
 # At 384 dimensions, this many queries make a broadcast of 12 MB.
 MOST_BROADCAST_QUERIES = 8192
 TILE_ROWS = 8192
+# A task does not hold its queries, and every further shard of them takes a copy of the items.
+_QUERIES_PER_ITEM = 4
+# Tiles are dealt by their hash; with tasks to spare, few of them share one.
+_TASKS_PER_TILE = 3
 
 
 def exact_neighbors(
@@ -47,41 +51,58 @@ def exact_neighbors(
 
 
 def neighbors_within_lists(
-    queries: DataFrame, items: DataFrame, search: Search, tile_rows: int = TILE_ROWS
+    queries: DataFrame,
+    items: DataFrame,
+    search: Search,
+    tile_rows: int = TILE_ROWS,
+    bundle_of: Callable[[Column], Column] = lambda list_no: list_no,
 ) -> DataFrame:
     """As ``exact_neighbors``, but a query meets only the items that share its ``list_no``.
 
-    A query may be offered to several lists. Both sides of a list are cut into shards of about
-    ``tile_rows``, and a task takes one pair of shards at a time, so a list may be of any size.
-    Both inputs are read twice.
+    A query's ``list_no`` may be an array of several. ``bundle_of`` numbers the lists that go to one
+    task together, so that a query's vector is sent there once for all of them.
+
+    A bundle's items are cut into shards of about ``tile_rows`` and its queries into longer ones. A
+    task takes one pair of shards at a time, so a list may be of any size. Both inputs are read
+    several times.
     """
     schema = _match_schema(queries, items.drop("list_no"), search)
-    no_matches = to_arrow_schema(schema).empty_table()
-
-    def shard_counts(rows: DataFrame, side: str) -> DataFrame:
-        shards = F.ceil(F.count("*") / tile_rows).cast("int").alias(f"{side}_shards")
-        return rows.groupBy("list_no").agg(shards)
-
-    counts = shard_counts(queries, "query").join(shard_counts(items, "item"), "list_no")
-    counts, seen = materialize_observing(counts, size=broadcast_size(counts))
+    if not isinstance(queries.schema["list_no"].dataType, ArrayType):
+        queries = queries.withColumn("list_no", F.array("list_no"))
+    visits = queries.withColumn(
+        "bundle", F.explode(F.array_distinct(F.transform("list_no", bundle_of)))
+    ).withColumn("list_no", F.filter("list_no", lambda one: bundle_of(one) == F.col("bundle")))
+    opened = materialize(queries.select(F.explode("list_no").alias("list_no")).distinct())
+    members = having_keys(items, opened).withColumn("bundle", bundle_of(F.col("list_no")))
+
+    def shard_counts(rows: DataFrame, side: str, shard_rows: int) -> DataFrame:
+        shards = F.ceil(F.count("*") / shard_rows).cast("int").alias(f"{side}_shards")
+        return rows.groupBy("bundle").agg(shards)
+
+    counts = shard_counts(visits, "query", _QUERIES_PER_ITEM * tile_rows).join(
+        shard_counts(members, "item", tile_rows), "bundle"
+    )
+    tile_count = F.expr("coalesce(sum(bigint(query_shards) * item_shards), 0)")
+    counts, seen = materialize_observing(counts, size=broadcast_size(counts), tiles=tile_count)
     layout = measured(counts, seen["size"])
 
-    def tiled(rows: DataFrame, side: str, other: str) -> GroupedData:
-        identity = F.hash(*(name for name in rows.columns if name != "embedding"))
+    def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
+        carried = [name for name in rows.columns if name != "bundle"]
+        identity = F.hash(*(name for name in carried if name != "embedding"))
         own_shard = F.pmod(identity, F.col(f"{side}_shards")).alias(f"{side}_shard")
         other_shard = F.expr(f"explode(sequence(0, {other}_shards - 1)) AS {other}_shard")
-        placed = rows.join(layout, "list_no").select("*", own_shard, other_shard)
-        tile = F.expr("(list_no, query_shard, item_shard) AS tile")
-        carried = [F.col(name).alias(name) for name in rows.columns if name != "list_no"]
-        return placed.select(*carried, tile).groupBy("tile")
-
-    def match_tile(tile_queries: pa.Table, tile_items: pa.Table) -> pa.Table:
-        if not tile_queries.num_rows or not tile_items.num_rows:
-            return no_matches
-        return match_batch(tile_queries, tile_items.drop_columns("tile"), search)
-
-    tiles = tiled(queries, "query", "item").cogroup(tiled(items, "item", "query"))
-    return _ranked(tiles.applyInArrow(match_tile, schema), search)
+        placed = rows.join(layout, "bundle").select("*", own_shard, other_shard)
+        tile = F.expr("(bundle, query_shard, item_shard) AS tile")
+        return placed.select(tile, F.struct(*carried).alias(side))
+
+    tasks = max(task_count(items.sparkSession), _TASKS_PER_TILE * seen["tiles"])
+    tiles = (
+        tiled(members, "item", "query")
+        .unionByName(tiled(visits, "query", "item"), allowMissingColumns=True)
+        .repartition(tasks, "tile")
+        .sortWithinPartitions("tile", F.isnull("item"))
+    )
+    return _ranked(tiles.mapInArrow(lambda batches: match_tiles(batches, search), schema), search)
 
 
 def surplus_copies(vectors: DataFrame, k: int) -> DataFrame:

@@ -9,8 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tapeline.functions.vectors import Search, TwoLevelCentres, nearest
-from tapeline.jobs import embedding_store
+from tapeline.functions.vectors import Search, TwoLevelCentres, bundle_groups, match_tiles, nearest
+from tapeline.jobs import embedding_store, vector_index
 from tapeline.jobs.vector_index import VectorIndex
 from tapeline.operators import embeddings, neighbors, search
 from tapeline.operators.embeddings import DIMENSIONS
@@ -180,6 +180,30 @@ def test_related_vectors_are_found_in_a_few_lists(spark, data_dir, store, monkey
     assert opened[0] < 0.5
 
 
+def test_a_vector_is_shuffled_once_for_all_lists_of_a_bundle(spark, store, lake, monkeypatch):
+    copies = spark.sparkContext.accumulator(0)
+
+    def counting(batches, wanted):
+        batches = list(batches)
+        copies.add(sum(len(batch["query"].drop_null()) for batch in batches))
+        return match_tiles(batches, wanted)
+
+    monkeypatch.setattr(neighbors, "match_tiles", counting)
+    stored = frame(spark, "embedding_feed", store.rows).select(*embeddings.VECTOR_COLUMNS)
+    matches = rows_of(VectorIndex.of(lake.search_index, stored, shape=(3, 8)).related(5, recall=1))
+    assert store.recall(matches, {row["embedding_id"]: row for row in store.rows}, k=5) == 1
+    assert len(store.rows) <= copies.value <= 3 * len(store.rows)
+
+    monkeypatch.setattr(vector_index, "_BUNDLE_ROWS", 100)
+    assert rows_of(VectorIndex.open(lake.search_index).related(5, recall=1)) == matches
+
+
+def test_the_nearest_groups_share_a_bundle_while_they_fit():
+    centres = np.array([[0.0], [10.0], [1.0], [11.0], [12.5], [0.5]])
+    bundles = bundle_groups(centres, np.array([4, 4, 4, 4, 4, 50]), most_rows=10)
+    assert bundles[0] == bundles[2] and bundles[1] == bundles[3] and len(set(bundles)) == 4
+
+
 def test_a_search_widens_until_it_has_all_the_matches_there_are(spark, data_folder, store):
     feed = [row | {"event_id": "crowd"} for row in store.rows[-1000:-600]]
     feed += [make.vector_row(n, "lone", [50.0 * n] * DIMENSIONS) for n in (1, 2)]
