@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tapeline.functions.clock import utc_date
 from tapeline.operators import embeddings, text_vectors
 from tapeline.operators.ordering import OrderedScan
 from tapeline.session import task_count
@@ -48,6 +49,9 @@ def embed_pending(
     ``encode`` adds the column ``embedding`` from the column ``content``; pass one that calls a
     language model to replace the built-in encoder. ``created_at`` is the trade's ingest
     time, so that a rebuilt store equals the first.
+
+    Like trades are stored side by side. Their vectors agree in most elements, which then compress
+    well. The trades are sorted before they are encoded, so no vector is shuffled.
     """
     events, stored = lake.events.read(), lake.embeddings.read()
     last_id = stored.agg(F.max("embedding_id")).first()[0] or 0
@@ -55,7 +59,9 @@ def embed_pending(
     with cached(flagged.where("NOT is_embedded")) as pending:
         tasks = max(task_count(lake.spark), pending.count() // _VECTORS_PER_TASK)
         numbered = OrderedScan.of(pending, ["ingested_at", "event_id"]).number(pending, "place")
-        described = numbered.repartition(tasks, "place").select(
+        likeness = ("symbol", "event_type", utc_date("event_timestamp"), "price", "place")
+        ordered = numbered.repartitionByRange(tasks, *likeness).sortWithinPartitions(*likeness)
+        described = ordered.select(
             (F.col("place") + last_id).alias("embedding_id"),
             "event_id",
             text_vectors.description().alias("content"),

@@ -52,8 +52,9 @@ class Lake:
 
     @cached_property
     def embeddings(self) -> Table:
-        """The embedding store."""
-        return self.table("embeddings", schemas.EMBEDDINGS, ["embedding_id"])
+        """The embedding store, which is large enough to be worth the stronger compression."""
+        path = self.path("embeddings")
+        return Table(self.spark, path, schemas.EMBEDDINGS, ["embedding_id"], compression="zstd")
 
     @cached_property
     def search_index(self) -> Snapshots:

@@ -83,12 +83,14 @@ class Table:
         schema: Schema,
         keys: Sequence[str],
         partitioning: Partitioning | None = None,
+        **write_options: str,
     ):
         self.spark = spark
         self.path = path
         self.schema = as_struct(schema)
         self.keys = list(keys)
         self.partitioning = partitioning
+        self.write_options = write_options
 
     def create_if_absent(self) -> None:
         """Create the table's folder, so that other readers find an empty table."""
@@ -163,11 +165,11 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         rows = rows.select(*self.schema.names)
         if self.partitioning is None:
-            return rows.write
+            return rows.write.options(**self.write_options)
         name = self.partitioning.name
         # Rebalancing gathers a small partition into one file and splits a hot one over many tasks.
         spread = rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
-        return spread.write.partitionBy(name)
+        return spread.write.options(**self.write_options).partitionBy(name)
 
 
 class AdoptingTable(Table):

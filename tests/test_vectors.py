@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -275,3 +276,17 @@ def test_every_trade_gets_one_unit_vector_and_like_trades_near_ones(spark, odd_r
     assert np.linalg.norm(matrix, axis=1) == pytest.approx(1, abs=1e-6)
     alike, same_symbol, unlike = np.linalg.norm(matrix[-3:] - matrix[-4], axis=1)
     assert alike < same_symbol < unlike
+
+
+def test_the_store_takes_under_half_the_bytes_of_its_vectors(spark, data_folder, lake):
+    draws = np.random.default_rng(3).integers(1, (3 * 86_400, 9999, 999, 60), (6000, 4)).tolist()
+    trades = [
+        make.trade(f"e{n}", seconds, str(price), str(quantity), f"S{symbol}USDT")
+        for n, (seconds, price, quantity, symbol) in enumerate(draws)
+    ]
+    stored = vectors.embed_events(spark, data_folder(market_events=trades), out=lake.root)
+    arrivals = sorted((trade["ingested_at"], trade["event_id"]) for trade in trades)
+    numbered = [(n, event_id) for n, (_, event_id) in enumerate(arrivals, 1)]
+    assert rows_of(stored, "embedding_id", "event_id") == numbered
+    size = sum(file.stat().st_size for file in Path(lake.embeddings.path).glob("*.parquet"))
+    assert size < len(trades) * 4 * DIMENSIONS / 2
